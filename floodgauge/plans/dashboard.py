@@ -1,0 +1,53 @@
+"""The dashboard's figures, charts and tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from floodgauge.jobs.reporting import refresh_dashboard
+from floodgauge.operators import dashboard
+from floodgauge.plans.folder import DataFolder
+from floodgauge.plans.moments import AS_OF
+from floodgauge.session import work_folder
+
+
+def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline row of a dashboard refresh: coverage, totals and baseline."""
+    data, output = DataFolder(spark, data_dir), work_folder(spark, "dashboard-snapshot")
+    return refresh_dashboard(spark, data.messages_path, data.alerts_path, output, AS_OF)
+
+
+def traffic_volume_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic curve: messages per minute, with empty minutes as zero."""
+    return dashboard.volume_per_minute(DataFolder(spark, data_dir).messages())
+
+
+def source_alert_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heat map: alerts by source and type, with zeros filled in."""
+    return dashboard.source_alert_matrix(DataFolder(spark, data_dir).alerts())
+
+
+def alert_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All alerts in time order, one series per type."""
+    return dashboard.alert_timeline(DataFolder(spark, data_dir).alerts())
+
+
+def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most recent alerts as of the dashboard's time."""
+    return dashboard.recent_alerts(DataFolder(spark, data_dir).alerts(), AS_OF)
+
+
+def latest_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most recently received records as of the dashboard's time."""
+    return dashboard.latest_traffic(DataFolder(spark, data_dir).messages(), AS_OF)
+
+
+def dashboard_playback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running totals of records, alerts and distinct sources every ten seconds."""
+    data = DataFolder(spark, data_dir)
+    return dashboard.playback(data.messages(), data.alerts())
+
+
+def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert volume and the time from event to alert, per hour and type."""
+    return dashboard.alert_latency(DataFolder(spark, data_dir).alerts())

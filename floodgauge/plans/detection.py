@@ -1,0 +1,133 @@
+"""Attack detection over the stored log, correlation of alerts, and how good the rules are."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from floodgauge.jobs.detection import detect_in_log
+from floodgauge.operators import baseline, cleaning, correlation, detection, evaluation, layered
+from floodgauge.plans.folder import DataFolder
+from floodgauge.session import work_folder
+
+
+def batch_detect_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four detection layers, with one alert per source, minute and rule."""
+    data, output = DataFolder(spark, data_dir), work_folder(spark, "batch-detect-alerts")
+    return detect_in_log(spark, data.log_path, data.schedule_path, output)
+
+
+def high_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every moment at which a source has sent over 100 requests in the trailing minute."""
+    return detection.high_request_rate(DataFolder(spark, data_dir).log())
+
+
+def port_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every moment at which a source has reached over 10 ports in the trailing minute."""
+    return detection.port_scan(DataFolder(spark, data_dir).log())
+
+
+def new_ip_attack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources never seen before that open with over 50 requests in a minute."""
+    data = DataFolder(spark, data_dir)
+    return detection.new_source_bursts(data.log(), data.profiles())
+
+
+def rolling_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-minute baseline of requests per source and minute, with its threshold."""
+    rows = cleaning.attributed_rows(DataFolder(spark, data_dir).log())
+    return baseline.rolling_baseline(baseline.requests_per_minute(rows))
+
+
+def anomalous_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources whose rate is over two standard deviations above the recent baseline."""
+    return baseline.anomalous_sources(DataFolder(spark, data_dir).log())
+
+
+def traffic_spike(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes whose volume is over ten times that of the minutes before."""
+    return baseline.traffic_spikes(DataFolder(spark, data_dir).log())
+
+
+def pattern_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that matches the SYN flood, HTTP flood or amplification signature."""
+    return detection.signature_matches(DataFolder(spark, data_dir).log())
+
+
+def known_attack_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that falls in an announced attack window."""
+    data = DataFolder(spark, data_dir)
+    return detection.known_window_matches(data.log(), data.schedule())
+
+
+def slowloris_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources that hold many unfinished web connections to one server."""
+    return detection.slowloris_suspects(DataFolder(spark, data_dir).log())
+
+
+def syn_ratio_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources that open many TCP connections and complete few."""
+    return detection.syn_ratio_alerts(DataFolder(spark, data_dir).log())
+
+
+def http_flood_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources that send many web requests with a single user agent, or none."""
+    return detection.http_flood_sources(DataFolder(spark, data_dir).log())
+
+
+def amplification_ratio_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DNS and NTP traffic whose responses are over ten times the requests."""
+    return detection.amplification_alerts(DataFolder(spark, data_dir).log())
+
+
+def spatial_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries from which several suspect sources are active at once."""
+    return correlation.by_country(DataFolder(spark, data_dir).log())
+
+
+def behavioral_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same kind of alert from several sources at once."""
+    return correlation.by_behaviour(DataFolder(spark, data_dir).alerts())
+
+
+def infrastructure_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Server ports that many sources hit within one minute."""
+    data = DataFolder(spark, data_dir)
+    return correlation.by_target(data.log(), data.services())
+
+
+def coordinated_source_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely botnets: sources that attack in concert, directly or through others."""
+    return correlation.coordinated_groups(DataFolder(spark, data_dir).alerts())
+
+
+def alert_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert with its response tier."""
+    return correlation.alert_tiers(DataFolder(spark, data_dir).alerts())
+
+
+def combined_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One confidence per source and minute from all the rules that fired."""
+    return correlation.combined_confidence(DataFolder(spark, data_dir).alerts())
+
+
+def detection_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits, false alarms, misses, precision and recall of each rule."""
+    data = DataFolder(spark, data_dir)
+    log = data.log()
+    return evaluation.rule_quality(log, layered.layered_alerts(log, data.schedule()))
+
+
+def detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each rule takes to notice each announced attack."""
+    data = DataFolder(spark, data_dir)
+    return evaluation.detection_delay(data.log(), data.schedule())
+
+
+def attack_type_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attack types that the signatures suggest, against the labelled ones."""
+    return evaluation.type_confusion(DataFolder(spark, data_dir).log())
+
+
+def rate_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits and false alarms of every request limit from 1 to 200."""
+    return evaluation.threshold_sweep(DataFolder(spark, data_dir).log())

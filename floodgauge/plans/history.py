@@ -1,0 +1,104 @@
+"""Historical analysis of the traffic log."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from floodgauge.jobs.reporting import report_attack_patterns
+from floodgauge.operators import attacks, attribution, estimates, forecast, traffic
+from floodgauge.plans.folder import DataFolder
+from floodgauge.session import work_folder
+
+
+def attack_pattern_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, reach, peak, leading source and leading target of each attack type."""
+    output = work_folder(spark, "attack-pattern-report")
+    return report_attack_patterns(spark, DataFolder(spark, data_dir).log_path, output)
+
+
+def top_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 busiest attacking sources, and how each attacks."""
+    return attacks.top_attackers(DataFolder(spark, data_dir).log())
+
+
+def top_attackers_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest sources of each attack type."""
+    return attacks.top_attackers_by_type(DataFolder(spark, data_dir).log())
+
+
+def port_scan_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources that reached many ports over the whole log, however slowly."""
+    return attacks.port_scanners(DataFolder(spark, data_dir).log())
+
+
+def attack_window_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attack periods found from traffic volume alone."""
+    return attacks.discover_attack_windows(DataFolder(spark, data_dir).log())
+
+
+def stats_by_attack_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packet size, response time, received bytes and hop limit by attack type."""
+    return attacks.stats_by_attack_type(DataFolder(spark, data_dir).log())
+
+
+def attack_window_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Throughput, response times and errors during and before each announced attack."""
+    data = DataFolder(spark, data_dir)
+    return attacks.window_performance(data.log(), data.schedule())
+
+
+def volume_by_attack_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic per minute, with one column per kind of flood."""
+    return traffic.volume_by_attack_type(DataFolder(spark, data_dir).log())
+
+
+def protocol_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The protocol mix of attack traffic beside that of normal traffic."""
+    return traffic.protocol_mix(DataFolder(spark, data_dir).log())
+
+
+def geo_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic and attacks by country of origin."""
+    return traffic.countries(DataFolder(spark, data_dir).log())
+
+
+def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals by minute, hour and day, and for the whole log."""
+    return traffic.period_totals(DataFolder(spark, data_dir).log())
+
+
+def traffic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each server's traffic per minute, with its change and a moving average."""
+    return traffic.server_trends(DataFolder(spark, data_dir).log())
+
+
+def source_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each source was first seen, and when it came back after an hour away."""
+    return traffic.source_visits(DataFolder(spark, data_dir).log())
+
+
+def approx_unique_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct sources per server, by hour and since the start."""
+    return estimates.unique_sources(DataFolder(spark, data_dir).log())
+
+
+def approx_response_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated response time percentiles per service and five-minute window."""
+    data = DataFolder(spark, data_dir)
+    return estimates.response_percentiles(data.log(), data.services())
+
+
+def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sources that send at least one percent of an hour's traffic."""
+    return estimates.heavy_hitters(DataFolder(spark, data_dir).log())
+
+
+def attack_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each server's chance of an attack in every ten minutes of the hour after the log ends."""
+    return forecast.forecast_attacks(forecast.server_slots(DataFolder(spark, data_dir).log()))
+
+
+def attack_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every attack incident with the actor it is attributed to."""
+    data = DataFolder(spark, data_dir)
+    return attribution.attribute_attacks(data.log(), data.alerts())

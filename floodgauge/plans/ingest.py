@@ -1,0 +1,63 @@
+"""Moving traffic between CSV files, message streams and the stores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from floodgauge.jobs import loading, producer, replay
+from floodgauge.plans.folder import DataFolder
+from floodgauge.plans.moments import SEND_TIME, SLICE_MINUTES, SLICE_START
+from floodgauge.session import work_folder
+from floodgauge.sources.messages import decoded_messages
+from floodgauge.sources.table import read_table
+from floodgauge.sources.traffic_store import traffic_store
+from floodgauge.streaming import stores
+
+
+def csv_to_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CSV record as the producer publishes it: envelope and payload."""
+    stream_dir = work_folder(spark, "csv-to-message-stream")
+    producer.publish_lines(DataFolder(spark, data_dir).csv_lines(), stream_dir, send_time=SEND_TIME)
+    return read_table(spark, stream_dir).drop("message_id", "received_at")
+
+
+def csv_load_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic store after loading the CSV files into it."""
+    store_dir = work_folder(spark, "csv-load-store")
+    loading.load_lines(DataFolder(spark, data_dir).csv_lines(), store_dir)
+    return traffic_store(spark, store_dir).read().drop("message_id")
+
+
+def time_slice_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a slice of the log holds, once it has been written as CSV."""
+    log_path, csv_dir = DataFolder(spark, data_dir).log_path, work_folder(spark, "time-slice")
+    return replay.export_slice(spark, log_path, csv_dir, SLICE_START, SLICE_MINUTES)
+
+
+def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message as the typed record that the detector works on."""
+    return decoded_messages(DataFolder(spark, data_dir).deliveries())
+
+
+def stream_ingest_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What live ingestion made of each message: a stored record, or a reason to reject it."""
+    store_dir = work_folder(spark, "stream-ingest-store")
+    stores.ingest_messages(spark, DataFolder(spark, data_dir).messages_path, store_dir)
+    record = ["ts", "source_ip", "dest_ip", "bytes_sent", "status_code", "event_date", "event_hour"]
+    return stores.message_outcomes(spark, store_dir).select("message_id", "outcome", *record)
+
+
+def alert_history_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed alert history that is kept from the stream of alert documents."""
+    output = work_folder(spark, "alert-history-store")
+    stores.keep_alert_history(spark, DataFolder(spark, data_dir).alerts_path, output)
+    history = read_table(spark, f"{output}/history")
+    leading = ["message_id", "detected_at", "alert_date"]
+    return history.select(*leading, *history.drop(*leading).columns)
+
+
+def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each streamed record once, whether it was delivered again or sent twice."""
+    output = work_folder(spark, "stream-dedup")
+    stores.deduplicate_records(spark, DataFolder(spark, data_dir).messages_path, output)
+    return read_table(spark, f"{output}/records")

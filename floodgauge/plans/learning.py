@@ -1,0 +1,132 @@
+"""Features, training datasets and models."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from floodgauge.jobs import DEFAULT_SEED, datasets, training
+from floodgauge.ml import clusters, forests
+from floodgauge.operators import cleaning, features
+from floodgauge.plans.folder import DataFolder
+from floodgauge.session import materialise, work_folder
+from floodgauge.sources.table import read_table
+from floodgauge.streaming.scoring import score_messages
+
+
+def feature_request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's requests per second, minute and hour, and the time since its last."""
+    return features.request_rates(cleaning.clean_records(DataFolder(spark, data_dir).log()))
+
+
+def feature_rolling_packet_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rolling mean and deviation of each source's packet sizes."""
+    return features.rolling_packet_size(cleaning.clean_records(DataFolder(spark, data_dir).log()))
+
+
+def feature_port_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each source spreads its requests over ports."""
+    return features.port_entropy(cleaning.clean_records(DataFolder(spark, data_dir).log()))
+
+
+def feature_port_rarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each source's combinations of source and destination port are."""
+    return features.port_rarity(cleaning.clean_records(DataFolder(spark, data_dir).log()))
+
+
+def feature_packet_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's packet sizes per minute, by band and median."""
+    records = cleaning.clean_records(DataFolder(spark, data_dir).log())
+    return features.packet_size_distribution(records)
+
+
+def feature_protocol_flag_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's protocol ratios and flag patterns per minute."""
+    return features.protocol_flag_ratios(cleaning.clean_records(DataFolder(spark, data_dir).log()))
+
+
+def feature_rate_acceleration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change and the acceleration of each source's request rate."""
+    return features.rate_acceleration(cleaning.clean_records(DataFolder(spark, data_dir).log()))
+
+
+def ml_dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled feature dataset, with class weights and splits by source."""
+    output = work_folder(spark, "ml-dataset-export")
+    datasets.export_dataset(spark, DataFolder(spark, data_dir).log_path, output)
+    return read_table(spark, f"{output}/dataset")
+
+
+def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled records with the larger class thinned out to the size of the smaller."""
+    output = work_folder(spark, "balanced-sample")
+    datasets.export_balanced_sample(spark, DataFolder(spark, data_dir).log_path, output)
+    record = ["ts", "source_ip", "dest_ip", "source_port", "dest_port", "packet_size"]
+    return read_table(spark, f"{output}/dataset").select(*record, "is_attack", "attack_type")
+
+
+def oversample_rare_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each attack record is repeated to even out the attack types."""
+    output = work_folder(spark, "oversample-rare-attacks")
+    datasets.export_oversampled_attacks(spark, DataFolder(spark, data_dir).log_path, output)
+    record = ["ts", "source_ip", "dest_ip", "dest_port", "attack_type"]
+    return read_table(spark, f"{output}/copies").select(
+        *record, "class_records", "target_records", "copies"
+    )
+
+
+def split_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled records in train, validation and test sets that follow each other in time."""
+    output = work_folder(spark, "split-by-time")
+    datasets.export_time_split(spark, DataFolder(spark, data_dir).log_path, output)
+    return read_table(spark, f"{output}/dataset").select(
+        "ts", "source_ip", "dest_ip", "dest_port", "is_attack", "split_name"
+    )
+
+
+def attack_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A trained model's attack scores for the minutes of sources it has not seen."""
+    output = work_folder(spark, "attack-classifier")
+    training.train_attack_model(spark, DataFolder(spark, data_dir).log_path, output)
+    return read_table(spark, f"{output}/scores")
+
+
+def attack_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attack types that a trained model names for records of sources it has not seen."""
+    output = work_folder(spark, "attack-type-classifier")
+    training.train_type_model(spark, DataFolder(spark, data_dir).log_path, output)
+    return read_table(spark, f"{output}/scores")
+
+
+def anomaly_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far unseen sources depart from a model of normal traffic."""
+    output = work_folder(spark, "anomaly-model-scores")
+    training.train_anomaly_model(spark, DataFolder(spark, data_dir).log_path, output)
+    return read_table(spark, f"{output}/scores")
+
+
+def source_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources grouped by behaviour, with each one's distance from its group's centre."""
+    return clusters.cluster_sources(cleaning.clean_records(DataFolder(spark, data_dir).log()))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset's features, ranked by how much an attack model relies on them."""
+    records = cleaning.labelled_records(DataFolder(spark, data_dir).log())
+    examples = materialise(features.labelled_minutes(records), "labelled-minutes")
+    return forests.feature_importance(examples, features.DATASET_FEATURES, DEFAULT_SEED)
+
+
+def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live messages scored by a model that was trained on the log."""
+    data, output = DataFolder(spark, data_dir), work_folder(spark, "stream-model-scoring")
+    model_path = training.train_record_model(spark, data.log_path, output)
+    score_messages(spark, data.messages_path, model_path, output)
+    return read_table(spark, f"{output}/scores").drop("received_at")
+
+
+def model_vs_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attack model, the rules and their combinations, scored on the same unseen sources."""
+    log_path, output = DataFolder(spark, data_dir).log_path, work_folder(spark, "model-vs-rules")
+    training.train_attack_model(spark, log_path, output)
+    comparison = training.compare_with_rules(spark, log_path, output)
+    return comparison.drop("false_neg", "true_neg", "accuracy")

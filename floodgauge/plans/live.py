@@ -1,0 +1,132 @@
+"""The streaming jobs, each run until it has caught up, and the table it has then."""
+
+from __future__ import annotations
+
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame, SparkSession
+
+from floodgauge.functions.reshape import as_rows
+from floodgauge.jobs import replay
+from floodgauge.plans.folder import DataFolder
+from floodgauge.plans.moments import RESTART_AT, SLICE_MINUTES, SLICE_START
+from floodgauge.session import work_folder
+from floodgauge.sources.table import read_table
+from floodgauge.streaming import layered, metrics, rates, tracking
+from floodgauge.streaming.detector import Detector
+
+
+def stream_detect_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live detector's alerts, one per message and rule."""
+    data, output = DataFolder(spark, data_dir), work_folder(spark, "stream-detect-alerts")
+    detector = Detector(spark, data.messages_path, output, data.schedule())
+    detector.run()
+    return detector.alerts()
+
+
+def stream_state_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live detector still remembers about each source after the last message."""
+    output = work_folder(spark, "stream-state-expiry")
+    detector = Detector(spark, DataFolder(spark, data_dir).messages_path, output)
+    detector.run()
+    return detector.live_state()
+
+
+def stream_restart_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detector's counters when it is stopped in mid-attack, and after it has resumed."""
+    data, output = DataFolder(spark, data_dir), work_folder(spark, "stream-restart-counters")
+    reports = replay.restart_drill(spark, data.messages_path, output, RESTART_AT)
+    runs = as_rows({"run_no": number, **asdict(run)} for number, run in enumerate(reports, 1))
+    counters = ["run_no", "records", "alerts", "total_records", "total_alerts"]
+    return spark.range(1).select(runs).selectExpr(*[f"bigint({name}) {name}" for name in counters])
+
+
+def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detector's throughput, latency, backlog and error rate, batch by batch."""
+    output = work_folder(spark, "stream-progress-metrics")
+    return replay.backlog_drill(spark, DataFolder(spark, data_dir).messages_path, output)
+
+
+def slice_replay_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts by type from slicing the CSV files, publishing the slice and detecting on it."""
+    data, output = DataFolder(spark, data_dir), work_folder(spark, "slice-replay-detect")
+    return replay.replay_lines(
+        data.csv_lines(), data.schedule(), output, SLICE_START, SLICE_MINUTES
+    )
+
+
+def stream_layered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch job's alerts, raised from log files as they arrive."""
+    data, output = DataFolder(spark, data_dir), work_folder(spark, "stream-layered-alerts")
+    layered.detect_in_arriving_files(spark, data.log_path, data.schedule_path, output)
+    return read_table(spark, f"{output}/alerts")
+
+
+def stream_metrics_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live table of traffic metrics per minute."""
+    output = work_folder(spark, "stream-metrics-store")
+    metrics.keep_minute_metrics(spark, DataFolder(spark, data_dir).messages_path, output)
+    return read_table(spark, f"{output}/metrics")
+
+
+def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far late messages have corrected each minute."""
+    output = work_folder(spark, "stream-late-records")
+    metrics.track_late_messages(spark, DataFolder(spark, data_dir).messages_path, output)
+    return read_table(spark, f"{output}/corrections")
+
+
+def stream_baseline_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The protocol and country mix of the rolling five-minute window."""
+    output = work_folder(spark, "stream-baseline-mix")
+    metrics.keep_baseline_mix(spark, DataFolder(spark, data_dir).messages_path, output)
+    return metrics.baseline_mix(spark, output)
+
+
+def live_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One hourly table per server that serves both the log and the live stream."""
+    data, output = DataFolder(spark, data_dir), work_folder(spark, "live-history-merge")
+    metrics.keep_server_hours(spark, data.log_path, data.messages_path, output)
+    return read_table(spark, f"{output}/server_hours")
+
+
+def stream_sliding_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's requests and ports over a sliding minute."""
+    output = work_folder(spark, "stream-sliding-request-rate")
+    rates.keep_sliding_rates(spark, DataFolder(spark, data_dir).messages_path, output)
+    return read_table(spark, f"{output}/rates").drop("port_list")
+
+
+def stream_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's live request rate against the adaptive baseline."""
+    output = work_folder(spark, "stream-baseline-scores")
+    rates.keep_baseline(spark, DataFolder(spark, data_dir).messages_path, output)
+    return rates.baseline_scores(spark, output)
+
+
+def stream_source_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's bursts of activity, ended by a minute of silence."""
+    output = work_folder(spark, "stream-source-sessions")
+    tracking.track_sessions(spark, DataFolder(spark, data_dir).messages_path, output)
+    return read_table(spark, f"{output}/sessions").drop("target_list")
+
+
+def stream_new_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources that appear for the first time, and whether they start with a burst."""
+    data, output = DataFolder(spark, data_dir), work_folder(spark, "stream-new-sources")
+    tracking.track_new_sources(spark, data.messages_path, data.profiles_path, output)
+    return read_table(spark, f"{output}/new_sources")
+
+
+def stream_source_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's live traffic with its alerts of the past hour."""
+    data, output = DataFolder(spark, data_dir), work_folder(spark, "stream-source-reputation")
+    tracking.track_reputation(spark, data.messages_path, data.alerts_path, output)
+    return tracking.reputation(spark, output)
+
+
+def source_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-source profiles after merging the log and the alerts into them."""
+    data, output = DataFolder(spark, data_dir), work_folder(spark, "source-profile-upsert")
+    tracking.update_profiles(spark, data.profiles_path, data.log_path, data.alerts_path, output)
+    return read_table(spark, f"{output}/profiles")

@@ -1,0 +1,72 @@
+"""Cleaning the raw inputs and accounting for what is wrong with them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from floodgauge.jobs import cleaning
+from floodgauge.operators import quality
+from floodgauge.plans.folder import DataFolder
+from floodgauge.session import work_folder
+from floodgauge.sources.table import read_table
+
+
+def traffic_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's clean records, as the cleaning job stores them."""
+    output = work_folder(spark, "traffic-clean")
+    cleaning.clean_log(spark, DataFolder(spark, data_dir).log_path, output)
+    return read_table(spark, f"{output}/clean")
+
+
+def traffic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that cleaning rejects, each with all its reasons."""
+    output = work_folder(spark, "traffic-quarantine")
+    return cleaning.quarantine_log(spark, DataFolder(spark, data_dir).log_path, output).select(
+        "event_time", "source_ip", "dest_ip", "packet_size", "response_time_ms", "reasons"
+    )
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each defect touches, and how many survive cleaning."""
+    output = work_folder(spark, "data-quality-report")
+    return cleaning.assess_quality(spark, DataFolder(spark, data_dir).log_path, output)
+
+
+def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null and blank values in every column of the log."""
+    return quality.missing_values(DataFolder(spark, data_dir).log())
+
+
+def source_ip_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict on every distinct source address, with the rows that carry it."""
+    return quality.source_verdicts(DataFolder(spark, data_dir).log())
+
+
+def timestamp_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing times, each corrupt spelling, and the range of the valid times."""
+    return quality.time_verdicts(DataFolder(spark, data_dir).log())
+
+
+def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records logged more than once, even if size or response time was corrupted later."""
+    return quality.duplicate_records(DataFolder(spark, data_dir).log())
+
+
+def numeric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistical outliers in sizes, times and volumes, by the interquartile rule."""
+    return quality.interquartile_outliers(DataFolder(spark, data_dir).log())
+
+
+def numeric_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basic statistics of every numeric column of the log."""
+    return quality.numeric_profile(DataFolder(spark, data_dir).log())
+
+
+def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each cleaning step does to row counts and headline figures."""
+    return quality.cleaning_impact(DataFolder(spark, data_dir).log())
+
+
+def csv_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An account of every line of every CSV file, so that a broken export is noticed."""
+    return quality.csv_line_accounts(DataFolder(spark, data_dir).csv_lines())
