@@ -35,4 +35,7 @@ def detect_in_stream(
 ) -> DetectorReport:
     """Run the live detector on a message stream, from where it last stopped."""
     schedule = read_schedule(spark, schedule_path) if schedule_path else None
-    return Detector(spark, stream_path, output_dir, schedule, thresholds, measure_backlog).run(options)
+    detector = Detector(
+        spark, stream_path, output_dir, schedule, thresholds, measure_backlog=measure_backlog
+    )
+    return detector.run(options)

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floodgauge.functions.rules import HIGH_REQUEST_RATE
 from floodgauge.functions.times import instant
 from floodgauge.jobs.producer import publish_csv
 from floodgauge.operators import traffic
@@ -80,7 +81,8 @@ def restart_drill(
 ) -> list[DetectorReport]:
     """Run a detector on the messages received before ``stop_at``, then a new one on the rest.
 
-    The second knows only what the first left in ``output_dir``, as after a real outage.
+    The second knows only what the first left in ``output_dir``, as after a real outage. Only the
+    request rate rule is on, so the alert counts show directly whether the counters survived.
     """
     messages = read_input(spark, messages_path, TRAFFIC_MESSAGES)
     stream = Table(spark, f"{output_dir}/stream")
@@ -88,7 +90,9 @@ def restart_drill(
     reports = []
     for label, arrived in (("before", early), ("after", ~early)):
         stream.append(messages.where(arrived), label)
-        detector = Detector(spark, stream.path, f"{output_dir}/detector", thresholds=thresholds)
+        detector = Detector(
+            spark, stream.path, f"{output_dir}/detector", None, thresholds, [HIGH_REQUEST_RATE]
+        )
         reports.append(detector.run())
     return reports
 

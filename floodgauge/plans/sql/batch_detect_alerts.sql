@@ -1,0 +1 @@
+SELECT * FROM layered_alerts

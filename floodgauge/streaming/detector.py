@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-import time
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -24,6 +24,8 @@ from floodgauge.thresholds import CODED, Thresholds
 
 logger = logging.getLogger(__name__)
 
+LIVE_RULES = (rules.HIGH_REQUEST_RATE, rules.PORT_SCAN, *rules.SIGNATURE_RULES, rules.KNOWN_WINDOW)
+
 _ENVELOPE = ("event_time", "ts", "source_ip", "dest_ip", "protocol")
 # An alert's id is its message's id with the rule's position in the lowest bits.
 _RULE_BITS = 3
@@ -44,7 +46,7 @@ class DetectorReport:
 
 
 class Detector:
-    """Applies the rate, port, signature and known-window rules to a message stream.
+    """Applies the ``enabled`` rate, port, signature and known-window rules to a message stream.
 
     Arrival time is its clock, so a replay raises the same alerts as the live run did. A message
     read after the clock has passed its arrival time counts as arriving then. Under ``output_dir``
@@ -62,6 +64,7 @@ class Detector:
         output_dir: str,
         schedule: DataFrame | None = None,
         thresholds: Thresholds = CODED,
+        enabled: Collection[rules.Rule] = LIVE_RULES,
         measure_backlog: bool = False,
     ):
         self.spark = spark
@@ -69,6 +72,7 @@ class Detector:
         self.output_dir = output_dir
         self.schedule = schedule
         self.thresholds = thresholds
+        self.enabled = enabled
         self.measure_backlog = measure_backlog
         self._alerts = Table(spark, f"{output_dir}/alerts")
         self._state = Table(spark, f"{output_dir}/state")
@@ -136,15 +140,17 @@ class Detector:
 
     def _raise_alerts(self, counted: DataFrame, detected_at: datetime) -> DataFrame:
         requests, ports = F.col("request_count"), F.col("port_count")
-        raised = [
-            rules.HIGH_REQUEST_RATE.alert(requests > self.thresholds.requests, requests),
-            rules.PORT_SCAN.alert(ports > self.thresholds.ports, ports),
-            *rules.signature_alerts(),
-        ]
+        tests = {
+            rules.HIGH_REQUEST_RATE: (requests > self.thresholds.requests, requests),
+            rules.PORT_SCAN: (ports > self.thresholds.ports, ports),
+            **{rule: (matches, None) for rule, matches in rules.signatures().items()},
+        }
+        alerts = {rule: rule.alert(*test) for rule, test in tests.items()}
         if self.schedule is not None:
             counted = with_known_window(counted, self.schedule)
             known = F.col("known_alert_type")
-            raised.append(rules.KNOWN_WINDOW.alert(known.isNotNull(), alert_type=known))
+            alerts[rules.KNOWN_WINDOW] = rules.KNOWN_WINDOW.alert(known.isNotNull(), None, known)
+        raised = [F.lit(alerts.get(rule) if rule in self.enabled else None) for rule in LIVE_RULES]
         limits = F.lit([self.thresholds.requests, self.thresholds.ports])
         metrics = F.struct("metric", F.get(limits, "rule").alias("threshold"))
         return (
