@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from floodgauge.plans import dashboard, detection, history, ingest, learning, live, quality
+from floodgauge.sources.table import publish
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -17,3 +18,11 @@ QUERIES: dict[str, Query] = {
     for name, query in vars(module).items()
     if inspect.isfunction(query) and query.__module__ == module.__name__
 }
+
+
+def run_query(
+    spark: SparkSession, query: str, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Run a named query on a data folder, and keep its result as a table if ``output`` is given."""
+    result = QUERIES[query](spark, data_dir)
+    return publish(result, output) if output else result

@@ -15,7 +15,7 @@ from floodgauge.functions.reshape import computed_once
 from floodgauge.functions.values import boolean_text, from_text, non_blank
 from floodgauge.schemas import WIRE_RECORD, ddl
 from floodgauge.session import use_utc
-from floodgauge.sources.files import require_input
+from floodgauge.sources.files import require_input, require_unused
 
 HEADER = ",".join(WIRE_RECORD)
 LINE_KINDS = ("header", "empty", "malformed", "well_formed")
@@ -92,6 +92,7 @@ def as_log(lines: DataFrame) -> DataFrame:
 
 def write_log(log: DataFrame, path: str) -> None:
     """Write raw log rows as sensor CSV files with a header. Fails if ``path`` exists."""
+    require_unused(log.sparkSession, path)
     (
         log.withColumnRenamed("event_time", "timestamp")
         .withColumn("is_attack", boolean_text("is_attack"))

@@ -46,3 +46,9 @@ def require_input(spark: SparkSession, path: str) -> None:
     """Fail with a plain message, before any work is done, if an input is missing."""
     if not Files(spark, path).exists(path):
         raise FileNotFoundError(f"input does not exist: {path}")
+
+
+def require_unused(spark: SparkSession, path: str) -> None:
+    """Fail with a plain message, before any work is done, if an output is already there."""
+    if Files(spark, path).exists(path):
+        raise FileExistsError(f"output already exists: {path}")

@@ -53,6 +53,13 @@ class Table:
         self.partition_by = list(partition_by)
         self._files = Files(spark, self.path)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """An existing table, with the keys and partitions that it was last written with."""
+        table = cls(spark, path)
+        description = table._description(table._commits())
+        return cls(spark, path, description["keys"], description["partition_by"])
+
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return bool(self._commits())
@@ -106,9 +113,7 @@ class Table:
     def _read(
         self, commits: list[_Commit], where: Column | None = None, matching: DataFrame | None = None
     ) -> DataFrame:
-        if not commits:
-            raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        description = json.loads(self._files.read_text(f"{commits[-1].path}/{_DESCRIPTION}"))
+        description = self._description(commits)
         schema = StructType.fromJson(description["schema"])
         columns = schema.fieldNames()
         rows = (
@@ -126,6 +131,11 @@ class Table:
             rows = rows.where((F.col("_age") == 1) & F.col(_DELETED).isNull())
         return rows.select(*columns)
 
+    def _description(self, commits: list[_Commit]) -> dict:
+        if not commits:
+            raise FileNotFoundError(f"nothing has been committed to {self.path}")
+        return json.loads(self._files.read_text(f"{commits[-1].path}/{_DESCRIPTION}"))
+
     def _commits(self) -> list[_Commit]:
         commits = []
         for marker in self._files.matching(f"{self.path}/commit=*/_SUCCESS"):
@@ -151,7 +161,11 @@ class Table:
         name = f"commit={self._next_number():010d}-{kind}-{label}"
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a label holds only letters, digits and underscores: {label!r}")
-        description = {"keys": self.keys, "schema": rows.drop(_DELETED).schema.jsonValue()}
+        description = {
+            "schema": rows.drop(_DELETED).schema.jsonValue(),
+            "keys": self.keys,
+            "partition_by": self.partition_by,
+        }
         self._files.create_text(f"{self.path}/{name}/{_DESCRIPTION}", json.dumps(description))
         if self.partition_by:
             # Few files per partition, while the partition of a flood is split over many tasks.
