@@ -13,6 +13,11 @@ def total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
+def array_total(amounts: Column) -> Column:
+    """The sum of an array of integers."""
+    return F.aggregate(amounts, F.lit(0).cast("bigint"), lambda so_far, amount: so_far + amount)
+
+
 def share(condition: Column) -> Column:
     """The fraction of a group's rows for which ``condition`` is true."""
     return F.try_divide(F.count_if(condition), F.count("*"))
@@ -24,13 +29,24 @@ def exact_square(name: str) -> Column:
     return value * value
 
 
-def sample_std(count: str, values: str, squares: str) -> Column:
+def square_halves(name: str) -> dict[str, Column]:
+    """The square of a 16-bit integer in two halves, which sum faster than one wide decimal."""
+    square = F.col(name) * F.col(name)
+    return {"squares_high": F.shiftright(square, 16), "squares_low": square % 2**16}
+
+
+def joined_squares() -> Column:
+    """The exact sum of squares from the sums of :func:`square_halves`."""
+    return F.col("squares_high").cast("decimal(20,0)") * 2**16 + F.col("squares_low")
+
+
+def sample_std(count: str, values: str, squares: Column) -> Column:
     """The sample standard deviation from integer sums; null below two values.
 
     The subtraction is exact, so equal values give exactly 0 however many there are.
     """
     n = F.col(count)
-    spread = n.cast(_EXACT) * F.col(squares) - exact_square(values)
+    spread = n.cast(_EXACT) * squares - exact_square(values)
     return F.when(n > 1, F.sqrt(spread.cast("double") / n / (n - 1)))
 
 

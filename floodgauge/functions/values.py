@@ -46,6 +46,11 @@ def blanks_as_null(schema: Schema) -> list[Column]:
     return [non_blank(name, kind).alias(name) for name, kind in schema.items()]
 
 
+def present(*names: str) -> Column:
+    """Whether none of the named columns is null. Unlike ``dropna``, Catalyst can reason about it."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
+
+
 def without_blanks(name: str) -> Column:
     """An array of text without its blank elements."""
     return F.expr(f"filter({name}, element -> {_NOT_BLANK['string'].format('element')})")

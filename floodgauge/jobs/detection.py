@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floodgauge.operators.layered import layered_alerts
+from floodgauge.operators import layered
 from floodgauge.sources.inputs import read_log, read_schedule
 from floodgauge.sources.table import publish
 from floodgauge.streaming.detector import Detector, DetectorReport
@@ -21,7 +21,8 @@ def detect_in_log(
 ) -> DataFrame:
     """Write ``alerts``, one per source, minute and rule of all four layers; a rerun replaces them."""
     log, schedule = read_log(spark, log_path), read_schedule(spark, schedule_path)
-    return publish(layered_alerts(log, schedule, thresholds), f"{output_dir}/alerts")
+    judged = layered.judge_log(log, schedule, thresholds)
+    return publish(layered.alert_rows(judged), f"{output_dir}/alerts")
 
 
 def detect_in_stream(

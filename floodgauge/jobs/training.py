@@ -22,7 +22,7 @@ from floodgauge.ml.examples import (
 )
 from floodgauge.operators import cleaning
 from floodgauge.operators.evaluation import score_detectors
-from floodgauge.operators.layered import SOURCE_MINUTE, layered_alerts
+from floodgauge.operators.layered import SOURCE_MINUTE, judge_log
 from floodgauge.session import materialise
 from floodgauge.sources.inputs import read_log
 from floodgauge.sources.table import publish, read_table
@@ -74,10 +74,7 @@ def train_record_model(
     spark: SparkSession, log_path: str, output_dir: str, seed: int = DEFAULT_SEED
 ) -> str:
     """Learn to judge single records from the whole log, for live scoring; return the model's path."""
-    records = cleaning.labelled_records(read_log(spark, log_path))
-    examples = with_record_features(
-        materialise(records.select("ts", "source_ip", "is_attack", *FEATURE_FIELDS), "examples")
-    )
+    examples = with_record_features(cleaning.labelled_records(read_log(spark, log_path)))
     path = f"{output_dir}/model"
     forests.fit_attack_model(examples, RECORD_FEATURES, "is_attack", seed).save(path)
     return path
@@ -88,10 +85,9 @@ def compare_with_rules(spark: SparkSession, log_path: str, model_dir: str) -> Da
 
     Announced windows are left out of the rules, since they know the answer in advance.
     """
-    alerted = layered_alerts(read_log(spark, log_path)).select(*SOURCE_MINUTE).distinct()
-    scores = read_table(spark, f"{model_dir}/scores")
-    cases = scores.join(alerted.withColumn("alerted", F.lit(True)), SOURCE_MINUTE, "left")
-    by_rules, by_model = F.col("alerted").isNotNull(), F.col("predicted")
+    judged = judge_log(read_log(spark, log_path)).drop("attack_label")
+    cases = read_table(spark, f"{model_dir}/scores").join(judged, SOURCE_MINUTE)
+    by_rules, by_model = F.size("alerts") > 0, F.col("predicted")
     flags = {
         "rules": by_rules,
         "model": by_model,

@@ -43,24 +43,24 @@ MINUTE_FEATURES = (*RECORD_FEATURES, "log_requests", "log_port_span")
 
 
 def with_record_features(records: DataFrame) -> DataFrame:
-    """Add the :data:`RECORD_FEATURES`, on a table or a stream. None is ever null or NaN."""
+    """Add the :data:`RECORD_FEATURES`, on a table or a stream. None is ever null or NaN.
+
+    Magnitudes are logarithms in half steps, so the number of distinct examples stays bounded.
+    """
     traits = {name: f"double(coalesce({test}, false))" for name, test in _TRAITS.items()}
-    magnitudes = {f"log_{name}": f"log1p(greatest({name}, 0))" for name in _MAGNITUDES}
+    magnitudes = {f"log_{name}": f"rint(2 * log1p(greatest({name}, 0))) / 2" for name in _MAGNITUDES}
     return records.withColumns({name: F.expr(sql) for name, sql in (traits | magnitudes).items()})
 
 
 def minute_examples(log: DataFrame) -> DataFrame:
-    """Per source and minute of labelled records: ``attack_label`` and :data:`MINUTE_FEATURES`.
-
-    Means are kept in single precision, which hides the order in which they were summed.
-    """
+    """Per source and minute of labelled records: ``attack_label`` and :data:`MINUTE_FEATURES`."""
     port_span = F.coalesce(F.max("dest_port") - F.min("dest_port"), F.lit(0))
     return (
         with_record_features(cleaning.labelled_records(log))
         .groupBy("source_ip", minute_start())
         .agg(
             majority_label(),
-            *[F.avg(name).cast("float").alias(name) for name in RECORD_FEATURES],
+            *[F.avg(name).alias(name) for name in RECORD_FEATURES],
             F.log(F.count("*")).alias("log_requests"),
             F.log1p(port_span).alias("log_port_span"),
         )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -11,81 +12,80 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodgauge.functions.reshape import as_rows
+from floodgauge.functions.reshape import as_rows, computed_once
+from floodgauge.functions.stats import total
 from floodgauge.operators.ranking import top_rows
-from floodgauge.operators.sampling import with_class_weight
 from floodgauge.session import cached
 
 # Weights are multiples of this, so their sums are exact in any order and training is repeatable.
-_WEIGHT_STEP = 2**-10
+_WEIGHT_STEP = 2**-6
 # Lies below every feature that can be missing, so that a tree can split the gaps off.
 _MISSING = -1.0
+# Declares both classes, also where the examples hold only one.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def _forest(seed: int) -> RandomForestClassifier:
-    return RandomForestClassifier(
-        numTrees=16, maxDepth=8, minInstancesPerNode=3, bootstrap=False, weightCol="weight", seed=seed
-    )
+def _stages(features: Sequence[str], seed: int) -> list:
+    return [
+        VectorAssembler(inputCols=list(features), outputCol="features"),
+        RandomForestClassifier(
+            numTrees=16, maxDepth=8, bootstrap=False, weightCol="weight", seed=seed
+        ),
+    ]
 
 
-def _training_rows(
-    examples: DataFrame, features: Sequence[str], neutral_labels: Sequence[object]
-) -> DataFrame:
-    """``target``, ``weight`` and features, in an order that does not depend on the shuffle.
+@contextmanager
+def _distinct_examples(
+    examples: DataFrame, features: Sequence[str], target: str, stand_ins: Sequence[object]
+) -> Iterator[DataFrame]:
+    """Each distinct ``target`` and features once, cached, with their number as ``weight``.
 
-    One almost weightless row per neutral label keeps training defined when a class, or all data,
-    is missing. They are too few to fill a leaf, so no tree can split on them.
+    A flood repeats the same few examples, so this is far smaller than the input. Its order does not
+    depend on the shuffle. Without any examples, one blank row per stand-in target gives a model
+    that knows nothing, rather than an error.
     """
-    columns = ["target", "weight", *features]
     spark = examples.sparkSession
-    neutral = spark.range(0, 1, 1, 1).select(
-        as_rows(
-            {"target": label, "weight": _WEIGHT_STEP, **dict.fromkeys(features, 0.0)}
-            for label in neutral_labels
-        )
+    columns = ["target", *features]
+    distinct = (
+        examples.groupBy(F.col(target).alias("target"), *features)
+        .agg(F.count("*").alias("weight"))
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *features)
+        .sortWithinPartitions(F.xxhash64(*columns))
     )
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = examples.repartition(tasks, *examples.columns).select(*columns)
-    return spread.sortWithinPartitions(F.xxhash64(*columns)).unionByName(neutral)
+    blank = [{"target": value, "weight": 1, **dict.fromkeys(features, 0.0)} for value in stand_ins]
+    with cached(distinct):
+        yield distinct if distinct.count() else spark.range(1).select(as_rows(blank))
 
 
 def fit_attack_model(
     examples: DataFrame, features: Sequence[str], label: str, seed: int
 ) -> PipelineModel:
     """Learn a boolean ``label``, with both classes weighted alike however uneven they are."""
-    weighted = with_class_weight(examples, label).withColumns(
-        {
-            "target": F.col(label).cast("double"),
-            "weight": F.ceil(F.col("class_weight") / _WEIGHT_STEP) * _WEIGHT_STEP,
-        }
-    )
-    stages = [
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-        _forest(seed).setLabelCol("target"),
-    ]
-    with cached(_training_rows(weighted, features, [0.0, 1.0])) as rows:
-        return Pipeline(stages=stages).fit(rows)
+    target, weight = F.col("target"), F.col("weight")
+    with _distinct_examples(examples, features, label, [False, True]) as rows:
+        yes, no = rows.agg(total(F.when(target, weight)), total(F.when(~target, weight))).first()
+        balanced = weight * float(yes + no) / F.when(target, yes).otherwise(no)
+        weighted = rows.select(
+            *features,
+            target.cast("double").alias("label", metadata=_TWO_CLASSES),
+            (F.ceil(balanced / _WEIGHT_STEP) * _WEIGHT_STEP).alias("weight"),
+        )
+        return Pipeline(stages=_stages(features, seed)).fit(weighted)
 
 
 def score_attacks(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Add the attack ``score`` from 0 to 1 and whether an attack is ``predicted``."""
-    score = vector_to_array(F.col("probability"))[1]
-    return model.transform(examples).select(
-        *examples.columns, score.alias("score"), (score >= 0.5).alias("predicted")
-    )
+    score = computed_once(score=vector_to_array(F.col("probability"))[1])
+    scored = model.transform(examples).select(*examples.columns, score)
+    return scored.withColumn("predicted", F.col("score") >= 0.5)
 
 
 def fit_type_model(examples: DataFrame, features: Sequence[str], seed: int) -> PipelineModel:
     """Learn the ``attack_type`` of attack records."""
-    labelled = examples.withColumns({"target": F.col("attack_type"), "weight": F.lit(1.0)})
-    with cached(_training_rows(labelled, features, [""])) as rows:
+    with _distinct_examples(examples, features, "attack_type", [""]) as rows:
         indexer = StringIndexer(inputCol="target", outputCol="label").fit(rows)
-        stages = [
-            VectorAssembler(inputCols=list(features), outputCol="features"),
-            _forest(seed),
-            IndexToString(inputCol="prediction", outputCol="type_name", labels=indexer.labels),
-        ]
-        return Pipeline(stages=stages).fit(indexer.transform(rows))
+        naming = IndexToString(inputCol="prediction", outputCol="type_name", labels=indexer.labels)
+        return Pipeline(stages=[*_stages(features, seed), naming]).fit(indexer.transform(rows))
 
 
 def name_types(model: PipelineModel, examples: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""Lazy transformations from DataFrames to DataFrames, independent of where the data lives."""
+"""Transformations from DataFrames to DataFrames, independent of where the data lives."""

@@ -7,16 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floodgauge.functions.reshape import as_rows
+from floodgauge.functions.reshape import as_rows, computed_once
 from floodgauge.functions.stats import most_frequent, sorted_set, total
 from floodgauge.functions.times import MINUTE, minute_start, plus_seconds, seconds_between
 from floodgauge.functions.validity import is_valid_source
-from floodgauge.functions.values import non_blank
+from floodgauge.functions.values import non_blank, present
 from floodgauge.operators import cleaning
+from floodgauge.operators.counting import count_by
 from floodgauge.operators.percentiles import exact_percentiles, value_counts
 from floodgauge.operators.ranking import top_rows
 from floodgauge.operators.schedule import in_windows
 from floodgauge.operators.timeline import number_sessions
+from floodgauge.session import materialise
 from floodgauge.thresholds import DOCUMENTED, Thresholds
 
 SUMMARISED_COLUMNS = ("packet_size", "response_time_ms", "bytes_received", "ttl")
@@ -115,34 +117,32 @@ def port_scanners(log: DataFrame, thresholds: Thresholds = DOCUMENTED) -> DataFr
 
     ``longest_run`` of consecutive port numbers tells a sweep from a flood on random ports.
     """
-    rows = cleaning.attributed_rows(log.where(F.col("dest_port").isNotNull()))
+    rows = cleaning.attributed_rows(log.where(present("dest_port"))).select("*", minute_start())
+    by_port, by_target = ["source_ip", "dest_port", "minute_start"], ["source_ip", "dest_ip"]
+    counts = materialise(
+        rows.groupingSets([by_port, by_target], *by_port, "dest_ip").count(), "port-counts"
+    )
+    port_minutes = counts.where(present("dest_port"))
     # Consecutive ports keep the same distance to their rank. A source has one row per port here.
     rank = F.row_number().over(Window.partitionBy("source_ip").orderBy("dest_port"))
     scanners = (
-        rows.groupBy("source_ip", "dest_port")
-        .agg(F.count("*").alias("records"))
+        port_minutes.groupBy("source_ip", "dest_port")
+        .agg(F.sum("count").alias("records"))
         .withColumn("run", F.col("dest_port") - rank)
-        .groupBy("source_ip", "run")
+        .withColumn("in_run", F.count("*").over(Window.partitionBy("source_ip", "run")))
+        .groupBy("source_ip")
         .agg(
             F.count("*").alias("ports"),
             F.min("dest_port").alias("lowest_port"),
             F.max("dest_port").alias("highest_port"),
             F.sum("records").alias("records"),
-        )
-        .groupBy("source_ip")
-        .agg(
-            F.sum("ports").alias("ports"),
-            F.min("lowest_port").alias("lowest_port"),
-            F.max("highest_port").alias("highest_port"),
-            F.sum("records").alias("records"),
-            F.max("ports").alias("longest_run"),
+            F.max("in_run").alias("longest_run"),
         )
         .where(F.col("ports") > thresholds.ports)
     )
-    targets = rows.groupBy("source_ip").agg(F.countDistinct("dest_ip").alias("targets"))
+    targets = counts.groupBy("source_ip").agg(F.count("dest_ip").alias("targets"))
     peaks = (
-        rows.groupBy("source_ip", minute_start())
-        .agg(F.countDistinct("dest_port").alias("ports"))
+        count_by(port_minutes, ["source_ip", "minute_start"], "ports")
         .groupBy("source_ip")
         .agg(F.max("ports").alias("peak_ports_per_minute"))
     )
@@ -231,8 +231,8 @@ def window_performance(log: DataFrame, schedule: DataFrame, lead_minutes: int =
             ]
         ),
     )
-    records = in_windows(cleaning.clean_records(log), phases).withColumnRenamed(
-        "response_time_ms", "value"
+    records = in_windows(cleaning.clean_records(log), phases).select(
+        *keys, "status_code", computed_once(value=F.col("response_time_ms"))
     )
     load = records.groupBy(*keys).agg(
         F.count("*").alias("records"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.functions.stats import most_frequent
 from floodgauge.functions.times import FIVE_MINUTES, MINUTE, period_start, time_text
+from floodgauge.functions.values import present
 from floodgauge.operators import cleaning
 from floodgauge.operators.components import connected_components
 from floodgauge.operators.timeline import number_sessions
@@ -51,7 +52,7 @@ def _participation(log: DataFrame, pause_seconds: int) -> DataFrame:
     target = ["attack_type", "dest_ip"]
     activity = (
         cleaning.attributed_rows(log.where("is_attack"))
-        .dropna(subset=target)
+        .where(present(*target))
         .groupBy(*target, period_start(pause_seconds).alias("period"), "source_ip", "country")
         .agg(F.count("*").alias("records"), F.min("ts").alias("first"), F.max("ts").alias("last"))
     )

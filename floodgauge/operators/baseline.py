@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodgauge.functions.rules import ANOMALOUS_TRAFFIC
 from floodgauge.functions.stats import exact_square, sample_std
 from floodgauge.functions.times import MINUTE, every, minute_start, plus_seconds
 from floodgauge.operators import cleaning
+from floodgauge.operators.counting import count_by
 from floodgauge.thresholds import DOCUMENTED, Thresholds
 
 # A count that equals the threshold must not pass it through the last bit of a square root.
@@ -17,7 +18,7 @@ _TIE_MARGIN = 1e-9
 
 def requests_per_minute(rows: DataFrame) -> DataFrame:
     """The ``requests`` of each ``source_ip`` in each clock minute in which it was active."""
-    return rows.groupBy("source_ip", minute_start()).agg(F.count("*").alias("requests"))
+    return count_by(rows, ["source_ip", minute_start()], "requests")
 
 
 def _following_minutes(count: int) -> Column:
@@ -44,7 +45,7 @@ def rolling_baseline(rates: DataFrame, thresholds: Thresholds = DOCUMENTED) -> D
         .agg(*[F.sum(name).alias(name) for name in ("samples", "requests", "squares")])
     )
     mean = F.col("requests") / F.col("samples")
-    deviation = sample_std("samples", "requests", "squares")
+    deviation = sample_std("samples", "requests", F.col("squares"))
     return sums.where(F.col("samples") >= thresholds.baseline_min_samples).select(
         "minute_start",
         "samples",
@@ -76,21 +77,17 @@ def traffic_spikes(log: DataFrame, thresholds: Thresholds = DOCUMENTED) -> DataF
     """The minutes whose total volume is a multiple of the mean of the minutes before.
 
     Empty minutes count as 0. The log's first minutes have no full history and are not judged, nor
-    is a minute after complete silence.
+    is a minute after complete silence. The window runs over one row per minute.
     """
     length = thresholds.baseline_minutes
-    volume = cleaning.timed_rows(log).groupBy(minute_start()).agg(F.count("*").alias("records"))
-    history = (
-        volume.withColumn("minute_start", _following_minutes(length))
-        .groupBy("minute_start")
-        .agg(F.sum("records").alias("earlier"))
-    )
-    first_judged = volume.agg(plus_seconds(F.min("minute_start"), length * MINUTE)).scalar()
+    series = Window.orderBy(F.unix_seconds("minute_start"))
+    first_judged = plus_seconds(F.min("minute_start").over(series), length * MINUTE)
+    earlier = F.sum("records").over(series.rangeBetween(-length * MINUTE, -MINUTE))
     normal = F.col("earlier") / length
     return (
-        volume.join(history, "minute_start")
+        count_by(cleaning.timed_rows(log), [minute_start()], "records")
+        .withColumn("earlier", F.when(F.col("minute_start") >= first_judged, earlier))
         .where(F.col("records") * length > F.col("earlier") * thresholds.spike_factor)
-        .where(F.col("minute_start") >= first_judged)
         .select(
             "minute_start",
             "records",

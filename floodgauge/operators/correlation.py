@@ -15,6 +15,7 @@ from floodgauge.functions import rules
 from floodgauge.functions.stats import sorted_set
 from floodgauge.functions.times import minute_start, window_start
 from floodgauge.functions.validity import is_attributed
+from floodgauge.functions.values import present
 from floodgauge.operators import cleaning
 from floodgauge.operators.components import connected_components
 from floodgauge.operators.schedule import with_service
@@ -59,7 +60,7 @@ def by_target(log: DataFrame, services: DataFrame, min_sources: int = 5) -> Data
     target = ["minute_start", "dest_ip", "dest_port"]
     hits = (
         cleaning.attributed_rows(log)
-        .dropna(subset=["dest_ip", "dest_port"])
+        .where(present("dest_ip", "dest_port"))
         .groupBy(minute_start(), "dest_ip", "dest_port")
         .agg(
             F.countDistinct("source_ip").alias("sources"),
@@ -83,7 +84,7 @@ def coordinated_groups(alerts: DataFrame) -> DataFrame:
     occasion = ["alert_type", "dest_ip", "dest_port", "minute_start"]
     took_part = (
         alerts.where(is_attributed())
-        .dropna(subset=["dest_ip", "dest_port"])
+        .where(present("dest_ip", "dest_port"))
         .select("source_ip", "alert_type", "dest_ip", "dest_port", minute_start())
         .distinct()
     )

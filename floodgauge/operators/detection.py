@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from floodgauge.functions import rules
 from floodgauge.functions.times import MINUTE, minute_start, window_start
+from floodgauge.functions.values import present
 from floodgauge.operators import cleaning
 from floodgauge.operators.running import trailing_distinct, trailing_sums
 from floodgauge.operators.schedule import with_known_window
 from floodgauge.operators.timeline import opening_rows
+from floodgauge.session import materialise
 from floodgauge.thresholds import DOCUMENTED, Thresholds
 
 WEB_PORTS = (80, 443, 8080, 8443)
@@ -58,7 +60,7 @@ def new_source_bursts(
         .join(profiles, "source_ip", "left_anti")
     )
     return (
-        opening_rows(rows, candidates)
+        opening_rows(rows, materialise(candidates, "new-sources"))
         .groupBy("source_ip", "first_ts")
         .agg(F.count("*").alias("requests"), F.countDistinct("dest_ip").alias("targets"))
         .where(F.col("requests") > limit)
@@ -99,7 +101,7 @@ def slowloris_suspects(log: DataFrame, limit: int = 10, stalled_ms: float = 30_0
     incomplete = F.col("status_code").isNull() & (response.isNull() | (response >= stalled_ms))
     return (
         cleaning.attributed_rows(log.where(F.col("dest_port").isin(*WEB_PORTS)))
-        .dropna(subset=["dest_ip", "http_method"])
+        .where(present("dest_ip", "http_method"))
         .groupBy("source_ip", "dest_ip", window_start())
         .agg(F.count("*").alias("web_requests"), F.count_if(incomplete).alias("incomplete_requests"))
         .where(F.col("incomplete_requests") > limit)

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodgauge.functions import rules
-from floodgauge.functions.stats import total
+from floodgauge.functions.stats import array_total, total
 from floodgauge.functions.times import minute_start, seconds_between
 from floodgauge.functions.validity import is_valid_source
-from floodgauge.operators import cleaning, detection
-from floodgauge.operators.layered import SOURCE_MINUTE
+from floodgauge.operators import cleaning, detection, layered
 from floodgauge.operators.schedule import in_windows
 from floodgauge.thresholds import DOCUMENTED, Thresholds
 
@@ -74,20 +73,22 @@ def score_detectors(cases: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
     return _with_rates(cases.agg(F.array(*scores).alias("scores")).select(F.inline("scores")))
 
 
-def rule_quality(log: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Score the layered ``alerts`` per rule, and all rules together.
+def rule_quality(
+    log: DataFrame, schedule: DataFrame, thresholds: Thresholds = DOCUMENTED
+) -> DataFrame:
+    """Score each rule of the layered detection, and all together, on the labelled minutes.
 
     Announced windows are scored on their own, since they know the answer in advance.
     """
-    alert_type = F.col("alert_type")
-    tests = {rule.alert_type: alert_type == rule.alert_type for rule in MEASURED_RULES}
-    tests["ANY_RULE"] = alert_type.isin(*tests)
-    tests["KNOWN_WINDOW"] = alert_type.startswith(rules.KNOWN_WINDOW.alert_type)
-    fired = alerts.groupBy(*SOURCE_MINUTE).agg(
-        *[F.bool_or(test).alias(name) for name, test in tests.items()]
-    )
-    cases = labelled_cases(log).join(fired, SOURCE_MINUTE, "left")
-    scores = score_detectors(cases, {name: F.col(name) for name in tests})
+    judged = layered.judge_log(log, schedule, thresholds)
+    cases = judged.select("attack_label", F.col("alerts.alert_type").alias("raised"))
+    names = [rule.alert_type for rule in MEASURED_RULES]
+    flags = {
+        **{name: F.array_contains("raised", name) for name in names},
+        "ANY_RULE": F.arrays_overlap("raised", F.lit(names)),
+        "KNOWN_WINDOW": F.size(F.array_except("raised", F.lit(names))) > 0,
+    }
+    scores = score_detectors(cases, flags)
     return scores.withColumnRenamed("detector", "rule_name").drop("attacks", "normals")
 
 
@@ -109,13 +110,9 @@ def threshold_sweep(log: DataFrame, highest: int = 200) -> DataFrame:
         )
     )
     flagged = F.filter("bins", lambda cases: cases["requests"] > F.col("threshold"))
-    zero = F.lit(0).cast("bigint")
-    counts = histogram.withColumn("threshold", F.explode(F.sequence(zero + 1, zero + highest)))
-    counts = counts.withColumns(
-        {
-            "true_pos": F.aggregate(flagged["attacks"], zero, lambda a, b: a + b),
-            "false_pos": F.aggregate(flagged["normals"], zero, lambda a, b: a + b),
-        }
+    settings = F.sequence(F.lit(1), F.lit(highest).cast("bigint"))
+    counts = histogram.withColumn("threshold", F.explode(settings)).withColumns(
+        {"true_pos": array_total(flagged["attacks"]), "false_pos": array_total(flagged["normals"])}
     )
     return _with_rates(counts).drop("attacks", "normals", "bins", "accuracy")
 

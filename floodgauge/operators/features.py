@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from floodgauge.functions.stats import (
     entropy_bits,
-    exact_square,
+    joined_squares,
     most_frequent,
     sample_std,
     share,
     sorted_set,
+    square_halves,
     total,
 )
 from floodgauge.functions.times import (
@@ -22,8 +23,9 @@ from floodgauge.functions.times import (
     seconds_between,
     window_start,
 )
+from floodgauge.functions.values import present
 from floodgauge.operators.baseline import requests_per_minute
-from floodgauge.operators.running import in_sequence, trailing_sums
+from floodgauge.operators.running import trailing_sums
 
 # Packet size bands in bytes, both ends included.
 SIZE_BANDS = {
@@ -58,29 +60,34 @@ DATASET_FEATURES = (
 def request_rates(records: DataFrame) -> DataFrame:
     """Per source and instant: requests in the trailing second, minute and hour, and the last gap."""
     windows = {f"requests_{length}s": (F.lit(1), length) for length in (1, MINUTE, HOUR)}
-    return in_sequence(trailing_sums(records, "source_ip", windows), "source_ip", "ts").select(
+    return trailing_sums(records, "source_ip", windows).select(
         "source_ip",
         "ts",
         *windows,
-        seconds_between("previous_time", "ts").alias("seconds_since_last"),
-        F.col("previous_time").isNull().alias("is_new_source"),
+        seconds_between("previous_ts", "ts").alias("seconds_since_last"),
+        F.col("previous_ts").isNull().alias("is_new_source"),
     )
 
 
+def _size_amounts() -> dict[str, Column]:
+    """What to sum for :func:`_size_mean_and_std`."""
+    size = F.col("packet_size")
+    counted = size.isNotNull().cast("bigint")
+    return {"sizes": counted, "size_sum": size, **square_halves("packet_size")}
+
+
+def _size_mean_and_std() -> list[Column]:
+    return [
+        F.try_divide("size_sum", "sizes").alias("size_mean"),
+        sample_std("sizes", "size_sum", joined_squares()).alias("size_std"),
+    ]
+
+
 def rolling_packet_size(records: DataFrame, seconds: int = FIVE_MINUTES) -> DataFrame:
     """Per source and instant: the mean and deviation of its packet sizes in a trailing window."""
-    size = F.col("packet_size")
-    sums = {
-        "sizes": (size.isNotNull().cast("bigint"), seconds),
-        "size_sum": (size, seconds),
-        "squares": (exact_square("packet_size"), seconds),
-    }
+    sums = {name: (amount, seconds) for name, amount in _size_amounts().items()}
     return trailing_sums(records, "source_ip", sums).select(
-        "source_ip",
-        "ts",
-        "sizes",
-        F.try_divide("size_sum", "sizes").alias("size_mean"),
-        sample_std("sizes", "size_sum", "squares").alias("size_std"),
+        "source_ip", "ts", "sizes", *_size_mean_and_std()
     )
 
 
@@ -108,7 +115,7 @@ def port_rarity(records: DataFrame) -> DataFrame:
     port = F.col("source_port")
     port_range = F.when(port < FIRST_REGISTERED_PORT, 0).when(port < FIRST_DYNAMIC_PORT, 1)
     uses = (
-        records.dropna(subset=["source_port", "dest_port"])
+        records.where(present("source_port", "dest_port"))
         .groupBy("source_ip", minute_start(), "dest_port", port_range.otherwise(2).alias("range"))
         .agg(F.count("*").alias("n"))
     )
@@ -173,15 +180,12 @@ def rate_acceleration(records: DataFrame) -> DataFrame:
 
 def labelled_minutes(records: DataFrame) -> DataFrame:
     """Per source and minute of labelled records: the majority label and the dataset's features."""
-    size = F.col("packet_size")
     per_port = records.groupBy("source_ip", minute_start(), "dest_port").agg(
         F.count("*").alias("requests"),
         F.count_if("is_attack").alias("attacks"),
         F.count_if(F.col("protocol") == "UDP").alias("udp"),
         F.count_if(F.col("flags") == "SYN").alias("syn"),
-        F.count(size).alias("sizes"),
-        total(size).alias("size_sum"),
-        total(exact_square("packet_size")).alias("squares"),
+        *[total(amount).alias(name) for name, amount in _size_amounts().items()],
     )
     requests = F.col("requests")
     minutes = per_port.groupBy("source_ip", "minute_start").agg(
@@ -199,8 +203,7 @@ def labelled_minutes(records: DataFrame) -> DataFrame:
         (F.col("minute_start") == first_minute).alias("is_new_source"),
         "distinct_ports",
         "port_entropy",
-        F.try_divide("size_sum", "sizes").alias("size_mean"),
-        sample_std("sizes", "size_sum", "squares").alias("size_std"),
+        *_size_mean_and_std(),
         (F.col("udp") / requests).alias("udp_share"),
         (F.col("syn") / requests).alias("syn_share"),
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from floodgauge.functions.stats import most_frequent
 from floodgauge.functions.times import MINUTE, every, period_start, plus_seconds
 from floodgauge.operators import cleaning
+from floodgauge.session import materialise
 
 # Attacks longer ago than this many slots say no more than none at all.
 _MEMORY_SLOTS = 24
@@ -41,6 +42,7 @@ def server_slots(log: DataFrame, slot_minutes: int = 10, min_records: int = 10)
             most_frequent("attack_type", "attacks").alias("attack_type"),
         )
     )
+    seen = materialise(seen, "server-slots")
     slots = (
         seen.groupBy("dest_ip")
         .agg(F.min("slot").alias("first"))

@@ -7,12 +7,13 @@ collects them file by file, raise the same alerts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodgauge.functions import rules
-from floodgauge.functions.stats import total
+from floodgauge.functions.stats import array_total, total
 from floodgauge.functions.times import minute_start
+from floodgauge.functions.values import present
 from floodgauge.operators import cleaning
 from floodgauge.operators.baseline import exceeds_baseline, rolling_baseline
 from floodgauge.operators.schedule import with_known_window
@@ -29,37 +30,31 @@ def _flag(rule: rules.Rule) -> str:
 def inspect(log: DataFrame) -> DataFrame:
     """What the layers need of each row with a valid time and source, on a table or a stream."""
     matches = [test.alias(_flag(rule)) for rule, test in rules.signatures().items()]
-    return cleaning.attributed_rows(log).select("source_ip", "ts", "dest_port", *matches)
+    rows = cleaning.attributed_rows(log)
+    return rows.select("source_ip", "ts", "dest_port", "is_attack", *matches)
 
 
 def activity(inspected: DataFrame, schedule: DataFrame | None = None) -> DataFrame:
-    """The ``requests`` per source, minute, port, announced window and matched signatures."""
+    """The ``requests`` per source, minute, port, label, announced window and matched signatures."""
     if schedule is None:
         rows = inspected.withColumn("known_alert_type", F.lit(None).cast("string"))
     else:
         rows = with_known_window(inspected, schedule)
-    traits = ["dest_port", "known_alert_type", *map(_flag, rules.SIGNATURE_RULES)]
-    return rows.groupBy("source_ip", minute_start(), *traits).agg(F.count("*").alias("requests"))
+    traits = ["dest_port", "is_attack", "known_alert_type", *map(_flag, rules.SIGNATURE_RULES)]
+    counts = rows.groupBy("source_ip", minute_start(), *traits).agg(F.count("*").alias("requests"))
+    return counts.where(present(*SOURCE_MINUTE))
 
 
-def alerts_from_activity(
+def judge_minutes(
     counts: DataFrame, thresholds: Thresholds = DOCUMENTED, first_minutes: DataFrame | None = None
 ) -> DataFrame:
-    """Apply all layers to :func:`activity`.
+    """Each source's minutes of :func:`activity`, with the array of ``alerts`` that they raise.
 
+    ``attack_label``, the majority of the labels, is passed along for evaluation; no rule sees it.
     If ``counts`` covers only recent minutes, ``first_minutes`` must give each source's
     ``first_minute`` over the whole history.
     """
-    requests, ports = F.col("requests"), F.col("ports")
-    # The input has about one row per port, which bounds a group however many rows it stands for.
-    minutes = counts.groupBy(*SOURCE_MINUTE).agg(
-        F.sum(requests).alias("requests"),
-        F.size(F.collect_set("dest_port")).alias("ports"),
-        *[
-            total(F.when(F.col(_flag(rule)), requests)).alias(_flag(rule))
-            for rule in rules.SIGNATURE_RULES
-        ],
-    )
+    minutes = _source_minutes(counts)
     baseline = rolling_baseline(minutes, thresholds)
     if first_minutes is None:
         earliest = F.min("minute_start").over(Window.partitionBy("source_ip"))
@@ -67,29 +62,51 @@ def alerts_from_activity(
     else:
         minutes = minutes.join(first_minutes, "source_ip")
 
+    requests, ports = F.col("requests"), F.col("ports")
     is_first = F.col("minute_start") == F.col("first_minute")
-    raised = [
+    measured = F.array(
         rules.HIGH_REQUEST_RATE.alert(requests > thresholds.requests, requests),
         rules.PORT_SCAN.alert(ports > thresholds.ports, ports),
         rules.NEW_IP_ATTACK.alert(is_first & (requests > thresholds.new_source_requests), requests),
         rules.ANOMALOUS_TRAFFIC.alert(exceeds_baseline(), requests),
         *[rule.alert(F.col(_flag(rule)) > 0, F.col(_flag(rule))) for rule in rules.SIGNATURE_RULES],
-    ]
-    measured = (
-        minutes.join(baseline, "minute_start", "left")
-        .select(*SOURCE_MINUTE, F.inline(F.array(*raised)))
-        .where(F.col("alert_type").isNotNull())
     )
-    announced = (
-        counts.where(F.col("known_alert_type").isNotNull())
-        .groupBy(*SOURCE_MINUTE, F.col("known_alert_type").alias("alert_type"))
-        .agg(*rules.KNOWN_WINDOW.rating(), F.sum(requests).alias("metric"))
+    announced = F.transform(F.array_distinct("announced.known_alert_type"), _announced_alert)
+    alerts = F.concat(F.array_compact(measured), announced)
+    return minutes.join(baseline, "minute_start", "left").select(
+        *SOURCE_MINUTE, "attack_label", alerts.alias("alerts")
+    )
+
+
+def _source_minutes(counts: DataFrame) -> DataFrame:
+    """A group here has a few rows per port, however many requests these stand for."""
+
+    def requests_where(condition: Column) -> Column:
+        return total(F.when(condition, F.col("requests")))
+
+    attacks, normal = requests_where(F.col("is_attack")), requests_where(~F.col("is_attack"))
+    in_window = F.when(present("known_alert_type"), F.struct("known_alert_type", "requests"))
+    return counts.groupBy(*SOURCE_MINUTE).agg(
+        F.sum("requests").alias("requests"),
+        F.size(F.collect_set("dest_port")).alias("ports"),
+        *[requests_where(F.col(_flag(rule))).alias(_flag(rule)) for rule in rules.SIGNATURE_RULES],
+        F.collect_list(in_window).alias("announced"),
+        F.when(attacks + normal > 0, attacks > normal).alias("attack_label"),
     )
-    return measured.unionByName(announced)
 
 
-def layered_alerts(
+def _announced_alert(alert_type: Column) -> Column:
+    parts = F.filter("announced", lambda part: part["known_alert_type"] == alert_type)
+    return rules.KNOWN_WINDOW.alert(F.lit(True), array_total(parts["requests"]), alert_type)
+
+
+def alert_rows(judged: DataFrame) -> DataFrame:
+    """One row per alert of :func:`judge_minutes`."""
+    return judged.select(*SOURCE_MINUTE, F.inline_outer("alerts")).where(present("alert_type"))
+
+
+def judge_log(
     log: DataFrame, schedule: DataFrame | None = None, thresholds: Thresholds = DOCUMENTED
 ) -> DataFrame:
-    """The alerts of all layers over a raw log; without a schedule, of the first three."""
-    return alerts_from_activity(activity(inspect(log), schedule), thresholds)
+    """:func:`judge_minutes` over a raw log; without a schedule, by the first three layers."""
+    return judge_minutes(activity(inspect(log), schedule), thresholds)

@@ -13,14 +13,16 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from floodgauge.functions.reshape import computed_once
+from floodgauge.operators.counting import count_by
+
 # Bands are even on a logarithmic scale: each is about 0.1 percent wide, whatever the unit.
 _BANDS_PER_LOG_UNIT = 1024
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``occurrences`` of each non-null ``value`` per group."""
-    present = rows.where(F.col("value").isNotNull())
-    return present.groupBy(*keys, "value").agg(F.count("*").alias("occurrences"))
+    return count_by(rows, [*keys, "value"], "occurrences")
 
 
 def exact_percentiles(
@@ -29,11 +31,11 @@ def exact_percentiles(
     """One row per group of :func:`value_counts`, with one column per entry of ``fractions``.
 
     The percentile p is interpolated linearly at position p * (n - 1) of the ascending values.
-    Keys must not be null, and values must be finite.
+    Values must be finite.
     """
     value = F.col("value")
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
-    banded = counts.withColumn("band", band)
+    banded = counts.select("*", computed_once(band=band))
     positions = {name: (F.col("n") - 1) * fraction for name, fraction in fractions.items()}
 
     group = Window.partitionBy(*keys)

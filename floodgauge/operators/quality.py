@@ -20,6 +20,7 @@ from floodgauge.functions.values import finite, non_blank
 from floodgauge.operators import cleaning
 from floodgauge.operators.percentiles import exact_percentiles, value_counts
 from floodgauge.schemas import TRAFFIC_LOG
+from floodgauge.session import materialise
 from floodgauge.sources import csv_files
 
 NUMERIC_COLUMNS = tuple(name for name, kind in TRAFFIC_LOG.items() if kind in ("bigint", "double"))
@@ -113,7 +114,7 @@ def duplicate_records(log: DataFrame) -> DataFrame:
     varying = ("packet_size", "response_time_ms")
     identity = [name for name in TRAFFIC_LOG if name not in varying]
     hashed = log.withColumn("_hash", F.xxhash64(*identity))
-    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    repeated = materialise(hashed.groupBy("_hash").count().where(F.col("count") > 1), "repeats")
     return (
         hashed.join(repeated, "_hash", "left_semi")
         .groupBy(*identity)
@@ -172,8 +173,9 @@ def interquartile_outliers(
         {"low_fence": F.col("q1") - margin, "high_fence": F.col("q3") + margin}
     )
     value, occurrences = F.col("value"), F.col("occurrences")
+    # The fences have one row per column.
     outliers = (
-        counts.join(fences, "column_name")
+        counts.join(F.broadcast(fences), "column_name")
         .groupBy(*fences.columns)
         .agg(
             total(occurrences).alias("filled"),

@@ -1,15 +1,16 @@
 """Running and trailing totals that do not put a whole key into one task.
 
 A window partitioned by source would sort all of a flooding source's rows in one task, and a
-sliding frame would add them up again for every row. Here the ordering is cut into blocks: each
-block is summed on its own, and only one row per block takes part in the pass over a whole key.
+sliding frame would add them up again for every row. Here time is cut into seconds. Each second is
+summed on its own, over at most a million instants, and only one row per second takes part in the
+pass over a whole key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from floodgauge.functions.reshape import as_rows
@@ -17,41 +18,15 @@ from floodgauge.functions.stats import total
 from floodgauge.functions.times import MICROS
 
 
-def running_totals(
-    changes: DataFrame, keys: Sequence[str], amounts: Sequence[str], block_size: int = MICROS
-) -> DataFrame:
-    """Replace each of ``amounts`` by its total over all rows of the key up to the same ``at``.
-
-    ``at`` is an integer position, and rows at one position get the same totals. Keys and amounts
-    must not be null. Callers aggregate to a few rows per position first, which bounds a block by
-    ``block_size``; the default suits microseconds.
-    """
-    block = [*keys, "_block"]
-    blocked = changes.withColumn("_block", F.expr(f"at div {block_size}")).repartition(*block)
-    earlier_blocks = (
-        Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        blocked.groupBy(*block)
-        .agg(*[F.sum(name).alias(name) for name in amounts])
-        .select(*block, *[F.sum(name).over(earlier_blocks).alias(f"_{name}") for name in amounts])
-    )
-    in_block = Window.partitionBy(*block).orderBy("at")
-    totals = {
-        name: F.coalesce(f"_{name}", F.lit(0)) + F.sum(name).over(in_block) for name in amounts
-    }
-    return blocked.join(carried, block).withColumns(totals).select(*changes.columns)
-
-
 def trailing_sums(rows: DataFrame, key: str, sums: Mapping[str, tuple[Column, int]]) -> DataFrame:
     """Sums over a trailing time window, for every distinct ``key`` and ``ts``.
 
-    ``sums`` maps each output column to an amount and a window length in seconds. A window holds
-    the rows later than ``ts`` minus its length and not later than ``ts``. ``rows_at_ts`` counts
-    the rows at ``ts`` itself.
+    ``sums`` maps each output column to an integer amount and a window length in seconds. A window
+    holds the rows later than ``ts`` minus its length and not later than ``ts``. ``rows_at_ts``
+    counts the rows at ``ts`` itself, and ``previous_ts`` is the key's instant before it.
 
     Each amount is booked when it enters the window and taken off when it leaves, so the cost does
-    not depend on how many rows a window holds. Amounts should be of an exact type.
+    not depend on how many rows a window holds.
     """
     instants = rows.groupBy(key, F.unix_micros("ts").alias("at")).agg(
         F.count("*").alias("rows_at_ts"),
@@ -67,7 +42,11 @@ def trailing_sums(rows: DataFrame, key: str, sums: Mapping[str, tuple[Column, in
         for length in sorted({length for _, length in sums.values()})
     ]
     changes = instants.select(key, as_rows([entering, *leaving]))
-    return _at_instants(changes, key, list(sums))
+    carried = {
+        name: _sum_before(key, name, 0) - _sum_before(key, name, length)
+        for name, (_, length) in sums.items()
+    }
+    return _totals_at_instants(changes, _openings(instants, key, carried), key, list(sums))
 
 
 def trailing_distinct(rows: DataFrame, key: str, value: str, seconds: int, name: str) -> DataFrame:
@@ -100,15 +79,57 @@ def trailing_distinct(rows: DataFrame, key: str, value: str, seconds: int, name:
         .groupBy(key, "at")
         .agg(F.sum("rows_at_ts").alias("rows_at_ts"), F.sum(name).alias(name))
     )
-    return _at_instants(changes, key, [name])
+    openings = _openings(changes, key, {name: _sum_before(key, name, 0)})
+    return _totals_at_instants(changes, openings, key, [name])
+
+
+def _second() -> Column:
+    return F.expr(f"at - pmod(at, {MICROS})").alias("second")
 
 
-def _at_instants(changes: DataFrame, key: str, amounts: Sequence[str]) -> DataFrame:
-    """The running totals at those positions where rows occurred."""
+def _earlier_seconds(key: str, skipped: int) -> WindowSpec:
+    in_order = Window.partitionBy(key).orderBy("second")
+    return in_order.rangeBetween(Window.unboundedPreceding, -(skipped + 1) * MICROS)
+
+
+def _sum_before(key: str, name: str, skipped: int) -> Column:
+    """The sum of ``name`` over a key's earlier seconds, but for the last ``skipped`` of them."""
+    return F.coalesce(F.sum(name).over(_earlier_seconds(key, skipped)), F.lit(0))
+
+
+def _openings(rows: DataFrame, key: str, carried: Mapping[str, Column]) -> DataFrame:
+    """For each second in which a key has rows, one change just before it that carries the past in.
+
+    ``carried`` gives these amounts in terms of the sums of ``rows`` per second.
+    """
+    latest = F.max(F.when(F.col("rows_at_ts") > 0, F.col("at"))).alias("latest")
     return (
-        running_totals(changes, [key], amounts)
-        .where(F.col("rows_at_ts") > 0)
-        .select(key, F.timestamp_micros("at").alias("ts"), "rows_at_ts", *amounts)
+        rows.groupBy(key, _second())
+        .agg(latest, *[F.sum(name).alias(name) for name in carried])
+        .withColumns({**carried, "seen_at": F.max("latest").over(_earlier_seconds(key, 0))})
+        .where(F.col("latest").isNotNull())
+        .select(key, "second", (F.col("second") - 1).alias("at"), "seen_at", *carried)
+    )
+
+
+def _totals_at_instants(
+    changes: DataFrame, openings: DataFrame, key: str, amounts: Sequence[str]
+) -> DataFrame:
+    """Add up the changes within each second, and report the totals wherever rows occurred."""
+    has_rows = F.col("rows_at_ts") > 0
+    so_far = Window.partitionBy(key, "second").orderBy("at")
+    previous = F.max("seen_at").over(so_far.rangeBetween(Window.unboundedPreceding, -1))
+    return (
+        changes.select("*", _second(), F.when(has_rows, F.col("at")).alias("seen_at"))
+        .unionByName(openings, allowMissingColumns=True)
+        .select(
+            key,
+            F.timestamp_micros("at").alias("ts"),
+            "rows_at_ts",
+            F.timestamp_micros(previous).alias("previous_ts"),
+            *[F.sum(name).over(so_far).alias(name) for name in amounts],
+        )
+        .where(has_rows)
     )
 
 
@@ -118,7 +139,7 @@ def in_sequence(rows: DataFrame, key: str, time: str, *ties: str) -> DataFrame:
     Rows are ordered by the timestamp ``time``, then by ``ties``, in blocks of one second.
     """
     block = [key, "_block"]
-    blocked = rows.withColumn("_block", F.unix_seconds(time)).repartition(*block)
+    blocked = rows.withColumn("_block", F.unix_seconds(time))
     earlier_blocks = (
         Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodgauge.functions.hashing import uniform_draw
-from floodgauge.operators.running import running_totals
 
 SPLITS = ("train", "validation", "test")
 # Where the train set and the validation set end, in percent.
@@ -45,17 +44,20 @@ def undersample(records: DataFrame, seed: int) -> DataFrame:
 
 
 def with_copies(records: DataFrame, seed: int) -> DataFrame:
-    """Add how many ``copies`` of each record bring its attack type up to the most common one."""
-    sizes = (
-        records.groupBy("attack_type")
-        .agg(F.count("*").alias("class_records"))
-        .withColumn("target_records", F.max("class_records").over(Window.partitionBy()))
-    )
+    """Add how many ``copies`` of each record bring its attack type up to the most common one.
+
+    The sizes of the few types are looked up in a map; a join would shuffle the records by type.
+    """
+    sizes = records.groupBy("attack_type").count()
+    by_type = sizes.agg(F.map_from_entries(F.collect_list(F.struct("attack_type", "count"))))
     remainder = F.col("target_records") % F.col("class_records")
     one_more = uniform_draw(records.columns, seed) < remainder / F.col("class_records")
-    copies = F.expr("target_records div class_records") + one_more.cast("bigint")
-    return records.join(sizes, "attack_type").select(
-        *records.columns, "class_records", "target_records", copies.alias("copies")
+    return (
+        records.withColumn("_sizes", by_type.scalar())
+        .withColumn("class_records", F.col("_sizes")[F.col("attack_type")])
+        .withColumn("target_records", F.array_max(F.map_values("_sizes")))
+        .withColumn("copies", F.expr("target_records div class_records") + one_more.cast("bigint"))
+        .drop("_sizes")
     )
 
 
@@ -84,24 +86,42 @@ def split_by_source(seed: int) -> Column:
 def split_by_time(records: DataFrame) -> DataFrame:
     """Add a ``split_name`` by exact rank in time; records at one instant share a split.
 
-    Only the last instants of the first two splits are looked for. The records are not sorted.
+    The records are not sorted. Counts per second show in which second each of the first two splits
+    ends, and only the instants of these two seconds are ranked.
     """
-    instants = records.groupBy(F.unix_micros("ts").alias("at")).agg(F.count("*").alias("n"))
-    ranked = running_totals(instants.withColumn("up_to", F.col("n")), [], ["up_to"])
-    earlier = F.col("up_to") - F.col("n")
-    ends = [
-        F.max(F.when(earlier * 100 < F.col("all") * percent, F.col("at")))
-        for percent in (TRAIN_END, VALIDATION_END)
-    ]
-    cuts = ranked.withColumn("all", instants.agg(F.sum("n")).scalar()).agg(F.array(*ends))
-    at, cut = F.unix_micros("ts"), F.col("_cuts")
+    at, second = F.unix_micros("ts"), F.unix_seconds("ts")
+    ends = (TRAIN_END, VALIDATION_END)
+    ranked_seconds = (
+        records.groupBy(second.alias("second"))
+        .count()
+        .withColumn("earlier", F.sum("count").over(Window.orderBy("second")) - F.col("count"))
+        .withColumn("all", F.sum("count").over(Window.partitionBy()))
+    )
+    last_seconds = ranked_seconds.agg(
+        F.array(*[_last_below(end, F.struct("second", "earlier", "all")) for end in ends])
+    )
+    in_second = F.sum("count").over(Window.partitionBy("second").orderBy("at")) - F.col("count")
+    cuts = (
+        records.select("ts", last_seconds.scalar().alias("last_seconds"))
+        .select("ts", F.inline_outer(F.array_distinct("last_seconds")))
+        .where(second == F.col("second"))
+        .groupBy("second", "earlier", "all", at.alias("at"))
+        .count()
+        .withColumn("earlier", F.col("earlier") + in_second)
+        .agg(F.array(*[_last_below(end, F.col("at")) for end in ends]))
+    )
     return (
         records.withColumn("_cuts", cuts.scalar())
-        .withColumn("split_name", _split_name(at <= cut[0], at <= cut[1]))
+        .withColumn("split_name", _split_name(at <= F.col("_cuts")[0], at <= F.col("_cuts")[1]))
         .drop("_cuts")
     )
 
 
+def _last_below(percent: int, position: Column) -> Column:
+    """The last ``position`` that has fewer than ``percent`` of all records before it."""
+    return F.max(F.when(F.col("earlier") * 100 < F.col("all") * percent, position))
+
+
 def _split_name(in_train: Column, before_test: Column) -> Column:
     train, validation, test = SPLITS
     return F.when(in_train, train).when(before_test, validation).otherwise(test)

@@ -15,16 +15,18 @@ _OPENING_SLOT_SECONDS = 5
 def fill_minutes(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Complete a series of ``records`` per ``minute_start`` with zeros, from first to last minute.
 
-    Minutes are generated a day at a time, so one stray date cannot make an oversized array.
+    Each minute fills the gap up to the next one. It does so a day at a time, so that one stray
+    date cannot make an oversized array.
     """
-    span = counts.groupBy(*keys).agg(
-        F.min("minute_start").alias("first"), F.max("minute_start").alias("last")
-    )
+    following = F.lead("minute_start").over(Window.partitionBy(*keys).orderBy("minute_start"))
     last_of_day = F.least(plus_seconds("day", DAY - MINUTE), "last")
-    minutes = span.withColumn("day", F.explode(every(DAY, "first", "last"))).select(
-        *keys, F.explode(every(MINUTE, "day", last_of_day)).alias("minute_start")
+    records = F.when(F.col("minute") == F.col("minute_start"), F.col("records")).otherwise(0)
+    return (
+        counts.withColumn("last", F.coalesce(plus_seconds(following, -MINUTE), "minute_start"))
+        .withColumn("day", F.explode(every(DAY, "minute_start", "last")))
+        .withColumn("minute", F.explode(every(MINUTE, "day", last_of_day)))
+        .select(*keys, F.col("minute").alias("minute_start"), records.alias("records"))
     )
-    return minutes.join(counts, [*keys, "minute_start"], "left").fillna(0, ["records"])
 
 
 def number_sessions(spans: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:

@@ -20,6 +20,7 @@ from floodgauge.functions.times import (
 from floodgauge.functions.validity import is_valid_source, valid_source
 from floodgauge.functions.values import non_blank, or_unknown
 from floodgauge.operators import cleaning
+from floodgauge.operators.counting import count_by
 from floodgauge.operators.timeline import fill_minutes, number_sessions
 
 FLOOD_TYPES = ("syn_flood", "http_flood", "udp_flood", "amplification")
@@ -159,12 +160,7 @@ def period_totals(log: DataFrame) -> DataFrame:
 
 def server_trends(log: DataFrame, average_minutes: int = 5) -> DataFrame:
     """Each server's rows per minute without gaps, with their change and a moving average."""
-    counts = (
-        cleaning.timed_rows(log)
-        .where(F.col("dest_ip").isNotNull())
-        .groupBy("dest_ip", minute_start())
-        .agg(F.count("*").alias("records"))
-    )
+    counts = count_by(cleaning.timed_rows(log), ["dest_ip", minute_start()], "records")
     series = Window.partitionBy("dest_ip").orderBy("minute_start")
     before = F.lag("records").over(series)
     delta = F.col("records") - before

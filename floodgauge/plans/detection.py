@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from floodgauge.jobs.detection import detect_in_log
-from floodgauge.operators import baseline, cleaning, correlation, detection, evaluation, layered
+from floodgauge.operators import baseline, cleaning, correlation, detection, evaluation
 from floodgauge.plans.folder import DataFolder
 from floodgauge.session import work_folder
 
@@ -113,8 +113,7 @@ def combined_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def detection_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits, false alarms, misses, precision and recall of each rule."""
     data = DataFolder(spark, data_dir)
-    log = data.log()
-    return evaluation.rule_quality(log, layered.layered_alerts(log, data.schedule()))
+    return evaluation.rule_quality(data.log(), data.schedule())
 
 
 def detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:

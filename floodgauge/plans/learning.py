@@ -8,7 +8,7 @@ from floodgauge.jobs import DEFAULT_SEED, datasets, training
 from floodgauge.ml import clusters, forests
 from floodgauge.operators import cleaning, features
 from floodgauge.plans.folder import DataFolder
-from floodgauge.session import materialise, work_folder
+from floodgauge.session import work_folder
 from floodgauge.sources.table import read_table
 from floodgauge.streaming.scoring import score_messages
 
@@ -112,7 +112,7 @@ def source_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset's features, ranked by how much an attack model relies on them."""
     records = cleaning.labelled_records(DataFolder(spark, data_dir).log())
-    examples = materialise(features.labelled_minutes(records), "labelled-minutes")
+    examples = features.labelled_minutes(records)
     return forests.feature_importance(examples, features.DATASET_FEATURES, DEFAULT_SEED)
 
 

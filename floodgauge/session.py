@@ -78,7 +78,8 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to a work folder and read them back.
 
-    That cuts their lineage in a way that survives the loss of any executor.
+    That cuts their lineage in a way that survives the loss of any executor. It also tells Spark
+    their true size, so a join broadcasts them if they are small, before it shuffles the other side.
     """
     path = work_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)

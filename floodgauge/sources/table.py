@@ -167,9 +167,6 @@ class Table:
             "partition_by": self.partition_by,
         }
         self._files.create_text(f"{self.path}/{name}/{_DESCRIPTION}", json.dumps(description))
-        if self.partition_by:
-            # Few files per partition, while the partition of a flood is split over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
         # Spark's default timestamp encoding has no statistics, so time filters would skip nothing.
         micros = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
         with settings(rows.sparkSession, micros):

@@ -8,18 +8,23 @@ from pyspark.sql import functions as F
 from floodgauge.schemas import CLEAN_RECORD
 from floodgauge.sources.table import Table
 
+_PARTITIONS = ("event_date", "event_hour")
+
 
 def traffic_store(spark: SparkSession, store_dir: str) -> Table:
     """The store's records. Filters on ``event_date`` and ``event_hour`` skip whole folders."""
-    return Table(spark, f"{store_dir}/records", partition_by=["event_date", "event_hour"])
+    return Table(spark, f"{store_dir}/records", partition_by=_PARTITIONS)
 
 
 def store_rows(records: DataFrame) -> DataFrame:
-    """Typed records in the store's layout. Those loaded from files have no ``message_id``."""
+    """Typed records in the store's layout. Those loaded from files have no ``message_id``.
+
+    Rebalancing gives a quiet hour few files and still splits the hour of a flood over many tasks.
+    """
     message_id = F.col("message_id") if "message_id" in records.columns else F.lit(None)
     return records.select(
         *CLEAN_RECORD,
         message_id.cast("bigint").alias("message_id"),
         F.to_date("ts").alias("event_date"),
         F.hour("ts").cast("bigint").alias("event_hour"),
-    )
+    ).hint("rebalance", *_PARTITIONS)

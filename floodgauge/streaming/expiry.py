@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from itertools import accumulate, groupby, islice, pairwise
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,10 +20,11 @@ from pyspark import cloudpickle
 COUNT_LIFETIME = 60 * 1_000_000
 PORTS_LIFETIME = 60 * 1_000_000
 FIRST_SEEN_LIFETIME = 3600 * 1_000_000
-# Stands for "never": earlier than any time, yet safe to add a lifetime to.
+# Before and after any real time, yet safe to add a lifetime to.
 LONG_AGO = -(2**62)
+FAR_AHEAD = 2**62
 
-_ROWS_AT_ONCE = 256
+_ROWS_AT_ONCE = 1000
 _PORTS = pa.list_(pa.int64())
 _STATE = pa.struct(
     {
@@ -47,6 +49,22 @@ STEP_SCHEMA = pa.schema(
 )
 
 
+class Summary(NamedTuple):
+    """One second of one source or, without a second, its stored ``state``."""
+
+    source_ip: str
+    second: int | None
+    requests: int
+    # Each arrival instant, with the oldest previous sighting in this second of any of its ports.
+    instants: list[int]
+    stalest: list[int]
+    # Each port, with its first and its last sighting in this second.
+    ports: list[int]
+    firsts: list[int]
+    lasts: list[int]
+    state: dict | None
+
+
 class SourceState:
     """A source's request count, port set and first sighting, each with its own lifetime."""
 
@@ -64,61 +82,68 @@ class SourceState:
         self.ports_grew = ports_grew
         self.first_seen = first_seen
 
-    def step(self, summary: dict) -> dict:
-        """Apply one second, and return what is needed to judge that second's messages."""
-        instants = [instant["at"] for instant in summary["instants"]]
-        if min(instants) > self.last_request + COUNT_LIFETIME:
+    def step_requests(self, second: Summary) -> int:
+        """Count a second's requests, and return the count that it started from."""
+        if min(second.instants) > self.last_request + COUNT_LIFETIME:
             self.request_count = 0
+        self.request_count += second.requests
+        self.last_request = max(second.instants)
         forgotten = self.first_seen + FIRST_SEEN_LIFETIME
-        self.first_seen = min((at for at in instants if at > forgotten), default=self.first_seen)
-        start = {"requests_before": self.request_count, **self._step_ports(summary)}
-        self.request_count += summary["requests"]
-        self.last_request = max(instants)
-        return start
-
-    def _step_ports(self, summary: dict) -> dict:
-        seen = summary["ports"]
-        known = [port["number"] for port in seen if port["number"] in self.ports]
-        new_at = [port["first"] for port in seen if port["number"] not in self.ports]
+        if self.last_request > forgotten:
+            self.first_seen = min(at for at in second.instants if at > forgotten)
+        return self.request_count - second.requests
+
+    def step_ports(self, second: Summary) -> tuple[int, int, list[int]]:
+        """Add a second's ports. Return the old set's size, its expiry, and which of them it held."""
+        known = [port for port in second.ports if port in self.ports]
+        new_at = [at for port, at in zip(second.ports, second.firsts) if port not in self.ports]
         size, expires = len(self.ports), self.ports_grew + PORTS_LIFETIME
         if new_at and min(new_at) <= expires:
-            self.ports.update(port["number"] for port in seen)
+            self.ports.update(second.ports)
             self.ports_grew = max(new_at)
             expires = self.ports_grew + PORTS_LIFETIME
-        elif afterwards := {port["number"] for port in seen if port["last"] > expires}:
+        elif afterwards := {port for port, at in zip(second.ports, second.lasts) if at > expires}:
             # The new set grew at each instant that had a port not yet seen since the expiry.
             self.ports = afterwards
             self.ports_grew = max(
-                instant["at"]
-                for instant in summary["instants"]
-                if instant["stalest"] is not None and instant["stalest"] <= expires
+                at for at, before in zip(second.instants, second.stalest) if before <= expires
             )
-        return {"ports_before": size, "ports_expire": expires, "known_ports": known}
+        return size, expires, known
 
 
 def step_sources(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Step through rows sorted by source and second; a source's stored state comes first."""
-    rows = (
-        row
+    """Step through summaries sorted by source and second; a source's stored state comes first."""
+    summaries = (
+        Summary(*row)
         for batch in batches
         for offset in range(0, batch.num_rows, _ROWS_AT_ONCE)
-        for row in batch.slice(offset, _ROWS_AT_ONCE).to_pylist()
+        for row in zip(*map(_to_python, batch.slice(offset, _ROWS_AT_ONCE).columns))
     )
-    steps = _steps(rows)
+    steps = _steps(summaries)
     while chunk := list(islice(steps, _ROWS_AT_ONCE)):
-        yield pa.RecordBatch.from_pylist(chunk, STEP_SCHEMA)
+        yield pa.record_batch(list(zip(*chunk)), schema=STEP_SCHEMA)
 
 
-def _steps(rows: Iterable[dict]) -> Iterator[dict]:
-    for source_ip, own_rows in groupby(rows, itemgetter("source_ip")):
+def _steps(summaries: Iterable[Summary]) -> Iterator[tuple]:
+    for source_ip, seconds in groupby(summaries, attrgetter("source_ip")):
         state = SourceState()
-        for row in own_rows:
-            if row["second"] is None:
-                alive = {name: value for name, value in row["state"].items() if value is not None}
+        for summary in seconds:
+            if summary.second is None:
+                alive = {name: value for name, value in summary.state.items() if value is not None}
                 state = SourceState(**alive)
             else:
-                yield {"source_ip": source_ip, "second": row["second"], **state.step(row)}
-        yield {"source_ip": source_ip, "state": {**vars(state), "ports": sorted(state.ports)}}
+                requests, ports = state.step_requests(summary), state.step_ports(summary)
+                yield source_ip, summary.second, requests, *ports, None
+        yield source_ip, *[None] * 5, vars(state) | {"ports": sorted(state.ports)}
+
+
+def _to_python(column: pa.Array) -> list:
+    """A column's values. Lists are cut from one flat list, which is far quicker than one by one."""
+    if not pa.types.is_list(column.type):
+        return column.to_pylist()
+    values = column.flatten().to_numpy().tolist()
+    ends = accumulate(column.value_lengths().fill_null(0).to_numpy().tolist(), initial=0)
+    return [values[start:end] for start, end in pairwise(ends)]
 
 
 # Executors get this module with the task, so they do not need the library installed.

@@ -39,11 +39,11 @@ def detect_in_arriving_files(
         firsts = runner.with_stored(firsts, first_minutes).groupBy("source_ip")
         first_minutes.upsert(firsts.agg(F.min("first_minute").alias("first_minute")), batch.label)
 
-        judged = batch.within_reach("minute_start", MINUTE)
+        touched = batch.within_reach("minute_start", MINUTE)
         sampled = batch.within_reach("minute_start", (thresholds.baseline_minutes + 1) * MINUTE)
-        raised = layered.alerts_from_activity(activity.read(sampled), thresholds, first_minutes.read())
-        earlier = alerts.read(judged) if alerts.exists() else None
-        alerts.upsert(raised.where(judged), batch.label, instead_of=earlier)
+        judged = layered.judge_minutes(activity.read(sampled), thresholds, first_minutes.read())
+        earlier = alerts.read(touched) if alerts.exists() else None
+        alerts.upsert(layered.alert_rows(judged.where(touched)), batch.label, instead_of=earlier)
 
     rows = layered.inspect(runner.log_stream(spark, log_path, options))
     return runner.run(rows, handle, output_dir, options)

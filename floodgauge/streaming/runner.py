@@ -21,6 +21,12 @@ from floodgauge.sources.table import Table
 logger = logging.getLogger(__name__)
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_STREAM_SETTINGS = {
+    # No output waits for the watermark, so expired ids can go with the next batch that has data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Decoding a whole payload in one generated method would be too long for the JIT to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 @dataclass(frozen=True)
@@ -170,8 +176,7 @@ def run(
         writer = writer.trigger(processingTime=f"{options.trigger_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    # No output waits for the watermark, so expired ids can go with the next batch that has data.
-    with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+    with settings(spark, _STREAM_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination(options.time_limit_seconds)

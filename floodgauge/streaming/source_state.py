@@ -35,40 +35,50 @@ def _same_port() -> WindowSpec:
 
 def advance(state: DataFrame | None, messages: DataFrame) -> DataFrame:
     """Apply ``messages`` to the stored ``state``, giving rows of ``expiry.STEP_SCHEMA``."""
+    schema = from_arrow_schema(expiry.STEP_SCHEMA)
+    summaries = _summaries(messages).withColumn("state", F.lit(None).cast(schema["state"].dataType))
+    if state is not None:
+        entries = F.struct(*schema["state"].dataType.names).alias("state")
+        summaries = summaries.unionByName(state.select("source_ip", entries), allowMissingColumns=True)
+    return (
+        summaries.select(*expiry.Summary._fields)
+        .repartition("source_ip")
+        .sortWithinPartitions("source_ip", F.asc_nulls_first("second"))
+        .mapInArrow(expiry.step_sources, schema)
+    )
+
+
+def _summaries(messages: DataFrame) -> DataFrame:
     whole_second = _same_port().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    has_port = F.col("dest_port").isNotNull()
-    port = F.struct(F.col("dest_port").alias("number"), F.col("at").alias("first"), "last")
-    summaries = (
+    previous = F.when(F.col("dest_port").isNull(), expiry.FAR_AHEAD).otherwise(
+        F.lag("at", default=expiry.LONG_AGO).over(_same_port())
+    )
+    first_sighting = F.when(F.col("previous") == expiry.LONG_AGO, F.struct("dest_port", "at", "last"))
+    return (
         _by_second(messages)
         .repartition(*_SECOND)
-        .withColumns(
-            {
-                "previous": F.lag("at", default=expiry.LONG_AGO).over(_same_port()),
-                "last": F.max("at").over(whole_second),
-            }
-        )
+        .withColumns({"previous": previous, "last": F.max("at").over(whole_second)})
         .groupBy(*_SECOND, "at")
         .agg(
             F.count("*").alias("requests"),
-            F.min(F.when(has_port, F.col("previous"))).alias("stalest"),
-            F.collect_list(F.when(has_port & (F.col("previous") == expiry.LONG_AGO), port)).alias(
-                "ports"
-            ),
+            F.min("previous").alias("stalest"),
+            F.collect_list(first_sighting).alias("by_port"),
         )
         .groupBy(*_SECOND)
         .agg(
             F.sum("requests").alias("requests"),
-            F.collect_list(F.struct("at", "stalest")).alias("instants"),
-            F.flatten(F.collect_list("ports")).alias("ports"),
+            F.collect_list(F.struct("at", "stalest")).alias("by_instant"),
+            F.flatten(F.collect_list("by_port")).alias("by_port"),
+        )
+        .selectExpr(
+            *_SECOND,
+            "requests",
+            "by_instant.at AS instants",
+            "by_instant.stalest",
+            "by_port.dest_port AS ports",
+            "by_port.at AS firsts",
+            "by_port.last AS lasts",
         )
-    )
-    if state is not None:
-        stored = state.select("source_ip", F.struct(*state.drop("source_ip").columns).alias("state"))
-        summaries = summaries.unionByName(stored, allowMissingColumns=True)
-    return (
-        summaries.repartition("source_ip")
-        .sortWithinPartitions("source_ip", F.asc_nulls_first("second"))
-        .mapInArrow(expiry.step_sources, from_arrow_schema(expiry.STEP_SCHEMA))
     )
 
 

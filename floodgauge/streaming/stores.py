@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.validity import is_outlier, is_valid_source
+from floodgauge.functions.values import present
 from floodgauge.operators.cleaning import with_ts
 from floodgauge.schemas import WIRE_RECORD
 from floodgauge.sources.alerts import decode_alerts, is_readable_alert
@@ -94,7 +95,7 @@ def deduplicate_records(
     digest = F.unhex(F.sha2(F.concat_ws("\n", "event_time", "payload"), 256))
     first_copies = (
         with_ts(runner.message_stream(spark, stream_path, options))
-        .dropna(subset=["ts", "payload"])
+        .where(present("ts", "payload"))
         .select("event_time", "payload", "ts", digest.alias("digest"))
         .dropDuplicates(["digest"])
         .drop("digest")
