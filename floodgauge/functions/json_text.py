@@ -29,7 +29,8 @@ def parse_document(text: Column | str, kind: str) -> Column:
 
 def complete_document(parsed: str) -> Column:
     """The value in a :func:`parse_document` column; null if cut off, broken or of another type."""
-    return F.expr(f"CASE WHEN {parsed}.closed AND {parsed}.error IS NULL THEN {parsed}.document END")
+    complete = F.col(f"{parsed}.closed") & F.col(f"{parsed}.error").isNull()
+    return F.when(complete, F.col(f"{parsed}.document"))
 
 
 def from_member(name: str, kind: str) -> Column:

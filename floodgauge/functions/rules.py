@@ -45,8 +45,7 @@ KNOWN_WINDOW = Rule("KNOWN_", "HIGH", 0.95)
 THRESHOLD_RULES = (HIGH_REQUEST_RATE, PORT_SCAN, NEW_IP_ATTACK)
 SIGNATURE_RULES = (SYN_FLOOD, HTTP_FLOOD, UDP_AMPLIFICATION)
 
-# What the signatures look at and look for.
-SIGNATURE_FIELDS = ("protocol", "flags", "response_time_ms", "packet_size", "dest_port", "http_method")
+# The sizes, ports and methods that the signatures look for.
 SYN_PACKET_SIZE_LIMIT = 100
 HTTP_FLOOD_PORTS = (80, 443, 8080)
 HTTP_FLOOD_METHODS = ("GET", "POST")

@@ -47,7 +47,7 @@ def blanks_as_null(schema: Schema) -> list[Column]:
 
 
 def present(*names: str) -> Column:
-    """Whether none of the named columns is null. Unlike ``dropna``, Catalyst can reason about it."""
+    """Whether none of the named columns is null. Unlike ``dropna``, this reaches the scan."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 

@@ -19,7 +19,7 @@ def detect_in_log(
     output_dir: str,
     thresholds: Thresholds = DOCUMENTED,
 ) -> DataFrame:
-    """Write ``alerts``, one per source, minute and rule of all four layers; a rerun replaces them."""
+    """Write ``alerts``, one per source, minute and rule of all layers; a rerun replaces them."""
     log, schedule = read_log(spark, log_path), read_schedule(spark, schedule_path)
     judged = layered.judge_log(log, schedule, thresholds)
     return publish(layered.alert_rows(judged), f"{output_dir}/alerts")

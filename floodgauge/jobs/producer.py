@@ -47,7 +47,8 @@ def publish_csv(
     ``replay`` each arrives at its own event time instead, so that the detector sees the traffic at
     its original pace. Malformed lines go to ``_malformed``, which readers of the stream skip.
     """
-    return publish_lines(csv_files.read_lines(spark, csv_path), stream_dir, limit, send_time, replay)
+    lines = csv_files.read_lines(spark, csv_path)
+    return publish_lines(lines, stream_dir, limit, send_time, replay)
 
 
 def publish_lines(

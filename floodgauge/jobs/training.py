@@ -45,7 +45,8 @@ def train_attack_model(
 def train_anomaly_model(spark: SparkSession, log_path: str, output_dir: str) -> DataFrame:
     """Learn what normal minutes look like, from those alone; return the held-out metrics."""
     examples = materialise(minute_examples(read_log(spark, log_path)), "examples")
-    model = AnomalyModel.fit(examples.where(~is_held_out() & ~F.col("attack_label")), MINUTE_FEATURES)
+    normal = examples.where(~is_held_out() & ~F.col("attack_label"))
+    model = AnomalyModel.fit(normal, MINUTE_FEATURES)
     model.save(spark, f"{output_dir}/model")
     scored = model.score(examples.where(is_held_out())).drop(*MINUTE_FEATURES)
     scores = publish(scored, f"{output_dir}/scores")
@@ -73,7 +74,7 @@ def train_type_model(
 def train_record_model(
     spark: SparkSession, log_path: str, output_dir: str, seed: int = DEFAULT_SEED
 ) -> str:
-    """Learn to judge single records from the whole log, for live scoring; return the model's path."""
+    """Learn to judge single records, for live scoring; return the model's path."""
     examples = with_record_features(cleaning.labelled_records(read_log(spark, log_path)))
     path = f"{output_dir}/model"
     forests.fit_attack_model(examples, RECORD_FEATURES, "is_attack", seed).save(path)

@@ -35,7 +35,8 @@ class AnomalyModel:
         with cached(normal.select(*features)) as examples:
             centre, covariance = _moments(examples)
             lower = np.linalg.cholesky(covariance + _RIDGE * np.eye(len(features)))
-            model = cls(list(features), centre.tolist(), np.tril(np.linalg.inv(lower)).tolist(), 0.0)
+            whitening = np.tril(np.linalg.inv(lower))
+            model = cls(list(features), centre.tolist(), whitening.tolist(), cut=0.0)
             cut = F.percentile_approx(model.distance(), 1 - flagged, _CUT_ACCURACY)
             return replace(model, cut=examples.agg(cut).first()[0] or 0.0)
 

@@ -48,7 +48,9 @@ def with_record_features(records: DataFrame) -> DataFrame:
     Magnitudes are logarithms in half steps, so the number of distinct examples stays bounded.
     """
     traits = {name: f"double(coalesce({test}, false))" for name, test in _TRAITS.items()}
-    magnitudes = {f"log_{name}": f"rint(2 * log1p(greatest({name}, 0))) / 2" for name in _MAGNITUDES}
+    magnitudes = {
+        f"log_{name}": f"rint(2 * log1p(greatest({name}, 0))) / 2" for name in _MAGNITUDES
+    }
     return records.withColumns({name: F.expr(sql) for name, sql in (traits | magnitudes).items()})
 
 

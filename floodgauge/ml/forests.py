@@ -95,7 +95,7 @@ def name_types(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 
 def feature_importance(examples: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
-    """Rank ``features`` by their share of the impurity that a forest for ``attack_label`` removes."""
+    """Rank ``features`` by their share of the impurity that an ``attack_label`` forest removes."""
     filled = examples.withColumns(
         {name: F.coalesce(F.col(name).cast("double"), F.lit(_MISSING)) for name in features}
     )

@@ -1,4 +1,4 @@
-"""The adaptive baseline: what a source's minute, and a minute's total volume, normally look like."""
+"""The adaptive baseline: what a source's minute, and a minute's volume, normally look like."""
 
 from __future__ import annotations
 

@@ -37,7 +37,7 @@ def high_request_rate(log: DataFrame, thresholds: Thresholds = DOCUMENTED) -> Da
 
 
 def port_scan(log: DataFrame, thresholds: Thresholds = DOCUMENTED) -> DataFrame:
-    """Every instant at which a source is over the limit of distinct ports for the trailing minute."""
+    """Every instant at which a source is over the port limit for the trailing minute."""
     spread = trailing_distinct(
         cleaning.attributed_rows(log), "source_ip", "dest_port", MINUTE, "ports_60s"
     )
@@ -103,7 +103,9 @@ def slowloris_suspects(log: DataFrame, limit: int = 10, stalled_ms: float = 30_0
         cleaning.attributed_rows(log.where(F.col("dest_port").isin(*WEB_PORTS)))
         .where(present("dest_ip", "http_method"))
         .groupBy("source_ip", "dest_ip", window_start())
-        .agg(F.count("*").alias("web_requests"), F.count_if(incomplete).alias("incomplete_requests"))
+        .agg(
+            F.count("*").alias("web_requests"), F.count_if(incomplete).alias("incomplete_requests")
+        )
         .where(F.col("incomplete_requests") > limit)
         .withColumn("incomplete_share", F.col("incomplete_requests") / F.col("web_requests"))
     )
@@ -138,7 +140,8 @@ def http_flood_sources(log: DataFrame, limit: int = 20) -> DataFrame:
             F.min("user_agent").alias("user_agent"),
             F.max("user_agent").alias("greatest_agent"),
         )
-        .where((F.col("requests") > limit) & F.col("user_agent").eqNullSafe(F.col("greatest_agent")))
+        .where(F.col("requests") > limit)
+        .where(F.col("user_agent").eqNullSafe(F.col("greatest_agent")))
         .drop("greatest_agent")
     )
 

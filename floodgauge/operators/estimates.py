@@ -23,7 +23,9 @@ def unique_sources(log: DataFrame) -> DataFrame:
         cleaning.attributed_rows(log)
         .where(F.col("dest_ip").isNotNull())
         .groupBy("dest_ip", hour_start())
-        .agg(F.count("*").alias("records"), F.hll_sketch_agg("source_ip", _HLL_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("records"), F.hll_sketch_agg("source_ip", _HLL_BITS).alias("sketch")
+        )
     )
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("dest_ip").orderBy("hour_start"))
     return hourly.select(
@@ -48,7 +50,7 @@ def response_percentiles(log: DataFrame, services: DataFrame) -> DataFrame:
             F.count("*").alias("records"),
             F.percentile_approx("response_time_ms", fractions, _RANK_ACCURACY).alias("estimates"),
         )
-        .withColumns({name: F.col("estimates")[at] for at, name in enumerate(_RESPONSE_PERCENTILES)})
+        .withColumns({name: F.get("estimates", n) for n, name in enumerate(_RESPONSE_PERCENTILES)})
         .drop("estimates")
     )
 

@@ -58,7 +58,7 @@ DATASET_FEATURES = (
 
 
 def request_rates(records: DataFrame) -> DataFrame:
-    """Per source and instant: requests in the trailing second, minute and hour, and the last gap."""
+    """Per source and instant: requests in the last second, minute and hour, and the last gap."""
     windows = {f"requests_{length}s": (F.lit(1), length) for length in (1, MINUTE, HOUR)}
     return trailing_sums(records, "source_ip", windows).select(
         "source_ip",

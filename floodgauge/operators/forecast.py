@@ -53,7 +53,7 @@ def server_slots(log: DataFrame, slot_minutes: int = 10, min_records: int = 10)
 
 
 def forecast_attacks(slots: DataFrame, slot_minutes: int = 10, horizon: int = 6) -> DataFrame:
-    """The ``attack_probability`` of each server in the ``horizon`` slots after :func:`server_slots`.
+    """Each server's ``attack_probability`` in the ``horizon`` slots after :func:`server_slots`.
 
     ``place`` ranks the servers within each slot, the most endangered first.
     """

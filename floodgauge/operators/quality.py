@@ -55,7 +55,10 @@ def missing_values(log: DataFrame) -> DataFrame:
     counts = log.agg(
         F.count("*").alias("total_rows"),
         *[F.count(name).alias(f"{name}_stored") for name in TRAFFIC_LOG],
-        *[F.count(non_blank(*column)).alias(f"{column[0]}_filled") for column in TRAFFIC_LOG.items()],
+        *[
+            F.count(non_blank(name, kind)).alias(f"{name}_filled")
+            for name, kind in TRAFFIC_LOG.items()
+        ],
     )
     per_column = as_rows(
         {"column_name": name, "stored": F.col(f"{name}_stored"), "filled": F.col(f"{name}_filled")}

@@ -16,7 +16,8 @@ from floodgauge.functions.values import UNKNOWN
 
 def _by_hour(windows: DataFrame) -> DataFrame:
     hours = every(HOUR, period_start(HOUR, "starts_at"), F.col("ends_at"))
-    return windows.where(F.col("starts_at") < F.col("ends_at")).withColumn("_hour", F.explode(hours))
+    not_empty = windows.where(F.col("starts_at") < F.col("ends_at"))
+    return not_empty.withColumn("_hour", F.explode(hours))
 
 
 def _holds_ts() -> Column:
@@ -25,7 +26,7 @@ def _holds_ts() -> Column:
 
 
 def in_windows(rows: DataFrame, windows: DataFrame) -> DataFrame:
-    """Pair each row with every window from ``starts_at`` to before ``ends_at`` that holds ``ts``."""
+    """Pair each row with every window, ``starts_at`` to before ``ends_at``, that holds ``ts``."""
     return rows.join(_by_hour(windows), _holds_ts()).drop("_hour")
 
 
@@ -59,7 +60,7 @@ def with_known_window(rows: DataFrame, schedule: DataFrame) -> DataFrame:
 
 
 def with_service(rows: DataFrame, services: DataFrame) -> DataFrame:
-    """Set ``service`` to the listed name of ``dest_port``; the sensors' own names are unreliable."""
+    """Set ``service`` to the listed name of ``dest_port``; the sensors' names are unreliable."""
     names = services.select(F.col("port").alias("dest_port"), "service")
     named = rows.drop("service").join(names, "dest_port", "left")
     return named.withColumn("service", F.coalesce("service", F.lit(UNKNOWN)))

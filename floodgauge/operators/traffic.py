@@ -88,7 +88,8 @@ def protocol_mix(log: DataFrame) -> DataFrame:
         .groupBy("is_attack", or_unknown("protocol").alias("protocol"))
         .agg(F.count("*").alias("records"))
         .withColumn("share_of_all", records / F.sum(records).over(Window.partitionBy()))
-        .withColumn("share_of_class", records / F.sum(records).over(Window.partitionBy("is_attack")))
+        .withColumn("of_class", F.sum(records).over(Window.partitionBy("is_attack")))
+        .withColumn("share_of_class", records / F.col("of_class"))
         .select("is_attack", "protocol", "records", "share_of_class", "share_of_all")
     )
 

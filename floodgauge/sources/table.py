@@ -140,7 +140,8 @@ class Table:
         commits = []
         for marker in self._files.matching(f"{self.path}/commit=*/_SUCCESS"):
             name = _COMMIT_NAME.fullmatch(marker.split("/")[-2])
-            commits.append(_Commit(f"{self.path}/{name[0]}", name["kind"] == "whole", name["label"]))
+            whole = name["kind"] == "whole"
+            commits.append(_Commit(f"{self.path}/{name[0]}", whole, name["label"]))
         return commits
 
     def _current(self) -> list[_Commit]:

@@ -110,7 +110,10 @@ class Detector:
     def live_state(self) -> DataFrame:
         """What is remembered about each source; entries that have expired are null."""
         return self._state.read().select(
-            "source_ip", "request_count", "ports", F.timestamp_micros("first_seen").alias("first_seen")
+            "source_ip",
+            "request_count",
+            "ports",
+            F.timestamp_micros("first_seen").alias("first_seen"),
         )
 
     def progress(self) -> DataFrame:
@@ -170,7 +173,9 @@ class Detector:
             )
         )
 
-    def _measure(self, batch: Batch, before: Row, clock: int | None, started: datetime) -> DataFrame:
+    def _measure(
+        self, batch: Batch, before: Row, clock: int | None, started: datetime
+    ) -> DataFrame:
         alerts = self._alerts.read_commit(batch.label).count()
         stream_time = F.timestamp_micros(F.lit(clock).cast("bigint"))
         counts = {

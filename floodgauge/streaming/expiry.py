@@ -94,7 +94,7 @@ class SourceState:
         return self.request_count - second.requests
 
     def step_ports(self, second: Summary) -> tuple[int, int, list[int]]:
-        """Add a second's ports. Return the old set's size, its expiry, and which of them it held."""
+        """Add a second's ports. Return the old set's size, its expiry, and those it held."""
         known = [port for port in second.ports if port in self.ports]
         new_at = [at for port, at in zip(second.ports, second.firsts) if port not in self.ports]
         size, expires = len(self.ports), self.ports_grew + PORTS_LIFETIME

@@ -58,7 +58,7 @@ def keep_baseline(
     thresholds: Thresholds = DOCUMENTED,
     options: RunOptions = CATCH_UP,
 ) -> RunReport:
-    """Keep ``source_minutes``, the requests per source and minute, and publish their ``baseline``."""
+    """Keep the requests per source and minute in ``source_minutes``, and their ``baseline``."""
     counts = Table(spark, f"{output_dir}/source_minutes", keys=["source_ip", "minute_start"])
     baseline = Table(spark, f"{output_dir}/baseline", keys=["minute_start"])
     messages = runner.once_per_message(

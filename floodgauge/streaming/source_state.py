@@ -39,7 +39,8 @@ def advance(state: DataFrame | None, messages: DataFrame) -> DataFrame:
     summaries = _summaries(messages).withColumn("state", F.lit(None).cast(schema["state"].dataType))
     if state is not None:
         entries = F.struct(*schema["state"].dataType.names).alias("state")
-        summaries = summaries.unionByName(state.select("source_ip", entries), allowMissingColumns=True)
+        stored = state.select("source_ip", entries)
+        summaries = summaries.unionByName(stored, allowMissingColumns=True)
     return (
         summaries.select(*expiry.Summary._fields)
         .repartition("source_ip")
@@ -53,7 +54,8 @@ def _summaries(messages: DataFrame) -> DataFrame:
     previous = F.when(F.col("dest_port").isNull(), expiry.FAR_AHEAD).otherwise(
         F.lag("at", default=expiry.LONG_AGO).over(_same_port())
     )
-    first_sighting = F.when(F.col("previous") == expiry.LONG_AGO, F.struct("dest_port", "at", "last"))
+    is_first = F.col("previous") == expiry.LONG_AGO
+    first_sighting = F.when(is_first, F.struct("dest_port", "at", "last"))
     return (
         _by_second(messages)
         .repartition(*_SECOND)
@@ -109,7 +111,8 @@ def with_counters(messages: DataFrame, steps: DataFrame) -> DataFrame:
             (held + F.count_if("is_new_port").over(so_far)).alias("port_count"),
         )
     )
-    return counted.unionByName(messages.where(F.col("source_ip").isNull()), allowMissingColumns=True)
+    anonymous = messages.where(F.col("source_ip").isNull())
+    return counted.unionByName(anonymous, allowMissingColumns=True)
 
 
 def surviving_state(steps: DataFrame, clock: int) -> DataFrame:

@@ -68,7 +68,8 @@ def keep_alert_history(
     """Append typed alerts to ``history``, by date, and the other documents to ``unreadable``."""
     history = Table(spark, f"{output_dir}/history", partition_by=["alert_date"])
     unreadable = Table(spark, f"{output_dir}/unreadable")
-    documents = runner.once_per_alert(runner.alert_stream(spark, alerts_path, options), "alert_json")
+    deliveries = runner.alert_stream(spark, alerts_path, options)
+    documents = runner.once_per_alert(deliveries, "alert_json")
     decoded = decode_alerts(documents).withColumn(
         "alert_json", F.when(~is_readable_alert(), F.col("alert_json"))
     )

@@ -27,14 +27,16 @@ def track_sessions(
     gap_seconds: int = MINUTE,
     options: RunOptions = CATCH_UP,
 ) -> RunReport:
-    """Keep ``sessions``: each source's bursts of activity, ended by over ``gap_seconds`` of silence.
+    """Keep ``sessions``: each source's bursts, ended by more than ``gap_seconds`` of silence.
 
     Spark's ``session_window`` emits a session only once a watermark has closed it. This table also
     shows open sessions, and a message of any lateness can still join two sessions into one.
     """
     sessions = Table(spark, f"{output_dir}/sessions", keys=["source_ip", "first_ts"])
     attributed = runner.attributed_messages(spark, stream_path, options)
-    messages = runner.once_per_message(attributed, options, "ts", "source_ip", "dest_ip", "is_attack")
+    messages = runner.once_per_message(
+        attributed, options, "ts", "source_ip", "dest_ip", "is_attack"
+    )
 
     def handle(batch: Batch) -> None:
         spans = (
@@ -140,7 +142,9 @@ def track_reputation(
     )
     is_alert = F.col("confidence").isNotNull()
     past_hour = (
-        Window.partitionBy("source_ip").orderBy(F.unix_seconds("minute_start")).rangeBetween(-HOUR, -1)
+        Window.partitionBy("source_ip")
+        .orderBy(F.unix_seconds("minute_start"))
+        .rangeBetween(-HOUR, -1)
     )
 
     def handle(batch: Batch) -> None:
@@ -185,7 +189,7 @@ def update_profiles(
     output_dir: str,
     options: RunOptions = CATCH_UP,
 ) -> RunReport:
-    """Merge new log files and alerts into ``profiles``, which starts from those at ``profiles_path``.
+    """Merge new log files and alerts into ``profiles``, which starts from the stored ones.
 
     The checkpoint knows which files and alerts have been applied, so the job can be scheduled on
     the same folders again and again. Only the profiles that change are written.
@@ -197,7 +201,8 @@ def update_profiles(
         "source_ip", F.lit(False).alias("is_alert"), "ts", "dest_port", "protocol"
     )
     alerts = decode_alerts(runner.alert_stream(spark, alerts_path, options))
-    alerts = runner.once_per_alert(alerts.where(is_readable_alert() & is_valid_source()), "source_ip")
+    attributed = alerts.where(is_readable_alert() & is_valid_source())
+    alerts = runner.once_per_alert(attributed, "source_ip")
     events = traffic.unionByName(
         alerts.select("source_ip", F.lit(True).alias("is_alert")), allowMissingColumns=True
     )

@@ -145,7 +145,9 @@ def _messages(chance: random.Random) -> list[dict]:
         payload = chance.choice([whole["payload"]] * 2 + [printed(row)])
         damaged = [None, "", "[]", "7", payload + "x", payload[: chance.randrange(len(payload))]]
         odd = [*damaged, "{}", '{"dest_port": "80", "sensor": {"dest_port": 9, "flags": "SYN"}}']
-        messages.append(whole | {"payload": chance.choice(odd) if chance.random() < 0.1 else payload})
+        if chance.random() < 0.1:
+            payload = chance.choice(odd)
+        messages.append(whole | {"payload": payload})
     resent = [copy | {"message_id": copy["message_id"] + 9000} for copy in messages[:30]]
     return messages + resent + chance.sample(messages, 60)
 

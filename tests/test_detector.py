@@ -21,7 +21,8 @@ def _bursts_around_expiry(seed: int) -> list[dict]:
     for source in range(1, 25):
         for start in [*range(0, 480, 60), *range(3480, 3720, 60)]:
             for _ in range(chance.choice([0, 1, 8, 8])):
-                row = record(source_ip=f"10.0.0.{source}", dest_port=chance.choice([None, *range(5)]))
+                port = chance.choice([None, *range(5)])
+                row = record(source_ip=f"10.0.0.{source}", dest_port=port)
                 messages.append(message(next(ids), row, start + chance.randrange(12) / 8))
     return sorted(messages, key=lambda row: (row["received_at"], row["message_id"]))
 
@@ -64,7 +65,8 @@ def test_progress_shows_a_backlog_being_worked_off(run):
     progress = run(live.stream_progress_metrics, traffic_messages=messages)
 
     columns = ["batch_no", "records", "backlog_records", "error_rate", "total_alerts"]
-    assert rows(progress, *columns) == [(0, 30, 60, 0.1, 25), (1, 30, 30, 0.0, 55), (2, 30, 0, 0.0, 85)]
+    expected = [(0, 30, 60, 0.1, 25), (1, 30, 30, 0.0, 55), (2, 30, 0, 0.0, 85)]
+    assert rows(progress, *columns) == expected
     assert all(row["records_per_second"] > 0 for row in records(progress))
 
 

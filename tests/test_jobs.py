@@ -46,7 +46,8 @@ def test_cleaning_accounts_for_every_row_and_is_idempotent(spark, tmp_path):
 
 def test_loading_files_again_leaves_the_store_unchanged(spark, tmp_path):
     bad = ["cut,off", csv_line(record(packet_size=1))]
-    folder = write_csv(tmp_path / "csv" / "a.csv", [csv_line(record(0)), csv_line(record(3600)), *bad])
+    good = [csv_line(record(0)), csv_line(record(3600))]
+    folder = write_csv(tmp_path / "csv" / "a.csv", good + bad)
     store_dir = str(tmp_path / "store")
     assert loading.load_csv(spark, folder, store_dir) == loading.LoadReport(4, rejected=2)
 
@@ -95,7 +96,9 @@ def test_a_slice_keeps_both_ends_and_replays_end_to_end(spark, tmp_path):
     data = DataFolder(
         spark,
         write_folder(
-            tmp_path, traffic_log=[*log, record(event_time="soon")], attack_schedule=[window(1, 4, 60)]
+            tmp_path,
+            traffic_log=[*log, record(event_time="soon")],
+            attack_schedule=[window(1, 4, 60)],
         ),
     )
     csv_dir = str(tmp_path / "slice")
@@ -104,7 +107,8 @@ def test_a_slice_keeps_both_ends_and_replays_end_to_end(spark, tmp_path):
     alerts = replay.replay_slice(spark, csv_dir, data.schedule_path, str(tmp_path / "run"), START)
 
     assert rows(summary, "records", "first_ts", "last_ts") == [(7, at(0), at(900))]
-    assert rows(alerts, "alert_type", "alerts") == [("HIGH_REQUEST_RATE", 1), ("KNOWN_SYN_FLOOD", 2)]
+    counts = dict(rows(alerts, "alert_type", "alerts"))
+    assert counts == {"HIGH_REQUEST_RATE": 1, "KNOWN_SYN_FLOOD": 2}
     with pytest.raises(FileExistsError):
         replay.export_slice(spark, data.log_path, csv_dir, START)
 
@@ -122,7 +126,8 @@ def test_a_second_detection_run_replaces_the_alerts(spark, tmp_path):
 
 def test_all_dashboard_panels_share_the_newest_time_by_default(spark, tmp_path):
     messages = [message(1, record(0)), message(2, record(130))]
-    folder = write_folder(tmp_path, traffic_messages=messages, alert_messages=[alert(1, 130), alert(2, 131)])
+    alerts = [alert(1, 130), alert(2, 131)]
+    folder = write_folder(tmp_path, traffic_messages=messages, alert_messages=alerts)
     data = DataFolder(spark, folder)
 
     snapshot = reporting.refresh_dashboard(spark, data.messages_path, data.alerts_path, folder)
@@ -147,7 +152,8 @@ def test_commands_chain_from_csv_to_dashboard(spark, tmp_path, capsys):
         return capsys.readouterr().out
 
     assert json.loads(command("publish", folder, stream, "--replay"))["records_sent"] == 7
-    assert json.loads(command("live-detect", stream, detector, "--thresholds", "coded"))["alerts"] == 2
+    report = json.loads(command("live-detect", stream, detector, "--thresholds", "coded"))
+    assert report["alerts"] == 2
     command("dashboard", stream, f"{detector}/alerts", str(tmp_path), "--as-of", at(5).isoformat())
     shown = command("show", str(tmp_path / "recent_alerts"))
     assert "21:00:05" in shown and "21:00:06" not in shown

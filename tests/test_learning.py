@@ -117,7 +117,8 @@ def test_balanced_sample(spark, awkward, labelled, tmp_path):
     sizes = datasets.export_balanced_sample(spark, awkward.log_path, str(tmp_path))
 
     chosen = read_table(spark, tmp_path / "dataset")
-    before, after = (Counter(r["is_attack"] for r in group) for group in (labelled, records(chosen)))
+    before = Counter(row["is_attack"] for row in labelled)
+    after = Counter(row["is_attack"] for row in records(chosen))
     assert after[False] == before[False] < before[True]
     assert after[True] == pytest.approx(before[False], abs=5 * math.sqrt(before[False]))
     assert Counter(rows(chosen)) <= Counter(map(_whole, labelled))
@@ -135,7 +136,7 @@ def test_a_missing_class_gives_no_balanced_sample(run):
 
 def test_oversampling_evens_out_the_types(spark, tmp_path):
     types = {"common": 2500, "rarer": 700, "lone": 1, " ": 5}
-    log = [record(n, is_attack=True, attack_type=t) for t, size in types.items() for n in range(size)]
+    log = [record(n, is_attack=True, attack_type=t) for t in types for n in range(types[t])]
     path = write_table(tmp_path / "log.parquet", "traffic_log", [*log, record(attack_type="lone")])
 
     sizes = dict(rows(datasets.export_oversampled_attacks(spark, path, str(tmp_path))))
@@ -167,10 +168,11 @@ def test_attack_model_is_accurate_and_reports_it(spark, attack_model_dir):
     assert _auc(scored, "score") >= 0.9
     assert (recall + 1 - _flagged(scored, "predicted", False)) / 2 >= 0.85
     assert report["roc_auc"] == pytest.approx(_auc(scored, "score"), abs=1e-3)
-    assert report["f1"] == pytest.approx(statistics.harmonic_mean([recall, report["precision_rate"]]))
+    f1 = statistics.harmonic_mean([recall, report["precision_rate"]])
+    assert report["f1"] == pytest.approx(f1)
 
 
-def test_attack_scores_repeat_after_loading_and_retraining(spark, sample, sample_dir, attack_model_dir):
+def test_scores_repeat_after_loading_and_retraining(spark, sample, sample_dir, attack_model_dir):
     scores = read_table(spark, f"{attack_model_dir}/scores")
     held_out = minute_examples(sample.log()).where(is_held_out())
     loaded = forests.score_attacks(PipelineModel.load(f"{attack_model_dir}/model"), held_out)
@@ -218,7 +220,8 @@ def test_type_model_names_most_attacks(spark, sample, tmp_path):
     assert accuracy >= 0.85
     for row in report:
         right = named.count((row["attack_type"],) * 2)
-        assert row["recall_rate"] == right / sum(actual == row["attack_type"] for actual, _ in named)
+        of_type = sum(actual == row["attack_type"] for actual, _ in named)
+        assert row["recall_rate"] == right / of_type
         assert row["accuracy"] == pytest.approx(accuracy)
 
 
@@ -232,7 +235,9 @@ def test_live_scores_are_accurate_and_equal_batch_scores(spark, sample, tmp_path
     assert_same_rows(scores, in_batch.select(*scores.columns).distinct())
 
 
-@pytest.mark.parametrize("query", ["attack_classifier", "anomaly_model_scores", "stream_model_scoring"])
+@pytest.mark.parametrize(
+    "query", ["attack_classifier", "anomaly_model_scores", "stream_model_scoring"]
+)
 def test_models_give_finite_scores_on_awkward_rows(spark, awkward_dir, query):
     scores = [row[-2] for row in rows(getattr(learning, query)(spark, awkward_dir))]
     assert scores and all(map(math.isfinite, scores))
@@ -243,7 +248,8 @@ def test_importance_goes_to_the_feature_that_decides(run):
         record(source_ip=f"10.0.0.{n}", protocol=protocol, is_attack=n % 2 == 0, packet_size=None)
         for n, protocol in enumerate(["UDP", "TCP"] * 20)
     ]
-    first, *others = rows(run(learning.feature_importance, traffic_log=log), "place", "feature_name", "importance")
+    ranking = run(learning.feature_importance, traffic_log=log)
+    first, *others = rows(ranking, "place", "feature_name", "importance")
     assert first == (1, "udp_share", 1.0)
     names = sorted(set(DATASET_FEATURES) - {"udp_share"})
     assert others == [(place, name, 0.0) for place, name in enumerate(names, 2)]

@@ -103,7 +103,8 @@ def _hour(ts):
 def test_unique_source_estimates_are_close(spark, data_dir):
     seen = defaultdict(list)
     attributed = cleaning.attributed_rows(DataFolder(spark, data_dir).log())
-    for server, ts, source in rows(attributed.where("dest_ip IS NOT NULL"), "dest_ip", "ts", "source_ip"):
+    to_servers = attributed.where("dest_ip IS NOT NULL")
+    for server, ts, source in rows(to_servers, "dest_ip", "ts", "source_ip"):
         seen[server, _hour(ts)].append(source)
     found = rows(history.approx_unique_sources(spark, data_dir))
     assert [row[:3] for row in found] == sorted((*key, len(group)) for key, group in seen.items())
@@ -116,7 +117,8 @@ def test_unique_source_estimates_are_close(spark, data_dir):
 def test_response_percentile_estimates_are_close_in_rank(run):
     times = random.Random(9).sample(range(30_000), 30_000)
     log = [record(1, response_time_ms=float(ms), dest_port=80) for ms in times]
-    log += [record(2, response_time_ms=ms, dest_port=None) for ms in (7.0, -1.0, 1e6, math.nan, None)]
+    odd_times = (7.0, -1.0, 1e6, math.nan, None)
+    log += [record(2, response_time_ms=ms, dest_port=None) for ms in odd_times]
     services = [{"port": 80, "service": "HTTP"}]
     web, unknown = rows(
         run(history.approx_response_percentiles, traffic_log=log, port_services=services)
@@ -127,10 +129,11 @@ def test_response_percentile_estimates_are_close_in_rank(run):
 
 
 def test_heavy_hitters_are_those_with_one_percent(spark, data_dir):
-    attributed = rows(cleaning.attributed_rows(DataFolder(spark, data_dir).log()), "ts", "source_ip")
+    log = DataFolder(spark, data_dir).log()
+    attributed = rows(cleaning.attributed_rows(log), "ts", "source_ip")
     hours = Counter(_hour(ts) for ts, _ in attributed)
     counts = Counter((_hour(ts), source) for ts, source in attributed)
-    expected = [(h, source, hours[h], n) for (h, source), n in counts.items() if n * 100 >= hours[h]]
+    expected = [(h, ip, hours[h], n) for (h, ip), n in counts.items() if n * 100 >= hours[h]]
     assert rows(history.approx_heavy_hitters(spark, data_dir)) == sorted(expected)
 
 

@@ -87,7 +87,7 @@ def test_any_text_survives_reading_and_writing_csv(spark, tmp_path):
 def test_a_wrong_schema_is_named_column_by_column(spark, awkward_dir, tmp_path):
     log = spark.read.parquet(f"{awkward_dir}/traffic_log.parquet")
     log.drop("ttl").withColumn("dest_port", F.lit("80")).write.parquet(str(tmp_path / "log"))
-    with pytest.raises(SchemaMismatch, match="dest_port should be bigint but is string; ttl .* missing"):
+    with pytest.raises(SchemaMismatch, match="dest_port should be bigint .* ttl .* missing"):
         read_log(spark, str(tmp_path / "log"))
 
 

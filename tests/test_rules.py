@@ -25,7 +25,8 @@ def test_only_an_unknown_source_with_an_opening_burst_is_a_new_attacker(run):
         return [record(30, source_ip=source)] * 50 + [record(last, source_ip=source)]
 
     log = burst("10.0.0.1", 89.999999) + burst("10.0.0.2", 90) + burst("10.0.0.3", 31)
-    found = run(detection.new_ip_attack, traffic_log=log, source_profiles=[{"source_ip": "10.0.0.3"}])
+    known = [{"source_ip": "10.0.0.3"}]
+    found = run(detection.new_ip_attack, traffic_log=log, source_profiles=known)
     assert rows(found, "source_ip", "requests") == [("10.0.0.1", 51)]
 
 
