@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from floodgauge.functions.validity import is_usable, reject_reasons
 from floodgauge.operators.cleaning import with_ts
 from floodgauge.schemas import CLEAN_RECORD
-from floodgauge.session import cached
+from floodgauge.session import cached, spread
 from floodgauge.sources import csv_files
 from floodgauge.sources.table import Table
 from floodgauge.sources.traffic_store import store_rows, traffic_store
@@ -41,7 +41,7 @@ def load_lines(lines: DataFrame, store_dir: str) -> LoadReport:
     quarantine = Table(lines.sparkSession, f"{store_dir}/rejected_lines")
     kind = F.col("line_kind")
     typed = (
-        csv_files.split_lines(lines)
+        csv_files.split_lines(spread(lines))
         .where(kind.isin("well_formed", "malformed"))
         .select("file_name", "line_text", kind, *csv_files.typed_fields())
     )

@@ -6,12 +6,39 @@ clock hours they touch and joined on the hour. Spark broadcasts them while their
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floodgauge.functions.reshape import as_rows
 from floodgauge.functions.rules import known_alert_type
-from floodgauge.functions.times import HOUR, every, period_start
-from floodgauge.functions.values import UNKNOWN
+from floodgauge.functions.times import HOUR, MINUTE, every, period_start, plus_seconds
+from floodgauge.functions.values import UNKNOWN, present
+
+# The standard two-hour exercise: from and to which minute after its start each attack runs.
+EXERCISE_PLAN = (
+    (15, 25, "syn_flood"),
+    (40, 50, "http_flood"),
+    (70, 80, "udp_flood"),
+    (95, 105, "amplification"),
+)
+
+
+def schedule_from_plan(
+    rows: DataFrame, plan: Sequence[tuple[int, int, str]] = EXERCISE_PLAN
+) -> DataFrame:
+    """The schedule of an exercise that began with the earliest ``ts`` of ``rows``."""
+    windows = as_rows(
+        {
+            "window_id": F.lit(number).cast("bigint"),
+            "starts_at": plus_seconds("began", first * MINUTE),
+            "ends_at": plus_seconds("began", last * MINUTE),
+            "attack_type": attack_type,
+        }
+        for number, (first, last, attack_type) in enumerate(plan, 1)
+    )
+    return rows.agg(F.min("ts").alias("began")).where(present("began")).select(windows)
 
 
 def _by_hour(windows: DataFrame) -> DataFrame:

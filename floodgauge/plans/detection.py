@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floodgauge.jobs.detection import detect_in_log
 from floodgauge.operators import baseline, cleaning, correlation, detection, evaluation
+from floodgauge.operators.schedule import schedule_from_plan
 from floodgauge.plans.folder import DataFolder
 from floodgauge.session import work_folder
 
@@ -59,6 +60,12 @@ def known_attack_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.known_window_matches(data.log(), data.schedule())
 
 
+def exercise_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record in an attack window of the standard exercise, counted from the log's start."""
+    log = DataFolder(spark, data_dir).log()
+    return detection.known_window_matches(log, schedule_from_plan(cleaning.timed_rows(log)))
+
+
 def slowloris_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sources that hold many unfinished web connections to one server."""
     return detection.slowloris_suspects(DataFolder(spark, data_dir).log())

@@ -52,6 +52,12 @@ def volume_by_attack_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.volume_by_attack_type(DataFolder(spark, data_dir).log())
 
 
+def traffic_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the whole log divides into normal traffic and the attack types."""
+    summary = traffic.class_summary(DataFolder(spark, data_dir).log())
+    return summary.withColumnRenamed("percent_of_slice", "percent_of_log")
+
+
 def protocol_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The protocol mix of attack traffic beside that of normal traffic."""
     return traffic.protocol_mix(DataFolder(spark, data_dir).log())

@@ -60,4 +60,4 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed record once, whether it was delivered again or sent twice."""
     output = work_folder(spark, "stream-dedup")
     stores.deduplicate_records(spark, DataFolder(spark, data_dir).messages_path, output)
-    return read_table(spark, f"{output}/records")
+    return read_table(spark, f"{output}/records").drop("digest")

@@ -90,6 +90,12 @@ def attack_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{output}/scores")
 
 
+def attack_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attack model's confusion table, precision, recall, F1 and ROC area on unseen sources."""
+    output = work_folder(spark, "attack-classifier-metrics")
+    return training.train_attack_model(spark, DataFolder(spark, data_dir).log_path, output)
+
+
 def attack_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attack types that a trained model names for records of sources it has not seen."""
     output = work_folder(spark, "attack-type-classifier")
@@ -121,7 +127,7 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     data, output = DataFolder(spark, data_dir), work_folder(spark, "stream-model-scoring")
     model_path = training.train_record_model(spark, data.log_path, output)
     score_messages(spark, data.messages_path, model_path, output)
-    return read_table(spark, f"{output}/scores").drop("received_at")
+    return read_table(spark, f"{output}/scores")
 
 
 def model_vs_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal an input of fewer files than cores out over all cores, ahead of costly parsing."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that every executor can reach, under ``spark.checkpoint.dir``.
 

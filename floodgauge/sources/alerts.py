@@ -13,6 +13,7 @@ from floodgauge.functions.json_text import (
 )
 from floodgauge.functions.reshape import computed_once
 from floodgauge.functions.times import parse_time, time_text
+from floodgauge.session import spread
 
 DEFAULT_CONFIDENCE = 0.5
 
@@ -61,7 +62,7 @@ def readable_alerts(alert_messages: DataFrame) -> DataFrame:
 
     Decoding comes first, so that only the columns in use are shuffled and not the documents.
     """
-    decoded = decode_alerts(alert_messages).where(is_readable_alert())
+    decoded = decode_alerts(spread(alert_messages)).where(is_readable_alert())
     return decoded.drop("alert_json").dropDuplicates(["message_id"])
 
 

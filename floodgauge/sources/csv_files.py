@@ -91,10 +91,16 @@ def as_log(lines: DataFrame) -> DataFrame:
 
 
 def write_log(log: DataFrame, path: str) -> None:
-    """Write raw log rows as sensor CSV files with a header. Fails if ``path`` exists."""
+    """Write raw log rows as sensor CSV files with a header. Fails if ``path`` exists.
+
+    The format has one record per line, so line breaks inside a value become spaces.
+    """
     require_unused(log.sparkSession, path)
+    texts = [name for name, kind in log.dtypes if kind == "string"]
+    one_line = {name: F.expr(rf"replace(replace({name}, '\n', ' '), '\r', ' ')") for name in texts}
     (
-        log.withColumnRenamed("event_time", "timestamp")
+        log.withColumns(one_line)
+        .withColumnRenamed("event_time", "timestamp")
         .withColumn("is_attack", boolean_text("is_attack"))
         .select(*WIRE_RECORD)
         .write.options(header="true", emptyValue="", **_DIALECT)

@@ -1,4 +1,4 @@
-"""Parquet inputs, read under their declared schemas, at rest or as streams."""
+"""The inputs, read under their declared schemas, at rest or as streams."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floodgauge.schemas import ATTACK_SCHEDULE, SOURCE_PROFILES, TRAFFIC_LOG, Schema, ddl
 from floodgauge.session import use_utc
+from floodgauge.sources import csv_files
 from floodgauge.sources.files import Files, require_input
+from floodgauge.sources.traffic_store import as_log, traffic_store
 
 # Stored types that Parquet hands over as the declared type without loss.
 _READS_AS = {
@@ -44,7 +46,12 @@ def read_input(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The raw traffic log."""
+    """The raw traffic log, from Parquet, from the sensors' CSV files or from a traffic store."""
+    if path.endswith((".csv", ".csv.gz")) or Files(spark, path).exists(f"{path}/*.csv*"):
+        return csv_files.as_log(csv_files.read_lines(spark, path))
+    store = traffic_store(spark, path)
+    if store.exists():
+        return as_log(store.read())
     return read_input(spark, path, TRAFFIC_LOG)
 
 

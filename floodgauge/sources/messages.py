@@ -22,6 +22,7 @@ from floodgauge.functions.reshape import computed_once
 from floodgauge.functions.times import parse_time
 from floodgauge.functions.values import from_text, non_blank
 from floodgauge.schemas import WIRE_RECORD
+from floodgauge.session import spread
 from floodgauge.sources import csv_files
 
 # The payload fields that the detection rules need.
@@ -94,7 +95,7 @@ def unique_messages(messages: DataFrame) -> DataFrame:
 def decoded_messages(messages: DataFrame) -> DataFrame:
     """The typed record that the detector works on, once per message; none is dropped."""
     return (
-        decode_payload(open_envelope(messages), DETECTOR_FIELDS)
+        decode_payload(open_envelope(spread(messages)), DETECTOR_FIELDS)
         .select(
             "message_id",
             "payload_form",

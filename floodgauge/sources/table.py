@@ -8,11 +8,13 @@ most once, which is what makes a replayed micro-batch harmless. A table has one
 
 from __future__ import annotations
 
+import itertools
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from pyspark.sql.types import StructType
 from floodgauge.session import settings, use_utc
 from floodgauge.sources.files import Files
 
-# A keyed table is written out whole after this many upserts, so that reads stay short.
+# After this many commits a table that compacts itself is written out whole, to keep reads short.
 COMPACT_AFTER = 100
 
 _COMMIT_NAME = re.compile(r"commit=(?P<number>\d+)-(?P<kind>whole|part)-(?P<label>\w+)")
@@ -32,12 +34,24 @@ _DELETED = "_deleted"
 @dataclass(frozen=True)
 class _Commit:
     path: str
+    number: int
     whole: bool
     label: str
 
+    @classmethod
+    def at(cls, path: str) -> _Commit:
+        name = _COMMIT_NAME.fullmatch(path.rpartition("/")[2])
+        if not name:
+            raise ValueError(f"not a commit folder; labels are letters, digits and '_': {path}")
+        return cls(path, int(name["number"]), name["kind"] == "whole", name["label"])
+
 
 class Table:
-    """A table at ``path``. With ``keys`` it holds one row per key and takes upserts."""
+    """The table at ``path``, as of first use and with its own commits since.
+
+    With ``keys`` it holds one row per key and takes upserts. Such a table compacts itself now and
+    then, and so does one with ``auto_compact``, which suits those that a job keeps reading.
+    """
 
     def __init__(
         self,
@@ -45,24 +59,26 @@ class Table:
         path: str,
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        auto_compact: bool = False,
     ):
         use_utc(spark)
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.keys = list(keys)
         self.partition_by = list(partition_by)
+        self.auto_compact = auto_compact or bool(keys)
         self._files = Files(spark, self.path)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
         """An existing table, with the keys and partitions that it was last written with."""
         table = cls(spark, path)
-        description = table._description(table._commits())
+        description = table._description(table._commits)
         return cls(spark, path, description["keys"], description["partition_by"])
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits())
+        return bool(self._commits)
 
     def append(self, rows: DataFrame, label: str | None = None) -> str:
         """Add rows, and return the label they were committed under."""
@@ -81,8 +97,6 @@ class Table:
         """
         if not self.keys:
             raise ValueError(f"a table needs keys to take upserts: {self.path}")
-        if len(self._current()) > COMPACT_AFTER:
-            self.compact()
         if instead_of is not None:
             gone = instead_of.join(rows, self.keys, "left_anti").withColumn(_DELETED, F.lit(True))
             rows = rows.unionByName(gone, allowMissingColumns=True)
@@ -103,12 +117,16 @@ class Table:
 
     def read_commit(self, label: str) -> DataFrame:
         """The rows that were appended under ``label``."""
-        return self._read([commit for commit in self._commits() if commit.label == label])
+        return self._read([commit for commit in self._commits if commit.label == label])
 
     def superseded(self) -> list[str]:
-        """Commit folders that no new read needs, for a retention policy to remove."""
-        commits = self._commits()
-        return [commit.path for commit in commits[: _last_whole(commits)]]
+        """Commit folders that no new read needs, for a retention policy to remove.
+
+        The newest append or upsert is never among them, since a replay may ask for its label.
+        """
+        parts = [commit for commit in self._commits if not commit.whole]
+        needed = {*self._current(), *parts[-1:]}
+        return [commit.path for commit in self._commits if commit not in needed]
 
     def _read(
         self, commits: list[_Commit], where: Column | None = None, matching: DataFrame | None = None
@@ -136,38 +154,38 @@ class Table:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
         return json.loads(self._files.read_text(f"{commits[-1].path}/{_DESCRIPTION}"))
 
+    def _folders(self, marker: str) -> list[_Commit]:
+        markers = self._files.matching(f"{self.path}/commit=*/{marker}")
+        return [_Commit.at(f"{self.path}/{found.split('/')[-2]}") for found in markers]
+
+    @cached_property
     def _commits(self) -> list[_Commit]:
-        commits = []
-        for marker in self._files.matching(f"{self.path}/commit=*/_SUCCESS"):
-            name = _COMMIT_NAME.fullmatch(marker.split("/")[-2])
-            whole = name["kind"] == "whole"
-            commits.append(_Commit(f"{self.path}/{name[0]}", whole, name["label"]))
-        return commits
+        return self._folders("_SUCCESS")
 
-    def _current(self) -> list[_Commit]:
-        commits = self._commits()
-        return commits[_last_whole(commits) :]
+    @cached_property
+    def _numbers(self) -> Iterator[int]:
+        """Above those of all folders, finished or not, so a failed write is never continued."""
+        started = self._folders(_DESCRIPTION)
+        return itertools.count(started[-1].number + 1 if started else 0)
 
-    def _next_number(self) -> int:
-        """One more than any folder has, finished or not, so a failed write is never continued."""
-        folders = self._files.matching(f"{self.path}/commit=*")
-        if not folders:
-            return 0
-        return int(_COMMIT_NAME.fullmatch(folders[-1].split("/")[-1])["number"]) + 1
+    def _current(self) -> list[_Commit]:
+        wholes = [place for place, commit in enumerate(self._commits) if commit.whole]
+        return self._commits[max(wholes, default=0) :]
 
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> str:
-        if label and any(commit.label == label for commit in self._commits()):
+        if label and any(commit.label == label for commit in self._commits):
             return label
+        if self.auto_compact and kind == "part" and len(self._current()) > COMPACT_AFTER:
+            self.compact()
+        committed = self._commits
         label = label or uuid.uuid4().hex[:12]
-        name = f"commit={self._next_number():010d}-{kind}-{label}"
-        if not _COMMIT_NAME.fullmatch(name):
-            raise ValueError(f"a label holds only letters, digits and underscores: {label!r}")
+        commit = _Commit.at(f"{self.path}/commit={next(self._numbers):010d}-{kind}-{label}")
         description = {
             "schema": rows.drop(_DELETED).schema.jsonValue(),
             "keys": self.keys,
             "partition_by": self.partition_by,
         }
-        self._files.create_text(f"{self.path}/{name}/{_DESCRIPTION}", json.dumps(description))
+        self._files.create_text(f"{commit.path}/{_DESCRIPTION}", json.dumps(description))
         # Spark's default timestamp encoding has no statistics, so time filters would skip nothing.
         micros = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
         with settings(rows.sparkSession, micros):
@@ -175,15 +193,12 @@ class Table:
                 rows.write.mode("append")
                 .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
                 .partitionBy(*self.partition_by)
-                .parquet(f"{self.path}/{name}")
+                .parquet(commit.path)
             )
+        self._commits = [*committed, commit]
         return label
 
 
-def _last_whole(commits: Sequence[_Commit]) -> int:
-    return max((place for place, commit in enumerate(commits) if commit.whole), default=0)
-
-
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the table at ``path``, whichever job keeps it."""
     return Table(spark, path).read()

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodgauge.schemas import CLEAN_RECORD
+from floodgauge.functions.times import time_text
+from floodgauge.schemas import CLEAN_RECORD, RECORD_FIELDS
 from floodgauge.sources.table import Table
 
 _PARTITIONS = ("event_date", "event_hour")
@@ -16,6 +17,11 @@ def traffic_store(spark: SparkSession, store_dir: str) -> Table:
     return Table(spark, f"{store_dir}/records", partition_by=_PARTITIONS)
 
 
+def as_log(records: DataFrame) -> DataFrame:
+    """Typed records in the layout of the raw log, so that any log analysis runs on them."""
+    return records.select(time_text("ts").alias("event_time"), *RECORD_FIELDS)
+
+
 def store_rows(records: DataFrame) -> DataFrame:
     """Typed records in the store's layout. Those loaded from files have no ``message_id``.
 

@@ -17,7 +17,7 @@ from floodgauge.schemas import TRAFFIC_MESSAGES, ddl
 from floodgauge.session import cached
 from floodgauge.sources.alerts import alert_document
 from floodgauge.sources.messages import DETECTOR_FIELDS, decode_payload, is_readable, open_envelope
-from floodgauge.sources.table import Table
+from floodgauge.sources.table import Table, read_table
 from floodgauge.streaming import runner, source_state
 from floodgauge.streaming.runner import CATCH_UP, Batch, RunOptions
 from floodgauge.thresholds import CODED, Thresholds
@@ -26,7 +26,8 @@ logger = logging.getLogger(__name__)
 
 LIVE_RULES = (rules.HIGH_REQUEST_RATE, rules.PORT_SCAN, *rules.SIGNATURE_RULES, rules.KNOWN_WINDOW)
 
-_ENVELOPE = ("event_time", "ts", "source_ip", "dest_ip", "protocol")
+# What an alert's metrics show beside the measure and its threshold.
+_EVIDENCE = ("flags", "http_method", "window_id")
 # An alert's id is its message's id with the rule's position in the lowest bits.
 _RULE_BITS = 3
 _NOT_STARTED = Row(clock=None, total_records=0, total_alerts=0)
@@ -81,11 +82,8 @@ class Detector:
     def run(self, options: RunOptions = CATCH_UP) -> DetectorReport:
         """Process the stream from where the last run stopped, or else from its start."""
         before = self._counters()
-        deliveries = open_envelope(runner.message_stream(self.spark, self.stream_path, options))
-        decoded = decode_payload(deliveries, DETECTOR_FIELDS)
-        messages = runner.once_per_message(
-            decoded, options, "payload_form", *_ENVELOPE, *DETECTOR_FIELDS
-        )
+        envelopes = open_envelope(runner.message_stream(self.spark, self.stream_path, options))
+        messages = decode_payload(envelopes, DETECTOR_FIELDS).drop("payload", "is_attack")
         elapsed = runner.run(messages, self._process, self.output_dir, options).elapsed_seconds
         after = self._counters()
         records = after.total_records - before.total_records
@@ -104,12 +102,12 @@ class Detector:
 
     def alerts(self) -> DataFrame:
         """All alerts so far, typed, under the ``message_id`` of the message that raised them."""
-        typed = self._alerts.read().drop("message_id", "alert_json")
+        typed = read_table(self.spark, self._alerts.path).drop("message_id", "alert_json")
         return typed.withColumnRenamed("traffic_message_id", "message_id")
 
     def live_state(self) -> DataFrame:
         """What is remembered about each source; entries that have expired are null."""
-        return self._state.read().select(
+        return read_table(self.spark, self._state.path).select(
             "source_ip",
             "request_count",
             "ports",
@@ -118,7 +116,7 @@ class Detector:
 
     def progress(self) -> DataFrame:
         """Throughput, latency, backlog and error rate of every micro-batch."""
-        return self._progress.read().withColumns(
+        return read_table(self.spark, self._progress.path).withColumns(
             {
                 "records_per_second": F.col("records") / F.col("processing_seconds"),
                 "alerts_per_second": F.col("alerts") / F.col("processing_seconds"),
@@ -155,7 +153,8 @@ class Detector:
             alerts[rules.KNOWN_WINDOW] = rules.KNOWN_WINDOW.alert(known.isNotNull(), None, known)
         raised = [F.lit(alerts.get(rule) if rule in self.enabled else None) for rule in LIVE_RULES]
         limits = F.lit([self.thresholds.requests, self.thresholds.ports])
-        metrics = F.struct("metric", F.get(limits, "rule").alias("threshold"))
+        evidence = [name for name in _EVIDENCE if name in counted.columns]
+        metrics = F.struct("metric", F.get(limits, "rule").alias("threshold"), *evidence)
         return (
             counted.select("*", F.posexplode(F.array(*raised)).alias("rule", "alert"))
             .where(F.col("alert").isNotNull())

@@ -29,7 +29,7 @@ def detect_in_arriving_files(
     Each batch judges these minutes again and withdraws the alerts that no longer hold.
     """
     schedule = read_schedule(spark, schedule_path)
-    activity = Table(spark, f"{output_dir}/activity")
+    activity = Table(spark, f"{output_dir}/activity", auto_compact=True)
     first_minutes = Table(spark, f"{output_dir}/first_minutes", keys=["source_ip"])
     alerts = Table(spark, f"{output_dir}/alerts", keys=layered.ALERT_KEY)
 

@@ -18,6 +18,7 @@ from floodgauge.functions.times import (
 from floodgauge.functions.validity import is_valid_source
 from floodgauge.functions.values import or_unknown
 from floodgauge.operators import cleaning
+from floodgauge.schemas import TRAFFIC_MESSAGES
 from floodgauge.sources.inputs import read_log
 from floodgauge.sources.messages import decode_payload
 from floodgauge.sources.table import Table, read_table
@@ -34,11 +35,9 @@ def keep_minute_metrics(
     exact and additive without a set per minute.
     """
     metrics = Table(spark, f"{output_dir}/metrics", keys=["minute_start"])
-    counted = Table(spark, f"{output_dir}/minute_sources")
+    counted = Table(spark, f"{output_dir}/minute_sources", auto_compact=True)
     decoded = decode_payload(runner.timed_messages(spark, stream_path, options), ["bytes_sent"])
-    messages = runner.once_per_message(
-        decoded, options, "ts", "source_ip", "protocol", "is_attack", "bytes_sent"
-    )
+    messages = decoded.select("ts", "source_ip", "protocol", "is_attack", "bytes_sent")
 
     def handle(batch: Batch) -> None:
         volume = batch.rows.groupBy(minute_start()).agg(
@@ -81,12 +80,10 @@ def track_late_messages(
     late_messages = Table(spark, f"{output_dir}/late_messages")
     delay = seconds_between("ts", "received_at")
     is_late = delay > allowed_delay_seconds
-    deliveries = runner.message_stream(spark, stream_path, options)
-    messages = runner.once_per_message(
-        cleaning.with_ts(deliveries).where(F.col("ts").isNotNull()),
-        options,
-        "ts",
-        F.when(is_late, F.struct(*deliveries.columns)).alias("late"),
+    messages = (
+        cleaning.with_ts(runner.message_stream(spark, stream_path, options))
+        .where(F.col("ts").isNotNull())
+        .select("ts", "received_at", F.when(is_late, F.struct(*TRAFFIC_MESSAGES)).alias("late"))
     )
 
     def handle(batch: Batch) -> None:
@@ -119,11 +116,12 @@ def keep_baseline_mix(
     There are only a few counters per minute, so they stay in Spark's state for late messages.
     """
     mix = Table(spark, f"{output_dir}/mix", keys=["window_start", "dimension", "category"])
-    dimensions = ("protocol", "country")
+    categories = as_rows(
+        {"dimension": name, "category": or_unknown(name)} for name in ("protocol", "country")
+    )
     decoded = decode_payload(runner.timed_messages(spark, stream_path, options), ["country"])
     counts = (
-        runner.once_per_message(decoded, options, "ts", *dimensions)
-        .select("ts", as_rows({"dimension": d, "category": or_unknown(d)} for d in dimensions))
+        decoded.select("ts", categories)
         .groupBy(F.window("ts", "5 minutes", "1 minute"), "dimension", "category")
         .agg(F.count("*").alias("records"))
         .select(F.col("window.start").alias("window_start"), "dimension", "category", "records")
@@ -154,8 +152,8 @@ def keep_server_hours(
     hours = Table(spark, f"{output_dir}/server_hours", keys=["hour_start", "dest_ip"])
     if not hours.exists():
         hours.replace(_server_hours(cleaning.timed_rows(read_log(spark, log_path)), live=False))
-    messages = runner.once_per_message(
-        runner.timed_messages(spark, stream_path, options), options, "ts", "dest_ip", "is_attack"
+    messages = runner.timed_messages(spark, stream_path, options).select(
+        "ts", "dest_ip", "is_attack"
     )
 
     def handle(batch: Batch) -> None:

@@ -27,7 +27,7 @@ def keep_sliding_rates(
     """Keep ``rates``: each source's requests and ports in one-minute windows every ten seconds."""
     rates = Table(spark, f"{output_dir}/rates", keys=["source_ip", "window_start"])
     decoded = decode_payload(runner.attributed_messages(spark, stream_path, options), ["dest_port"])
-    messages = runner.once_per_message(decoded, options, "ts", "source_ip", "dest_port")
+    messages = decoded.select("ts", "source_ip", "dest_port")
     window = F.window("slide", f"{MINUTE} seconds", f"{SLIDE_SECONDS} seconds")
 
     def handle(batch: Batch) -> None:
@@ -61,9 +61,7 @@ def keep_baseline(
     """Keep the requests per source and minute in ``source_minutes``, and their ``baseline``."""
     counts = Table(spark, f"{output_dir}/source_minutes", keys=["source_ip", "minute_start"])
     baseline = Table(spark, f"{output_dir}/baseline", keys=["minute_start"])
-    messages = runner.once_per_message(
-        runner.attributed_messages(spark, stream_path, options), options, "ts", "source_ip"
-    )
+    messages = runner.attributed_messages(spark, stream_path, options).select("ts", "source_ip")
 
     def handle(batch: Batch) -> None:
         touched = batch.within_reach("minute_start", MINUTE)

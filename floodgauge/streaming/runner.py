@@ -14,6 +14,7 @@ from floodgauge.functions.times import MICROS, instant
 from floodgauge.functions.validity import is_valid_source
 from floodgauge.schemas import ALERT_MESSAGES, TRAFFIC_LOG, TRAFFIC_MESSAGES
 from floodgauge.session import cached, settings
+from floodgauge.sources.alerts import decode_alerts
 from floodgauge.sources.inputs import stream_input
 from floodgauge.sources.messages import open_envelope
 from floodgauge.sources.table import Table
@@ -86,23 +87,34 @@ class Batch:
 
 
 def message_stream(spark: SparkSession, path: str, options: RunOptions) -> DataFrame:
-    """Traffic messages as they are delivered."""
-    return stream_input(spark, path, TRAFFIC_MESSAGES, options.max_files_per_batch)
+    """The first delivery of each traffic message.
+
+    A redelivery repeats its arrival time, so one that comes after the horizon is refused as well.
+    Jobs decode after this shuffle, since a micro-batch often has fewer files than there are cores.
+    """
+    deliveries = stream_input(spark, path, TRAFFIC_MESSAGES, options.max_files_per_batch)
+    if options.redelivery_horizon:
+        deliveries = deliveries.withWatermark("received_at", options.redelivery_horizon)
+    return deliveries.dropDuplicates(["message_id", "received_at"])
 
 
 def timed_messages(spark: SparkSession, path: str, options: RunOptions) -> DataFrame:
-    """The deliveries with a valid time, with their envelopes typed."""
+    """The messages with a valid time, with their envelopes typed."""
     return open_envelope(message_stream(spark, path, options)).where(F.col("ts").isNotNull())
 
 
 def attributed_messages(spark: SparkSession, path: str, options: RunOptions) -> DataFrame:
-    """The deliveries with a valid time and a valid source, with their envelopes typed."""
+    """The messages with a valid time and a valid source, with their envelopes typed."""
     return timed_messages(spark, path, options).where(is_valid_source())
 
 
 def alert_stream(spark: SparkSession, path: str, options: RunOptions) -> DataFrame:
-    """Alert documents as they are delivered."""
-    return stream_input(spark, path, ALERT_MESSAGES, options.max_files_per_batch)
+    """The first delivery of each alert document, decoded.
+
+    Alerts carry no broker time that could be trusted with a watermark, so their ids are kept.
+    """
+    deliveries = stream_input(spark, path, ALERT_MESSAGES, options.max_files_per_batch)
+    return decode_alerts(deliveries.dropDuplicates(["message_id"]))
 
 
 def log_stream(spark: SparkSession, path: str, options: RunOptions) -> DataFrame:
@@ -110,25 +122,6 @@ def log_stream(spark: SparkSession, path: str, options: RunOptions) -> DataFrame
     return stream_input(spark, path, TRAFFIC_LOG, options.max_files_per_batch)
 
 
-def once_per_message(messages: DataFrame, options: RunOptions, *columns: Column | str) -> DataFrame:
-    """The given columns of each traffic message's first delivery, with its id and arrival time.
-
-    A redelivery repeats its arrival time, so one that comes after the horizon is refused as well.
-    """
-    narrow = messages.select("message_id", "received_at", *columns)
-    if options.redelivery_horizon:
-        narrow = narrow.withWatermark("received_at", options.redelivery_horizon)
-    return narrow.dropDuplicates(["message_id", "received_at"])
-
-
-def once_per_alert(alerts: DataFrame, *columns: Column | str) -> DataFrame:
-    """The given columns of each alert's first delivery, with its id.
-
-    Alerts carry no broker time that could be trusted with a watermark, so their ids are kept.
-    """
-    return alerts.select("message_id", *columns).dropDuplicates(["message_id"])
-
-
 def with_stored(
     changes: DataFrame, table: Table, where: Column | None = None, by: list[str] | None = None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from floodgauge.streaming.runner import CATCH_UP, RunOptions, RunReport
 
 
 def with_scores(messages: DataFrame, model: PipelineModel) -> DataFrame:
-    """Score the deliveries that have a readable payload, on a table or a stream."""
+    """Score the messages that have a readable payload, on a table or a stream."""
     decoded = decode_payload(open_envelope(messages), FEATURE_FIELDS).where(is_readable())
     scored = score_attacks(model, with_record_features(decoded))
     return scored.withColumn("attack_label", F.col("is_attack"))
@@ -33,7 +33,7 @@ def score_messages(
     scored = with_scores(
         runner.message_stream(spark, stream_path, options), PipelineModel.load(model_path)
     )
-    stream = runner.once_per_message(scored, options, "attack_label", "score", "predicted")
+    stream = scored.select("message_id", "attack_label", "score", "predicted")
     return runner.run(
         stream, lambda batch: scores.append(batch.rows, batch.label), output_dir, options
     )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from floodgauge.functions.validity import is_outlier, is_valid_source
 from floodgauge.functions.values import present
 from floodgauge.operators.cleaning import with_ts
-from floodgauge.schemas import WIRE_RECORD
-from floodgauge.sources.alerts import decode_alerts, is_readable_alert
+from floodgauge.schemas import TRAFFIC_MESSAGES, WIRE_RECORD
+from floodgauge.sources.alerts import is_readable_alert
+from floodgauge.sources.inputs import stream_input
 from floodgauge.sources.messages import decode_payload, is_readable
 from floodgauge.sources.table import Table, read_table
 from floodgauge.sources.traffic_store import store_rows, traffic_store
@@ -33,14 +34,12 @@ def ingest_messages(
         .when(~is_valid_source(), "bad_source")
         .when(is_outlier(), "outlier")
     )
-    messages = runner.once_per_message(
-        runner.message_stream(spark, stream_path, options), options, "payload"
-    )
+    messages = runner.message_stream(spark, stream_path, options)
     judged = (
         with_ts(decode_payload(messages, list(WIRE_RECORD)), "timestamp")
         .withColumn("reason", reason)
         .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-        .drop("timestamp", "payload_form")
+        .drop("event_time", "timestamp", "payload_form")
     )
 
     def handle(batch: Batch) -> None:
@@ -68,9 +67,7 @@ def keep_alert_history(
     """Append typed alerts to ``history``, by date, and the other documents to ``unreadable``."""
     history = Table(spark, f"{output_dir}/history", partition_by=["alert_date"])
     unreadable = Table(spark, f"{output_dir}/unreadable")
-    deliveries = runner.alert_stream(spark, alerts_path, options)
-    documents = runner.once_per_alert(deliveries, "alert_json")
-    decoded = decode_alerts(documents).withColumn(
+    decoded = runner.alert_stream(spark, alerts_path, options).withColumn(
         "alert_json", F.when(~is_readable_alert(), F.col("alert_json"))
     )
 
@@ -89,18 +86,18 @@ def deduplicate_records(
 ) -> RunReport:
     """Append each record to ``records`` once, also if the producer sent it under several ids.
 
-    Copies may arrive any time apart, so nothing expires. The state holds a 32-byte digest of time
-    and payload per record rather than the payload itself.
+    Copies may arrive any time apart, so no state could ever expire. The output is the memory
+    instead: copies share their event time, which tells where in it to look for their digest.
     """
-    records = Table(spark, f"{output_dir}/records")
+    records = Table(spark, f"{output_dir}/records", auto_compact=True)
+    deliveries = stream_input(spark, stream_path, TRAFFIC_MESSAGES, options.max_files_per_batch)
+    copies = with_ts(deliveries.select("event_time", "payload")).where(present("ts", "payload"))
     digest = F.unhex(F.sha2(F.concat_ws("\n", "event_time", "payload"), 256))
-    first_copies = (
-        with_ts(runner.message_stream(spark, stream_path, options))
-        .where(present("ts", "payload"))
-        .select("event_time", "payload", "ts", digest.alias("digest"))
-        .dropDuplicates(["digest"])
-        .drop("digest")
-    )
-    return runner.run(
-        first_copies, lambda batch: records.append(batch.rows, batch.label), output_dir, options
-    )
+
+    def handle(batch: Batch) -> None:
+        fresh = batch.rows.distinct().withColumn("digest", digest)
+        if records.exists():
+            fresh = fresh.join(records.read(batch.within_reach("ts", 0)), "digest", "left_anti")
+        records.append(fresh.select(*copies.columns, "digest"), batch.label)
+
+    return runner.run(copies, handle, output_dir, options)

@@ -12,7 +12,7 @@ from floodgauge.operators import cleaning
 from floodgauge.operators.profiles import merge_profiles, profiles_of
 from floodgauge.operators.timeline import number_sessions, opening_rows
 from floodgauge.session import cached
-from floodgauge.sources.alerts import decode_alerts, is_readable_alert
+from floodgauge.sources.alerts import is_readable_alert
 from floodgauge.sources.inputs import read_profiles
 from floodgauge.sources.table import Table, read_table
 from floodgauge.streaming import runner
@@ -34,9 +34,7 @@ def track_sessions(
     """
     sessions = Table(spark, f"{output_dir}/sessions", keys=["source_ip", "first_ts"])
     attributed = runner.attributed_messages(spark, stream_path, options)
-    messages = runner.once_per_message(
-        attributed, options, "ts", "source_ip", "dest_ip", "is_attack"
-    )
+    messages = attributed.select("ts", "source_ip", "dest_ip", "is_attack")
 
     def handle(batch: Batch) -> None:
         spans = (
@@ -91,9 +89,10 @@ def track_new_sources(
     """
     profiles = read_profiles(spark, profiles_path)
     announced = Table(spark, f"{output_dir}/new_sources", keys=["source_ip"])
-    openings = Table(spark, f"{output_dir}/openings")
+    openings = Table(spark, f"{output_dir}/openings", auto_compact=True)
     attributed = runner.attributed_messages(spark, stream_path, options)
-    messages = runner.once_per_message(attributed, options, "ts", "source_ip")
+    messages = attributed.select("source_ip", "ts", "message_id")
+    first_id = F.when(F.col("ts") == F.col("first_ts"), F.col("message_id"))
 
     def handle(batch: Batch) -> None:
         firsts = (
@@ -101,17 +100,19 @@ def track_new_sources(
             .agg(F.min("ts").alias("first_seen"))
             .join(profiles, "source_ip", "left_anti")
         )
-        firsts = runner.with_stored(firsts, announced).groupBy("source_ip")
-        with cached(firsts.agg(F.min("first_seen").alias("first_ts"))) as starts:
-            early = opening_rows(batch.rows, starts).select("source_ip", "ts", "message_id")
-            openings.append(early, batch.label)
+        starts = (
+            runner.with_stored(firsts, announced)
+            .groupBy("source_ip")
+            .agg(F.min("first_seen").alias("first_ts"))
+            .where(batch.within_reach("first_ts", MINUTE))
+        )
+        with cached(starts):
+            openings.append(opening_rows(batch.rows, starts).drop("first_ts"), batch.label)
             sources = (
-                opening_rows(openings.read(), starts)
+                opening_rows(openings.read(batch.within_reach("ts", MINUTE)), starts)
                 .groupBy("source_ip", F.col("first_ts").alias("first_seen"))
                 .agg(
-                    F.min(F.when(F.col("ts") == F.col("first_ts"), F.col("message_id"))).alias(
-                        "first_message_id"
-                    ),
+                    F.min(first_id).alias("first_message_id"),
                     F.count("*").alias("opening_requests"),
                     (F.count("*") > thresholds.new_source_requests).alias("new_ip_attack"),
                 )
@@ -135,10 +136,11 @@ def track_reputation(
     """
     minutes = Table(spark, f"{output_dir}/source_minutes", keys=["source_ip", "minute_start"])
     attributed = runner.attributed_messages(spark, stream_path, options)
-    alerts = decode_alerts(runner.alert_stream(spark, alerts_path, options))
-    alerts = alerts.where(is_readable_alert() & is_attributed())
-    events = runner.once_per_message(attributed, options, "ts", "source_ip").unionByName(
-        runner.once_per_alert(alerts, "ts", "source_ip", "confidence"), allowMissingColumns=True
+    alerts = runner.alert_stream(spark, alerts_path, options).where(
+        is_readable_alert() & is_attributed()
+    )
+    events = attributed.select("ts", "source_ip").unionByName(
+        alerts.select("ts", "source_ip", "confidence"), allowMissingColumns=True
     )
     is_alert = F.col("confidence").isNotNull()
     past_hour = (
@@ -172,7 +174,7 @@ def track_reputation(
         )
         minutes.upsert(merged.where(batch.within_reach("minute_start", MINUTE)), batch.label)
 
-    return runner.run(events.drop("message_id", "received_at"), handle, output_dir, options)
+    return runner.run(events, handle, output_dir, options)
 
 
 def reputation(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -200,9 +202,9 @@ def update_profiles(
     traffic = cleaning.attributed_rows(runner.log_stream(spark, log_path, options)).select(
         "source_ip", F.lit(False).alias("is_alert"), "ts", "dest_port", "protocol"
     )
-    alerts = decode_alerts(runner.alert_stream(spark, alerts_path, options))
-    attributed = alerts.where(is_readable_alert() & is_valid_source())
-    alerts = runner.once_per_alert(attributed, "source_ip")
+    alerts = runner.alert_stream(spark, alerts_path, options).where(
+        is_readable_alert() & is_valid_source()
+    )
     events = traffic.unionByName(
         alerts.select("source_ip", F.lit(True).alias("is_alert")), allowMissingColumns=True
     )

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from floodgauge.plans import live, sql
+from floodgauge.plans.folder import DataFolder
 from floodgauge.sources.alerts import readable_alerts
 from floodgauge.sources.table import read_table
 from floodgauge.streaming.detector import Detector
@@ -70,6 +71,15 @@ def test_progress_shows_a_backlog_being_worked_off(run):
     assert all(row["records_per_second"] > 0 for row in records(progress))
 
 
+def test_a_run_cut_short_by_its_time_limit_is_completed_by_the_next(spark, awkward_dir, tmp_path):
+    data = DataFolder(spark, awkward_dir)
+    for limit in (0.7, 1.5, 2.2, None):
+        detector = Detector(spark, data.messages_path, str(tmp_path), data.schedule())
+        detector.run(RunOptions(time_limit_seconds=limit))
+    expected = run_sql(sql.statements()["stream_detect_alerts"], awkward_dir)
+    assert_same_rows(detector.alerts(), expected)
+
+
 def test_a_following_job_stops_at_its_time_limit(spark, tmp_path):
     (tmp_path / "in").mkdir()
     options = RunOptions(follow=True, time_limit_seconds=2, trigger_seconds=0.2)

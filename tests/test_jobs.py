@@ -7,13 +7,14 @@ import pytest
 
 from floodgauge import cli
 from floodgauge.jobs import cleaning, detection, loading, producer, replay, reporting
-from floodgauge.operators.cleaning import as_log, clean_records
+from floodgauge.operators.cleaning import clean_records
 from floodgauge.plans import ingest
 from floodgauge.plans.folder import DataFolder
 from floodgauge.schemas import WIRE_RECORD
 from floodgauge.sources import csv_files
+from floodgauge.sources.inputs import read_log
 from floodgauge.sources.table import read_table
-from floodgauge.sources.traffic_store import traffic_store
+from floodgauge.sources.traffic_store import as_log, traffic_store
 from floodgauge.thresholds import CODED, DOCUMENTED
 from tests.builders import (
     START,
@@ -63,6 +64,18 @@ def test_loading_files_again_leaves_the_store_unchanged(spark, tmp_path):
     ]
 
 
+def test_a_job_reads_parquet_csv_or_the_store_as_its_log(spark, tmp_path):
+    log = [record(0.5, user_agent='a "b", c'), record(3600, is_attack=True)]
+    parquet = write_table(tmp_path / "log.parquet", "traffic_log", log)
+    folder = write_csv(tmp_path / "csv" / "a.csv", list(map(csv_line, log)))
+    loading.load_csv(spark, folder, str(tmp_path / "store"))
+    for path in (parquet, folder, f"{folder}/a.csv", str(tmp_path / "store")):
+        assert rows(clean_records(read_log(spark, path)), "ts", "user_agent", "is_attack") == [
+            (at(0.5), 'a "b", c', False),
+            (at(3600), None, True),
+        ]
+
+
 def test_published_payloads_decode_to_the_csv_records(spark, awkward_dir):
     published = ingest.csv_to_message_stream(spark, awkward_dir)
     expected = csv_files.as_log(DataFolder(spark, awkward_dir).csv_lines())
@@ -92,7 +105,8 @@ def test_the_producer_fills_gaps_and_continues_its_stream(spark, tmp_path):
 
 
 def test_a_slice_keeps_both_ends_and_replays_end_to_end(spark, tmp_path):
-    log = [record(seconds) for seconds in (-0.000001, 0, 1, 2, 3, 4, 5, 900, 900.000001)]
+    moments = (-0.000001, 0, 1, 2, 3, 4, 5, 900, 900.000001)
+    log = [record(seconds, uri_path="/two\r\nlines") for seconds in moments]
     data = DataFolder(
         spark,
         write_folder(

@@ -20,5 +20,10 @@ def test_query_agrees_with_its_sql(spark, request, name, folder):
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
 def test_query_without_sql_copes_with_empty_inputs(spark, empty_dir, name):
-    fixed_rows = {"feature_importance": 9, "model_vs_rules": 4, "stream_progress_metrics": 1}
+    fixed_rows = {
+        "attack_classifier_metrics": 1,
+        "feature_importance": 9,
+        "model_vs_rules": 4,
+        "stream_progress_metrics": 1,
+    }
     assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)

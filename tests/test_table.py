@@ -1,7 +1,5 @@
 """Result tables change by whole commits, and by each label only once."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -54,8 +52,9 @@ def test_compaction_keeps_rows_and_partitions_and_deletes_nothing(spark, frame,
     table.append(frame(("a", 1), ("b", 2)))
     before = rows(table.read())
     superseded = compact_table(spark, str(tmp_path))
-    assert rows(table.read()) == before
-    assert [Path(folder).is_dir() for folder in superseded] == [True, True]
+    assert rows(read_table(spark, tmp_path)) == before
+    oldest, _, _ = sorted(tmp_path.glob("commit=*"))
+    assert superseded == [str(oldest)]
     assert len(list(tmp_path.glob("commit=*-whole-*/key=*"))) == 2
 
 
