@@ -12,6 +12,7 @@ from floodgauge.functions.times import instant
 from floodgauge.jobs.producer import publish_csv
 from floodgauge.operators import traffic
 from floodgauge.schemas import TRAFFIC_MESSAGES
+from floodgauge.session import shuffle_partitions
 from floodgauge.sources import csv_files
 from floodgauge.sources.inputs import read_input, read_log, read_schedule
 from floodgauge.sources.table import Table
@@ -113,7 +114,7 @@ def backlog_drill(
     arrival = F.unix_micros("received_at")
     first, last = messages.agg(F.min(arrival), F.max(arrival)).first()
     stretch = F.width_bucket(arrival, F.lit(first or 0), F.lit((last or 0) + 1), batches)
-    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = shuffle_partitions(spark)
     for number in range(1, batches + 1):
         queued = messages.where(stretch == number).repartition(files, "message_id")
         stream.append(queued, f"stretch{number}")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from floodgauge.functions.reshape import as_rows, computed_once
 from floodgauge.functions.stats import total
 from floodgauge.operators.ranking import top_rows
-from floodgauge.session import cached
+from floodgauge.session import cached, shuffle_partitions
 
 # Weights are multiples of this, so their sums are exact in any order and training is repeatable.
 _WEIGHT_STEP = 2**-6
@@ -49,7 +49,7 @@ def _distinct_examples(
     distinct = (
         examples.groupBy(F.col(target).alias("target"), *features)
         .agg(F.count("*").alias("weight"))
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *features)
+        .repartition(shuffle_partitions(spark), *features)
         .sortWithinPartitions(F.xxhash64(*columns))
     )
     blank = [{"target": value, "weight": 1, **dict.fromkeys(features, 0.0)} for value in stand_ins]

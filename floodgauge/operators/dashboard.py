@@ -27,7 +27,7 @@ from floodgauge.operators.percentiles import exact_percentiles, value_counts
 from floodgauge.operators.ranking import top_rows
 from floodgauge.operators.running import in_sequence
 from floodgauge.operators.timeline import fill_minutes
-from floodgauge.sources.messages import decode_payload
+from floodgauge.sources.messages import decode_payload, open_envelope, unique_messages
 from floodgauge.thresholds import DOCUMENTED, Thresholds
 
 
@@ -131,16 +131,19 @@ def recent_alerts(alerts: DataFrame, as_of: datetime, count: int = 20) -> DataFr
     )
 
 
-def latest_traffic(messages: DataFrame, as_of: datetime, count: int = 100) -> DataFrame:
+def latest_traffic(deliveries: DataFrame, as_of: datetime, count: int = 100) -> DataFrame:
     """The most recently received messages that are not about a time after ``as_of``.
 
-    Only the chosen payloads are decoded.
+    This view takes the raw ``deliveries``, so that the choice can be made on ids and times alone.
+    Only the payloads of the ``count`` chosen messages are decoded, and none is shuffled.
     """
-    candidates = messages.where(F.col("ts").isNull() | _up_to(as_of))
+    candidates = unique_messages(deliveries).where(F.col("ts").isNull() | _up_to(as_of))
     newest = top_rows(candidates, [F.desc("received_at"), F.desc("message_id")], count)
+    chosen = deliveries.join(F.broadcast(newest.select("place", "message_id")), "message_id")
     envelope = ["message_id", "received_at", "ts", "source_ip", "dest_ip", "protocol"]
     fields = ["dest_port", "packet_size"]
-    return decode_payload(newest, fields).select("place", *envelope, *fields)
+    decoded = decode_payload(open_envelope(chosen), fields)
+    return decoded.select("place", *envelope, *fields).distinct()
 
 
 def playback(messages: DataFrame, alerts: DataFrame, step_seconds: int = 10) -> DataFrame:

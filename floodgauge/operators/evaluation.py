@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from floodgauge.functions import rules
 from floodgauge.functions.stats import array_total, total
-from floodgauge.functions.times import minute_start, seconds_between
-from floodgauge.functions.validity import is_valid_source
-from floodgauge.operators import cleaning, detection, layered
+from floodgauge.functions.times import MINUTE, minute_start, plus_seconds, seconds_between
+from floodgauge.functions.values import present
+from floodgauge.operators import cleaning, layered
+from floodgauge.operators.running import trailing_distinct, trailing_sums
 from floodgauge.operators.schedule import in_windows
+from floodgauge.session import materialise
 from floodgauge.thresholds import DOCUMENTED, Thresholds
 
 MEASURED_RULES = (*rules.THRESHOLD_RULES, rules.ANOMALOUS_TRAFFIC, *rules.SIGNATURE_RULES)
@@ -122,29 +124,28 @@ def detection_delay(
 ) -> DataFrame:
     """Per announced window and per-record rule, the time from the attack's first row to an alert.
 
-    Both times are null for a window that saw no attack of its type.
+    Both times are null for a window that saw no attack of its type. Only rows in a window, or in
+    the minute before one, can matter, and the log is read once to find them.
     """
-    attack_rows = cleaning.attributed_rows(log.where("is_attack")).select(
-        "ts", F.col("attack_type").alias("labelled_type")
+    lead_in = schedule.withColumn("starts_at", plus_seconds("starts_at", -MINUTE))
+    matched = [F.when(test, rule.alert_type) for rule, test in rules.signatures().items()]
+    relevant = in_windows(cleaning.attributed_rows(log), lead_in, "left_semi").select(
+        "source_ip",
+        "ts",
+        "dest_port",
+        F.when(F.col("is_attack"), F.col("attack_type")).alias("labelled_type"),
+        F.array(*matched).alias("signatures"),
     )
+    rows = materialise(relevant, "announced-rows")
     starts = (
-        in_windows(attack_rows, schedule)
+        in_windows(rows, schedule)
         .where(F.col("labelled_type") == F.col("attack_type"))
         .groupBy("window_id", "ends_at")
         .agg(F.min("ts").alias("starts_at"))
     )
-
-    def hits_of(alerts: DataFrame, rule: rules.Rule) -> DataFrame:
-        return alerts.select("ts", F.lit(rule.alert_type).alias("alert_type"))
-
-    hits = (
-        detection.signature_matches(log.where(is_valid_source()))
-        .select("ts", "alert_type")
-        .unionByName(hits_of(detection.high_request_rate(log, thresholds), rules.HIGH_REQUEST_RATE))
-        .unionByName(hits_of(detection.port_scan(log, thresholds), rules.PORT_SCAN))
-    )
+    starts = materialise(starts, "attack-starts")
     first_alerts = (
-        in_windows(hits, starts)
+        in_windows(_hits(rows, thresholds), starts)
         .groupBy("window_id", "alert_type")
         .agg(F.min("ts").alias("first_alert"))
     )
@@ -163,6 +164,23 @@ def detection_delay(
     )
 
 
+def _hits(rows: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """The ``ts`` and ``alert_type`` of every hit of the per-record rules."""
+
+    def above(measured: DataFrame, limit: int, rule: rules.Rule) -> DataFrame:
+        alert_type = F.lit(rule.alert_type).alias("alert_type")
+        return measured.where(F.col("measure") > limit).select("ts", alert_type)
+
+    requests = trailing_sums(rows, "source_ip", {"measure": (F.lit(1), MINUTE)})
+    ports = trailing_distinct(rows, "source_ip", "dest_port", MINUTE, "measure")
+    return (
+        rows.select("ts", F.explode("signatures").alias("alert_type"))
+        .where(present("alert_type"))
+        .unionByName(above(requests, thresholds.requests, rules.HIGH_REQUEST_RATE))
+        .unionByName(above(ports, thresholds.ports, rules.PORT_SCAN))
+    )
+
+
 def type_confusion(log: DataFrame) -> DataFrame:
     """How the signatures name the attack type of labelled records, against what it really was."""
     actual = F.when(~F.col("is_attack"), "normal").otherwise(

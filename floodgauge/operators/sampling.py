@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodgauge.functions.hashing import uniform_draw
+from floodgauge.session import shuffle_partitions
 
 SPLITS = ("train", "validation", "test")
 # Where the train set and the validation set end, in percent.
@@ -61,19 +62,25 @@ def with_copies(records: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def repeat_records(records: DataFrame, per_row: int = 1000) -> DataFrame:
-    """Emit each record ``copies`` times.
+def repeat_records(records: DataFrame, lot: int = 1000) -> DataFrame:
+    """Emit each record of :func:`with_copies` as many times as it has ``copies``.
 
-    A very rare type needs very many copies of each record. They are dealt out over all tasks in
-    lots of ``per_row`` before they are expanded.
+    A very rare type needs very many copies of a few records. Those are dealt out over all tasks in
+    lots before they are expanded; all other records are expanded where they are.
     """
-    lots = records.withColumn("_done", F.explode(F.expr(f"sequence(0, copies - 1, {per_row})")))
-    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lot = F.sequence(F.lit(1), F.least(F.col("copies") - F.col("_done"), F.lit(per_row)))
+    copies = F.col("copies")
+    lots = (
+        records.where(copies > lot)
+        .withColumn("_done", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(lot))))
+        .withColumn("copies", F.least(copies - F.col("_done"), F.lit(lot)))
+        .repartition(shuffle_partitions(records.sparkSession), "ts", "_done")
+        .drop("_done")
+    )
     return (
-        lots.repartition(tasks, *lots.columns)
-        .withColumn("_copy", F.explode(lot))
-        .drop("_done", "_copy", "class_records", "target_records", "copies")
+        records.where(copies <= lot)
+        .unionByName(lots)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
+        .drop("_copy", "class_records", "target_records", "copies")
     )
 
 

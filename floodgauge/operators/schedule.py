@@ -52,9 +52,9 @@ def _holds_ts() -> Column:
     return (period_start(HOUR) == F.col("_hour")) & in_range
 
 
-def in_windows(rows: DataFrame, windows: DataFrame) -> DataFrame:
-    """Pair each row with every window, ``starts_at`` to before ``ends_at``, that holds ``ts``."""
-    return rows.join(_by_hour(windows), _holds_ts()).drop("_hour")
+def in_windows(rows: DataFrame, windows: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each row with every window, ``starts_at`` to before ``ends_at``, that holds ``ts``."""
+    return rows.join(_by_hour(windows), _holds_ts(), how).drop("_hour")
 
 
 def with_known_window(rows: DataFrame, schedule: DataFrame) -> DataFrame:

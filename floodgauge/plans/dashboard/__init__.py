@@ -39,7 +39,7 @@ def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most recently received records as of the dashboard's time."""
-    return dashboard.latest_traffic(DataFolder(spark, data_dir).messages(), AS_OF)
+    return dashboard.latest_traffic(DataFolder(spark, data_dir).deliveries(), AS_OF)
 
 
 def dashboard_playback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """What the named queries return, stated in plain SQL for DuckDB.
 
 These statements are written for clarity rather than scale, and share no code with the queries, so
-the tests can hold one against the other. ``views`` holds the record sets that they have in common.
+the tests can hold one against the other. Each lies beside its query; this folder holds the views
+that they have in common.
 """
 
 from __future__ import annotations
@@ -14,12 +15,10 @@ _FOLDER = Path(__file__).parent
 
 def statements() -> dict[str, str]:
     """The self-contained SQL of each query that has any, over the inputs by their table names."""
-    views = _read(_FOLDER / "views")
-    return {name: _with_views(text, views) for name, text in _read(_FOLDER).items()}
-
-
-def _read(folder: Path) -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(folder.glob("*.sql"))}
+    views, queries = {}, {}
+    for path in sorted(_FOLDER.parent.glob("*/*.sql")):
+        (views if path.parent == _FOLDER else queries)[path.stem] = path.read_text(encoding="utf-8")
+    return {name: _with_views(text, views) for name, text in queries.items()}
 
 
 def _with_views(text: str, views: dict[str, str]) -> str:

@@ -62,6 +62,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for shuffles that must not be coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal an input of fewer files than cores out over all cores, ahead of costly parsing."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

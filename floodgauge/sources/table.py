@@ -178,6 +178,8 @@ class Table:
         if self.auto_compact and kind == "part" and len(self._current()) > COMPACT_AFTER:
             self.compact()
         committed = self._commits
+        # An interrupted write may have finished all the same, so after one the list is read anew.
+        del self._commits
         label = label or uuid.uuid4().hex[:12]
         commit = _Commit.at(f"{self.path}/commit={next(self._numbers):010d}-{kind}-{label}")
         description = {

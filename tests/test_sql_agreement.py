@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from floodgauge.plans import sql
@@ -7,23 +9,42 @@ from floodgauge.plans.catalogue import QUERIES
 from tests.compare import assert_same_rows, run_sql
 
 STATEMENTS = sql.statements()
+FOLDERS = ("sample_dir", "awkward_dir", "empty_dir")
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The result of each selected case. They run side by side, as each leaves most cores idle."""
+    folders = {folder: request.getfixturevalue(folder) for folder in FOLDERS}
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["folder"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+
+    def compute(name, folder):
+        return QUERIES[name](spark.newSession(), folders[folder]).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compute, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    expected = run_sql(STATEMENTS[name], data_dir)
+def test_query_agrees_with_its_sql(results, request, name, folder):
+    expected = run_sql(STATEMENTS[name], request.getfixturevalue(folder))
     assert expected.num_rows > 0 or folder == "empty_dir", "the input does not exercise the query"
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results[name, folder].result(), expected)
 
 
+@pytest.mark.parametrize("folder", ["empty_dir"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
-def test_query_without_sql_copes_with_empty_inputs(spark, empty_dir, name):
+def test_query_without_sql_copes_with_empty_inputs(results, name, folder):
     fixed_rows = {
         "attack_classifier_metrics": 1,
         "feature_importance": 9,
         "model_vs_rules": 4,
         "stream_progress_metrics": 1,
     }
-    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
+    assert results[name, folder].result().num_rows == fixed_rows.get(name, 0)
