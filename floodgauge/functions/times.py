@@ -13,7 +13,7 @@ FIVE_MINUTES = 300
 HOUR = 3600
 DAY = 86400
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_EPOCH = datetime(1970, 1, 1)
 
 # Spark's cast checks calendar and clock, but would also take a bare year, padding or a zone.
 _TIME_SHAPE = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
@@ -29,10 +29,14 @@ def time_text(ts: Column | str) -> Column:
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
+def in_utc(moment: datetime) -> datetime:
+    """A datetime as the data writes them: in UTC, without a zone."""
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def epoch_micros(moment: datetime) -> int:
-    """Microseconds since the epoch. A datetime without a zone means UTC, as the data does."""
-    aware = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
-    return (aware - _EPOCH) // timedelta(microseconds=1)
+    """Microseconds since the epoch. A datetime without a zone means UTC."""
+    return (in_utc(moment) - _EPOCH) // timedelta(microseconds=1)
 
 
 def instant(moment: datetime | int) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.jobs import DEFAULT_SEED
 from floodgauge.operators import cleaning, features, sampling
-from floodgauge.session import materialise
+from floodgauge.session import cached
 from floodgauge.sources.inputs import read_log
 from floodgauge.sources.table import publish
 
@@ -17,9 +17,10 @@ def export_dataset(
 ) -> DataFrame:
     """Write ``dataset``, labelled and weighted features split by source; return its ``sizes``."""
     minutes = features.labelled_minutes(cleaning.labelled_records(read_log(spark, log_path)))
-    weighted = sampling.with_class_weight(materialise(minutes, "labelled-minutes"))
-    dataset = weighted.withColumn("split_name", sampling.split_by_source(seed))
-    written = publish(dataset, f"{output_dir}/dataset", partition_by=["split_name"])
+    with cached(minutes):
+        weighted = sampling.with_class_weight(minutes)
+        dataset = weighted.withColumn("split_name", sampling.split_by_source(seed))
+        written = publish(dataset, f"{output_dir}/dataset", partition_by=["split_name"])
     return _publish_sizes(written, output_dir, "split_name", "attack_label")
 
 
@@ -34,12 +35,12 @@ def export_balanced_sample(
     spark: SparkSession, log_path: str, output_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Write ``dataset``, with the larger class thinned out; return ``sizes`` before and after."""
-    records = materialise(cleaning.labelled_records(read_log(spark, log_path)), "labelled-records")
-    written = publish(sampling.undersample(records, seed), f"{output_dir}/dataset")
-    both = records.withColumn("stage", F.lit("before")).unionByName(
-        written.withColumn("stage", F.lit("after"))
-    )
-    return _publish_sizes(both, output_dir, "stage", "is_attack")
+    with cached(cleaning.labelled_records(read_log(spark, log_path))) as records:
+        written = publish(sampling.undersample(records, seed), f"{output_dir}/dataset")
+        both = records.withColumn("stage", F.lit("before")).unionByName(
+            written.withColumn("stage", F.lit("after"))
+        )
+        return _publish_sizes(both, output_dir, "stage", "is_attack")
 
 
 def export_oversampled_attacks(

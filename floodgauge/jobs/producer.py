@@ -10,8 +10,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodgauge.functions.times import epoch_micros, instant, parse_time
+from floodgauge.functions.times import epoch_micros, in_utc, instant
 from floodgauge.functions.values import from_text
+from floodgauge.operators.cleaning import with_ts
+from floodgauge.operators.timeline import newest_time
 from floodgauge.sources import csv_files
 from floodgauge.sources.messages import envelope_columns
 from floodgauge.sources.table import Table
@@ -45,7 +47,8 @@ def publish_csv(
 
     Messages arrive from ``send_time`` on, by default now, one per millisecond from each task. With
     ``replay`` each arrives at its own event time instead, so that the detector sees the traffic at
-    its original pace. Malformed lines go to ``_malformed``, which readers of the stream skip.
+    its original pace, and records without a time follow at the end of the recording. Malformed
+    lines go to ``_malformed``, which readers of the stream skip.
     """
     lines = csv_files.read_lines(spark, csv_path)
     return publish_lines(lines, stream_dir, limit, send_time, replay)
@@ -60,28 +63,27 @@ def publish_lines(
 ) -> ProducerReport:
     """:func:`publish_csv` for files that are given as rows of ``file_name`` and ``line_text``."""
     started = time.monotonic()
-    send_time = send_time or datetime.now(timezone.utc)
-    if send_time.tzinfo:
-        send_time = send_time.astimezone(timezone.utc).replace(tzinfo=None)
     stream = Table(lines.sparkSession, stream_dir)
     set_aside = Table(lines.sparkSession, f"{stream_dir}/_malformed")
-    first_id, clock = _continuation(stream, epoch_micros(send_time))
-
-    ts = parse_time("written.timestamp")
-    in_event_order = [ts.asc_nulls_last(), from_text("written.dest_port", "bigint"), "line_text"]
-    records = csv_files.well_formed_lines(lines)
+    records = with_ts(csv_files.well_formed_lines(lines), "written.timestamp")
     if replay or limit is not None:
-        records = records.orderBy(*in_event_order)
+        # Ports break ties, since the detector's port count depends on the order of equal times.
+        port = from_text("written.dest_port", "bigint")
+        records = records.orderBy(F.asc_nulls_last("ts"), port, "line_text")
     if limit is not None:
         records = records.limit(limit)
+    if send_time is None:
+        send_time = newest_time(records) if replay else datetime.now(timezone.utc)
+    first_id, clock = _continuation(stream, epoch_micros(send_time))
+
     if replay:
-        arrival = F.coalesce(ts, instant(clock))
+        arrival = F.coalesce("ts", instant(clock))
     else:
         arrival = F.timestamp_micros(F.col("number") % 2**_POSITION_BITS * _MILLISECOND + clock)
     messages = records.withColumn("number", F.monotonically_increasing_id()).select(
         (F.col("number") + first_id).alias("message_id"),
         arrival.alias("received_at"),
-        *envelope_columns(send_time.isoformat()),
+        *envelope_columns(in_utc(send_time).isoformat()),
     )
 
     sent = stream.read_commit(stream.append(messages)).count()

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from floodgauge.functions.times import time_text
 from floodgauge.operators import attacks, dashboard
+from floodgauge.operators.timeline import newest_time
 from floodgauge.schemas import ALERT_MESSAGES, TRAFFIC_MESSAGES
 from floodgauge.session import cached
 from floodgauge.sources.alerts import readable_alerts
@@ -42,7 +41,7 @@ def refresh_dashboard(
         "message_id", "detected_at", "ts", "alert_type", "severity", "source_ip", "confidence"
     )
     with cached(messages), cached(alerts):
-        as_of = as_of or _newest_time(messages)
+        as_of = as_of or newest_time(messages)
         panels = {
             "alert_timeline": dashboard.alert_timeline(alerts, as_of),
             "source_alert_matrix": dashboard.source_alert_matrix(alerts, as_of),
@@ -52,8 +51,3 @@ def refresh_dashboard(
         for name, panel in panels.items():
             publish(panel, f"{output_dir}/{name}")
         return publish(dashboard.snapshot(messages, alerts, as_of), f"{output_dir}/snapshot")
-
-
-def _newest_time(messages: DataFrame) -> datetime:
-    newest = messages.agg(time_text(F.max("ts"))).first()[0]
-    return datetime.fromisoformat(newest) if newest else datetime.now(timezone.utc)

@@ -13,7 +13,6 @@ from floodgauge.jobs import DEFAULT_SEED
 from floodgauge.ml import forests, metrics
 from floodgauge.ml.anomaly import AnomalyModel
 from floodgauge.ml.examples import (
-    FEATURE_FIELDS,
     MINUTE_FEATURES,
     RECORD_FEATURES,
     is_held_out,
@@ -23,7 +22,8 @@ from floodgauge.ml.examples import (
 from floodgauge.operators import cleaning
 from floodgauge.operators.evaluation import score_detectors
 from floodgauge.operators.layered import SOURCE_MINUTE, judge_log
-from floodgauge.session import materialise
+from floodgauge.session import cached
+from floodgauge.sources.files import require_unused
 from floodgauge.sources.inputs import read_log
 from floodgauge.sources.table import publish, read_table
 
@@ -32,24 +32,24 @@ def train_attack_model(
     spark: SparkSession, log_path: str, output_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Learn to tell a source's attacking minutes from normal ones; return the held-out metrics."""
-    examples = materialise(minute_examples(read_log(spark, log_path)), "examples")
-    model = forests.fit_attack_model(
-        examples.where(~is_held_out()), MINUTE_FEATURES, "attack_label", seed
-    )
-    model.save(f"{output_dir}/model")
-    scored = forests.score_attacks(model, examples.where(is_held_out())).drop(*MINUTE_FEATURES)
-    scores = publish(scored, f"{output_dir}/scores")
+    model_path = _new_model_path(spark, output_dir)
+    with cached(minute_examples(read_log(spark, log_path))) as examples:
+        seen, unseen = examples.where(~is_held_out()), examples.where(is_held_out())
+        model = forests.fit_attack_model(seen, MINUTE_FEATURES, "attack_label", seed)
+        model.save(model_path)
+        scored = forests.score_attacks(model, unseen).drop(*MINUTE_FEATURES)
+        scores = publish(scored, f"{output_dir}/scores")
     return publish(metrics.detection_metrics(scores, "score", "predicted"), f"{output_dir}/metrics")
 
 
 def train_anomaly_model(spark: SparkSession, log_path: str, output_dir: str) -> DataFrame:
     """Learn what normal minutes look like, from those alone; return the held-out metrics."""
-    examples = materialise(minute_examples(read_log(spark, log_path)), "examples")
-    normal = examples.where(~is_held_out() & ~F.col("attack_label"))
-    model = AnomalyModel.fit(normal, MINUTE_FEATURES)
-    model.save(spark, f"{output_dir}/model")
-    scored = model.score(examples.where(is_held_out())).drop(*MINUTE_FEATURES)
-    scores = publish(scored, f"{output_dir}/scores")
+    model_path = _new_model_path(spark, output_dir)
+    with cached(minute_examples(read_log(spark, log_path))) as examples:
+        seen, unseen = examples.where(~is_held_out()), examples.where(is_held_out())
+        model = AnomalyModel.fit(seen.where(~F.col("attack_label")), MINUTE_FEATURES)
+        model.save(spark, model_path)
+        scores = publish(model.score(unseen).drop(*MINUTE_FEATURES), f"{output_dir}/scores")
     report = metrics.detection_metrics(scores, "anomaly_score", "is_anomaly")
     return publish(report, f"{output_dir}/metrics")
 
@@ -58,27 +58,31 @@ def train_type_model(
     spark: SparkSession, log_path: str, output_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Learn to name the type of an attack record; return the held-out metrics per type."""
+    model_path = _new_model_path(spark, output_dir)
     records = cleaning.typed_attack_records(read_log(spark, log_path))
-    examples = with_record_features(
-        materialise(records.select("ts", "source_ip", "attack_type", *FEATURE_FIELDS), "examples")
-    )
-    model = forests.fit_type_model(examples.where(~is_held_out()), RECORD_FEATURES, seed)
-    model.save(f"{output_dir}/model")
-    named = forests.name_types(model, examples.where(is_held_out())).select(
-        "ts", "source_ip", "dest_port", "attack_type", "predicted_type"
-    )
-    scores = publish(named, f"{output_dir}/scores")
+    shown = ["ts", "source_ip", "dest_port", "attack_type"]
+    with cached(with_record_features(records).select(*shown, *RECORD_FEATURES)) as examples:
+        seen, unseen = examples.where(~is_held_out()), examples.where(is_held_out())
+        model = forests.fit_type_model(seen, RECORD_FEATURES, seed)
+        model.save(model_path)
+        named = forests.name_types(model, unseen).drop(*RECORD_FEATURES)
+        scores = publish(named, f"{output_dir}/scores")
     return publish(metrics.type_metrics(scores), f"{output_dir}/metrics")
 
 
 def train_record_model(
     spark: SparkSession, log_path: str, output_dir: str, seed: int = DEFAULT_SEED
 ) -> str:
-    """Learn to judge single records, for live scoring; return the model's path."""
+    """Learn to score single records, for the live stream; return the model's path."""
+    model_path = _new_model_path(spark, output_dir)
     examples = with_record_features(cleaning.labelled_records(read_log(spark, log_path)))
-    path = f"{output_dir}/model"
-    forests.fit_attack_model(examples, RECORD_FEATURES, "is_attack", seed).save(path)
-    return path
+    forests.fit_attack_model(examples, RECORD_FEATURES, "is_attack", seed).save(model_path)
+    return model_path
+
+
+def _new_model_path(spark: SparkSession, output_dir: str) -> str:
+    require_unused(spark, f"{output_dir}/model")
+    return f"{output_dir}/model"
 
 
 def compare_with_rules(spark: SparkSession, log_path: str, model_dir: str) -> DataFrame:

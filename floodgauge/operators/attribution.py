@@ -36,15 +36,8 @@ def attribute_attacks(
     links = _shared_sources(took_part, incidents, min_overlap).unionByName(
         _shared_origin(incidents, min_origin_share)
     )
-    members = connected_components(links).withColumnRenamed("node", "incident_id")
-    actors = members.groupBy("component").agg(
-        F.min("incident_id").alias("actor_id"), F.count("*").alias("actor_incidents")
-    )
-    return (
-        incidents.join(members, "incident_id")
-        .join(actors, "component")
-        .select(*incidents.columns, "actor_id", "actor_incidents")
-    )
+    actors = connected_components(links).toDF("incident_id", "actor_id", "actor_incidents")
+    return incidents.join(actors, "incident_id")
 
 
 def _participation(log: DataFrame, pause_seconds: int) -> DataFrame:

@@ -3,7 +3,10 @@
 Each pass merges every node into the neighbour with the smallest hash and keeps only the edges
 between different groups. A new hash per pass shrinks the graph by a constant factor whatever its
 shape, so a chain of n nodes needs about log n passes rather than n (Bögeholz, Brand and Todor,
-"In-database connected component analysis", 2020). Hubs are only ever aggregated and joined.
+"In-database connected component analysis", 2020).
+
+Hubs are only ever aggregated and joined. An aggregate is written out before it is joined back,
+because Spark splits a skewed join only when both sides come straight from a shuffle.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from floodgauge.session import materialise
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every ``node`` of the edges ``a``-``b`` with one node of its ``component``.
+    """Every ``node`` of the edges ``a``-``b``, with its component's ``least`` node and ``size``.
 
     An edge from a node to itself lists a node without linking it. Every pass is written to the
     shared work folder, which cuts the lineage and survives the loss of executors.
@@ -32,7 +35,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = earlier.join(labels.toDF("leader", "final"), "leader", "left").select(
             "node", F.coalesce("final", "leader").alias("leader")
         )
-    return labels.toDF("node", "component")
+    labels = materialise(labels, "labels")
+    components = labels.groupBy("leader").agg(
+        F.min("node").alias("least"), F.count("*").alias("size")
+    )
+    return labels.join(materialise(components, "components"), "leader").drop("leader")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

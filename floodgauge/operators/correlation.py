@@ -19,6 +19,7 @@ from floodgauge.functions.values import present
 from floodgauge.operators import cleaning
 from floodgauge.operators.components import connected_components
 from floodgauge.operators.schedule import with_service
+from floodgauge.session import materialise
 
 
 def by_country(log: DataFrame, min_sources: int = 3) -> DataFrame:
@@ -88,15 +89,10 @@ def coordinated_groups(alerts: DataFrame) -> DataFrame:
         .select("source_ip", "alert_type", "dest_ip", "dest_port", minute_start())
         .distinct()
     )
-    hubs = took_part.groupBy(*occasion).agg(F.min("source_ip").alias("b"))
+    took_part = materialise(took_part, "occasions")
+    hubs = materialise(took_part.groupBy(*occasion).agg(F.min("source_ip").alias("b")), "hubs")
     edges = took_part.join(hubs, occasion).select(F.col("source_ip").alias("a"), "b").distinct()
-    members = connected_components(edges)
-    groups = members.groupBy("component").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return members.join(groups, "component").select(
-        F.col("node").alias("source_ip"), "group_id", "group_size"
-    )
+    return connected_components(edges).toDF("source_ip", "group_id", "group_size")
 
 
 def alert_tiers(alerts: DataFrame) -> DataFrame:

@@ -24,8 +24,7 @@ from floodgauge.functions.times import (
 from floodgauge.functions.validity import is_valid_source, valid_source
 from floodgauge.operators.baseline import requests_per_minute
 from floodgauge.operators.percentiles import exact_percentiles, value_counts
-from floodgauge.operators.ranking import top_rows
-from floodgauge.operators.running import in_sequence
+from floodgauge.operators.ranking import in_sequence, top_rows
 from floodgauge.operators.timeline import fill_minutes
 from floodgauge.sources.messages import decode_payload, open_envelope, unique_messages
 from floodgauge.thresholds import DOCUMENTED, Thresholds
@@ -111,8 +110,10 @@ def source_alert_matrix(alerts: DataFrame, as_of: datetime | None = None) -> Dat
 
 def alert_timeline(alerts: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """All alerts in order of detection, one numbered series per type, with the gaps between."""
-    series = in_sequence(alerts.where(_up_to(as_of)), "alert_type", "detected_at", "message_id")
-    return series.select(
+    shown = alerts.where(_up_to(as_of)).select(
+        "message_id", "alert_type", "detected_at", "source_ip"
+    )
+    return in_sequence(shown, "alert_type", "detected_at", "message_id").select(
         "message_id",
         "alert_type",
         "place",

@@ -25,6 +25,7 @@ from floodgauge.functions.times import (
 )
 from floodgauge.functions.values import present
 from floodgauge.operators.baseline import requests_per_minute
+from floodgauge.operators.counting import count_by
 from floodgauge.operators.running import trailing_sums
 
 # Packet size bands in bytes, both ends included.
@@ -136,16 +137,17 @@ def port_rarity(records: DataFrame) -> DataFrame:
 def packet_size_distribution(records: DataFrame) -> DataFrame:
     """Per source and minute: packets by size band, and the exact median size.
 
-    The median keeps one counter per distinct size, of which clean records have under 65,536.
+    The median is taken over one count per distinct size, of which clean records have under 65,536.
     """
-    size = F.col("packet_size")
+    size, count = F.col("packet_size"), F.col("count")
+    bands = {band: total(F.when(size.between(*ends), count)) for band, ends in SIZE_BANDS.items()}
     return (
-        records.where(size.isNotNull())
-        .groupBy("source_ip", minute_start())
+        count_by(records, ["source_ip", minute_start(), "packet_size"], "count")
+        .groupBy("source_ip", "minute_start")
         .agg(
-            F.count("*").alias("packets"),
-            *[F.count_if(size.between(*ends)).alias(band) for band, ends in SIZE_BANDS.items()],
-            F.median(size).alias("median_size"),
+            F.sum(count).alias("packets"),
+            *[packets.alias(band) for band, packets in bands.items()],
+            F.percentile(size, 0.5, count).alias("median_size"),
         )
     )
 

@@ -1,4 +1,4 @@
-"""Top-k reports."""
+"""Numbering rows without sorting all of them in one task."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from floodgauge.session import materialise, shuffle_partitions
+
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows in ``order``, numbered by ``place`` from 1.
@@ -15,3 +17,33 @@ def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """
     place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return rows.orderBy(*order).limit(count).select(place.alias("place"), "*")
+
+
+def in_sequence(rows: DataFrame, key: str, time: str, *ties: str) -> DataFrame:
+    """Add ``place``, from 1 within each ``key``, and ``previous_time``, that of the row before.
+
+    Rows are ordered by the timestamp ``time``, then by ``ties``. They are cut into ranges of about
+    equal size, however many share a key or an instant. The ranges come from a sample, so they are
+    written down before both passes read them.
+    """
+    block = [key, "_block"]
+    ranges = rows.repartitionByRange(2 * shuffle_partitions(rows.sparkSession), key, time, *ties)
+    blocked = materialise(ranges.withColumn("_block", F.spark_partition_id()), "ranges")
+    earlier_blocks = (
+        Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried = (
+        blocked.groupBy(*block)
+        .agg(F.count("*").alias("_rows"), F.max(time).alias("_latest"))
+        .select(
+            *block,
+            F.coalesce(F.sum("_rows").over(earlier_blocks), F.lit(0)).alias("_rows"),
+            F.max("_latest").over(earlier_blocks).alias("_latest"),
+        )
+    )
+    in_block = Window.partitionBy(*block).orderBy(time, *ties)
+    return blocked.join(carried, block).select(
+        *rows.columns,
+        (F.col("_rows") + F.row_number().over(in_block)).alias("place"),
+        F.coalesce(F.lag(time).over(in_block), "_latest").alias("previous_time"),
+    )

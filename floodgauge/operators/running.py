@@ -1,4 +1,4 @@
-"""Running and trailing totals that do not put a whole key into one task.
+"""Trailing totals that do not put a whole key into one task.
 
 A window partitioned by source would sort all of a flooding source's rows in one task, and a
 sliding frame would add them up again for every row. Here time is cut into seconds. Each second is
@@ -131,30 +131,3 @@ def _totals_at_instants(
         )
         .where(has_rows)
     )
-
-
-def in_sequence(rows: DataFrame, key: str, time: str, *ties: str) -> DataFrame:
-    """Add ``place``, from 1 within each ``key``, and ``previous_time``, that of the row before.
-
-    Rows are ordered by the timestamp ``time``, then by ``ties``, in blocks of one second.
-    """
-    block = [key, "_block"]
-    blocked = rows.withColumn("_block", F.unix_seconds(time))
-    earlier_blocks = (
-        Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        blocked.groupBy(*block)
-        .agg(F.count("*").alias("_rows"), F.max(time).alias("_latest"))
-        .select(
-            *block,
-            F.coalesce(F.sum("_rows").over(earlier_blocks), F.lit(0)).alias("_rows"),
-            F.max("_latest").over(earlier_blocks).alias("_latest"),
-        )
-    )
-    in_block = Window.partitionBy(*block).orderBy(time, *ties)
-    return blocked.join(carried, block).select(
-        *rows.columns,
-        (F.col("_rows") + F.row_number().over(in_block)).alias("place"),
-        F.coalesce(F.lag(time).over(in_block), "_latest").alias("previous_time"),
-    )

@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floodgauge.functions.times import DAY, MINUTE, every, period_start, plus_seconds
+from floodgauge.functions.times import DAY, MINUTE, every, period_start, plus_seconds, time_text
 
 _OPENING_SLOT_SECONDS = 5
 
 
+def newest_time(rows: DataFrame) -> datetime:
+    """The greatest ``ts`` of ``rows``, or the present if they have none."""
+    newest = rows.agg(time_text(F.max("ts"))).first()[0]
+    return datetime.fromisoformat(newest) if newest else datetime.now(timezone.utc)
+
+
 def fill_minutes(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Complete a series of ``records`` per ``minute_start`` with zeros, from first to last minute.
 

@@ -1,5 +1,6 @@
 WITH RECURSIVE sliced AS MATERIALIZED (
-    SELECT *, ts AS received_at, row_number() OVER (ORDER BY ts, dest_port NULLS FIRST) AS message_id
+    SELECT *, ts AS received_at, row_number() OVER (ORDER BY ts, dest_port NULLS FIRST)
+        AS message_id
     FROM csv_records WHERE ts BETWEEN '2025-08-12 21:00:00' AND '2025-08-12 21:15:00'
 ), numbered AS MATERIALIZED (
     SELECT message_id, source_ip, received_at, dest_port,
@@ -25,7 +26,8 @@ WITH RECURSIVE sliced AS MATERIALIZED (
     SELECT sliced.*, request_count, ports,
         coalesce(protocol = 'TCP' AND flags = 'SYN' AND response_time_ms IS NULL
             AND coalesce(packet_size, 0) < 100, false) AS syn_suspect,
-        coalesce(dest_port IN (80, 443, 8080) AND http_method IN ('GET', 'POST'), false) AS http_suspect,
+        coalesce(dest_port IN (80, 443, 8080) AND http_method IN ('GET', 'POST'), false)
+            AS http_suspect,
         coalesce(protocol = 'UDP' AND packet_size > 2000, false) AS udp_suspect,
         (SELECT arg_min(w.attack_type, w.window_id) FROM attack_schedule w
             WHERE ts >= w.starts_at AND ts < w.ends_at) AS announced
@@ -35,6 +37,7 @@ SELECT alert_type, count(*) AS alerts, count(DISTINCT source_ip) AS sources, min
 FROM judged, LATERAL (VALUES
     ('HIGH_REQUEST_RATE', request_count > 5), ('PORT_SCAN', len(ports) > 3),
     ('SYN_FLOOD_SUSPECT', syn_suspect), ('HTTP_FLOOD_SUSPECT', http_suspect),
-    ('UDP_AMPLIFICATION_SUSPECT', udp_suspect), ('KNOWN_' || upper(announced), announced IS NOT NULL)
+    ('UDP_AMPLIFICATION_SUSPECT', udp_suspect), ('KNOWN_' || upper(announced),
+        announced IS NOT NULL)
 ) alert(alert_type, raised)
 WHERE raised GROUP BY ALL

@@ -2,7 +2,8 @@ WITH judged AS (
     SELECT messages.*, request_count, ports,
         coalesce(protocol = 'TCP' AND flags = 'SYN' AND response_time_ms IS NULL
             AND coalesce(packet_size, 0) < 100, false) AS syn_suspect,
-        coalesce(dest_port IN (80, 443, 8080) AND http_method IN ('GET', 'POST'), false) AS http_suspect,
+        coalesce(dest_port IN (80, 443, 8080) AND http_method IN ('GET', 'POST'), false)
+            AS http_suspect,
         coalesce(protocol = 'UDP' AND packet_size > 2000, false) AS udp_suspect,
         (SELECT arg_min(w.attack_type, w.window_id) FROM attack_schedule w
             WHERE ts >= w.starts_at AND ts < w.ends_at) AS announced

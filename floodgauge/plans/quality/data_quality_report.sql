@@ -7,7 +7,8 @@ FROM (
         count(*) FILTER (source_ip IS NOT NULL AND NOT valid_source) AS malformed_source_ip,
         count(*) FILTER (size_outlier) AS packet_size_outlier,
         count(*) FILTER (time_outlier) AS response_time_outlier,
-        count(*) FILTER (ts IS NULL OR NOT valid_source OR size_outlier OR time_outlier) AS rejected,
+        count(*) FILTER (ts IS NULL OR NOT valid_source OR size_outlier OR time_outlier)
+            AS rejected,
         count(*) - count(DISTINCT stored) AS duplicate,
         (SELECT count(*) FROM clean_records) AS clean
     FROM log_rows

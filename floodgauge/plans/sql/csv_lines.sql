@@ -1,6 +1,7 @@
 -- Every CSV line with its kind and its fields without quoting.
 SELECT file_name, line_no,
-    CASE WHEN line_text = 'timestamp,source_ip,dest_ip,source_port,dest_port,protocol,packet_size,ttl,'
+    CASE WHEN line_text =
+            'timestamp,source_ip,dest_ip,source_port,dest_port,protocol,packet_size,ttl,'
             || 'flags,response_time_ms,country,service,bytes_sent,bytes_received,packets_sent,'
             || 'packets_received,session_id,is_attack,attack_type,http_method,uri_path,'
             || 'status_code,user_agent' THEN 'header'

@@ -4,7 +4,8 @@ SELECT *,
         AND regexp_full_match(source_ip || '.', '((25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){4}'), false)
         AS valid_source
 FROM (SELECT fields,
-    CASE WHEN regexp_full_match(fields[1], '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
+    CASE WHEN regexp_full_match(fields[1],
+        '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
         AND fields[1] NOT LIKE '0000%' THEN try_cast(fields[1] AS TIMESTAMP) END AS ts,
     CASE WHEN trim(fields[1], ' ') NOT IN ('', 'nan', 'NaN') THEN fields[1] END AS event_time,
     CASE WHEN trim(fields[2], ' ') NOT IN ('', 'nan', 'NaN') THEN fields[2] END AS source_ip,
@@ -15,7 +16,8 @@ FROM (SELECT fields,
     try_cast(regexp_extract(fields[7], '^(-?\d+)(\.0)?$', 1) AS BIGINT) AS packet_size,
     try_cast(regexp_extract(fields[8], '^(-?\d+)(\.0)?$', 1) AS BIGINT) AS ttl,
     CASE WHEN trim(fields[9], ' ') NOT IN ('', 'nan', 'NaN') THEN fields[9] END AS flags,
-    try_cast(regexp_extract(fields[10], '^-?\d+(\.\d+)?([eE][-+]?\d+)?$') AS DOUBLE) AS response_time_ms,
+    try_cast(regexp_extract(fields[10], '^-?\d+(\.\d+)?([eE][-+]?\d+)?$') AS DOUBLE)
+        AS response_time_ms,
     CASE WHEN trim(fields[11], ' ') NOT IN ('', 'nan', 'NaN') THEN fields[11] END AS country,
     CASE WHEN trim(fields[12], ' ') NOT IN ('', 'nan', 'NaN') THEN fields[12] END AS service,
     try_cast(regexp_extract(fields[13], '^(-?\d+)(\.0)?$', 1) AS BIGINT) AS bytes_sent,

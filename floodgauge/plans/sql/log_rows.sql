@@ -8,10 +8,12 @@ SELECT *, date_trunc('minute', ts) AS minute_start,
     coalesce(response_time_ms < 0 OR response_time_ms >= 1000000, false) AS time_outlier,
     coalesce(protocol = 'TCP' AND flags = 'SYN' AND response_time_ms IS NULL
         AND coalesce(packet_size, 0) < 100, false) AS syn_suspect,
-    coalesce(dest_port IN (80, 443, 8080) AND http_method IN ('GET', 'POST'), false) AS http_suspect,
+    coalesce(dest_port IN (80, 443, 8080) AND http_method IN ('GET', 'POST'), false)
+        AS http_suspect,
     coalesce(protocol = 'UDP' AND packet_size > 2000, false) AS udp_suspect
 FROM (SELECT stored,
-    CASE WHEN regexp_full_match(event_time, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
+    CASE WHEN regexp_full_match(event_time,
+        '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
         AND event_time NOT LIKE '0000%' THEN try_cast(event_time AS TIMESTAMP) END AS ts,
     CASE WHEN trim(event_time, ' ') NOT IN ('', 'nan', 'NaN') THEN event_time END AS event_time,
     CASE WHEN trim(source_ip, ' ') NOT IN ('', 'nan', 'NaN') THEN source_ip END AS source_ip,

@@ -4,9 +4,11 @@ SELECT *, date_trunc('minute', ts) AS minute_start,
         AND regexp_full_match(source_ip || '.', '((25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){4}'), false)
         AS valid_source
 FROM (SELECT message_id,
-    CASE WHEN regexp_full_match(texts[1], '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
+    CASE WHEN regexp_full_match(texts[1],
+        '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
         AND texts[1] NOT LIKE '0000%' THEN try_cast(texts[1] AS TIMESTAMP) END AS detected_at,
-    CASE WHEN regexp_full_match(texts[2], '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
+    CASE WHEN regexp_full_match(texts[2],
+        '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
         AND texts[2] NOT LIKE '0000%' THEN try_cast(texts[2] AS TIMESTAMP) END AS ts,
     CASE WHEN trim(texts[3], ' ') NOT IN ('', 'nan', 'NaN') THEN texts[3] END AS alert_type,
     CASE WHEN trim(texts[4], ' ') NOT IN ('', 'nan', 'NaN') THEN texts[4] END AS severity,

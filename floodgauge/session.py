@@ -26,9 +26,13 @@ _DEFAULTS = {
 def build_session(app_name: str = "floodgauge") -> SparkSession:
     """Start a session with the library's defaults; settings given to spark-submit win."""
     spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    submitted = spark.sparkContext.getConf()
-    for key, value in _DEFAULTS.items():
-        if not submitted.contains(key):
+    context = spark.sparkContext
+    defaults = dict(_DEFAULTS)
+    if context.master.startswith("local"):
+        # Stateful streams keep one state store per shuffle partition, and never coalesce them.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for key, value in defaults.items():
+        if not context.getConf().contains(key):
             spark.conf.set(key, value)
     use_utc(spark)
     return spark

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from floodgauge.operators import cleaning
 from floodgauge.operators.components import connected_components
 from floodgauge.operators.percentiles import exact_percentiles, value_counts
+from floodgauge.operators.ranking import in_sequence
 from floodgauge.operators.running import trailing_distinct, trailing_sums
 from floodgauge.plans import history
 from floodgauge.plans.folder import DataFolder
@@ -85,10 +86,20 @@ def test_exact_percentiles(spark):
 def test_components_of_a_long_chain_a_star_and_a_loner(spark):
     chain, star, loner = range(1000), range(1000, 1500), [7777]
     edges = [*pairwise(chain), *[(leaf, star[0]) for leaf in star], (7777, 7777)]
-    groups = defaultdict(list)
-    for node, component in rows(connected_components(spark.createDataFrame(edges, "a int, b int"))):
-        groups[component].append(node)
-    assert sorted(groups.values()) == [list(chain), list(star), loner]
+    found = connected_components(spark.createDataFrame(edges, "a int, b int"))
+    groups = (chain, star, loner)
+    assert rows(found) == [(node, group[0], len(group)) for group in groups for node in group]
+
+
+def test_a_sequence_is_numbered_across_ranges_and_ties(spark, events):
+    tied = [(key, micros if n % 3 else 0, n) for n, (key, micros, _) in enumerate(events)]
+    found = in_sequence(_frame(spark, tied), "key", "ts", "value")
+    expected = []
+    for key in "ab":
+        series = sorted(event for event in tied if event[0] == key)
+        for place, (_, _, value) in enumerate(series):
+            expected.append((key, place + 1, value, series[place - 1][1] if place else None))
+    assert rows(found.select("key", "place", "value", F.unix_micros("previous_time"))) == expected
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
