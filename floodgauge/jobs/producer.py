@@ -68,8 +68,10 @@ def publish_lines(
     records = with_ts(csv_files.well_formed_lines(lines), "written.timestamp")
     if replay or limit is not None:
         # Ports break ties, since the detector's port count depends on the order of equal times.
+        # The position in the files comes last, which spreads copies of one line over many tasks.
         port = from_text("written.dest_port", "bigint")
-        records = records.orderBy(F.asc_nulls_last("ts"), port, "line_text")
+        numbered = records.withColumn("position", F.monotonically_increasing_id())
+        records = numbered.orderBy(F.asc_nulls_last("ts"), port, "position")
     if limit is not None:
         records = records.limit(limit)
     if send_time is None:

@@ -127,9 +127,8 @@ class Detector:
     def _process(self, batch: Batch) -> None:
         started = datetime.now(timezone.utc)
         before = self._counters(below=batch.number)
-        messages = batch.rows.withColumn(
-            "at", F.greatest(F.unix_micros("received_at"), F.lit(before.clock))
-        )
+        arrival = F.greatest(F.unix_micros("received_at"), F.lit(before.clock))
+        messages = source_state.with_slices(batch.rows.withColumn("at", arrival))
         clock = messages.agg(F.greatest(F.max("at"), F.lit(before.clock))).first()[0]
         stored = self._state.read() if self._state.exists() else None
         # The state is committed last: until then a replay starts from the same state again.

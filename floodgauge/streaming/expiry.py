@@ -2,7 +2,7 @@
 
 A port set expires a minute after it last grew, and whether it grows depends on what it has held
 since it last expired. No window or aggregate expresses that, so a small state machine steps through
-one summary per source and second. A summary has at most one item per port and one per arrival
+one summary per source and slice. A summary has at most one item per port and one per arrival
 instant, however many messages it stands for. All times are microseconds.
 """
 
@@ -35,11 +35,11 @@ _STATE = pa.struct(
         "first_seen": pa.int64(),
     }
 )
-# A row holds what a second started from or, without a second, the source's state at the end.
+# A row holds what a slice started from or, without a slice, the source's state at the end.
 STEP_SCHEMA = pa.schema(
     {
         "source_ip": pa.string(),
-        "second": pa.int64(),
+        "slice_no": pa.int64(),
         "requests_before": pa.int64(),
         "ports_before": pa.int64(),
         "ports_expire": pa.int64(),
@@ -50,15 +50,15 @@ STEP_SCHEMA = pa.schema(
 
 
 class Summary(NamedTuple):
-    """One second of one source or, without a second, its stored ``state``."""
+    """Up to a second of one source's messages or, without a slice, its stored ``state``."""
 
     source_ip: str
-    second: int | None
+    slice_no: int | None
     requests: int
-    # Each arrival instant, with the oldest previous sighting in this second of any of its ports.
+    # Each arrival instant, with the oldest previous sighting in this slice of any of its ports.
     instants: list[int]
     stalest: list[int]
-    # Each port, with its first and its last sighting in this second.
+    # Each port, with its first and its last sighting in this slice.
     ports: list[int]
     firsts: list[int]
     lasts: list[int]
@@ -82,31 +82,31 @@ class SourceState:
         self.ports_grew = ports_grew
         self.first_seen = first_seen
 
-    def step_requests(self, second: Summary) -> int:
-        """Count a second's requests, and return the count that it started from."""
-        if min(second.instants) > self.last_request + COUNT_LIFETIME:
+    def step_requests(self, summary: Summary) -> int:
+        """Count a slice's requests, and return the count that it started from."""
+        if min(summary.instants) > self.last_request + COUNT_LIFETIME:
             self.request_count = 0
-        self.request_count += second.requests
-        self.last_request = max(second.instants)
+        self.request_count += summary.requests
+        self.last_request = max(summary.instants)
         forgotten = self.first_seen + FIRST_SEEN_LIFETIME
         if self.last_request > forgotten:
-            self.first_seen = min(at for at in second.instants if at > forgotten)
-        return self.request_count - second.requests
+            self.first_seen = min(at for at in summary.instants if at > forgotten)
+        return self.request_count - summary.requests
 
-    def step_ports(self, second: Summary) -> tuple[int, int, list[int]]:
-        """Add a second's ports. Return the old set's size, its expiry, and those it held."""
-        known = [port for port in second.ports if port in self.ports]
-        new_at = [at for port, at in zip(second.ports, second.firsts) if port not in self.ports]
+    def step_ports(self, summary: Summary) -> tuple[int, int, list[int]]:
+        """Add a slice's ports. Return the old set's size, its expiry, and those it held."""
+        known = [port for port in summary.ports if port in self.ports]
+        new_at = [at for port, at in zip(summary.ports, summary.firsts) if port not in self.ports]
         size, expires = len(self.ports), self.ports_grew + PORTS_LIFETIME
         if new_at and min(new_at) <= expires:
-            self.ports.update(second.ports)
+            self.ports.update(summary.ports)
             self.ports_grew = max(new_at)
             expires = self.ports_grew + PORTS_LIFETIME
-        elif afterwards := {port for port, at in zip(second.ports, second.lasts) if at > expires}:
+        elif afterwards := {port for port, at in zip(summary.ports, summary.lasts) if at > expires}:
             # The new set grew at each instant that had a port not yet seen since the expiry.
             self.ports = afterwards
             self.ports_grew = max(
-                at for at, before in zip(second.instants, second.stalest) if before <= expires
+                at for at, before in zip(summary.instants, summary.stalest) if before <= expires
             )
         return size, expires, known
 
@@ -125,15 +125,15 @@ def step_sources(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _steps(summaries: Iterable[Summary]) -> Iterator[tuple]:
-    for source_ip, seconds in groupby(summaries, attrgetter("source_ip")):
+    for source_ip, slices in groupby(summaries, attrgetter("source_ip")):
         state = SourceState()
-        for summary in seconds:
-            if summary.second is None:
+        for summary in slices:
+            if summary.slice_no is None:
                 alive = {name: value for name, value in summary.state.items() if value is not None}
                 state = SourceState(**alive)
             else:
                 requests, ports = state.step_requests(summary), state.step_ports(summary)
-                yield source_ip, summary.second, requests, *ports, None
+                yield source_ip, summary.slice_no, requests, *ports, None
         yield source_ip, *[None] * 5, vars(state) | {"ports": sorted(state.ports)}
 
 

@@ -1,36 +1,61 @@
 """The live detector's per-source counters, advanced a micro-batch at a time.
 
 Grouped state (``applyInPandasWithState``) would pull all of a flooding source's messages into one
-Python process and sort them there. Here the work is split by source and second of arrival:
+Python process and sort them there. Here the work is split by source and slice of arrivals:
 
-1. each second is reduced to a summary of bounded size;
+1. each slice is reduced to a summary of bounded size;
 2. :mod:`floodgauge.streaming.expiry` steps through a source's summaries in order;
-3. each second gives its messages their counters, starting from what step 2 found.
+3. each slice gives its messages their counters, starting from what step 2 found.
 
 Messages need ``message_id``, ``source_ip``, ``dest_port`` and ``at``, their arrival in
-microseconds. They count in the order of ``at``, then ``message_id``.
+microseconds. They count in the order of ``at``, then ``message_id``, and pass through
+:func:`with_slices` first.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from floodgauge.functions.times import MICROS
+from floodgauge.functions.values import present
 from floodgauge.streaming import expiry
 
-_SECOND = ["source_ip", "second"]
+_SLICE = ["source_ip", "slice_no"]
 _ORDER = ["at", "message_id"]
-
-
-def _by_second(messages: DataFrame) -> DataFrame:
-    attributed = messages.where(F.col("source_ip").isNotNull())
-    return attributed.withColumn("second", F.expr(f"at div {MICROS}"))
+# A source's second is crowded if it holds this many messages of a sample of the batch.
+_SAMPLE_SIZE = 512
+_CROWDED = 4
+
+
+def with_slices(messages: DataFrame) -> DataFrame:
+    """Add ``slice_no``, which rises with the order of the messages and spans at most a second.
+
+    Copies of one record may all arrive at the same instant. A crowded second is therefore cut at
+    each of its sampled messages, so that no slice holds more than a small part of the batch.
+    """
+    second = F.expr(f"at div {MICROS}")
+    sample = (
+        messages.where(present("source_ip"))
+        .select("source_ip", second.alias("second"), *_ORDER)
+        .orderBy(F.xxhash64("message_id"))
+        .take(_SAMPLE_SIZE)
+    )
+    sampled = Counter((row.source_ip, row.second) for row in sample)
+    cuts = [row for row in sample if sampled[row.source_ip, row.second] >= _CROWDED]
+    part = F.lit(0)
+    if cuts:
+        points = ", ".join(f"array({cut.at}L, {cut.message_id}L)" for cut in cuts)
+        passed = F.expr(f"size(filter(array({points}), cut -> cut < array(at, message_id)))")
+        part = F.when(second.isin({cut.second for cut in cuts}), passed).otherwise(0)
+    return messages.withColumn("slice_no", second * (_SAMPLE_SIZE + 1) + part)
 
 
 def _same_port() -> WindowSpec:
-    return Window.partitionBy(*_SECOND, "dest_port").orderBy(*_ORDER)
+    return Window.partitionBy(*_SLICE, "dest_port").orderBy(*_ORDER)
 
 
 def advance(state: DataFrame | None, messages: DataFrame) -> DataFrame:
@@ -44,36 +69,36 @@ def advance(state: DataFrame | None, messages: DataFrame) -> DataFrame:
     return (
         summaries.select(*expiry.Summary._fields)
         .repartition("source_ip")
-        .sortWithinPartitions("source_ip", F.asc_nulls_first("second"))
+        .sortWithinPartitions("source_ip", F.asc_nulls_first("slice_no"))
         .mapInArrow(expiry.step_sources, schema)
     )
 
 
 def _summaries(messages: DataFrame) -> DataFrame:
-    whole_second = _same_port().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole_slice = _same_port().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     previous = F.when(F.col("dest_port").isNull(), expiry.FAR_AHEAD).otherwise(
         F.lag("at", default=expiry.LONG_AGO).over(_same_port())
     )
     is_first = F.col("previous") == expiry.LONG_AGO
     first_sighting = F.when(is_first, F.struct("dest_port", "at", "last"))
     return (
-        _by_second(messages)
-        .repartition(*_SECOND)
-        .withColumns({"previous": previous, "last": F.max("at").over(whole_second)})
-        .groupBy(*_SECOND, "at")
+        messages.where(present("source_ip"))
+        .repartition(*_SLICE)
+        .withColumns({"previous": previous, "last": F.max("at").over(whole_slice)})
+        .groupBy(*_SLICE, "at")
         .agg(
             F.count("*").alias("requests"),
             F.min("previous").alias("stalest"),
             F.collect_list(first_sighting).alias("by_port"),
         )
-        .groupBy(*_SECOND)
+        .groupBy(*_SLICE)
         .agg(
             F.sum("requests").alias("requests"),
             F.collect_list(F.struct("at", "stalest")).alias("by_instant"),
             F.flatten(F.collect_list("by_port")).alias("by_port"),
         )
         .selectExpr(
-            *_SECOND,
+            *_SLICE,
             "requests",
             "by_instant.at AS instants",
             "by_instant.stalest",
@@ -86,23 +111,23 @@ def _summaries(messages: DataFrame) -> DataFrame:
 
 def with_counters(messages: DataFrame, steps: DataFrame) -> DataFrame:
     """Add each message's ``request_count`` and ``port_count``; null for one without a source."""
-    # A port that the set already holds enters its second as a sighting from long ago.
+    # A port that the set already holds enters its slice as a sighting from long ago.
     carried = steps.select(
-        *_SECOND, F.explode("known_ports").alias("dest_port"), F.lit(expiry.LONG_AGO).alias("at")
+        *_SLICE, F.explode("known_ports").alias("dest_port"), F.lit(expiry.LONG_AGO).alias("at")
     )
-    starts = steps.select(*_SECOND, "requests_before", "ports_before", "ports_expire")
+    starts = steps.select(*_SLICE, "requests_before", "ports_before", "ports_expire")
     expired = F.col("at") > F.col("ports_expire")
     previous = F.lag("at").over(_same_port())
     is_new_port = F.col("dest_port").isNotNull() & (
         previous.isNull() | (expired & (previous <= F.col("ports_expire")))
     )
-    so_far = Window.partitionBy(*_SECOND).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*_SLICE).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
     held = F.when(expired, 0).otherwise(F.col("ports_before"))
     counted = (
-        _by_second(messages)
+        messages.where(present("source_ip"))
         .unionByName(carried, allowMissingColumns=True)
-        .repartition(*_SECOND)
-        .join(starts, _SECOND)
+        .repartition(*_SLICE)
+        .join(starts, _SLICE)
         .withColumn("is_new_port", is_new_port)
         .where(F.col("message_id").isNotNull())
         .select(
@@ -121,7 +146,7 @@ def surviving_state(steps: DataFrame, clock: int) -> DataFrame:
     scanning = F.col("ports_grew") >= clock - expiry.PORTS_LIFETIME
     remembered = F.col("first_seen") >= clock - expiry.FIRST_SEEN_LIFETIME
     return (
-        steps.where(F.col("second").isNull())
+        steps.where(F.col("slice_no").isNull())
         .select("source_ip", "state.*")
         .where(counting | scanning | remembered)
         .select(

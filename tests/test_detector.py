@@ -1,6 +1,7 @@
 """The live detector: its counters, its alert documents and its bookkeeping."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -8,6 +9,7 @@ from floodgauge.plans import live, sql
 from floodgauge.plans.folder import DataFolder
 from floodgauge.sources.alerts import readable_alerts
 from floodgauge.sources.table import read_table
+from floodgauge.streaming import source_state
 from floodgauge.streaming.detector import Detector
 from floodgauge.streaming.runner import RunOptions
 from tests.builders import at, message, record, write_folder, write_table
@@ -45,6 +47,22 @@ def test_counters_match_a_message_by_message_walk(spark, tmp_path, batches):
     assert (report.total_records, report.total_alerts) == (len(messages), expected.num_rows)
 
 
+def test_a_crowd_at_one_instant_is_split_and_still_counted_in_order(spark):
+    crowd = spark.range(-3000, 3000).selectExpr(
+        "id * 1000003 AS message_id", "'hot' AS source_ip", "id % 7 AS dest_port", "5L AS at"
+    )
+    messages = source_state.with_slices(crowd)
+    counted = source_state.with_counters(messages, source_state.advance(None, messages))
+
+    assert max(Counter(rows(messages, "slice_no")).values()) < 150
+    seen = set()
+    found = rows(counted, "message_id", "dest_port", "request_count", "port_count")
+    for turn, (_, port, requests, ports) in enumerate(found, 1):
+        seen.add(port)
+        assert (requests, ports) == (turn, len(seen))
+    assert len(found) == 6000
+
+
 def test_alert_documents_can_be_read_back(spark, tmp_path):
     flood = record(dest_port=80, http_method="GET")
     messages = [message(n, flood, received=n) for n in range(6)]
