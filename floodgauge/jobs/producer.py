@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from floodgauge.functions.times import epoch_micros, in_utc, instant
 from floodgauge.functions.values import from_text
 from floodgauge.operators.cleaning import with_ts
-from floodgauge.operators.timeline import newest_time
+from floodgauge.operators.timeline import time_range
 from floodgauge.sources import csv_files
 from floodgauge.sources.messages import envelope_columns
 from floodgauge.sources.table import Table
@@ -74,17 +74,21 @@ def publish_lines(
         records = numbered.orderBy(F.asc_nulls_last("ts"), port, "position")
     if limit is not None:
         records = records.limit(limit)
-    if send_time is None:
-        send_time = newest_time(records) if replay else datetime.now(timezone.utc)
-    first_id, clock = _continuation(stream, epoch_micros(send_time))
+    first_id, last_arrival = _continuation(stream)
 
+    # Arrival times never go back within a stream, because its readers use them as their clock.
     if replay:
-        arrival = F.coalesce("ts", instant(clock))
+        oldest, newest = time_range(records)
+        send_time = send_time or newest
+        postponed = max(0, last_arrival - epoch_micros(oldest))
+        arrival = F.unix_micros(F.coalesce("ts", instant(newest))) + postponed
     else:
-        arrival = F.timestamp_micros(F.col("number") % 2**_POSITION_BITS * _MILLISECOND + clock)
+        send_time = send_time or datetime.now(timezone.utc)
+        position = F.col("number") % 2**_POSITION_BITS
+        arrival = position * _MILLISECOND + max(last_arrival, epoch_micros(send_time))
     messages = records.withColumn("number", F.monotonically_increasing_id()).select(
         (F.col("number") + first_id).alias("message_id"),
-        arrival.alias("received_at"),
+        F.timestamp_micros(arrival).alias("received_at"),
         *envelope_columns(in_utc(send_time).isoformat()),
     )
 
@@ -96,10 +100,9 @@ def publish_lines(
     return report
 
 
-def _continuation(stream: Table, now: int) -> tuple[int, int]:
-    """The next free message id, and an arrival time that is not before any in the stream."""
+def _continuation(stream: Table) -> tuple[int, int]:
+    """The next free message id, and the stream's last arrival time in microseconds."""
     if not stream.exists():
-        return 1, now
-    next_id = F.coalesce(F.max("message_id"), F.lit(0)) + 1
-    clock = F.greatest(F.max(F.unix_micros("received_at")), F.lit(now))
-    return tuple(stream.read().agg(next_id, clock).first())
+        return 1, 0
+    last = stream.read().agg(F.max("message_id"), F.max(F.unix_micros("received_at"))).first()
+    return (last[0] or 0) + 1, last[1] or 0

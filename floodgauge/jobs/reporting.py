@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from floodgauge.operators import attacks, dashboard
-from floodgauge.operators.timeline import newest_time
+from floodgauge.operators.timeline import time_range
 from floodgauge.schemas import ALERT_MESSAGES, TRAFFIC_MESSAGES
 from floodgauge.session import cached
 from floodgauge.sources.alerts import readable_alerts
@@ -41,7 +41,7 @@ def refresh_dashboard(
         "message_id", "detected_at", "ts", "alert_type", "severity", "source_ip", "confidence"
     )
     with cached(messages), cached(alerts):
-        as_of = as_of or newest_time(messages)
+        as_of = as_of or time_range(messages)[1]
         panels = {
             "alert_timeline": dashboard.alert_timeline(alerts, as_of),
             "source_alert_matrix": dashboard.source_alert_matrix(alerts, as_of),

@@ -1,8 +1,9 @@
 """Attributing attacks to actors.
 
 An incident is one kind of attack on one server without a long pause. Two incidents are the work of
-one actor if a good part of their sources moved from one to the other, or if they use the same
-technique from the same country and begin together. Actors are the connected groups of incidents.
+one actor if a good part of their sources moved from one to the other, or if both come from many
+sources, begin together and share technique and origin: one country, or none in particular. Actors
+are the connected groups of incidents.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from floodgauge.operators.components import connected_components
 from floodgauge.operators.timeline import number_sessions
 from floodgauge.session import materialise
 
+# Smaller incidents, such as lone scanners, begin together by chance too often.
+_DISTRIBUTED_SOURCES = 5
+
 
 def attribute_attacks(
     log: DataFrame,
@@ -33,8 +37,10 @@ def attribute_attacks(
     """
     took_part = materialise(_participation(log, pause_minutes * MINUTE), "participation")
     incidents = materialise(_describe(took_part, alerts), "incidents")
-    links = _shared_sources(took_part, incidents, min_overlap).unionByName(
-        _shared_origin(incidents, min_origin_share)
+    links = (
+        incidents.selectExpr("incident_id AS a", "incident_id AS b")
+        .unionByName(_shared_sources(took_part, incidents, min_overlap))
+        .unionByName(_joint_starts(incidents, min_origin_share))
     )
     actors = connected_components(links).toDF("incident_id", "actor_id", "actor_incidents")
     return incidents.join(actors, "incident_id")
@@ -106,15 +112,12 @@ def _shared_sources(took_part: DataFrame, incidents: DataFrame, min_overlap: flo
     )
 
 
-def _shared_origin(incidents: DataFrame, min_origin_share: float) -> DataFrame:
-    """Each incident linked to the first with its technique, origin and start, or else to itself."""
-    has_origin = (F.col("sources") > 1) & (F.col("origin_share") >= min_origin_share)
-    marked = incidents.select(
-        F.col("incident_id").alias("a"),
-        "attack_type",
-        F.when(has_origin, F.col("origin")).alias("origin"),
-        period_start(FIVE_MINUTES, "first_ts").alias("began"),
+def _joint_starts(incidents: DataFrame, min_origin_share: float) -> DataFrame:
+    """Links among distributed incidents of one technique and origin that begin minutes apart."""
+    origin = F.when(F.col("origin_share") >= min_origin_share, F.col("origin")).otherwise("mixed")
+    starts = incidents.where(F.col("sources") >= _DISTRIBUTED_SOURCES).withColumns(
+        {"origin": origin, "last_ts": F.col("first_ts")}
     )
-    mark = ["attack_type", "origin", "began"]
-    firsts = marked.groupBy(*mark).agg(F.min("a").alias("b"))
-    return marked.join(firsts, mark, "left").select("a", F.coalesce("b", "a").alias("b"))
+    alike = ["attack_type", "origin"]
+    first = F.min("incident_id").over(Window.partitionBy(*alike, "session_no"))
+    return number_sessions(starts, alike, FIVE_MINUTES).select("incident_id", first).toDF("a", "b")

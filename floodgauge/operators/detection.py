@@ -9,11 +9,11 @@ from floodgauge.functions import rules
 from floodgauge.functions.times import MINUTE, minute_start, window_start
 from floodgauge.functions.values import present
 from floodgauge.operators import cleaning
-from floodgauge.operators.running import trailing_distinct, trailing_sums
+from floodgauge.operators.running import session_counts, trailing_distinct, trailing_sums
 from floodgauge.operators.schedule import with_known_window
 from floodgauge.operators.timeline import opening_rows
 from floodgauge.session import materialise
-from floodgauge.thresholds import DOCUMENTED, Thresholds
+from floodgauge.thresholds import CODED, DOCUMENTED, Thresholds
 
 WEB_PORTS = (80, 443, 8080, 8443)
 # DNS and NTP, the services that answer a small request with a large response.
@@ -36,6 +36,22 @@ def high_request_rate(log: DataFrame, thresholds: Thresholds = DOCUMENTED) -> Da
     )
 
 
+def sustained_activity(log: DataFrame, thresholds: Thresholds = CODED) -> DataFrame:
+    """Every instant at which a source is over the request limit since its last quiet minute.
+
+    This is the live detector's counter on event time. Unlike the trailing minute, it also catches a
+    source that sends slowly but never pauses.
+    """
+    counts = session_counts(cleaning.attributed_rows(log), "source_ip", MINUTE, "session_requests")
+    return counts.where(F.col("session_requests") > thresholds.requests).select(
+        "source_ip",
+        "ts",
+        "session_requests",
+        F.col("rows_at_ts").alias("alerts"),
+        *rules.HIGH_REQUEST_RATE.rating(),
+    )
+
+
 def port_scan(log: DataFrame, thresholds: Thresholds = DOCUMENTED) -> DataFrame:
     """Every instant at which a source is over the port limit for the trailing minute."""
     spread = trailing_distinct(

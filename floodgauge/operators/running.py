@@ -1,4 +1,4 @@
-"""Trailing totals that do not put a whole key into one task.
+"""Running and trailing totals that do not put a whole key into one task.
 
 A window partitioned by source would sort all of a flooding source's rows in one task, and a
 sliding frame would add them up again for every row. Here time is cut into seconds. Each second is
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from floodgauge.functions.reshape import as_rows
 from floodgauge.functions.stats import total
 from floodgauge.functions.times import MICROS
+from floodgauge.operators.timeline import number_sessions
 
 
 def trailing_sums(rows: DataFrame, key: str, sums: Mapping[str, tuple[Column, int]]) -> DataFrame:
@@ -83,6 +84,23 @@ def trailing_distinct(rows: DataFrame, key: str, value: str, seconds: int, name:
     return _totals_at_instants(changes, openings, key, [name])
 
 
+def session_counts(rows: DataFrame, key: str, gap_seconds: int, name: str) -> DataFrame:
+    """The rows of a ``key`` up to each ``ts`` since it was last silent for over ``gap_seconds``."""
+    instants = rows.groupBy(key, F.unix_micros("ts").alias("at")).agg(
+        F.count("*").alias("rows_at_ts"), F.count("*").alias(name)
+    )
+    seconds = instants.groupBy(key, _second()).agg(
+        F.timestamp_micros(F.min("at")).alias("first_ts"),
+        F.timestamp_micros(F.max("at")).alias("last_ts"),
+        F.sum(name).alias(name),
+    )
+    in_session = F.sum(name).over(Window.partitionBy(key, "session_no").orderBy("second"))
+    openings = number_sessions(seconds, [key], gap_seconds).select(
+        key, "second", (F.col("second") - 1).alias("at"), (in_session - F.col(name)).alias(name)
+    )
+    return _totals_at_instants(instants, openings, key, [name]).drop("previous_ts")
+
+
 def _second() -> Column:
     return F.expr(f"at - pmod(at, {MICROS})").alias("second")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,10 +13,10 @@ from floodgauge.functions.times import DAY, MINUTE, every, period_start, plus_se
 _OPENING_SLOT_SECONDS = 5
 
 
-def newest_time(rows: DataFrame) -> datetime:
-    """The greatest ``ts`` of ``rows``, or the present if they have none."""
-    newest = rows.agg(time_text(F.max("ts"))).first()[0]
-    return datetime.fromisoformat(newest) if newest else datetime.now(timezone.utc)
+def time_range(rows: DataFrame) -> tuple[datetime, datetime]:
+    """The least and the greatest ``ts`` of ``rows``; the present if they have none."""
+    ends = rows.agg(*[time_text(F.coalesce(end("ts"), F.now())) for end in (F.min, F.max)]).first()
+    return datetime.fromisoformat(ends[0]), datetime.fromisoformat(ends[1])
 
 
 def fill_minutes(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -22,6 +22,11 @@ def high_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.high_request_rate(DataFolder(spark, data_dir).log())
 
 
+def session_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every moment at which a source has sent over 5 requests without a quiet minute between."""
+    return detection.sustained_activity(DataFolder(spark, data_dir).log())
+
+
 def port_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every moment at which a source has reached over 10 ports in the trailing minute."""
     return detection.port_scan(DataFolder(spark, data_dir).log())

@@ -63,7 +63,11 @@ class RunReport:
 
 @dataclass(frozen=True)
 class Batch:
-    """One cached micro-batch. ``earliest`` is its least ``ts`` in microseconds, if it has any."""
+    """One cached micro-batch.
+
+    ``earliest`` is its least ``ts`` in microseconds, if it has any, and ``read_seconds`` is the
+    time it took to read, deduplicate and decode.
+    """
 
     rows: DataFrame
     number: int

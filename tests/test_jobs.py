@@ -104,12 +104,14 @@ def test_the_producer_fills_gaps_and_continues_its_stream(spark, tmp_path):
     assert arrivals == sorted(arrivals)
 
 
-def test_a_replay_keeps_records_without_a_time_inside_the_recording(spark, tmp_path):
+def test_replays_keep_their_pace_and_follow_each_other(spark, tmp_path):
     log = [record(event_time=None), record(9), record(2)]
     folder = write_csv(tmp_path / "csv" / "a.csv", list(map(csv_line, log)))
-    producer.publish_csv(spark, folder, str(tmp_path / "stream"), replay=True)
+    for _ in range(2):
+        producer.publish_csv(spark, folder, str(tmp_path / "stream"), replay=True)
     sent = rows(read_table(spark, tmp_path / "stream"), "message_id", "received_at", "event_time")
-    assert [row[1:] for row in sent] == [(at(n), at(n).isoformat()) for n in (2, 9, 9)]
+    assert [row[1] for row in sent] == [at(n) for n in (2, 9, 9, 9, 16, 16)]
+    assert [row[2] for row in sent] == [at(n).isoformat() for n in (2, 9, 9)] * 2
 
 
 def test_a_slice_keeps_both_ends_and_replays_end_to_end(spark, tmp_path):

@@ -13,6 +13,12 @@ def test_the_101st_request_in_a_minute_raises_an_alert(run):
     assert found == [(at(59.999999), 102, 2)]
 
 
+def test_a_session_count_survives_a_gap_of_exactly_a_minute(run):
+    log = [record(seconds) for seconds in (0, 60, 120, 180, 240, 300, 360.000001)]
+    found = rows(run(detection.session_request_rate, traffic_log=log), "ts", "session_requests")
+    assert found == [(at(300), 6)]
+
+
 def test_the_11th_distinct_port_raises_an_alert(run):
     log = [record(port, dest_port=port) for port in range(11)]
     log += [record(9.5, dest_port=9), record(59, dest_port=None), record(60, dest_port=1)]

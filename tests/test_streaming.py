@@ -11,12 +11,23 @@ from pyspark.sql import functions as F
 from floodgauge.jobs.loading import load_csv
 from floodgauge.plans import ingest, live, sql
 from floodgauge.plans.catalogue import QUERIES
-from floodgauge.sources.table import Table
+from floodgauge.plans.folder import DataFolder
+from floodgauge.sources.table import Table, read_table
 from floodgauge.sources.traffic_store import traffic_store
-from floodgauge.streaming import stores
+from floodgauge.streaming import metrics, runner, stores
 from floodgauge.streaming.runner import RunOptions
-from tests.builders import SCHEMAS, at, csv_line, message, record, write_csv, write_table
-from tests.compare import assert_same_rows, rows, run_sql
+from tests.builders import (
+    SCHEMAS,
+    alert,
+    at,
+    csv_line,
+    message,
+    record,
+    write_csv,
+    write_folder,
+    write_table,
+)
+from tests.compare import assert_same_rows, records, rows, run_sql
 
 STREAMS = ("traffic_log", "traffic_messages", "alert_messages")
 IN_ARRIVAL_ORDER = ["stream_detect_alerts", "stream_state_expiry"]
@@ -148,6 +159,44 @@ def test_a_redelivery_beyond_the_horizon_is_still_refused(spark, tmp_path):
     assert (report.batches, report.rows) == (4, 3)
 
 
+def test_a_following_job_picks_up_files_that_arrive_later(spark, tmp_path):
+    def deliver(number):
+        write_table(tmp_path / "in" / f"{number}", "traffic_messages", [message(number, record())])
+
+    seen = []
+
+    def handle(batch):
+        seen.append(rows(batch.rows, "message_id"))
+        if batch.number == 1:
+            raise RuntimeError("seen enough")
+        deliver(2)
+
+    deliver(1)
+    options = RunOptions(follow=True, trigger_seconds=0.1, time_limit_seconds=120)
+    stream = runner.message_stream(spark, str(tmp_path / "in"), options)
+    with pytest.raises(StreamingQueryException, match="seen enough"):
+        runner.run(stream, handle, str(tmp_path / "out"), options)
+    assert seen == [[(1,)], [(2,)]]
+
+
+def test_late_rejected_and_unreadable_messages_are_kept(spark, tmp_path):
+    # Payload and alert are cut off on purpose.
+    messages = [message(1, record(), 300), message(2, record(), 300.001, payload='{"ttl')]
+    alerts = [alert(1), {"message_id": 2, "alert_json": '{"alert_type": "PORT'}]
+    folder = write_folder(tmp_path, traffic_messages=messages, alert_messages=alerts)
+    data = DataFolder(spark, folder)
+
+    metrics.track_late_messages(spark, data.messages_path, f"{tmp_path}/late")
+    stores.ingest_messages(spark, data.messages_path, f"{tmp_path}/store")
+    stores.keep_alert_history(spark, data.alerts_path, f"{tmp_path}/alerts")
+
+    late = read_table(spark, f"{tmp_path}/late/late_messages")
+    assert records(late) == [messages[1] | {"delay_seconds": 300.001}]
+    rejected = read_table(spark, f"{tmp_path}/store/rejected_messages")
+    assert rows(rejected, "payload", "reason") == [('{"ttl', "bad_payload")]
+    assert records(read_table(spark, f"{tmp_path}/alerts/unreadable")) == alerts[1:]
+
+
 def test_files_and_live_messages_share_one_store(spark, tmp_path):
     store_dir = str(tmp_path / "store")
     load_csv(spark, write_csv(tmp_path / "csv" / "a.csv", [csv_line(record(0))]), store_dir)
