@@ -8,13 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floodgauge.functions.times import hour_start
 from floodgauge.functions.validity import is_usable, reject_reasons
 from floodgauge.operators.cleaning import with_ts
 from floodgauge.schemas import CLEAN_RECORD
 from floodgauge.session import cached, spread
 from floodgauge.sources import csv_files
 from floodgauge.sources.table import Table
-from floodgauge.sources.traffic_store import store_rows, traffic_store
+from floodgauge.sources.traffic_store import partition_start, store_rows, traffic_store
 
 logger = logging.getLogger(__name__)
 
@@ -50,16 +51,16 @@ def load_lines(lines: DataFrame, store_dir: str) -> LoadReport:
     )
     rejection = F.when(~is_usable(), F.struct("file_name", "line_text", reasons.alias("reasons")))
     accepted = F.col("rejection").isNull()
-    day = F.when(accepted, F.to_date("ts"))
+    hour = F.when(accepted, F.unix_seconds(hour_start()))
 
     judged = with_ts(typed, "timestamp").select(*CLEAN_RECORD, rejection.alias("rejection"))
     with cached(judged):
-        count, rejected, first_day, last_day = judged.agg(
-            F.count("*"), F.count("rejection"), F.min(day), F.max(day)
+        count, rejected, first_hour, last_hour = judged.agg(
+            F.count("*"), F.count("rejection"), F.min(hour), F.max(hour)
         ).first()
         records = judged.where(accepted).select(*CLEAN_RECORD).distinct()
-        those_days = F.col("event_date").between(F.lit(first_day), F.lit(last_day))
-        store.append(store_rows(_not_yet_in(store, records, those_days)))
+        those_hours = partition_start().between(F.lit(first_hour), F.lit(last_hour))
+        store.append(store_rows(_not_yet_in(store, records, those_hours)))
         quarantine.append(_not_yet_in(quarantine, judged.where(~accepted).select("rejection.*")))
     report = LoadReport(count, rejected)
     logger.info("%s", report)

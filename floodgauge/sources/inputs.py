@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floodgauge.schemas import ATTACK_SCHEDULE, SOURCE_PROFILES, TRAFFIC_LOG, Schema, ddl
+from floodgauge.schemas import (
+    ATTACK_SCHEDULE,
+    CLEAN_RECORD,
+    SOURCE_PROFILES,
+    TRAFFIC_LOG,
+    Schema,
+    ddl,
+)
 from floodgauge.session import use_utc
 from floodgauge.sources import csv_files
 from floodgauge.sources.files import Files, require_input
+from floodgauge.sources.table import Table
 from floodgauge.sources.traffic_store import as_log, traffic_store
 
 # Stored types that Parquet hands over as the declared type without loss.
@@ -38,20 +46,25 @@ def check_schema(rows: DataFrame, schema: Schema, name: str) -> None:
 
 
 def read_input(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read a Parquet file or folder, after checking it against ``schema``."""
+    """Read Parquet files, or a table that a job keeps, after checking them against ``schema``."""
     use_utc(spark)
     require_input(spark, path)
+    table = Table(spark, path)
+    if table.exists():
+        rows = table.read()
+        check_schema(rows, schema, path)
+        return rows.select(*schema)
     check_schema(spark.read.parquet(path), schema, path)
     return spark.read.schema(ddl(schema)).parquet(path).select(*schema)
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The raw traffic log, from Parquet, from the sensors' CSV files or from a traffic store."""
+    """The raw traffic log, from Parquet, the sensors' CSV files, a store or a table of records."""
     if path.endswith((".csv", ".csv.gz")) or Files(spark, path).exists(f"{path}/*.csv*"):
         return csv_files.as_log(csv_files.read_lines(spark, path))
-    store = traffic_store(spark, path)
-    if store.exists():
-        return as_log(store.read())
+    for table in (traffic_store(spark, path), Table(spark, path)):
+        if table.exists():
+            return as_log(read_input(spark, table.path, CLEAN_RECORD))
     return read_input(spark, path, TRAFFIC_LOG)
 
 

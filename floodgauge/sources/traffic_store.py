@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodgauge.functions.times import time_text
+from floodgauge.functions.times import DAY, HOUR, time_text
 from floodgauge.schemas import CLEAN_RECORD, RECORD_FIELDS
 from floodgauge.sources.table import Table
 
@@ -17,6 +17,11 @@ def traffic_store(spark: SparkSession, store_dir: str) -> Table:
     return Table(spark, f"{store_dir}/records", partition_by=_PARTITIONS)
 
 
+def partition_start() -> Column:
+    """When a stored record's hour began, in seconds since the epoch; filters on it skip folders."""
+    return F.unix_date("event_date").cast("bigint") * DAY + F.col("event_hour") * HOUR
+
+
 def as_log(records: DataFrame) -> DataFrame:
     """Typed records in the layout of the raw log, so that any log analysis runs on them."""
     return records.select(time_text("ts").alias("event_time"), *RECORD_FIELDS)
@@ -28,9 +33,10 @@ def store_rows(records: DataFrame) -> DataFrame:
     Rebalancing gives a quiet hour few files and still splits the hour of a flood over many tasks.
     """
     message_id = F.col("message_id") if "message_id" in records.columns else F.lit(None)
-    return records.select(
+    rows = records.select(
         *CLEAN_RECORD,
         message_id.cast("bigint").alias("message_id"),
         F.to_date("ts").alias("event_date"),
         F.hour("ts").cast("bigint").alias("event_hour"),
-    ).hint("rebalance", *_PARTITIONS)
+    )
+    return rows.hint("rebalance", *_PARTITIONS)

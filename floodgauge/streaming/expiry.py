@@ -112,7 +112,7 @@ class SourceState:
 
 
 def step_sources(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Step through summaries sorted by source and second; a source's stored state comes first."""
+    """Step through summaries sorted by source and slice; a source's stored state comes first."""
     summaries = (
         Summary(*row)
         for batch in batches

@@ -1,0 +1 @@
+"""Tests of the library, with their builders and comparison helpers."""

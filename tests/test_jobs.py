@@ -64,12 +64,13 @@ def test_loading_files_again_leaves_the_store_unchanged(spark, tmp_path):
     ]
 
 
-def test_a_job_reads_parquet_csv_or_the_store_as_its_log(spark, tmp_path):
+def test_a_job_reads_parquet_csv_or_stored_records_as_its_log(spark, tmp_path):
     log = [record(0.5, user_agent='a "b", c'), record(3600, is_attack=True)]
     parquet = write_table(tmp_path / "log.parquet", "traffic_log", log)
     folder = write_csv(tmp_path / "csv" / "a.csv", list(map(csv_line, log)))
     loading.load_csv(spark, folder, str(tmp_path / "store"))
-    for path in (parquet, folder, f"{folder}/a.csv", str(tmp_path / "store")):
+    cleaning.clean_log(spark, parquet, str(tmp_path))
+    for path in (parquet, folder, f"{folder}/a.csv", f"{tmp_path}/store", f"{tmp_path}/clean"):
         assert rows(clean_records(read_log(spark, path)), "ts", "user_agent", "is_attack") == [
             (at(0.5), 'a "b", c', False),
             (at(3600), None, True),

@@ -134,6 +134,19 @@ def test_recent_events_find_all_the_history_they_need(site, awkward_tables, awkw
     assert_same_rows(site.run(name), run_sql(sql.statements()[name], awkward_dir))
 
 
+@pytest.mark.parametrize("name", ["stream_detect_alerts", "stream_metrics_store"])
+def test_losing_every_cached_block_changes_nothing(site, awkward_tables, awkward_dir, name):
+    """Without a cache each use of a batch is computed anew, as after the loss of an executor."""
+    site.monkeypatch.setattr(type(site.spark.range(1)), "persist", lambda rows: rows)
+    arrivals = sorted(awkward_tables["traffic_messages"], key=lambda row: row["received_at"])
+    early = [row for row in arrivals if row["received_at"] < at(3600)]
+
+    site.deliver(**awkward_tables | {"traffic_messages": early})
+    site.run(name)
+    site.deliver(traffic_messages=arrivals)
+    assert_same_rows(site.run(name), run_sql(sql.statements()[name], awkward_dir))
+
+
 def test_a_late_message_joins_two_sessions(site):
     site.deliver(traffic_messages=[message(1, record(0)), message(2, record(120))])
     assert len(rows(site.run("stream_source_sessions"))) == 2
