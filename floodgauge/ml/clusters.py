@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodgauge.functions.stats import share
@@ -32,26 +32,31 @@ def cluster_sources(
     K-means can settle in a poor solution, so the tightest of several ``attempts`` is kept.
     """
     sources = materialise(source_behaviour(records), "source-behaviour")
-    centres = [[0.0] * len(BEHAVIOUR)]
-    if not sources.isEmpty():
-        assembler = VectorAssembler(inputCols=list(BEHAVIOUR), outputCol="features")
-        with cached(assembler.transform(sources).select("features")) as points:
-            models = [
-                KMeans(k=clusters, maxIter=100, tol=1e-3, seed=seed + attempt).fit(points)
-                for attempt in range(attempts)
-            ]
-        best = min(models, key=lambda model: model.summary.trainingCost)
-        centres = sorted(centre.tolist() for centre in best.clusterCenters())
-
+    centres = sorted(_centres(sources.select(*BEHAVIOUR), clusters, attempts, seed))
     candidates = [
-        F.struct(
-            F.sqrt(sum((F.col(name) - at) ** 2 for name, at in zip(BEHAVIOUR, centre))).alias(
-                "distance"
-            ),
-            F.lit(number).cast("bigint").alias("cluster_id"),
-        )
+        F.struct(_distance(centre), F.lit(number).cast("bigint").alias("cluster_id"))
         for number, centre in enumerate(centres)
     ]
     return sources.withColumn("nearest", F.array_min(F.array(*candidates))).select(
         *sources.columns, "nearest.cluster_id", "nearest.distance"
     )
+
+
+def _centres(points: DataFrame, clusters: int, attempts: int, seed: int) -> list[list[float]]:
+    """The cluster centres. With no more distinct points than clusters, each point is one."""
+    distinct = points.distinct().take(clusters + 1)
+    if len(distinct) <= clusters:
+        return [list(point) for point in distinct] or [[0.0] * len(BEHAVIOUR)]
+    assembler = VectorAssembler(inputCols=points.columns, outputCol="features")
+    with cached(assembler.transform(points).select("features")) as vectors:
+        models = [
+            KMeans(k=clusters, maxIter=100, tol=1e-3, seed=seed + attempt).fit(vectors)
+            for attempt in range(attempts)
+        ]
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
+def _distance(centre: list[float]) -> Column:
+    squares = [(F.col(name) - at) ** 2 for name, at in zip(BEHAVIOUR, centre, strict=True)]
+    return F.sqrt(sum(squares)).alias("distance")

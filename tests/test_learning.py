@@ -264,3 +264,9 @@ def test_clusters_are_tight_and_centred(spark, sample_dir):
     assert set(ids) <= set(range(6))
     assert distances == pytest.approx(np.min(list(to_means.values()), axis=0), abs=0.02)
     assert (distances**2).sum() <= 0.15 * ((points - points.mean(axis=0)) ** 2).sum()
+
+
+def test_sources_that_all_behave_alike_form_one_cluster(run):
+    log = [record(source_ip=f"10.0.0.{n}") for n in range(9)]
+    found = run(learning.source_behavior_clusters, traffic_log=log)
+    assert rows(found, "cluster_id", "distance") == [(0, 0.0)] * 9
