@@ -102,11 +102,21 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("floodgauge", description="Network attack analytics on Spark.")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, job in COMMANDS.items():
-        text = inspect.getdoc(job).replace("``", "'")
-        _add_parameters(commands.add_parser(name, help=text.split("\n")[0], description=text), job)
+        text = _help_text(job)
+        command = commands.add_parser(
+            name,
+            help=text.split("\n")[0],
+            description=text,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        _add_parameters(command, job)
     return parser
 
 
+def _help_text(documented: Callable) -> str:
+    return inspect.getdoc(documented).replace("``", "'")
+
+
 def _add_parameters(parser: argparse.ArgumentParser, function: Callable) -> None:
     hints = typing.get_type_hints(function)
     for name, parameter in inspect.signature(function).parameters.items():
@@ -116,7 +126,7 @@ def _add_parameters(parser: argparse.ArgumentParser, function: Callable) -> None
         if kind is SparkSession:
             continue
         if kind is RunOptions:
-            _add_parameters(parser, RunOptions)
+            _add_parameters(parser.add_argument_group("streaming", _help_text(kind)), kind)
         elif kind is Thresholds:
             profile = next(key for key, limits in PROFILES.items() if limits == default)
             parser.add_argument(flag, choices=PROFILES, default=profile, help=f"default: {profile}")

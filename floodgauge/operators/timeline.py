@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.functions.times import DAY, MINUTE, every, period_start, plus_seconds, time_text
 
-_OPENING_SLOT_SECONDS = 5
+_OPENING_SLOT_SECONDS = 15
 
 
 def time_range(rows: DataFrame) -> tuple[datetime, datetime]:
@@ -56,7 +56,7 @@ def opening_rows(rows: DataFrame, firsts: DataFrame, seconds: int = MINUTE) -> D
     """The rows from their source's ``first_ts`` to before ``seconds`` later, with ``first_ts``.
 
     The join key holds a short time slot beside the source. That spreads a flooding source over
-    many tasks, and its later rows find no partner at all.
+    several tasks, and its later rows find no partner at all. It costs five rows per source.
     """
     end = plus_seconds("first_ts", seconds)
     slots = every(_OPENING_SLOT_SECONDS, period_start(_OPENING_SLOT_SECONDS, "first_ts"), end)

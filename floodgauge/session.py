@@ -24,7 +24,7 @@ _DEFAULTS = {
 
 
 def build_session(app_name: str = "floodgauge") -> SparkSession:
-    """Start a session with the library's defaults; settings given to spark-submit win."""
+    """Start a session without a web UI, with defaults for what spark-submit has not set."""
     spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
     context = spark.sparkContext
     defaults = dict(_DEFAULTS)

@@ -61,3 +61,8 @@ def test_work_folders_lie_under_the_checkpoint_setting():
     assert Path(work_folder(session("local[2]", None), "job")).parents[1].is_dir()
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         work_folder(session("yarn", None), "job")
+
+
+def test_every_query_is_in_the_documentation():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(QUERIES)
