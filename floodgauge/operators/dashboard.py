@@ -42,9 +42,7 @@ def snapshot(
 ) -> DataFrame:
     """One row: the time covered, the totals, the totals as of a time, and the baseline then."""
     cut, seen = instant(as_of), _up_to(as_of)
-    raised = alerts.agg(
-        F.count("*").alias("total_alerts"), F.count_if(seen).alias("alerts_as_of")
-    )
+    raised = alerts.agg(F.count("*").alias("total_alerts"), F.count_if(seen).alias("alerts_as_of"))
     since = plus_seconds(cut, -thresholds.baseline_minutes * MINUTE)
     recent = messages.where((F.col("ts") >= since) & (F.col("ts") < cut) & is_valid_source())
     enough = F.count("*") >= thresholds.baseline_min_samples

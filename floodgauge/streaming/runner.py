@@ -39,7 +39,7 @@ class RunOptions:
         time_limit_seconds: stop after this long; the next run repeats an unfinished batch.
         max_files_per_batch: bound the size of a micro-batch.
         redelivery_horizon: how far behind the newest arrival a first delivery may still be read.
-            Older message ids are forgotten. ``None`` remembers all of them.
+            Older message ids are forgotten. If it is empty, all of them are remembered.
     """
 
     follow: bool = False

@@ -26,6 +26,7 @@ from floodgauge.streaming import expiry
 
 _SLICE = ["source_ip", "slice_no"]
 _ORDER = ["at", "message_id"]
+_STEPS = from_arrow_schema(expiry.STEP_SCHEMA)
 # A source's second is crowded if it holds this many messages of a sample of the batch.
 _SAMPLE_SIZE = 512
 _CROWDED = 4
@@ -59,18 +60,27 @@ def _same_port() -> WindowSpec:
 
 
 def advance(state: DataFrame | None, messages: DataFrame) -> DataFrame:
-    """Apply ``messages`` to the stored ``state``, giving rows of ``expiry.STEP_SCHEMA``."""
-    schema = from_arrow_schema(expiry.STEP_SCHEMA)
-    summaries = _summaries(messages).withColumn("state", F.lit(None).cast(schema["state"].dataType))
-    if state is not None:
-        entries = F.struct(*schema["state"].dataType.names).alias("state")
-        stored = state.select("source_ip", entries)
-        summaries = summaries.unionByName(stored, allowMissingColumns=True)
+    """Apply ``messages`` to the stored ``state``, giving rows of ``expiry.STEP_SCHEMA``.
+
+    Most stored sources are silent in any one batch. They keep their state without being stepped.
+    """
+    entries = _STEPS["state"].dataType
+    summaries = _summaries(messages).withColumn("state", F.lit(None).cast(entries))
+    if state is None:
+        return _step(summaries)
+    stored = state.select("source_ip", F.struct(*entries.names).alias("state"))
+    senders = messages.select("source_ip").distinct()
+    active, silent = (stored.join(senders, "source_ip", how) for how in ("left_semi", "left_anti"))
+    steps = _step(summaries.unionByName(active, allowMissingColumns=True))
+    return steps.unionByName(silent, allowMissingColumns=True)
+
+
+def _step(summaries: DataFrame) -> DataFrame:
     return (
         summaries.select(*expiry.Summary._fields)
         .repartition("source_ip")
         .sortWithinPartitions("source_ip", F.asc_nulls_first("slice_no"))
-        .mapInArrow(expiry.step_sources, schema)
+        .mapInArrow(expiry.step_sources, _STEPS)
     )
 
 
