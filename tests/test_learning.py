@@ -8,7 +8,9 @@ from datetime import timedelta
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
+from floodgauge.functions.times import instant
 from floodgauge.jobs import DEFAULT_SEED, datasets, training
 from floodgauge.ml import forests
 from floodgauge.ml.anomaly import AnomalyModel
@@ -225,9 +227,12 @@ def test_type_model_names_most_attacks(spark, sample, tmp_path):
         assert row["accuracy"] == pytest.approx(accuracy)
 
 
-def test_live_scores_are_accurate_and_equal_batch_scores(spark, sample, tmp_path):
+def test_live_scores_are_accurate_and_equal_batch_scores_across_runs(spark, sample, tmp_path):
     model_path = training.train_record_model(spark, sample.log_path, str(tmp_path))
-    scoring.score_messages(spark, sample.messages_path, model_path, str(tmp_path))
+    # The second run gets everything, including what the first has already scored.
+    for arrived in (F.col("received_at") < instant(at(3600)), F.lit(True)):
+        sample.deliveries().where(arrived).write.parquet(str(tmp_path / "in"), mode="append")
+        scoring.score_messages(spark, str(tmp_path / "in"), model_path, str(tmp_path))
 
     scores = read_table(spark, tmp_path / "scores")
     assert _auc(records(scores), "score") >= 0.85
