@@ -35,9 +35,13 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Write a small text file; fails if it exists."""
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
+        """Write a small file; fails if it exists."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
