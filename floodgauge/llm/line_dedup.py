@@ -18,17 +18,20 @@ batches of growing size, and stop at their first match.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floodgauge.functions.reshape import computed_once
 from floodgauge.llm.documents import identity, text_or_empty, unused_name
 from floodgauge.llm.runtime import stored
-from floodgauge.session import spread
+from floodgauge.session import settings, spread
 
 # Words are counted by this many hash buckets, which bounds the table that every task gets. Any
 # fixed order of the words is exact, so words that share a bucket only cost some candidates.
-_BUCKETS = 1 << 20
+_BUCKET_BITS = 18
+_BUCKETS = 1 << _BUCKET_BITS
 _LEVELS_PER_DOUBLING = 3
 # A token is a word's level of frequency in the top byte, followed by these bits of its hash.
 _HASH_BITS = 56
@@ -65,7 +68,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, drop_emptied: bool = Fa
         joined = joined.where(F.col(kept).isNotNull() | _is_blank(text_or_empty()))
     blank = F.array_compact(F.transform(lines, lambda line, at: F.when(_is_blank(line), at)))
     numbers = F.sort_array(F.concat(F.coalesce(kept, F.array()), blank))
-    text = F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
+    shortened = F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
+    text = F.when(F.size(kept) == F.size(lines), F.col("text")).otherwise(shortened)
     result = joined.withColumn("text", text).drop(key, kept, lines)
     if "n_chars" in docs.columns:
         result = result.withColumn("n_chars", F.length("text").cast("bigint"))
@@ -74,23 +78,23 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, drop_emptied: bool = Fa
 
 def _unmatched_lines(docs: DataFrame, threshold: float) -> DataFrame:
     """The ``origin`` of every line that has words and matches no earlier line."""
-    counts = stored(_count_words(docs), "word-counts")
+    counts = _count_words(docs)
     sets = stored(_word_sets(docs, counts, threshold), "line-sets")
     suspects = stored(_suspect_postings(sets, _crowded_from(counts), threshold), "line-suspects")
-    origins = sets.join(suspects, "line", "left_semi").select("line", "origin")
-    words = stored(_fetch_words(docs, origins), "line-words")
-    postings = stored(_in_batches(suspects).join(words.drop("words"), "line"), "line-postings")
+    origins = sets.join(suspects, "line", "left_semi")
+    texts = stored(_fetch_texts(docs, origins), "line-texts")
+    postings = stored(_in_batches(suspects).join(texts.drop("text"), "line"), "line-postings")
 
     matched = sets.select("line").limit(0)
     for batch in range(postings.agg(F.max("batch") + 1).first()[0] or 0):
         probes = postings.join(matched, "line", "left_anti")
-        found = _matching_lines(probes, postings.where(F.col("batch") == batch), words, threshold)
+        found = _matching_lines(probes, postings.where(F.col("batch") == batch), texts, threshold)
         matched = matched.union(stored(found, "line-matches"))
     return sets.join(matched, "line", "left_anti").select("origin")
 
 
 def _is_blank(text: Column) -> Column:
-    return F.btrim(text, F.lit(" \t\r\n")) == ""
+    return ~text.rlike(r"[^ \t\r\n]")
 
 
 def _normalised(text: Column) -> Column:
@@ -105,23 +109,26 @@ def _words(line: Column) -> Column:
     return F.split(_normalised(line), " ")
 
 
-def _bucket(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(_BUCKETS - 1).cast("int")
+def _bucket(word: Column) -> Column:
+    return F.hash(word).bitwiseAND(_BUCKETS - 1)
 
 
 def _count_words(docs: DataFrame) -> DataFrame:
     lines = docs.select(F.explode(F.split("text", "\n")).alias("line"))
     words = lines.select(F.explode(_words(F.col("line"))).alias("word"))
-    return words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count()
+    counts = words.groupBy(_bucket(F.col("word")).alias("bucket")).count()
+    room_for_all = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_BUCKET_BITS)}
+    with settings(docs.sparkSession, room_for_all):
+        return stored(counts, "word-counts")
 
 
 def _levels(counts: DataFrame) -> Column:
-    """An array with the level of frequency of each bucket, one byte for each."""
-    level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")), F.lit(127)).cast("tinyint")
-    buckets = counts.sparkSession.range(_BUCKETS).select(F.col("id").cast("int").alias("bucket"))
+    """An array with the level of frequency of each bucket, as the top byte of a token."""
+    level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")), F.lit(127))
+    buckets = counts.sparkSession.range(_BUCKETS).toDF("bucket")
     entry = F.shiftleft("bucket", 8).bitwiseOR(level)
     entries = buckets.join(counts, "bucket", "left").agg(F.collect_list(entry).alias("entries"))
-    levels = F.transform(F.sort_array("entries"), lambda e: e.bitwiseAND(127).cast("tinyint"))
+    levels = F.transform(F.sort_array("entries"), lambda entry: F.shiftleft(entry, _HASH_BITS))
     return entries.select(levels).scalar()
 
 
@@ -135,13 +142,13 @@ def _crowded_from(counts: DataFrame) -> int:
 def _word_sets(docs: DataFrame, counts: DataFrame, threshold: float) -> DataFrame:
     """Each distinct word set: a ``line`` id, its first ``origin``, and what the filters need."""
 
-    def token(word_hash: Column) -> Column:
-        level = F.get("levels", _bucket(word_hash)).cast("bigint")
-        rest = F.shiftrightunsigned(word_hash, 64 - _HASH_BITS)
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(rest)
+    def token(word: Column) -> Column:
+        # An array that cannot hold nulls is sorted without boxing its numbers.
+        level = F.coalesce(F.get("levels", _bucket(word)), F.lit(0))
+        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
 
-    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
-    tokens = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), token))
+    words = F.array_remove(_words(F.col("line")), "")
+    tokens = F.sort_array(F.array_distinct(F.transform(words, token)))
     size = F.size("tokens")
     profile = F.struct(
         F.struct("document", "number").alias("origin"),
@@ -156,23 +163,22 @@ def _word_sets(docs: DataFrame, counts: DataFrame, threshold: float) -> DataFram
         .select("document", "number", tokens.alias("tokens"))
         .select(
             F.xxhash64("tokens").alias("digest"),
-            _bitmap(0).alias("low_bits"),
-            _bitmap(64).alias("high_bits"),
+            _bitmap(lambda token: F.lit(1).cast("bigint")).alias("all_bits"),
+            _bitmap(lambda token: token.bitwiseAND(1)).alias("high_bits"),
             profile.alias("profile"),
         )
-        .groupBy("digest", "low_bits", "high_bits")
+        .groupBy("digest", "all_bits", "high_bits")
         .agg(F.min("profile").alias("first"))
+        .withColumn("low_bits", F.col("all_bits").bitwiseXOR(F.col("high_bits")))
         .select(F.monotonically_increasing_id().alias("line"), "first.*", "low_bits", "high_bits")
     )
 
 
-def _bitmap(half: int) -> Column:
-    """One half of a 128-bit map in which each token flips one bit."""
-    one = F.lit(1).cast("bigint")
+def _bitmap(takes_part: Callable[[Column], Column]) -> Column:
+    """64 bits, of which each token that takes part flips one. Odd and even ones make 128."""
 
     def flip(bits: Column, token: Column) -> Column:
-        bit = F.call_function("shiftleft", one, token.bitwiseAND(63).cast("int"))
-        return F.when(token.bitwiseAND(64) == half, bits.bitwiseXOR(bit)).otherwise(bits)
+        return bits.bitwiseXOR(F.call_function("shiftleft", takes_part(token), F.hash(token)))
 
     return F.aggregate("tokens", F.lit(0).cast("bigint"), flip)
 
@@ -196,7 +202,7 @@ def _suspect_postings(sets: DataFrame, crowded_from: int, threshold: float) -> D
     postings = (
         sets.select("*", F.posexplode("prefix").alias("position", "token"))
         .withColumn("remaining", F.col("size") - F.col("position"))
-        .select("token", "line", "size", "remaining", "low_bits", "high_bits")
+        .drop("origin", "prefix", "position")
     )
     rare = postings.where(F.col("token") < crowded_from)
     has_partner = _may_match(threshold) & (F.col("a.line") != F.col("b.line"))
@@ -204,22 +210,21 @@ def _suspect_postings(sets: DataFrame, crowded_from: int, threshold: float) -> D
     return screened.union(postings.where(F.col("token") >= crowded_from))
 
 
-def _fetch_words(docs: DataFrame, origins: DataFrame) -> DataFrame:
-    """Add the distinct ``words`` of each ``line`` at its ``origin``."""
+def _fetch_texts(docs: DataFrame, origins: DataFrame) -> DataFrame:
+    """Each ``line`` with its ``origin`` and the ``text`` that stands there."""
     wanted = origins.groupBy("origin.document").agg(
         F.collect_list(F.struct("line", "origin")).alias("wanted")
     )
 
-    def with_words(line: Column) -> Column:
-        words = _words(F.get("lines", line["origin"]["number"]))
-        return line.withField("words", F.array_remove(F.array_distinct(words), ""))
+    def with_text(line: Column) -> Column:
+        return line.withField("text", F.get("lines", line["origin"]["number"]))
 
     return (
         docs.select(identity().alias("document"), "text")
         .join(wanted.hint("shuffle_hash"), "document")
-        .select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
-        .select(F.inline(F.transform("wanted", with_words)))
-        .dropDuplicates(["line"])
+        .select("wanted", computed_once(lines=F.split("text", "\n")))
+        .select(F.inline(F.transform("wanted", with_text)))
+        .distinct()
     )
 
 
@@ -232,7 +237,7 @@ def _in_batches(postings: DataFrame) -> DataFrame:
 
 
 def _matching_lines(
-    probes: DataFrame, partners: DataFrame, words: DataFrame, threshold: float
+    probes: DataFrame, partners: DataFrame, texts: DataFrame, threshold: float
 ) -> DataFrame:
     """Each ``line`` of ``probes`` that is similar to an earlier line of ``partners``."""
     is_later = F.col("a.origin") > F.col("b.origin")
@@ -242,12 +247,13 @@ def _matching_lines(
         .select("a.line", F.col("b.line").alias("earlier"))
         .distinct()
     )
-    shared = F.size(F.array_intersect("words", "earlier_words"))
-    sizes = F.size("words") + F.size("earlier_words")
+    a, b = (F.array_remove(F.array_distinct(_words(F.col(name))), "") for name in ("text", "other"))
+    shared = F.size(F.array_intersect("a", "b"))
     return (
-        pairs.join(words.select("line", "words"), "line")
-        .join(words.select("line", "words").toDF("earlier", "earlier_words"), "earlier")
-        .where(shared >= sizes * (threshold / (1 + threshold)))
+        pairs.join(texts.select("line", "text"), "line")
+        .join(texts.select("line", "text").toDF("earlier", "other"), "earlier")
+        .select("line", computed_once(a=a, b=b))
+        .where(shared >= (F.size("a") + F.size("b")) * (threshold / (1 + threshold)))
         .select("line")
         .distinct()
     )
