@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def content_hash(names: Iterable[str], seed: int = 0) -> Column:
     return F.expr(f"xxhash64({int(seed)}L, {parts})")
 
 
+def content_digest(names: Collection[str]) -> Column:
+    """128 bits that stand for the named columns; even a trillion rows will hardly collide."""
+    return F.struct(content_hash(names, seed=1), content_hash(reversed(list(names)), seed=2))
+
+
 def uniform_draw(names: Iterable[str], seed: int) -> Column:
     """A number from 0 to below 1 that depends only on the named columns and ``seed``."""
     top_bits = F.shiftrightunsigned(content_hash(names, seed), 64 - _DOUBLE_BITS)

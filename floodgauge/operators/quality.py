@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from floodgauge.functions.hashing import content_digest
 from floodgauge.functions.reshape import as_rows
 from floodgauge.functions.stats import total
 from floodgauge.functions.validity import (
@@ -16,10 +17,10 @@ from floodgauge.functions.validity import (
     is_usable,
     is_valid_source,
 )
-from floodgauge.functions.values import finite, non_blank
+from floodgauge.functions.values import blanks_as_null, finite, non_blank
 from floodgauge.operators import cleaning
 from floodgauge.operators.percentiles import exact_percentiles, value_counts
-from floodgauge.schemas import TRAFFIC_LOG
+from floodgauge.schemas import CLEAN_RECORD, RECORD_FIELDS, TRAFFIC_LOG
 from floodgauge.session import materialise
 from floodgauge.sources import csv_files
 
@@ -29,25 +30,30 @@ CLEANING_STAGES = ("raw", "valid_time", "valid_source", "no_outliers", "no_dupli
 
 
 def quality_report(log: DataFrame) -> DataFrame:
-    """How many rows each defect touches, how many are repeats, and how many survive cleaning."""
+    """How many rows each defect touches, how many are repeats, and how many survive cleaning.
+
+    The log is read once, and rows are compared by 128-bit digests, so no record is shuffled. Rows
+    that are equal as stored are also equal once cleaned, which lets one grouping serve both counts.
+    """
     tests = {**defects(), "rejected": ~is_usable()}
-    counts = cleaning.with_ts(log).agg(
-        F.count("*").alias("rows"), *[F.count_if(test).alias(name) for name, test in tests.items()]
-    )
-    findings = {
-        **{name: F.col(name) for name in tests},
-        "duplicate": F.col("rows") - log.distinct().agg(F.count("*")).scalar(),
-        "clean": cleaning.clean_records(log).agg(F.count("*")).scalar(),
-    }
-    return (
-        counts.withColumns(findings)
-        .unpivot("rows", list(findings), "finding", "records")
-        .select(
-            "finding",
-            "records",
-            F.try_divide(F.col("records") * 100, "rows").alias("percent_of_rows"),
+    flags = F.struct(*[test.alias(name) for name, test in tests.items()])
+    counts = (
+        cleaning.with_ts(log)
+        .withColumns({"as_stored": content_digest(TRAFFIC_LOG), "found": flags})
+        .select("as_stored", "found.*", "ts", *blanks_as_null(RECORD_FIELDS))
+        .withColumn("cleaned", F.when(~F.col("rejected"), content_digest(CLEAN_RECORD)))
+        .groupBy("as_stored", "cleaned", *tests)
+        .count()
+        .agg(
+            total("count").alias("rows"),
+            *[total(F.when(F.col(name), F.col("count"))).alias(name) for name in tests],
+            total(F.col("count") - 1).alias("duplicate"),
+            F.countDistinct("cleaned").alias("clean"),
         )
     )
+    return counts.unpivot("rows", None, "finding", "records").select(
+        "finding", "records", F.try_divide(F.col("records") * 100, "rows").alias("percent_of_rows")
+    )
 
 
 def missing_values(log: DataFrame) -> DataFrame:
