@@ -4,7 +4,7 @@ Time is cut into slots, and a server's state in a slot is how many slots ago it
 attack. The forecast for some slots ahead is how often an attack followed that state after that
 many slots. This captures attacks that go on as well as those that return at intervals. Thin
 evidence is shrunk in two steps: a server's own record towards that of all servers, and that
-towards the overall attack rate.
+towards the overall attack rate. A back-test tells whether that beats the overall rate alone.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.functions.stats import most_frequent
 from floodgauge.functions.times import MINUTE, every, period_start, plus_seconds
+from floodgauge.functions.values import non_blank, present
 from floodgauge.operators import cleaning
 from floodgauge.session import materialise
 
@@ -21,6 +22,7 @@ from floodgauge.session import materialise
 _MEMORY_SLOTS = 24
 # How many observations the broader estimate is worth when a narrower one is shrunk towards it.
 _PRIOR_WEIGHT = 5
+_SCOPES = (["step"], ["step", "state"], ["step", "state", "dest_ip"])
 
 
 def server_slots(log: DataFrame, slot_minutes: int = 10, min_records: int = 10) -> DataFrame:
@@ -32,8 +34,9 @@ def server_slots(log: DataFrame, slot_minutes: int = 10, min_records: int = 10)
     length = slot_minutes * MINUTE
     attacks = F.sum("attacks")
     seen = (
-        cleaning.timed_rows(log)
-        .where(F.col("dest_ip").isNotNull())
+        cleaning.with_ts(log)
+        .withColumns({name: non_blank(name) for name in ("dest_ip", "attack_type")})
+        .where(present("ts", "dest_ip"))
         .groupBy("dest_ip", period_start(length).alias("slot"), "attack_type")
         .agg(F.count("*").alias("records"), F.count_if("is_attack").alias("attacks"))
         .groupBy("dest_ip", "slot")
@@ -57,15 +60,7 @@ def forecast_attacks(slots: DataFrame, slot_minutes: int = 10, horizon: int = 6)
 
     ``place`` ranks the servers within each slot, the most endangered first.
     """
-    series = Window.partitionBy("dest_ip").orderBy("slot")
-    last_attack = F.max(F.when(F.col("attacked"), F.struct("slot", "attack_type"))).over(series)
-    since = F.timestamp_diff("MINUTE", "last_attack.slot", "slot") / slot_minutes
-    outcomes = F.array(*[F.lead("attacked", step + 1).over(series) for step in range(horizon)])
-    history = (
-        slots.withColumns({"last_attack": last_attack, "outcomes": outcomes})
-        .withColumn("state", F.least(since.cast("int"), F.lit(_MEMORY_SLOTS)))
-        .select("*", F.posexplode("outcomes").alias("step", "outcome"))
-    )
+    history = _history(slots, slot_minutes, horizon)
     is_latest = F.col("outcomes")[0].isNull()
     evidence = history.groupBy("dest_ip", "state", "step").agg(
         F.count("outcome").alias("cases"),
@@ -73,9 +68,7 @@ def forecast_attacks(slots: DataFrame, slot_minutes: int = 10, horizon: int = 6)
         F.max(F.when(is_latest, F.struct("slot", "last_attack"))).alias("now"),
     )
 
-    estimate = F.lit(0.0)
-    for scope in (["step"], ["step", "state"], ["step", "state", "dest_ip"]):
-        estimate = _shrunk(Window.partitionBy(*scope), towards=estimate)
+    estimate = _estimate([Window.partitionBy(*scope) for scope in _SCOPES])
     ahead = (F.col("step") + 1) * slot_minutes * MINUTE
     by_risk = Window.partitionBy("step").orderBy(F.desc("attack_probability"), "dest_ip")
     return (
@@ -93,6 +86,80 @@ def forecast_attacks(slots: DataFrame, slot_minutes: int = 10, horizon: int = 6)
     )
 
 
-def _shrunk(scope: WindowSpec, towards: Column) -> Column:
-    hits, cases = F.sum("hits").over(scope), F.sum("cases").over(scope)
-    return (hits + towards * _PRIOR_WEIGHT) / (cases + _PRIOR_WEIGHT)
+def back_test(
+    slots: DataFrame, slot_minutes: int = 10, horizon: int = 6, period_minutes: int = 60
+) -> DataFrame:
+    """Score the forecasts within each period, as made from the periods before it alone.
+
+    ``brier_score`` is their mean squared error and ``base_rate_brier_score`` that of always giving
+    the attack rate so far. ``skill`` is the share of that error saved; at or below 0 there is none.
+    """
+    length = period_minutes * MINUTE
+    due = plus_seconds("slot", (F.col("step") + 1) * slot_minutes * MINUTE)
+    # A forecast that is made before its period starts could not know all earlier outcomes.
+    is_scored = F.col("slot") >= F.col("period_start")
+    earlier = [
+        Window.partitionBy(*scope)
+        .orderBy(F.unix_seconds("period_start"))
+        .rangeBetween(Window.unboundedPreceding, -1)
+        for scope in _SCOPES
+    ]
+
+    def brier_score(name: str) -> Column:
+        attacks, chance = F.col("attacks"), F.col(name)
+        errors = attacks * (1 - chance) ** 2 + (F.col("forecasts") - attacks) * chance**2
+        return F.sum(errors) / F.sum("forecasts")
+
+    return (
+        _history(slots, slot_minutes, horizon)
+        .where(present("outcome"))
+        .withColumn("due", due)
+        .withColumn("period_start", period_start(length, "due"))
+        .groupBy("dest_ip", "state", "step", "period_start")
+        .agg(
+            F.count("*").alias("cases"),
+            F.count_if("outcome").alias("hits"),
+            F.count_if(is_scored).alias("forecasts"),
+            F.count_if(is_scored & F.col("outcome")).alias("attacks"),
+        )
+        .withColumns({"chance": _estimate(earlier), "base_rate": _estimate(earlier[:1])})
+        .withColumn("experience", F.sum("cases").over(earlier[0]))
+        .where(present("experience") & (F.col("forecasts") > 0))
+        .groupBy("period_start")
+        .agg(
+            F.sum("forecasts").alias("forecasts"),
+            F.sum("attacks").alias("attacks"),
+            brier_score("chance").alias("brier_score"),
+            brier_score("base_rate").alias("base_rate_brier_score"),
+        )
+        .withColumn("skill", 1 - F.try_divide("brier_score", "base_rate_brier_score"))
+    )
+
+
+def overall_skill(scores: DataFrame) -> Column:
+    """The skill over all periods of a :func:`back_test`, as a value to put beside a forecast."""
+    names = "brier_score", "base_rate_brier_score"
+    errors = [F.sum(F.col("forecasts") * F.col(name)) for name in names]
+    return scores.agg(1 - F.try_divide(*errors)).scalar()
+
+
+def _history(slots: DataFrame, slot_minutes: int, horizon: int) -> DataFrame:
+    """Each server's ``state`` in each slot, with the ``outcome`` at each ``step`` ahead."""
+    series = Window.partitionBy("dest_ip").orderBy("slot")
+    last_attack = F.max(F.when(F.col("attacked"), F.struct("slot", "attack_type"))).over(series)
+    since = F.timestamp_diff("MINUTE", "last_attack.slot", "slot") / slot_minutes
+    outcomes = F.array(*[F.lead("attacked", step + 1).over(series) for step in range(horizon)])
+    return (
+        slots.withColumns({"last_attack": last_attack, "outcomes": outcomes})
+        .withColumn("state", F.least(since.cast("int"), F.lit(_MEMORY_SLOTS)))
+        .select("*", F.posexplode("outcomes").alias("step", "outcome"))
+    )
+
+
+def _estimate(scopes: list[WindowSpec]) -> Column:
+    """The attack rate in the last scope, each scope shrunk towards the one before it."""
+    estimate = F.lit(0.0)
+    for scope in scopes:
+        hits, cases = (F.zeroifnull(F.sum(name).over(scope)) for name in ("hits", "cases"))
+        estimate = (hits + estimate * _PRIOR_WEIGHT) / (cases + _PRIOR_WEIGHT)
+    return estimate

@@ -16,6 +16,7 @@ class DataFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.log_path = f"{root}/traffic_log.parquet"
+        self.archive_path = f"{root}/traffic_archive.parquet"
         self.csv_lines_path = f"{root}/traffic_csv_lines.parquet"
         self.messages_path = f"{root}/traffic_messages.parquet"
         self.alerts_path = f"{root}/alert_messages.parquet"
@@ -27,6 +28,10 @@ class DataFolder:
         """The raw traffic log."""
         return read_log(self.spark, self.log_path)
 
+    def archive(self) -> DataFrame:
+        """The labelled sample of the weeks before the log."""
+        return read_input(self.spark, self.archive_path, schemas.TRAFFIC_ARCHIVE)
+
     def csv_lines(self) -> DataFrame:
         """The sensors' CSV files, line by line."""
         return read_input(self.spark, self.csv_lines_path, schemas.CSV_LINES)

@@ -101,7 +101,16 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attack_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's chance of an attack in every ten minutes of the hour after the log ends."""
-    return forecast.forecast_attacks(forecast.server_slots(DataFolder(spark, data_dir).log()))
+    slots = forecast.server_slots(DataFolder(spark, data_dir).log())
+    skill = forecast.overall_skill(forecast.back_test(slots))
+    return forecast.forecast_attacks(slots).withColumn("back_test_skill", skill)
+
+
+def attack_forecast_back_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day through the archive, how much better than the base rate hourly forecasts were."""
+    hourly = {"slot_minutes": 60}
+    slots = forecast.server_slots(DataFolder(spark, data_dir).archive(), **hourly, min_records=2)
+    return forecast.back_test(slots, **hourly, period_minutes=24 * 60)
 
 
 def attack_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

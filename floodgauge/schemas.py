@@ -37,6 +37,12 @@ TRAFFIC_LOG: Schema = {"event_time": "string", **RECORD_FIELDS}
 WIRE_RECORD: Schema = {"timestamp": "string", **RECORD_FIELDS}
 CLEAN_RECORD: Schema = {"ts": "timestamp", **RECORD_FIELDS}
 
+# A thin, labelled sample of weeks of traffic.
+TRAFFIC_ARCHIVE: Schema = {
+    name: TRAFFIC_LOG[name]
+    for name in "event_time source_ip dest_ip protocol country is_attack attack_type".split()
+}
+
 CSV_LINES: Schema = {"file_name": "string", "line_text": "string"}
 
 TRAFFIC_MESSAGES: Schema = {

@@ -18,6 +18,7 @@ HEADER = ",".join(schemas.WIRE_RECORD)
 
 SCHEMAS = {
     "traffic_log": schemas.TRAFFIC_LOG,
+    "traffic_archive": schemas.TRAFFIC_ARCHIVE,
     "traffic_csv_lines": {**schemas.CSV_LINES, "line_no": "bigint"},
     "traffic_messages": schemas.TRAFFIC_MESSAGES,
     "alert_messages": schemas.ALERT_MESSAGES,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.operators import cleaning
 from floodgauge.operators.components import connected_components
+from floodgauge.operators.forecast import back_test
 from floodgauge.operators.percentiles import exact_percentiles, value_counts
 from floodgauge.operators.ranking import in_sequence
 from floodgauge.operators.running import trailing_distinct, trailing_sums
@@ -167,6 +168,25 @@ def test_forecast_finds_a_returning_attack_in_the_held_out_hour(run):
         assert 48 <= slot < 54
         assert row["attack_probability"] == pytest.approx(float(comes), abs=0.1)
         assert (row["place"] == 1) == comes
+        assert row["back_test_skill"] > 0.5
+
+
+def test_the_forecast_beats_the_base_rate_on_weeks_of_history(spark, sample_dir):
+    days = records(history.attack_forecast_back_test(spark, sample_dir))
+    assert len(days) > 14
+    errors, base_errors = (
+        sum(day["forecasts"] * day[name] for day in days)
+        for name in ("brier_score", "base_rate_brier_score")
+    )
+    assert errors < 0.9 * base_errors
+
+
+def test_a_back_test_learns_nothing_from_the_period_that_it_scores(spark):
+    attacked = [False] * 3 + [True] * 3
+    series = [("a", at(1200 * n).isoformat(), hit, "scan") for n, hit in enumerate(attacked)]
+    slots = spark.createDataFrame(series, ["dest_ip", "slot", "attacked", "attack_type"])
+    scores = back_test(slots.withColumn("slot", slots.slot.cast("timestamp")), 20, horizon=1)
+    assert rows(scores) == [(at(3600), 2, 2, 1.0, 1.0, 0.0)]
 
 
 def test_attribution_follows_shared_sources_and_shared_origin(run):
