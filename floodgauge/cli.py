@@ -25,10 +25,11 @@ from floodgauge.jobs import (
     tables,
     training,
 )
+from floodgauge.operators.schedule import Plan
 from floodgauge.plans.catalogue import QUERIES, run_query
 from floodgauge.session import build_session
 from floodgauge.sources.inputs import SchemaMismatch
-from floodgauge.streaming import layered, metrics, rates, scoring, stores, tracking
+from floodgauge.streaming import dashboard, layered, metrics, rates, scoring, stores, tracking
 from floodgauge.streaming.runner import RunOptions
 from floodgauge.thresholds import PROFILES, Thresholds
 
@@ -43,8 +44,8 @@ COMMANDS: dict[str, Callable] = {
     "publish": producer.publish_csv,
     "replay": replay.replay_slice,
     "restart-drill": replay.restart_drill,
-    "backlog-drill": replay.backlog_drill,
     "detect": detection.detect_in_log,
+    "publish-alerts": detection.publish_stored_alerts,
     "attack-report": reporting.report_attack_patterns,
     "dashboard": reporting.refresh_dashboard,
     "export-dataset": datasets.export_dataset,
@@ -57,6 +58,8 @@ COMMANDS: dict[str, Callable] = {
     "train-record-model": training.train_record_model,
     "compare-with-rules": training.compare_with_rules,
     "live-detect": detection.detect_in_stream,
+    "live-all-layers": detection.publish_all_layers,
+    "live-dashboard": dashboard.keep_dashboard,
     "live-layers": layered.detect_in_arriving_files,
     "live-ingest": stores.ingest_messages,
     "live-dedup": stores.deduplicate_records,
@@ -117,16 +120,20 @@ def _help_text(documented: Callable) -> str:
     return inspect.getdoc(documented).replace("``", "'")
 
 
-def _add_parameters(parser: argparse.ArgumentParser, function: Callable) -> None:
+def _add_parameters(
+    parser: argparse.ArgumentParser, function: Callable, defaults: object = None
+) -> None:
     hints = typing.get_type_hints(function)
     for name, parameter in inspect.signature(function).parameters.items():
         kind = (typing.get_args(hints[name]) or [hints[name]])[0]
-        flag, default = f"--{name.replace('_', '-')}", parameter.default
+        flag, default = f"--{name.replace('_', '-')}", getattr(defaults, name, parameter.default)
         read = datetime.fromisoformat if kind is datetime else kind
         if kind is SparkSession:
             continue
         if kind is RunOptions:
-            _add_parameters(parser.add_argument_group("streaming", _help_text(kind)), kind)
+            _add_parameters(parser.add_argument_group("streaming", _help_text(kind)), kind, default)
+        elif hints[name] == Plan:
+            parser.add_argument(flag, type=_daily_plan, default=default, help=f"default: {default}")
         elif kind is Thresholds:
             profile = next(key for key, limits in PROFILES.items() if limits == default)
             parser.add_argument(flag, choices=PROFILES, default=profile, help=f"default: {profile}")
@@ -140,6 +147,11 @@ def _add_parameters(parser: argparse.ArgumentParser, function: Callable) -> None
             parser.add_argument(flag, type=read, default=default, help=f"default: {default}")
 
 
+def _daily_plan(text: str) -> Plan:
+    windows = [window.replace("-", ":", 1).split(":") for window in text.split(",") if window]
+    return [(int(first), int(end), attack_type) for first, end, attack_type in windows]
+
+
 def _print(result: object) -> None:
     if isinstance(result, DataFrame):
         result.show(_ROWS_SHOWN, truncate=60)

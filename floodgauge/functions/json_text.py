@@ -2,29 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from floodgauge.functions.values import from_text
-
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
+# Read as text, the token true would equal the string "true", and 1200.0 could become 1.2E3.
+_READ_AS_VARIANT = ("bigint", "boolean", "variant")
 
 
-def object_type(members: Iterable[str]) -> str:
-    """The type of an object whose ``members`` are all read as text, whatever they hold."""
-    return f"struct<{', '.join(f'{member}: string' for member in members)}>"
+def object_type(members: Mapping[str, str]) -> str:
+    """The type under which to parse an object, whatever its ``members`` turn out to hold."""
+    fields = [
+        f"{name}: {'variant' if kind in _READ_AS_VARIANT else 'string'}"
+        for name, kind in members.items()
+    ]
+    return f"struct<{', '.join(fields)}>"
 
 
 def parse_document(text: Column | str, kind: str) -> Column:
     """Parse one JSON document as ``kind``, for :func:`complete_document` to unwrap.
 
-    ``from_json`` takes no bare strings and ignores what follows the first value. As a member of
-    an enclosing object, a string can be read and trailing text is a syntax error.
+    ``from_json`` takes no bare strings and ignores what follows the first value. As a member of an
+    object a string can be read, and only a lone value is also the single element of an array.
     """
     enclosed = F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}'))
-    return F.from_json(enclosed, f"document {kind}, closed boolean, error string", _STRICT)
+    parsed = F.from_json(enclosed, f"document {kind}, closed boolean, error string", _STRICT)
+    # The second reading is only needed where something could continue the enclosing object.
+    may_go_on = F.regexp_like(text, F.lit(r'"\s*[,}]' if kind == "string" else r"}\s*[,}]"))
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    return F.when(~may_go_on | (F.size(elements) == 1), parsed)
 
 
 def complete_document(parsed: str) -> Column:
@@ -33,21 +41,11 @@ def complete_document(parsed: str) -> Column:
     return F.when(complete, F.col(f"{parsed}.document"))
 
 
-def from_member(name: str, kind: str) -> Column:
-    """Type a member that was read as text; blank and unreadable values become null.
-
-    On top of :func:`from_text` this knows how Spark spells JSON tokens as text: booleans in lower
-    case, a bare NaN in quotes, and whole numbers such as 12345678.0 with an exponent.
-    """
-    value = from_text(name, kind)
-    if kind == "string":
-        return F.when(F.expr(f"""{name} != '"NaN"'"""), value)
-    if kind == "boolean":
-        token = f"CASE {name} WHEN 'true' THEN true WHEN 'false' THEN false END"
-        return F.coalesce(value, F.expr(token))
-    if kind == "bigint":
-        token = rf"""
-            CASE WHEN {name} RLIKE r'^-?[1-9]\.[0-9]+E[0-9]+\z' AND double({name}) % 1 = 0
-            THEN try_cast(double({name}) AS BIGINT) END"""
-        return F.coalesce(value, F.expr(token))
-    return value
+def member_text(member: str, kind: str) -> str:
+    """SQL that spells a member of an :func:`object_type` as ``from_text`` expects that kind."""
+    if kind not in _READ_AS_VARIANT:
+        # Spark puts the bare token NaN in quotes.
+        return f"""nullif({member}, '"NaN"')"""
+    text = f"try_cast({member} AS STRING)"
+    return f"""(CASE schema_of_variant({member})
+        WHEN 'BOOLEAN' THEN initcap({text}) WHEN 'DOUBLE' THEN NULL ELSE {text} END)"""

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from floodgauge.operators import layered
-from floodgauge.sources.inputs import read_log, read_schedule
-from floodgauge.sources.table import publish
+from floodgauge.operators.schedule import EXERCISE_PLAN, Plan
+from floodgauge.sources.inputs import Stream, read_log, read_schedule
+from floodgauge.sources.table import Table, publish, read_table
 from floodgauge.streaming.detector import Detector, DetectorReport
+from floodgauge.streaming.live_rules import ALL_RULES
 from floodgauge.streaming.runner import CATCH_UP, RunOptions
 from floodgauge.thresholds import CODED, DOCUMENTED, Thresholds
 
@@ -27,16 +29,41 @@ def detect_in_log(
 
 def detect_in_stream(
     spark: SparkSession,
-    stream_path: str,
+    stream_path: Stream,
     output_dir: str,
     schedule_path: str | None = None,
     thresholds: Thresholds = CODED,
-    measure_backlog: bool = False,
     options: RunOptions = CATCH_UP,
 ) -> DetectorReport:
     """Run the live detector on a message stream, from where it last stopped."""
     schedule = read_schedule(spark, schedule_path) if schedule_path else None
-    detector = Detector(
-        spark, stream_path, output_dir, schedule, thresholds, measure_backlog=measure_backlog
-    )
+    return Detector(spark, stream_path, output_dir, schedule, thresholds).run(options)
+
+
+def publish_all_layers(
+    spark: SparkSession,
+    stream_path: Stream,
+    output_dir: str,
+    thresholds: Thresholds = CODED,
+    daily_windows: Plan = EXERCISE_PLAN,
+    options: RunOptions = CATCH_UP,
+) -> DetectorReport:
+    """Run the live detector with all four layers, and with attack windows that repeat daily.
+
+    Windows are given in minutes of the day; on the command line as ``15-25:syn_flood,...``.
+    """
+    detector = Detector(spark, stream_path, output_dir, daily_windows, thresholds, ALL_RULES)
     return detector.run(options)
+
+
+def publish_stored_alerts(
+    spark: SparkSession, alerts_path: str, stream_dir: str, thresholds: Thresholds = DOCUMENTED
+) -> DataFrame:
+    """Append the batch job's stored alerts to an alert stream, as the live detector's documents.
+
+    ``thresholds`` are those that raised them. An alert keeps its id when it is published again,
+    so readers take it for a redelivery.
+    """
+    stream = Table(spark, stream_dir)
+    documents = layered.alert_documents(read_table(spark, alerts_path), thresholds)
+    return stream.read_commit(stream.append(documents))

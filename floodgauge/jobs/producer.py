@@ -20,10 +20,6 @@ from floodgauge.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
-# monotonically_increasing_id keeps a row's position within its task in this many low bits.
-_POSITION_BITS = 33
-_MILLISECOND = 1000
-
 
 @dataclass(frozen=True)
 class ProducerReport:
@@ -45,7 +41,7 @@ def publish_csv(
 ) -> ProducerReport:
     """Append every record of CSV files to a message stream, or only the ``limit`` earliest.
 
-    Messages arrive from ``send_time`` on, by default now, one per millisecond from each task. With
+    All messages arrive at ``send_time``, by default now, as they become visible together. With
     ``replay`` each arrives at its own event time instead, so that the detector sees the traffic at
     its original pace, and records without a time follow at the end of the recording. Malformed
     lines go to ``_malformed``, which readers of the stream skip.
@@ -84,10 +80,9 @@ def publish_lines(
         arrival = F.unix_micros(F.coalesce("ts", instant(newest))) + postponed
     else:
         send_time = send_time or datetime.now(timezone.utc)
-        position = F.col("number") % 2**_POSITION_BITS
-        arrival = position * _MILLISECOND + max(last_arrival, epoch_micros(send_time))
-    messages = records.withColumn("number", F.monotonically_increasing_id()).select(
-        (F.col("number") + first_id).alias("message_id"),
+        arrival = F.lit(max(last_arrival, epoch_micros(send_time)))
+    messages = records.select(
+        (F.monotonically_increasing_id() + first_id).alias("message_id"),
         F.timestamp_micros(arrival).alias("received_at"),
         *envelope_columns(in_utc(send_time).isoformat()),
     )

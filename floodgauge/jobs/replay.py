@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,10 @@ from floodgauge.functions.times import instant
 from floodgauge.jobs.producer import publish_csv
 from floodgauge.operators import traffic
 from floodgauge.schemas import TRAFFIC_MESSAGES
-from floodgauge.session import shuffle_partitions
 from floodgauge.sources import csv_files
 from floodgauge.sources.inputs import read_input, read_log, read_schedule
 from floodgauge.sources.table import Table
 from floodgauge.streaming.detector import Detector, DetectorReport
-from floodgauge.streaming.runner import RunOptions
 from floodgauge.thresholds import CODED, Thresholds
 
 
@@ -25,7 +23,8 @@ def export_slice(
     spark: SparkSession, log_path: str, csv_dir: str, start: datetime, minutes: float = 15
 ) -> DataFrame:
     """Write a time range of the log as CSV files for the producer, and summarise these files."""
-    csv_files.write_log(traffic.time_slice(read_log(spark, log_path), start, minutes), csv_dir)
+    log = read_log(spark, log_path, needed=(start, start + timedelta(minutes=minutes)))
+    csv_files.write_log(traffic.time_slice(log, start, minutes), csv_dir)
     return traffic.class_summary(csv_files.as_log(csv_files.read_lines(spark, csv_dir)))
 
 
@@ -96,30 +95,3 @@ def restart_drill(
         )
         reports.append(detector.run())
     return reports
-
-
-def backlog_drill(
-    spark: SparkSession,
-    messages_path: str,
-    output_dir: str,
-    batches: int = 3,
-    thresholds: Thresholds = CODED,
-) -> DataFrame:
-    """Let a detector work off recorded messages as a backlog, and return its progress table.
-
-    The messages are queued in ``batches`` equal stretches of arrival time.
-    """
-    messages = read_input(spark, messages_path, TRAFFIC_MESSAGES)
-    stream = Table(spark, f"{output_dir}/stream")
-    arrival = F.unix_micros("received_at")
-    first, last = messages.agg(F.min(arrival), F.max(arrival)).first()
-    stretch = F.width_bucket(arrival, F.lit(first or 0), F.lit((last or 0) + 1), batches)
-    files = shuffle_partitions(spark)
-    for number in range(1, batches + 1):
-        queued = messages.where(stretch == number).repartition(files, "message_id")
-        stream.append(queued, f"stretch{number}")
-    detector = Detector(
-        spark, stream.path, f"{output_dir}/detector", thresholds=thresholds, measure_backlog=True
-    )
-    detector.run(RunOptions(max_files_per_batch=files, redelivery_horizon=None))
-    return detector.progress()

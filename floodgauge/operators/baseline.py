@@ -55,9 +55,9 @@ def rolling_baseline(rates: DataFrame, thresholds: Thresholds = DOCUMENTED) -> D
     )
 
 
-def exceeds_baseline() -> Column:
-    """Whether ``requests`` lies above a joined baseline that has any spread. Never null."""
-    above = F.col("requests") > F.col("threshold") + _TIE_MARGIN
+def exceeds_baseline(count: str = "requests") -> Column:
+    """Whether a count lies above a joined baseline that has any spread. Never null."""
+    above = F.col(count) > F.col("threshold") + _TIE_MARGIN
     return F.coalesce((F.col("baseline_std") > 0) & above, F.lit(False))
 
 

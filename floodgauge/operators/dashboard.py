@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.functions.stats import total
 from floodgauge.functions.times import (
+    DAY,
     MICROS,
     MINUTE,
     hour_start,
@@ -26,6 +27,7 @@ from floodgauge.operators.baseline import requests_per_minute
 from floodgauge.operators.percentiles import exact_percentiles, value_counts
 from floodgauge.operators.ranking import in_sequence, top_rows
 from floodgauge.operators.timeline import fill_minutes
+from floodgauge.session import shuffle_partitions
 from floodgauge.sources.messages import decode_payload, open_envelope, unique_messages
 from floodgauge.thresholds import DOCUMENTED, Thresholds
 
@@ -87,15 +89,19 @@ def volume_per_minute(messages: DataFrame, as_of: datetime | None = None) -> Dat
 
 
 def source_alert_matrix(alerts: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """The heat map: alerts for every source and every alert type that occur, 0 where none.
-
-    Alert types come from the detectors' rule catalogues, so their list does not grow with traffic.
-    """
-    counts = (
+    """The heat map: alerts for every source and every alert type that occur, 0 where none."""
+    return complete_matrix(
         alerts.where(F.col("source_ip").isNotNull() & _up_to(as_of))
         .groupBy("source_ip", "alert_type")
         .agg(F.count("*").alias("alerts"))
     )
+
+
+def complete_matrix(counts: DataFrame) -> DataFrame:
+    """Fill up the ``alerts`` per source and alert type with a 0 for every missing combination.
+
+    Alert types come from the detectors' rule catalogues, so their list does not grow with traffic.
+    """
     raised = F.try_element_at("by_type", F.col("alert_type"))
     return (
         counts.groupBy("source_ip")
@@ -149,7 +155,8 @@ def playback(messages: DataFrame, alerts: DataFrame, step_seconds: int = 10) ->
     """Running totals of messages, alerts and distinct sources at even steps of event time.
 
     Each message, alert and first sighting of a source is counted under the first step that sees
-    it. The totals then run over one row per step, whatever the volume.
+    it. Steps are made and summed a day at a time, and one row per day carries the totals on, so
+    not even a stray date decades away puts much into one task.
     """
     traffic = messages.where(F.col("ts").isNotNull())
     alerts = alerts.where(F.col("ts").isNotNull())
@@ -170,13 +177,31 @@ def playback(messages: DataFrame, alerts: DataFrame, step_seconds: int = 10) ->
         .groupBy("step")
         .agg(*[F.count_if(F.col("kind") == name).alias(name) for name in events])
     )
-    steps = span.select(
-        "first", F.explode(F.expr(f"sequence(0, {elapsed('last')} div {length})")).alias("step")
+    per_day = max(DAY // step_seconds, 1)
+    day_of = f"{{}} div {per_day}".format
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    daily = counts.groupBy(F.expr(day_of("step")).alias("day"))
+    days = (
+        span.withColumn("last", F.expr(f"{elapsed('last')} div {length}"))
+        .withColumn("day", F.explode(F.expr(f"sequence(0, {day_of('last')})")))
+        .join(daily.agg(*[F.sum(name).alias(name) for name in events]), "day", "left")
+        .withColumn("carried", F.struct(*[F.sum(n).over(earlier_days).alias(n) for n in events]))
+        .drop(*events)
+        .repartition(shuffle_partitions(messages.sparkSession), "day")
     )
-    so_far = Window.orderBy("step")
-    return steps.join(counts, "step", "left").select(
-        plus_seconds("first", F.col("step") * step_seconds).alias("as_of"),
-        *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in events],
+    opening = F.col("day") * per_day
+    steps = F.explode(F.sequence(opening, F.least(opening + per_day - 1, "last")))
+    so_far = Window.partitionBy("day").orderBy("step")
+    return (
+        days.withColumn("step", steps)
+        .join(counts, "step", "left")
+        .select(
+            plus_seconds("first", F.col("step") * step_seconds).alias("as_of"),
+            *[
+                (F.zeroifnull(f"carried.{n}") + F.zeroifnull(F.sum(n).over(so_far))).alias(n)
+                for n in events
+            ],
+        )
     )
 
 

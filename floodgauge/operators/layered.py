@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from floodgauge.functions import rules
 from floodgauge.functions.stats import array_total, total
-from floodgauge.functions.times import minute_start
+from floodgauge.functions.times import MINUTE, minute_start, plus_seconds, time_text
 from floodgauge.functions.values import present
 from floodgauge.operators import cleaning
 from floodgauge.operators.baseline import exceeds_baseline, rolling_baseline
 from floodgauge.operators.schedule import with_known_window
+from floodgauge.sources.alerts import alert_document, evidence
 from floodgauge.thresholds import DOCUMENTED, Thresholds
 
 SOURCE_MINUTE = ["source_ip", "minute_start"]
@@ -105,6 +106,30 @@ def alert_rows(judged: DataFrame) -> DataFrame:
     return judged.select(*SOURCE_MINUTE, F.inline_outer("alerts")).where(present("alert_type"))
 
 
+def alert_documents(alerts: DataFrame, thresholds: Thresholds = DOCUMENTED) -> DataFrame:
+    """:func:`alert_rows` as ``message_id`` and ``alert_json``, each detected as its minute ends."""
+    alert_type, known = F.col("alert_type"), rules.KNOWN_WINDOW.alert_type
+    limits = thresholds.requests, thresholds.ports, thresholds.new_source_requests
+    exceeded = [
+        F.when(alert_type == rule.alert_type, limit)
+        for rule, limit in zip(rules.THRESHOLD_RULES, limits)
+    ]
+    announced = F.lower(F.substr(alert_type, F.lit(len(known) + 1)))
+    facts = evidence(
+        threshold=F.coalesce(*exceeded),
+        attack_type=F.when(alert_type.startswith(known), announced),
+    )
+    of_no_single_record = "message_id dest_ip protocol source_port dest_port packet_size".split()
+    return (
+        alerts.withColumns(dict.fromkeys(of_no_single_record, F.lit(None)))
+        .withColumns({"evidence": facts, "event_time": time_text("minute_start")})
+        .select(
+            F.xxhash64(*ALERT_KEY).alias("message_id"),
+            alert_document(plus_seconds("minute_start", MINUTE)).alias("alert_json"),
+        )
+    )
+
+
 def judge_log(
     log: DataFrame, schedule: DataFrame | None = None, thresholds: Thresholds = DOCUMENTED
 ) -> DataFrame:

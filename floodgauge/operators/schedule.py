@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from floodgauge.functions.reshape import as_rows
 from floodgauge.functions.rules import known_alert_type
-from floodgauge.functions.times import HOUR, MINUTE, every, period_start, plus_seconds
+from floodgauge.functions.times import HOUR, MINUTE, every, period_start, plus_seconds, time_text
 from floodgauge.functions.values import UNKNOWN, present
 
+# Attacks as (first minute, excluded last minute, attack type), counted from some start.
+Plan = Sequence[tuple[int, int, str]]
+
 # The standard two-hour exercise: from and to which minute after its start each attack runs.
 EXERCISE_PLAN = (
     (15, 25, "syn_flood"),
@@ -25,9 +28,7 @@ EXERCISE_PLAN = (
 )
 
 
-def schedule_from_plan(
-    rows: DataFrame, plan: Sequence[tuple[int, int, str]] = EXERCISE_PLAN
-) -> DataFrame:
+def schedule_from_plan(rows: DataFrame, plan: Plan = EXERCISE_PLAN) -> DataFrame:
     """The schedule of an exercise that began with the earliest ``ts`` of ``rows``."""
     windows = as_rows(
         {
@@ -60,8 +61,22 @@ def in_windows(rows: DataFrame, windows: DataFrame, how: str = "inner") -> DataF
 def with_known_window(rows: DataFrame, schedule: DataFrame) -> DataFrame:
     """Add ``window_id`` and ``known_alert_type`` of the lowest announced window holding ``ts``.
 
-    Both are null outside all windows. Overlaps are settled on the schedule's side by cutting it
-    into disjoint pieces, so each row meets at most one and needs no shuffle to choose.
+    Both are null outside all windows.
+    """
+    known = {
+        "window_id": F.col("lowest.window_id"),
+        "known_alert_type": known_alert_type("lowest.attack_type"),
+    }
+    return _with_lowest_window(rows, schedule, known)
+
+
+def _with_lowest_window(
+    rows: DataFrame, schedule: DataFrame, columns: dict[str, Column]
+) -> DataFrame:
+    """Add ``columns``, which are made from the ``lowest`` window that holds ``ts``.
+
+    Overlaps are settled on the schedule's side by cutting it into disjoint pieces, so each row
+    meets at most one and needs no shuffle to choose.
     """
     window = F.struct("window_id", "starts_at", "ends_at", "attack_type")
     edges = F.sort_array(F.array_union("windows.starts_at", "windows.ends_at"))
@@ -79,13 +94,31 @@ def with_known_window(rows: DataFrame, schedule: DataFrame) -> DataFrame:
             "_hour",
             "starts_at",
             F.get("edges", F.col("edge") + 1).alias("ends_at"),
-            "lowest.window_id",
-            known_alert_type("lowest.attack_type").alias("known_alert_type"),
+            *(column.alias(name) for name, column in columns.items()),
         )
     )
     return rows.join(pieces, _holds_ts(), "left").drop("_hour", "starts_at", "ends_at")
 
 
+def with_announcement(rows: DataFrame, schedule: DataFrame | Plan) -> DataFrame:
+    """Add the ``attack_type`` that is announced for ``ts`` and, as text, its ``window``.
+
+    The schedule is a table of windows, or a plan in minutes of the day that repeats daily. There
+    the first fitting window counts, and one that ends before it starts runs over midnight.
+    """
+    if isinstance(schedule, DataFrame):
+        bounds = F.concat_ws("/", time_text("lowest.starts_at"), time_text("lowest.ends_at"))
+        announced = {"attack_type": F.col("lowest.attack_type"), "window": bounds}
+        return _with_lowest_window(rows, schedule, announced)
+    minute = F.hour("ts") * 60 + F.minute("ts")
+    found = F.lit(None).cast("array<string>")
+    for first, end, attack_type in reversed(schedule):
+        begun, not_over = minute >= first, minute < end
+        inside = begun & not_over if first <= end else begun | not_over
+        found = F.when(inside, F.lit([attack_type, f"{first}-{end}"])).otherwise(found)
+    return rows.withColumns({"attack_type": found[0], "window": found[1]})
+
+
 def with_service(rows: DataFrame, services: DataFrame) -> DataFrame:
     """Set ``service`` to the listed name of ``dest_port``; the sensors' names are unreliable."""
     names = services.select(F.col("port").alias("dest_port"), "service")

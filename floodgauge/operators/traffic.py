@@ -12,6 +12,7 @@ from floodgauge.functions.stats import total
 from floodgauge.functions.times import (
     DAY,
     HOUR,
+    in_utc,
     instant,
     minute_start,
     period_start,
@@ -29,13 +30,14 @@ FLOOD_TYPES = ("syn_flood", "http_flood", "udp_flood", "amplification")
 def time_slice(log: DataFrame, start: datetime, minutes: float) -> DataFrame:
     """The rows, as stored, whose time lies from ``start`` to ``minutes`` later, both included."""
     end = start + timedelta(minutes=minutes)
-    first, last = instant(start), instant(end)
-    # Valid times begin with their date, so this test on the text can be pushed into the scan.
-    on_those_days = (F.col("event_time") >= F.to_date(first).cast("string")) & (
-        F.col("event_time") < F.date_add(last, 1).cast("string")
+    # Valid times of one spelling sort like their text, so these tests can be pushed into the scan.
+    bounds = in_utc(start), in_utc(end) + timedelta(seconds=1)
+    with_t, with_space = (
+        F.col("event_time").between(*(bound.isoformat(separator, "seconds") for bound in bounds))
+        for separator in "T "
     )
-    rows = cleaning.with_ts(log.where(on_those_days))
-    return rows.where(F.col("ts").between(first, last)).drop("ts")
+    rows = cleaning.with_ts(log.where(with_t | with_space))
+    return rows.where(F.col("ts").between(instant(start), instant(end))).drop("ts")
 
 
 def class_summary(log: DataFrame, records_per_second: float = 25) -> DataFrame:

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from floodgauge.functions.reshape import as_rows
-from floodgauge.jobs import replay
+from floodgauge.jobs import detection, replay
 from floodgauge.plans.folder import DataFolder
 from floodgauge.plans.moments import RESTART_AT, SLICE_MINUTES, SLICE_START
 from floodgauge.session import work_folder
 from floodgauge.sources.table import read_table
-from floodgauge.streaming import layered, metrics, rates, tracking
+from floodgauge.streaming import dashboard, layered, metrics, rates, tracking
 from floodgauge.streaming.detector import Detector
+from floodgauge.streaming.runner import RunOptions
+
+_PROGRESS_BATCHES = 3
 
 
 def stream_detect_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +28,21 @@ def stream_detect_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return detector.alerts()
 
 
+def stream_publish_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts of all four layers with their evidence, read back from the published documents."""
+    data, output = DataFolder(spark, data_dir), work_folder(spark, "stream-publish-all-layers")
+    detection.publish_all_layers(spark, data.messages_path, output)
+    published = Detector(spark, data.messages_path, output).published_alerts()
+    return published.withColumnRenamed("window", "daily_window")
+
+
+def stream_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live dashboard's headline figures and the entries of its four panels."""
+    data, output = DataFolder(spark, data_dir), work_folder(spark, "stream-dashboard-refresh")
+    dashboard.keep_dashboard(spark, data.messages_path, data.alerts_path, output)
+    return dashboard.panels(spark, output)
+
+
 def stream_state_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the live detector still remembers about each source after the last message."""
     output = work_folder(spark, "stream-state-expiry")
@@ -43,8 +62,11 @@ def stream_restart_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector's throughput, latency, backlog and error rate, batch by batch."""
-    output = work_folder(spark, "stream-progress-metrics")
-    return replay.backlog_drill(spark, DataFolder(spark, data_dir).messages_path, output)
+    data, output = DataFolder(spark, data_dir), work_folder(spark, "stream-progress-metrics")
+    batch_size = math.ceil(data.deliveries().count() / _PROGRESS_BATCHES)
+    detector = Detector(spark, data.messages_path, output)
+    detector.run(RunOptions(max_messages_per_batch=batch_size))
+    return detector.progress()
 
 
 def slice_replay_detect(spark: SparkSession, data_dir: str) -> DataFrame:

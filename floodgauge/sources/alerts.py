@@ -2,56 +2,83 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodgauge.functions.json_text import (
     complete_document,
-    from_member,
+    member_text,
     object_type,
     parse_document,
 )
 from floodgauge.functions.reshape import computed_once
 from floodgauge.functions.times import parse_time, time_text
+from floodgauge.functions.values import from_text
 from floodgauge.session import spread
 
 DEFAULT_CONFIDENCE = 0.5
 
+# What an alert's metrics may hold beside the measure itself. Each rule fills in its own part.
+EVIDENCE = {
+    "threshold": "double",
+    "baseline_avg": "double",
+    "baseline_std": "double",
+    "attack_type": "string",
+    "window": "string",
+    "flags": "string",
+    "http_method": "string",
+    "packet_size": "bigint",
+}
+
 _TEXT_MEMBERS = ("alert_type", "severity", "source_ip", "dest_ip", "protocol")
-_DOCUMENT = object_type(["timestamp", *_TEXT_MEMBERS, "confidence", "metrics", "record_data"])
-_METRICS = object_type(["metric", "threshold"])
-_RECORD = object_type(["timestamp", "dest_port", "packet_size"])
+_DOCUMENT = object_type(
+    dict.fromkeys(["timestamp", *_TEXT_MEMBERS, "confidence", "metrics"], "string")
+    | {"record_data": "variant"}
+)
 
 
-def decode_alerts(alert_messages: DataFrame) -> DataFrame:
+def decode_alerts(
+    alert_messages: DataFrame,
+    evidence_members: Sequence[str] = ("threshold",),
+    record_members: Sequence[str] = ("dest_port", "packet_size"),
+) -> DataFrame:
     """Add the typed members of ``alert_json`` to every delivery, on a table or a stream.
 
-    ``detected_at`` is when the alert was raised and ``ts`` the time of the record behind it.
+    ``detected_at`` is when the alert was raised and ``ts`` the time of the record behind it. Of its
+    evidence and of the record's integers, the named members are added.
     """
-    confidence = F.coalesce(from_member("_alert.confidence", "double"), F.lit(DEFAULT_CONFIDENCE))
-    times = computed_once(
-        detected_at=parse_time("_alert.timestamp"), ts=parse_time("_record.timestamp")
-    )
+    metrics = {"metric": "double"} | {name: EVIDENCE[name] for name in evidence_members}
+    confidence = F.coalesce(_typed("_alert.confidence", "double"), F.lit(DEFAULT_CONFIDENCE))
+    kinds = {"timestamp": "string"} | dict.fromkeys(record_members, "variant")
+    record = {
+        f"_{name}": F.try_variant_get("_alert.record_data", f"$.{name}", kind)
+        for name, kind in kinds.items()
+    }
+    times = computed_once(detected_at=parse_time("_alert.timestamp"), ts=parse_time("_timestamp"))
     return (
         alert_messages.select("*", computed_once(_parsed=parse_document("alert_json", _DOCUMENT)))
         .withColumn("_alert", complete_document("_parsed"))
-        .select("*", computed_once(_record=F.from_json("_alert.record_data", _RECORD)))
+        .withColumns(record)
         .select("*", times)
-        .withColumn("_metrics", F.from_json("_alert.metrics", _METRICS))
+        .withColumn("_metrics", F.from_json("_alert.metrics", object_type(metrics)))
         .withColumns(
             {
-                **{name: from_member(f"_alert.{name}", "string") for name in _TEXT_MEMBERS},
+                **{name: _typed(f"_alert.{name}", "string") for name in _TEXT_MEMBERS},
                 "confidence": confidence,
-                "metric": from_member("_metrics.metric", "double"),
-                "threshold": from_member("_metrics.threshold", "double"),
-                "dest_port": from_member("_record.dest_port", "bigint"),
-                "packet_size": from_member("_record.packet_size", "bigint"),
+                **{name: _typed(f"_metrics.{name}", kind) for name, kind in metrics.items()},
+                **{name: _typed(f"_{name}", "bigint") for name in record_members},
             }
         )
-        .drop("_parsed", "_alert", "_record", "_metrics")
+        .drop("_parsed", "_alert", "_metrics", *record)
     )
 
 
+def _typed(member: str, kind: str) -> Column:
+    return from_text(member_text(member, kind), kind)
+
+
 def is_readable_alert() -> Column:
     """Whether a decoded alert has the two members that none can do without."""
     return F.col("alert_type").isNotNull() & F.col("detected_at").isNotNull()
@@ -66,16 +93,28 @@ def readable_alerts(alert_messages: DataFrame) -> DataFrame:
     return decoded.drop("alert_json").dropDuplicates(["message_id"])
 
 
-def alert_document(detected_at: Column, metrics: Column) -> Column:
-    """The JSON document of an alert that was raised on a decoded traffic message."""
+def evidence(*columns: str, **values: object) -> Column:
+    """A struct of :data:`EVIDENCE`, null but for the named columns and the given values."""
+    given = {name: F.col(name) for name in columns} | values
+    return F.struct(
+        *(F.lit(given.get(name)).cast(kind).alias(name) for name, kind in EVIDENCE.items())
+    )
+
+
+def alert_document(detected_at: Column) -> Column:
+    """The JSON document of an alert with its ``evidence``, raised on a decoded traffic message."""
     record = F.struct(
-        F.col("event_time").alias("timestamp"), "source_port", "dest_port", "packet_size"
+        F.col("event_time").alias("timestamp"),
+        "source_port",
+        "dest_port",
+        "packet_size",
+        F.col("message_id").alias("traffic_message_id"),
     )
     return F.to_json(
         F.struct(
             time_text(detected_at).alias("timestamp"),
             *_TEXT_MEMBERS,
-            metrics.alias("metrics"),
+            F.struct("metric", *(f"evidence.{name}" for name in EVIDENCE)).alias("metrics"),
             "confidence",
             record.alias("record_data"),
         )

@@ -45,6 +45,12 @@ class Files:
         finally:
             stream.close()
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a name that is still free."""
+        target = self._path(new_path)
+        if self._system.exists(target) or not self._system.rename(self._path(path), target):
+            raise OSError(f"cannot rename {path} to {new_path}")
+
 
 def require_input(spark: SparkSession, path: str) -> None:
     """Fail with a plain message, before any work is done, if an input is missing."""

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from datetime import datetime
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from floodgauge.schemas import (
     ATTACK_SCHEDULE,
@@ -16,7 +21,10 @@ from floodgauge.session import use_utc
 from floodgauge.sources import csv_files
 from floodgauge.sources.files import Files, require_input
 from floodgauge.sources.table import Table
-from floodgauge.sources.traffic_store import as_log, traffic_store
+from floodgauge.sources.traffic_store import as_log, between, traffic_store
+
+# A path of Parquet files, or a streaming DataFrame from any source.
+Stream = str | DataFrame
 
 # Stored types that Parquet hands over as the declared type without loss.
 _READS_AS = {
@@ -27,6 +35,7 @@ _READS_AS = {
     "timestamp_ntz": "timestamp",
     "array<int>": "array<bigint>",
 }
+_NO_FILES_YET = ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND")
 
 
 class SchemaMismatch(ValueError):
@@ -58,13 +67,19 @@ def read_input(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(path).select(*schema)
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The raw traffic log, from Parquet, the sensors' CSV files, a store or a table of records."""
+def read_log(
+    spark: SparkSession, path: str, needed: tuple[datetime, datetime] | None = None
+) -> DataFrame:
+    """The raw traffic log, from Parquet, the sensors' CSV files, a store or a table of records.
+
+    If only the times from one to another are ``needed``, typed records of other times are skipped.
+    """
     if path.endswith((".csv", ".csv.gz")) or Files(spark, path).exists(f"{path}/*.csv*"):
         return csv_files.as_log(csv_files.read_lines(spark, path))
-    for table in (traffic_store(spark, path), Table(spark, path)):
-        if table.exists():
-            return as_log(read_input(spark, table.path, CLEAN_RECORD))
+    if table := _kept_table(spark, path):
+        records = table.read()
+        check_schema(records, CLEAN_RECORD, path)
+        return as_log(between(records, *needed) if needed else records)
     return read_input(spark, path, TRAFFIC_LOG)
 
 
@@ -79,16 +94,53 @@ def read_profiles(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_input(
-    spark: SparkSession, path: str, schema: Schema, max_files_per_batch: int | None = None
+    spark: SparkSession, source: Stream, schema: Schema, limits: Mapping[str, int] | None = None
 ) -> DataFrame:
-    """Read the Parquet files at ``path`` as a stream: those present, then those that arrive."""
+    """A stream under ``schema``, which it is checked against.
+
+    A path gives the files present and then those that arrive, within the file source's ``limits``.
+    Of a table that a job keeps, only finished commits are read.
+    """
     use_utc(spark)
-    require_input(spark, path)
+    if isinstance(source, DataFrame):
+        if not source.isStreaming:
+            raise ValueError("a DataFrame that stands for a stream must come from readStream")
+        check_schema(source, schema, "the stream")
+        return source.select(*[F.col(name).cast(kind).alias(name) for name, kind in schema.items()])
+    require_input(spark, source)
+    pattern = _stream_pattern(spark, source)
+    try:
+        table = _kept_table(spark, source)
+        present = table.read() if table else spark.read.parquet(pattern, recursiveFileLookup=True)
+        check_schema(present, schema, source)
+    except AnalysisException as problem:
+        if problem.getCondition() not in _NO_FILES_YET:
+            raise
+    reader = spark.readStream.schema(ddl(schema)).options(**limits or {})
+    # By default Spark would overlook a file that is a week older than the newest.
+    return reader.option("maxFileAge", "36500d").parquet(pattern, recursiveFileLookup=True)
+
+
+def _kept_table(spark: SparkSession, path: str) -> Table | None:
+    candidates = traffic_store(spark, path), Table(spark, path)
+    return next((table for table in candidates if table.exists()), None)
+
+
+def _stream_pattern(spark: SparkSession, path: str) -> str:
+    """What Spark's file source should list; it takes a folder or a pattern, but no lone file."""
     if Files(spark, path).is_file(path):
-        # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(path)
+        return f"{folder}{slash}{{{name}}}"
+    if unfinished := Table(spark, path).unfinished():
+        numbers = [name.removeprefix("commit=").partition("-")[0] for name in unfinished]
+        return f"{path}/commit={{{','.join(_all_numbers_but(numbers))}}}*"
+    return path
+
+
+def _all_numbers_but(numbers: list[str]) -> Iterator[str]:
+    """Glob patterns for the beginnings of all other numbers with as many digits."""
+    if digits := sorted({number[0] for number in numbers if number}):
+        yield f"[^{''.join(digits)}]"
+    for digit in digits:
+        rests = [number[1:] for number in numbers if number[0] == digit]
+        yield from (digit + pattern for pattern in _all_numbers_but(rests))

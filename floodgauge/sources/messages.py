@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.functions.json_text import (
     complete_document,
-    from_member,
+    member_text,
     object_type,
     parse_document,
 )
@@ -58,21 +58,25 @@ def decode_payload(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     place of an envelope column of the same name.
     """
     is_string = F.col("payload").rlike(r'^\s*"')
+    kinds = {name: WIRE_RECORD[name] for name in fields}
     documents = computed_once(
-        _object=F.when(~is_string, parse_document("payload", object_type(fields))),
+        _object=F.when(~is_string, parse_document("payload", object_type(kinds))),
         _string=F.when(is_string, parse_document("payload", "string")),
     )
-    members = complete_document("_object")
+    is_object = complete_document("_object").isNotNull()
+    members = [
+        F.expr(member_text(f"_object.document.{name}", kinds[name])).alias(name) for name in fields
+    ]
     printed = F.concat(F.lit("\n"), complete_document("_string"))
     is_printed = F.col("_printed").isNotNull()
-    form = F.when(is_printed, "printed").when(members.isNotNull(), "object").otherwise("unreadable")
+    form = F.when(is_printed, "printed").when(is_object, "object").otherwise("unreadable")
     lines = F.struct(*[_printed_value(name).alias(name) for name in fields])
-    texts = F.when(is_printed, lines).otherwise(members)
+    texts = F.when(is_printed, lines).when(is_object, F.struct(*members))
     return (
         messages.select("*", documents)
         .select("*", computed_once(_printed=printed))
         .select("*", computed_once(payload_form=form, _texts=texts))
-        .withColumns({name: from_member(f"_texts.{name}", WIRE_RECORD[name]) for name in fields})
+        .withColumns({name: from_text(f"_texts.{name}", kinds[name]) for name in fields})
         .drop("_object", "_string", "_printed", "_texts")
     )
 

@@ -1,9 +1,9 @@
 """Result tables: folders of plain Parquet that change only by whole commits.
 
-Every write goes to a new ``commit=...`` subfolder and counts once Spark has put its ``_SUCCESS``
-marker there. Readers therefore never see half a write, a failed job leaves the table as it was,
-and nothing is ever overwritten or deleted. A commit may carry a label, and a label is committed at
-most once, which is what makes a replayed micro-batch harmless. A table has one writer at a time.
+Every write goes to a hidden draft, which becomes a ``commit=...`` subfolder once it is complete.
+Neither readers nor streams see half a write, a failed job leaves the table as it was, and nothing
+is ever overwritten or deleted. A commit may carry a label, and a label is committed at most once,
+which is what makes a replayed micro-batch harmless. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,29 +13,35 @@ import json
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from floodgauge.functions.periods import Periods, period_number
+from floodgauge.functions.times import HOUR
 from floodgauge.session import settings, use_utc
 from floodgauge.sources.files import Files
 
-# After this many commits a table that compacts itself is written out whole, to keep reads short.
-COMPACT_AFTER = 100
+# So many pieces of one generation are merged into one of the next. A row is thus rewritten a
+# logarithmic number of times, and only while its hour keeps changing.
+COMPACT_AFTER = 16
 
-_COMMIT_NAME = re.compile(r"commit=(?P<number>\d+)-(?P<kind>whole|part)-(?P<label>\w+)")
+_COMMIT_NAME = re.compile(r"commit=(?P<number>\d+)-(?P<kind>whole|part|merge)-(?P<label>\w+)")
 _DESCRIPTION = "_table.json"
 _DELETED = "_deleted"
+_HOUR = "epoch_hour"
 
 
-@dataclass(frozen=True)
-class _Commit:
+class _Commit(NamedTuple):
+    """A ``merge`` is labelled with its generation, and replaces younger pieces of its hours."""
+
     path: str
     number: int
-    whole: bool
+    kind: str
     label: str
 
     @classmethod
@@ -43,14 +49,46 @@ class _Commit:
         name = _COMMIT_NAME.fullmatch(path.rpartition("/")[2])
         if not name:
             raise ValueError(f"not a commit folder; labels are letters, digits and '_': {path}")
-        return cls(path, int(name["number"]), name["kind"] == "whole", name["label"])
+        return cls(path, int(name["number"]), name["kind"], name["label"])
+
+
+class _Piece(NamedTuple):
+    """What one commit holds of one hour, or of a table without hours."""
+
+    commit: _Commit
+    path: str
+    generation: int
+
+
+@dataclass
+class _History:
+    """All commits, and the pieces that count for each hour."""
+
+    commits: list[_Commit] = field(default_factory=list)
+    labels: dict[str, _Commit] = field(default_factory=dict)
+    pieces: dict[int | None, list[_Piece]] = field(default_factory=dict)
+
+    def add(self, commit: _Commit, folders: dict[int | None, str]) -> None:
+        self.commits.append(commit)
+        if commit.kind != "merge":
+            self.labels[commit.label] = commit
+        if commit.kind == "whole":
+            self.pieces.clear()
+        for hour, path in folders.items():
+            pieces, generation = self.pieces.setdefault(hour, []), 0
+            if commit.kind == "merge":
+                generation = int(commit.label)
+                pieces[:] = [piece for piece in pieces if piece.generation >= generation]
+            pieces.append(_Piece(commit, path, generation))
 
 
 class Table:
     """The table at ``path``, as of first use and with its own commits since.
 
-    With ``keys`` it holds one row per key and takes upserts. Such a table compacts itself now and
-    then, and so does one with ``auto_compact``, which suits those that a job keeps reading.
+    With ``keys`` it holds one row per key and takes upserts. Such a table merges its small commits
+    now and then, and so does one with ``auto_compact``, which suits those that a job keeps reading.
+    With ``hourly_by``, a timestamp that is never null and among any keys, each hour lies apart, and
+    reading or merging some hours does not touch the others.
     """
 
     def __init__(
@@ -60,6 +98,7 @@ class Table:
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         auto_compact: bool = False,
+        hourly_by: str | None = None,
     ):
         use_utc(spark)
         self.spark = spark
@@ -67,18 +106,27 @@ class Table:
         self.keys = list(keys)
         self.partition_by = list(partition_by)
         self.auto_compact = auto_compact or bool(keys)
+        self.hourly_by = hourly_by
         self._files = Files(spark, self.path)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
         """An existing table, with the keys and partitions that it was last written with."""
-        table = cls(spark, path)
-        description = table._description(table._commits)
-        return cls(spark, path, description["keys"], description["partition_by"])
+        layout = cls(spark, path)._description()
+        del layout["schema"]
+        return cls(spark, path, **layout)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits)
+        return bool(self._history.commits)
+
+    def has(self, label: str) -> bool:
+        """Whether a commit with this label has been made."""
+        return label in self._history.labels
+
+    def holds_any(self, during: Periods) -> bool:
+        """Whether there are stored hours in these periods, which takes no reading."""
+        return bool(self._pieces(during))
 
     def append(self, rows: DataFrame, label: str | None = None) -> str:
         """Add rows, and return the label they were committed under."""
@@ -93,112 +141,163 @@ class Table:
     ) -> None:
         """Insert or update rows by key, writing only these rows.
 
-        Keys that occur in ``instead_of`` but not in ``rows`` leave the table in the same commit.
+        ``instead_of`` names stored rows. Those that ``rows`` repeats are not written again, and
+        those whose keys it lacks leave the table in the same commit.
         """
         if not self.keys:
             raise ValueError(f"a table needs keys to take upserts: {self.path}")
         if instead_of is not None:
-            gone = instead_of.join(rows, self.keys, "left_anti").withColumn(_DELETED, F.lit(True))
-            rows = rows.unionByName(gone, allowMissingColumns=True)
+            values = F.struct(*rows.drop(*self.keys).columns)
+            rows = (
+                rows.select(*self.keys, values.alias("new"))
+                .join(instead_of.select(*self.keys, values.alias("old")), self.keys, "full")
+                .where(~F.col("new").eqNullSafe(F.col("old")))
+                .select(*self.keys, "new.*", F.when(F.isnull("new"), True).alias(_DELETED))
+                .select(*rows.columns, _DELETED)
+            )
         self._commit(rows, "part", label)
 
     def compact(self) -> None:
         """Rewrite the current content as one commit."""
         self.replace(self.read())
 
-    def read(self, where: Column | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        where: Column | None = None,
+        matching: DataFrame | None = None,
+        during: Periods | None = None,
+    ) -> DataFrame:
         """The current rows, or those that pass ``where`` and agree with a row of ``matching``.
 
-        Both narrow the scan before the versions of a key are compared. On a keyed table they must
-        therefore never accept an older version of a row and refuse a newer one, which holds for
-        any condition on the keys.
+        ``during`` restricts an hourly table by its timestamp. All three narrow the scan before the
+        versions of a key are compared. On a keyed table they must therefore never accept an older
+        version of a row and refuse a newer one, which holds for any condition on the keys.
         """
-        return self._read(self._current(), where, matching)
+        pieces = self._pieces(during)
+        rows = self._scan([piece.path for piece in pieces])
+        if during is not None:
+            rows = rows.where(during.holds(self.hourly_by))
+        if where is not None:
+            rows = rows.where(where)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+        return self._newest(rows, pieces).where(F.isnull(_DELETED)).drop(_DELETED)
 
     def read_commit(self, label: str) -> DataFrame:
         """The rows that were appended under ``label``."""
-        return self._read([commit for commit in self._commits if commit.label == label])
+        return self._scan([self._history.labels[label].path]).drop(_DELETED, "commit")
 
     def superseded(self) -> list[str]:
         """Commit folders that no new read needs, for a retention policy to remove.
 
         The newest append or upsert is never among them, since a replay may ask for its label.
         """
-        parts = [commit for commit in self._commits if not commit.whole]
-        needed = {*self._current(), *parts[-1:]}
-        return [commit.path for commit in self._commits if commit not in needed]
-
-    def _read(
-        self, commits: list[_Commit], where: Column | None = None, matching: DataFrame | None = None
-    ) -> DataFrame:
-        description = self._description(commits)
-        schema = StructType.fromJson(description["schema"])
-        columns = schema.fieldNames()
-        rows = (
-            self.spark.read.schema(schema.add(_DELETED, "boolean").add("commit", "string"))
-            .option("basePath", self.path)
-            .parquet(*[commit.path for commit in commits])
-        )
-        if where is not None:
-            rows = rows.where(where)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if description["keys"] and len(commits) > 1:
-            newest_first = Window.partitionBy(*description["keys"]).orderBy(F.desc("commit"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first))
-            rows = rows.where((F.col("_age") == 1) & F.col(_DELETED).isNull())
-        return rows.select(*columns)
-
-    def _description(self, commits: list[_Commit]) -> dict:
-        if not commits:
+        commits = self._history.commits
+        needed = {piece.commit for piece in self._pieces()}
+        needed |= {*{commit.kind: commit for commit in commits if commit.kind != "merge"}.values()}
+        return [commit.path for commit in commits if commit not in needed]
+
+    def unfinished(self) -> list[str]:
+        """The names of commit folders that lack the marker of a complete write."""
+        names = {path.rpartition("/")[2] for path in self._files.matching(f"{self.path}/commit=*")}
+        finished = self._files.matching(f"{self.path}/commit=*/_SUCCESS")
+        return sorted(names - {path.split("/")[-2] for path in finished})
+
+    def _pieces(self, during: Periods | None = None) -> list[_Piece]:
+        return [
+            piece
+            for hour, pieces in self._history.pieces.items()
+            if during is None or hour is None or during.touches_hour(hour)
+            for piece in pieces
+        ]
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._description()["schema"])
+        schema = schema.add(_DELETED, "boolean").add("commit", "string")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*paths or [self._history.commits[-1].path]).select(*schema.names)
+        return rows if paths else rows.limit(0)
+
+    def _newest(self, rows: DataFrame, pieces: list[_Piece]) -> DataFrame:
+        if len({piece.commit for piece in pieces}) > 1 and (keys := self._description()["keys"]):
+            newest_first = Window.partitionBy(*keys).orderBy(F.desc("commit"))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return rows.drop("commit", "_age")
+
+    def _description(self) -> dict:
+        if not self.exists():
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        return json.loads(self._files.read_text(f"{commits[-1].path}/{_DESCRIPTION}"))
+        return json.loads(self._files.read_text(f"{self._history.commits[-1].path}/{_DESCRIPTION}"))
 
-    def _folders(self, marker: str) -> list[_Commit]:
-        markers = self._files.matching(f"{self.path}/commit=*/{marker}")
-        return [_Commit.at(f"{self.path}/{found.split('/')[-2]}") for found in markers]
+    def _folders(self, commit: _Commit, hourly: bool) -> dict[int | None, str]:
+        if not hourly:
+            return {None: commit.path}
+        hours = [path.rpartition("=")[2] for path in self._files.matching(f"{commit.path}/*=*")]
+        return {int(hour): f"{commit.path}/{_HOUR}={hour}" for hour in hours}
 
     @cached_property
-    def _commits(self) -> list[_Commit]:
-        return self._folders("_SUCCESS")
+    def _history(self) -> _History:
+        history = _History()
+        markers = self._files.matching(f"{self.path}/commit=*/_SUCCESS")
+        hourly = bool(self.hourly_by) or self._files.exists(f"{self.path}/commit=*/{_HOUR}=*")
+        for marker in markers:
+            commit = _Commit.at(f"{self.path}/{marker.split('/')[-2]}")
+            history.add(commit, self._folders(commit, hourly))
+        return history
 
     @cached_property
     def _numbers(self) -> Iterator[int]:
         """Above those of all folders, finished or not, so a failed write is never continued."""
-        started = self._folders(_DESCRIPTION)
-        return itertools.count(started[-1].number + 1 if started else 0)
-
-    def _current(self) -> list[_Commit]:
-        wholes = [place for place, commit in enumerate(self._commits) if commit.whole]
-        return self._commits[max(wholes, default=0) :]
+        started = self._files.matching(f"{self.path}/commit=*")
+        return itertools.count(_Commit.at(started[-1]).number + 1 if started else 0)
 
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> str:
-        if label and any(commit.label == label for commit in self._commits):
-            return label
-        if self.auto_compact and kind == "part" and len(self._current()) > COMPACT_AFTER:
-            self.compact()
-        committed = self._commits
-        # An interrupted write may have finished all the same, so after one the list is read anew.
-        del self._commits
         label = label or uuid.uuid4().hex[:12]
+        if not self.has(label):
+            if self.auto_compact and kind == "part":
+                self._merge_full_generations()
+            self._write(rows, kind, label)
+        return label
+
+    def _merge_full_generations(self) -> None:
+        for generation in itertools.count(1):
+            young = (
+                [piece for piece in pieces if piece.generation < generation]
+                for pieces in self._history.pieces.values()
+            )
+            due = [piece for pieces in young if len(pieces) >= COMPACT_AFTER for piece in pieces]
+            if not due:
+                return
+            rows = self._newest(self._scan([piece.path for piece in due]), due)
+            self._write(rows, "merge", str(generation))
+
+    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         commit = _Commit.at(f"{self.path}/commit={next(self._numbers):010d}-{kind}-{label}")
+        draft = f"{self.path}/_draft-{uuid.uuid4().hex[:12]}"
         description = {
             "schema": rows.drop(_DELETED).schema.jsonValue(),
             "keys": self.keys,
             "partition_by": self.partition_by,
+            "hourly_by": self.hourly_by,
         }
-        self._files.create_text(f"{commit.path}/{_DESCRIPTION}", json.dumps(description))
+        partitions = self.partition_by
+        if self.hourly_by:
+            partitions = [_HOUR, *partitions]
+            rows = rows.withColumn(_HOUR, period_number(HOUR, self.hourly_by))
+        if self.hourly_by or kind == "merge":
+            rows = rows.hint("rebalance", *partitions)
         # Spark's default timestamp encoding has no statistics, so time filters would skip nothing.
         micros = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
         with settings(rows.sparkSession, micros):
-            (
-                rows.write.mode("append")
-                .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-                .partitionBy(*self.partition_by)
-                .parquet(commit.path)
-            )
-        self._commits = [*committed, commit]
-        return label
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.partitionBy(*partitions).parquet(draft)
+        self._files.create_text(f"{draft}/{_DESCRIPTION}", json.dumps(description))
+        history = self._history
+        # An interrupted rename may have happened all the same, so after one the list is read anew.
+        del self._history
+        self._files.rename(draft, commit.path)
+        history.add(commit, self._folders(commit, bool(self.hourly_by)))
+        self._history = history
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodgauge.functions.times import DAY, HOUR, time_text
+from floodgauge.functions.times import DAY, HOUR, instant, time_text
 from floodgauge.schemas import CLEAN_RECORD, RECORD_FIELDS
 from floodgauge.sources.table import Table
 
@@ -22,6 +24,15 @@ def partition_start() -> Column:
     return F.unix_date("event_date").cast("bigint") * DAY + F.col("event_hour") * HOUR
 
 
+def between(records: DataFrame, first: datetime, last: datetime) -> DataFrame:
+    """The typed records from one time to another, both included. A store skips other hours."""
+    ends = instant(first), instant(last)
+    if set(_PARTITIONS) <= set(records.columns):
+        start, end = map(F.unix_seconds, ends)
+        records = records.where((partition_start() > start - HOUR) & (partition_start() <= end))
+    return records.where(F.col("ts").between(*ends))
+
+
 def as_log(records: DataFrame) -> DataFrame:
     """Typed records in the layout of the raw log, so that any log analysis runs on them."""
     return records.select(time_text("ts").alias("event_time"), *RECORD_FIELDS)

@@ -1,8 +1,10 @@
 """Structured Streaming jobs.
 
-Messages arrive hours late, and every one of them has to count. The jobs therefore put no watermark
-on event time. Spark's state store only remembers which messages were seen, bounded by a watermark
-on the broker's arrival clock. Running results live in tables, and each micro-batch merges into the
-rows it touches, however old they are. Every commit carries its batch's label, so a batch that is
-replayed after a failure changes nothing twice.
+Messages arrive hours late, and every one of them has to count, so the jobs use no watermark. The
+ids of the messages seen and all running results live in tables, and each micro-batch merges into
+the rows it touches, however old they are. Every commit carries its batch's label, so a batch that
+is replayed after a failure changes nothing twice.
+
+Wherever a job takes a stream, that is a path of Parquet files or any streaming DataFrame with the
+stream's columns.
 """

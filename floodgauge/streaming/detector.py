@@ -3,34 +3,40 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions import rules
 from floodgauge.functions.times import instant, seconds_between
-from floodgauge.operators.schedule import with_known_window
-from floodgauge.schemas import TRAFFIC_MESSAGES, ddl
+from floodgauge.operators.schedule import Plan, with_announcement
 from floodgauge.session import cached
-from floodgauge.sources.alerts import alert_document
+from floodgauge.sources.alerts import decode_alerts
+from floodgauge.sources.inputs import Stream
 from floodgauge.sources.messages import DETECTOR_FIELDS, decode_payload, is_readable, open_envelope
 from floodgauge.sources.table import Table, read_table
-from floodgauge.streaming import runner, source_state
+from floodgauge.streaming import expiry, runner, source_state
+from floodgauge.streaming.arrivals import ArrivalHistory
+from floodgauge.streaming.backlog import Stretch, stretches
+from floodgauge.streaming.live_rules import HISTORY_RULES, LIVE_RULES, raise_alerts
 from floodgauge.streaming.runner import CATCH_UP, Batch, RunOptions
 from floodgauge.thresholds import CODED, Thresholds
 
 logger = logging.getLogger(__name__)
 
-LIVE_RULES = (rules.HIGH_REQUEST_RATE, rules.PORT_SCAN, *rules.SIGNATURE_RULES, rules.KNOWN_WINDOW)
 
-# What an alert's metrics show beside the measure and its threshold.
-_EVIDENCE = ("flags", "http_method", "window_id")
-# An alert's id is its message's id with the rule's position in the lowest bits.
-_RULE_BITS = 3
-_NOT_STARTED = Row(clock=None, total_records=0, total_alerts=0)
+class _Counters(NamedTuple):
+    """The global counters after a batch, and the greatest arrival so far in microseconds."""
+
+    batch_no: int = -1
+    total_records: int = 0
+    total_alerts: int = 0
+    clock: int | None = None
 
 
 @dataclass(frozen=True)
@@ -47,45 +53,56 @@ class DetectorReport:
 
 
 class Detector:
-    """Applies the ``enabled`` rate, port, signature and known-window rules to a message stream.
+    """Applies the ``enabled`` rules to a message stream, message by message.
 
-    Arrival time is its clock, so a replay raises the same alerts as the live run did. A message
-    read after the clock has passed its arrival time counts as arriving then. Under ``output_dir``
-    it keeps:
+    Arrival time is its clock, and it works off whatever is waiting in the order of arrival. A
+    replay therefore raises the same alerts as the live run, whatever the files and batch sizes. A
+    message that is only delivered after later ones have been judged keeps its own arrival time and
+    is counted in ``progress`` as out of order. The ``schedule`` is a table of announced windows or
+    a daily plan. Under ``output_dir`` the detector keeps:
 
     * ``alerts``: the alert stream, ``message_id`` and ``alert_json``, with typed columns beside;
-    * ``state``: the entries of each source that are still alive;
-    * ``progress``: one row per micro-batch, with the global counters.
+    * ``state``: each source's entries, written when it sends and swept of expired ones hourly;
+    * ``progress``: one row per batch, with the global counters.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        stream_path: str,
+        stream: Stream,
         output_dir: str,
-        schedule: DataFrame | None = None,
+        schedule: DataFrame | Plan | None = None,
         thresholds: Thresholds = CODED,
         enabled: Collection[rules.Rule] = LIVE_RULES,
-        measure_backlog: bool = False,
     ):
         self.spark = spark
-        self.stream_path = stream_path
+        self.stream = stream
         self.output_dir = output_dir
-        self.schedule = schedule
+        self.schedule = () if schedule is None else schedule
         self.thresholds = thresholds
         self.enabled = enabled
-        self.measure_backlog = measure_backlog
         self._alerts = Table(spark, f"{output_dir}/alerts")
-        self._state = Table(spark, f"{output_dir}/state")
-        self._progress = Table(spark, f"{output_dir}/progress", keys=["batch_no"])
+        self._state = Table(spark, f"{output_dir}/state", keys=["source_ip"])
+        self._progress = Table(spark, f"{output_dir}/progress", auto_compact=True)
+        self._history = ArrivalHistory(spark, output_dir, thresholds)
+        self._counters = _Counters()
 
     def run(self, options: RunOptions = CATCH_UP) -> DetectorReport:
         """Process the stream from where the last run stopped, or else from its start."""
-        before = self._counters()
-        envelopes = open_envelope(runner.message_stream(self.spark, self.stream_path, options))
+        before = self._counters = self._stored_counters()
+        all_files = replace(options, max_files_per_batch=None, max_bytes_per_batch=None)
+        envelopes = open_envelope(runner.message_stream(self.spark, self.stream, all_files))
         messages = decode_payload(envelopes, DETECTOR_FIELDS).drop("payload", "is_attack")
-        elapsed = runner.run(messages, self._process, self.output_dir, options).elapsed_seconds
-        after = self._counters()
+
+        def handle(batch: Batch) -> None:
+            began = batch.began
+            for stretch in stretches(batch, options.max_messages_per_batch):
+                if not self._state.has(stretch.label):
+                    self._process(stretch, began)
+                began = time.monotonic()
+
+        elapsed = runner.run_messages(messages, handle, self.output_dir, options).elapsed_seconds
+        after = self._counters
         records = after.total_records - before.total_records
         alerts = after.total_alerts - before.total_alerts
         report = DetectorReport(
@@ -105,9 +122,26 @@ class Detector:
         typed = read_table(self.spark, self._alerts.path).drop("message_id", "alert_json")
         return typed.withColumnRenamed("traffic_message_id", "message_id")
 
+    def published_alerts(self) -> DataFrame:
+        """The same alerts as any reader of the documents gets them, with their evidence."""
+        shown = ["threshold", "baseline_avg", "baseline_std", "attack_type"]
+        documents = read_table(self.spark, self._alerts.path).select("alert_json")
+        return decode_alerts(documents, [*shown, "window"], ["traffic_message_id"]).select(
+            F.col("traffic_message_id").alias("message_id"),
+            "alert_type",
+            "ts",
+            "source_ip",
+            "severity",
+            "confidence",
+            F.col("metric").cast("bigint").alias("metric"),
+            *shown,
+            "window",
+        )
+
     def live_state(self) -> DataFrame:
         """What is remembered about each source; entries that have expired are null."""
-        return read_table(self.spark, self._state.path).select(
+        stored, clock = read_table(self.spark, self._state.path), self._stored_counters().clock
+        return source_state.alive(stored, clock or 0).select(
             "source_ip",
             "request_count",
             "ports",
@@ -124,90 +158,77 @@ class Detector:
             }
         )
 
-    def _process(self, batch: Batch) -> None:
-        started = datetime.now(timezone.utc)
-        before = self._counters(below=batch.number)
-        arrival = F.greatest(F.unix_micros("received_at"), F.lit(before.clock))
-        messages = source_state.with_slices(batch.rows.withColumn("at", arrival))
-        clock = messages.agg(F.greatest(F.max("at"), F.lit(before.clock))).first()[0]
-        stored = self._state.read() if self._state.exists() else None
-        # The state is committed last: until then a replay starts from the same state again.
+    def _process(self, stretch: Stretch, began: float) -> None:
+        now, before = instant(datetime.now(timezone.utc)), self._counters
+        timed = stretch.rows.withColumn("at", F.unix_micros("received_at"))
+        seen = timed.agg(
+            F.count("*").alias("records"),
+            F.count_if(~is_readable()).alias("unreadable"),
+            F.count_if(F.col("at") < F.lit(before.clock)).alias("out_of_order"),
+            F.avg(seconds_between("ts", "received_at")).alias("delivery_seconds"),
+            F.greatest(F.max("at"), F.lit(before.clock)).alias("clock"),
+            # An arrival time in the future is a fault, which must not expire anybody's state.
+            F.max(F.when(F.col("received_at") <= now, F.col("at"))).alias("expire_at"),
+        ).first()
+        messages = source_state.with_slices(timed)
+        senders = messages.select("source_ip").distinct()
+        stored = self._state.read(matching=senders) if self._state.exists() else None
         with cached(source_state.advance(stored, messages)) as steps:
-            alerts = self._raise_alerts(source_state.with_counters(messages, steps), started)
-            self._alerts.append(alerts, batch.label)
-            self._progress.upsert(self._measure(batch, before, clock, started), batch.label)
-            self._state.replace(source_state.surviving_state(steps, clock or 0), batch.label)
-
-    def _raise_alerts(self, counted: DataFrame, detected_at: datetime) -> DataFrame:
-        requests, ports = F.col("request_count"), F.col("port_count")
-        tests = {
-            rules.HIGH_REQUEST_RATE: (requests > self.thresholds.requests, requests),
-            rules.PORT_SCAN: (ports > self.thresholds.ports, ports),
-            **{rule: (matches, None) for rule, matches in rules.signatures().items()},
-        }
-        alerts = {rule: rule.alert(*test) for rule, test in tests.items()}
-        if self.schedule is not None:
-            counted = with_known_window(counted, self.schedule)
-            known = F.col("known_alert_type")
-            alerts[rules.KNOWN_WINDOW] = rules.KNOWN_WINDOW.alert(known.isNotNull(), None, known)
-        raised = [F.lit(alerts.get(rule) if rule in self.enabled else None) for rule in LIVE_RULES]
-        limits = F.lit([self.thresholds.requests, self.thresholds.ports])
-        evidence = [name for name in _EVIDENCE if name in counted.columns]
-        metrics = F.struct("metric", F.get(limits, "rule").alias("threshold"), *evidence)
-        return (
-            counted.select("*", F.posexplode(F.array(*raised)).alias("rule", "alert"))
-            .where(F.col("alert").isNotNull())
-            .select("*", "alert.*")
-            .select(
-                F.shiftleft("message_id", _RULE_BITS).bitwiseOR(F.col("rule")).alias("message_id"),
-                alert_document(instant(detected_at), metrics).alias("alert_json"),
-                F.col("message_id").alias("traffic_message_id"),
-                "alert_type",
-                "ts",
-                "source_ip",
-                "severity",
-                "confidence",
-                "metric",
-            )
+            if any(rule in self.enabled for rule in HISTORY_RULES):
+                self._history.record(stretch)
+                messages = self._history.annotate(messages, stretch)
+            judged = with_announcement(source_state.with_counters(messages, steps), self.schedule)
+            alerts = raise_alerts(judged, self.thresholds, self.enabled, now)
+            self._alerts.append(alerts, stretch.label)
+            if not self._progress.has(stretch.label):
+                self._record_progress(stretch, seen, now, began)
+            # The state is committed last: until then a replay starts from the same state again.
+            changed = source_state.final_state(steps)
+            self._save_state(changed, stretch.label, before.clock, seen.expire_at)
+
+    def _save_state(
+        self, changed: DataFrame, label: str, previous: int | None, clock: int | None
+    ) -> None:
+        """Write the senders' state, and all that is alive only when the clock enters a new hour."""
+        lifetime = expiry.FIRST_SEEN_LIFETIME
+        if clock is not None and (previous is None or clock // lifetime != previous // lifetime):
+            if self._state.exists():
+                changed = changed.union(self._state.read().join(changed, "source_ip", "left_anti"))
+            self._state.replace(source_state.alive(changed, clock), label)
+        else:
+            self._state.upsert(changed, label)
+
+    def _record_progress(self, stretch: Stretch, seen: Row, started: Column, began: float) -> None:
+        before, alerts = self._counters, self._alerts.read_commit(stretch.label).count()
+        after = _Counters(
+            before.batch_no + 1,
+            before.total_records + seen.records,
+            before.total_alerts + alerts,
+            seen.clock,
         )
-
-    def _measure(
-        self, batch: Batch, before: Row, clock: int | None, started: datetime
-    ) -> DataFrame:
-        alerts = self._alerts.read_commit(batch.label).count()
-        stream_time = F.timestamp_micros(F.lit(clock).cast("bigint"))
         counts = {
-            "records": batch.size,
+            "records": seen.records,
             "alerts": alerts,
-            "total_records": before.total_records + batch.size,
-            "total_alerts": before.total_alerts + alerts,
-            "backlog_records": self._backlog(stream_time) if self.measure_backlog else None,
+            "total_records": after.total_records,
+            "total_alerts": after.total_alerts,
+            "backlog_records": stretch.waiting,
+            "unreadable_records": seen.unreadable,
+            "out_of_order_records": seen.out_of_order,
         }
-        elapsed = (datetime.now(timezone.utc) - started).total_seconds()
-        return batch.rows.agg(
-            F.lit(batch.number).cast("bigint").alias("batch_no"),
-            instant(started).alias("started_at"),
-            stream_time.alias("stream_time"),
+        row = self.spark.range(1, numPartitions=1).select(
+            F.lit(after.batch_no).cast("bigint").alias("batch_no"),
+            started.alias("started_at"),
+            F.timestamp_micros(F.lit(after.clock).cast("bigint")).alias("stream_time"),
             *[F.lit(count).cast("bigint").alias(name) for name, count in counts.items()],
-            F.count_if(~is_readable()).alias("unreadable_records"),
-            F.avg(seconds_between("ts", "received_at")).alias("mean_delivery_seconds"),
-            F.lit(batch.read_seconds + elapsed).alias("processing_seconds"),
-        )
-
-    def _backlog(self, stream_time: Column) -> int:
-        """The deliveries that are waiting. This lists the whole stream, hence it is optional."""
-        reader = self.spark.read.schema(ddl(TRAFFIC_MESSAGES))
-        deliveries = reader.parquet(self.stream_path, recursiveFileLookup=True)
-        return deliveries.where(F.col("received_at") > stream_time).count()
-
-    def _counters(self, below: int | None = None) -> Row:
-        """The clock and the global counters after the last batch, or the last one ``below``."""
-        if not self._progress.exists():
-            return _NOT_STARTED
-        latest = (
-            self._progress.read(None if below is None else F.col("batch_no") < below)
-            .orderBy(F.desc("batch_no"))
-            .select(F.unix_micros("stream_time").alias("clock"), "total_records", "total_alerts")
-            .first()
+            F.lit(seen.delivery_seconds).cast("double").alias("mean_delivery_seconds"),
+            F.lit(time.monotonic() - began).alias("processing_seconds"),
         )
-        return latest or _NOT_STARTED
+        self._progress.append(row, stretch.label)
+        self._counters = after
+
+    def _stored_counters(self) -> _Counters:
+        progress = Table(self.spark, self._progress.path)
+        if not progress.exists():
+            return _Counters()
+        rows = progress.read().withColumn("clock", F.unix_micros("stream_time"))
+        return _Counters(*rows.agg(F.max(F.struct(*_Counters._fields))).first()[0])

@@ -132,6 +132,9 @@ def _steps(summaries: Iterable[Summary]) -> Iterator[tuple]:
                 alive = {name: value for name, value in summary.state.items() if value is not None}
                 state = SourceState(**alive)
             else:
+                # Messages from long before the stored ones, such as a backfill, are counted afresh.
+                if max(summary.instants) < state.last_request - COUNT_LIFETIME:
+                    state = SourceState()
                 requests, ports = state.step_requests(summary), state.step_ports(summary)
                 yield source_ip, summary.slice_no, requests, *ports, None
         yield source_ip, *[None] * 5, vars(state) | {"ports": sorted(state.ports)}

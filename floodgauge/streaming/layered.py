@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floodgauge.functions.periods import Periods, minutes_in
 from floodgauge.functions.times import MINUTE, minute_start
 from floodgauge.operators import layered
-from floodgauge.sources.inputs import read_schedule
+from floodgauge.sources.inputs import Stream, read_schedule
 from floodgauge.sources.table import Table
 from floodgauge.streaming import runner
 from floodgauge.streaming.runner import CATCH_UP, Batch, RunOptions, RunReport
@@ -16,7 +17,7 @@ from floodgauge.thresholds import DOCUMENTED, Thresholds
 
 def detect_in_arriving_files(
     spark: SparkSession,
-    log_path: str,
+    log_path: Stream,
     schedule_path: str,
     output_dir: str,
     thresholds: Thresholds = DOCUMENTED,
@@ -24,26 +25,38 @@ def detect_in_arriving_files(
 ) -> RunReport:
     """Keep ``alerts`` equal to what the batch job would raise over all files so far.
 
-    A row can only change alerts from its own minute on: through its source's counts, through the
-    baseline of the next minutes, or by proving that a later minute was not the source's first.
-    Each batch judges these minutes again and withdraws the alerts that no longer hold.
+    A row can change alerts in its own minute, through the baseline in the next few, and in a later
+    minute that it proves not to be its source's first. Each batch judges just these minutes again,
+    writes the alerts that differ and withdraws those that no longer hold.
     """
     schedule = read_schedule(spark, schedule_path)
-    activity = Table(spark, f"{output_dir}/activity", auto_compact=True)
+    minute, reach = "minute_start", thresholds.baseline_minutes * MINUTE
+    activity = Table(spark, f"{output_dir}/activity", auto_compact=True, hourly_by=minute)
     first_minutes = Table(spark, f"{output_dir}/first_minutes", keys=["source_ip"])
-    alerts = Table(spark, f"{output_dir}/alerts", keys=layered.ALERT_KEY)
+    alerts = Table(spark, f"{output_dir}/alerts", layered.ALERT_KEY, hourly_by=minute)
 
     def handle(batch: Batch) -> None:
         activity.append(layered.activity(batch.rows, schedule), batch.label)
-        firsts = batch.rows.groupBy("source_ip").agg(F.min(minute_start()).alias("first_minute"))
-        firsts = runner.with_stored(firsts, first_minutes).groupBy("source_ip")
-        first_minutes.upsert(firsts.agg(F.min("first_minute").alias("first_minute")), batch.label)
+        first_minutes.upsert(_earlier_first_minutes(batch.rows, first_minutes), batch.label)
+        (displaced,) = first_minutes.read_commit(batch.label).agg(minutes_in("displaced")).first()
 
-        touched = batch.within_reach("minute_start", MINUTE)
-        sampled = batch.within_reach("minute_start", (thresholds.baseline_minutes + 1) * MINUTE)
-        judged = layered.judge_minutes(activity.read(sampled), thresholds, first_minutes.read())
-        earlier = alerts.read(touched) if alerts.exists() else None
-        alerts.upsert(layered.alert_rows(judged.where(touched)), batch.label, instead_of=earlier)
+        touched = batch.events.widened(after=reach) | Periods.of(displaced)
+        counts = activity.read(during=touched.widened(before=reach))
+        firsts = first_minutes.read(matching=counts.select("source_ip").distinct())
+        judged = layered.judge_minutes(counts, thresholds, firsts).where(touched.holds(minute))
+        earlier = alerts.read(during=touched) if alerts.exists() else None
+        alerts.upsert(layered.alert_rows(judged), batch.label, instead_of=earlier)
 
     rows = layered.inspect(runner.log_stream(spark, log_path, options))
     return runner.run(rows, handle, output_dir, options)
+
+
+def _earlier_first_minutes(rows: DataFrame, known: Table) -> DataFrame:
+    """The sources whose ``first_minute`` is new or moves back, and the minute it ``displaced``."""
+    firsts = rows.groupBy("source_ip").agg(F.min(minute_start()).alias("first_minute"))
+    if not known.exists():
+        return firsts.withColumn("displaced", F.lit(None).cast("timestamp"))
+    stored = known.read(matching=firsts.select("source_ip")).select("source_ip", "first_minute")
+    return firsts.join(stored.toDF("source_ip", "displaced"), "source_ip", "left").where(
+        F.isnull("displaced") | (F.col("first_minute") < F.col("displaced"))
+    )

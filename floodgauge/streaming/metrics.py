@@ -19,25 +19,27 @@ from floodgauge.functions.validity import is_valid_source
 from floodgauge.functions.values import or_unknown
 from floodgauge.operators import cleaning
 from floodgauge.schemas import TRAFFIC_MESSAGES
-from floodgauge.sources.inputs import read_log
+from floodgauge.sources.inputs import Stream, read_log
 from floodgauge.sources.messages import decode_payload
 from floodgauge.sources.table import Table, read_table
 from floodgauge.streaming import runner
-from floodgauge.streaming.runner import CATCH_UP, Batch, RunOptions, RunReport
+from floodgauge.streaming.runner import CATCH_UP, DELIVERY, Batch, RunOptions, RunReport
 
 
 def keep_minute_metrics(
-    spark: SparkSession, stream_path: str, output_dir: str, options: RunOptions = CATCH_UP
+    spark: SparkSession, stream_path: Stream, output_dir: str, options: RunOptions = CATCH_UP
 ) -> RunReport:
     """Keep ``metrics``: one row per minute with volume, protocols, bytes and distinct sources.
 
     ``minute_sources`` lists who has been counted in each minute, which makes the distinct count
     exact and additive without a set per minute.
     """
-    metrics = Table(spark, f"{output_dir}/metrics", keys=["minute_start"])
-    counted = Table(spark, f"{output_dir}/minute_sources", auto_compact=True)
+    metrics = Table(spark, f"{output_dir}/metrics", ["minute_start"], hourly_by="minute_start")
+    counted = Table(
+        spark, f"{output_dir}/minute_sources", auto_compact=True, hourly_by="minute_start"
+    )
     decoded = decode_payload(runner.timed_messages(spark, stream_path, options), ["bytes_sent"])
-    messages = decoded.select("ts", "source_ip", "protocol", "is_attack", "bytes_sent")
+    messages = decoded.select(*DELIVERY, "ts", "source_ip", "protocol", "is_attack", "bytes_sent")
 
     def handle(batch: Batch) -> None:
         volume = batch.rows.groupBy(minute_start()).agg(
@@ -48,12 +50,11 @@ def keep_minute_metrics(
             F.lit(0).alias("sources"),
             F.sum("bytes_sent").alias("bytes_sent"),
         )
-        recent = batch.within_reach("minute_start", MINUTE)
         fresh = batch.rows.select(minute_start(), "source_ip").where(is_valid_source()).distinct()
         if counted.exists():
-            fresh = fresh.join(counted.read(recent), fresh.columns, "left_anti")
+            fresh = fresh.join(counted.read(during=batch.events), fresh.columns, "left_anti")
         merged = (
-            runner.with_stored(volume, metrics, recent)
+            runner.with_stored(volume, metrics, batch.events)
             .unionByName(fresh.withColumn("sources", F.lit(1)), allowMissingColumns=True)
             .groupBy("minute_start")
             .agg(*[total(name).alias(name) for name in volume.columns[1:]])
@@ -62,12 +63,12 @@ def keep_minute_metrics(
         metrics.upsert(merged, batch.label)
         counted.append(fresh, batch.label)
 
-    return runner.run(messages, handle, output_dir, options)
+    return runner.run_messages(messages, handle, output_dir, options)
 
 
 def track_late_messages(
     spark: SparkSession,
-    stream_path: str,
+    stream_path: Stream,
     output_dir: str,
     allowed_delay_seconds: float = FIVE_MINUTES,
     options: RunOptions = CATCH_UP,
@@ -76,14 +77,16 @@ def track_late_messages(
 
     Lateness is arrival time minus event time, so it does not depend on how the stream is read.
     """
-    corrections = Table(spark, f"{output_dir}/corrections", keys=["minute_start"])
+    corrections = Table(
+        spark, f"{output_dir}/corrections", ["minute_start"], hourly_by="minute_start"
+    )
     late_messages = Table(spark, f"{output_dir}/late_messages")
     delay = seconds_between("ts", "received_at")
     is_late = delay > allowed_delay_seconds
     messages = (
         cleaning.with_ts(runner.message_stream(spark, stream_path, options))
         .where(F.col("ts").isNotNull())
-        .select("ts", "received_at", F.when(is_late, F.struct(*TRAFFIC_MESSAGES)).alias("late"))
+        .select(*DELIVERY, "ts", F.when(is_late, F.struct(*TRAFFIC_MESSAGES)).alias("late"))
     )
 
     def handle(batch: Batch) -> None:
@@ -96,7 +99,7 @@ def track_late_messages(
             F.max(delay).alias("max_delay_seconds"),
         )
         merged = (
-            runner.with_stored(changes, corrections, batch.within_reach("minute_start", MINUTE))
+            runner.with_stored(changes, corrections, batch.events)
             .groupBy("minute_start")
             .agg(
                 *[F.sum(name).alias(name) for name in changes.columns if name.endswith("_records")],
@@ -105,30 +108,33 @@ def track_late_messages(
         )
         corrections.upsert(merged, batch.label)
 
-    return runner.run(messages, handle, output_dir, options)
+    return runner.run_messages(messages, handle, output_dir, options)
 
 
 def keep_baseline_mix(
-    spark: SparkSession, stream_path: str, output_dir: str, options: RunOptions = CATCH_UP
+    spark: SparkSession, stream_path: Stream, output_dir: str, options: RunOptions = CATCH_UP
 ) -> RunReport:
-    """Keep ``mix``: messages by protocol and by country in five-minute windows, one per minute.
-
-    There are only a few counters per minute, so they stay in Spark's state for late messages.
-    """
-    mix = Table(spark, f"{output_dir}/mix", keys=["window_start", "dimension", "category"])
+    """Keep ``mix``: messages by protocol and by country in five-minute windows, one per minute."""
+    keys = ["window_start", "dimension", "category"]
+    mix = Table(spark, f"{output_dir}/mix", keys, hourly_by="window_start")
     categories = as_rows(
         {"dimension": name, "category": or_unknown(name)} for name in ("protocol", "country")
     )
     decoded = decode_payload(runner.timed_messages(spark, stream_path, options), ["country"])
-    counts = (
-        decoded.select("ts", categories)
-        .groupBy(F.window("ts", "5 minutes", "1 minute"), "dimension", "category")
-        .agg(F.count("*").alias("records"))
-        .select(F.col("window.start").alias("window_start"), "dimension", "category", "records")
-    )
-    return runner.run(
-        counts, lambda batch: mix.upsert(batch.rows, batch.label), output_dir, options, "update"
-    )
+    messages = decoded.select(*DELIVERY, "ts", "protocol", "country")
+
+    def handle(batch: Batch) -> None:
+        changes = (
+            batch.rows.select(minute_start(), categories)
+            .groupBy("minute_start", "dimension", "category")
+            .agg(F.count("*").alias("records"))
+            .withColumn("window_start", F.window("minute_start", "5 minutes", "1 minute")["start"])
+            .select(*keys, "records")
+        )
+        merged = runner.with_stored(changes, mix, batch.events.widened(before=FIVE_MINUTES))
+        mix.upsert(merged.groupBy(*keys).agg(F.sum("records").alias("records")), batch.label)
+
+    return runner.run_messages(messages, handle, output_dir, options)
 
 
 def baseline_mix(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -141,7 +147,7 @@ def baseline_mix(spark: SparkSession, output_dir: str) -> DataFrame:
 def keep_server_hours(
     spark: SparkSession,
     log_path: str,
-    stream_path: str,
+    stream_path: Stream,
     output_dir: str,
     options: RunOptions = CATCH_UP,
 ) -> RunReport:
@@ -149,17 +155,18 @@ def keep_server_hours(
 
     The first run loads it from the log; every run then merges the new messages into it.
     """
-    hours = Table(spark, f"{output_dir}/server_hours", keys=["hour_start", "dest_ip"])
+    keys = ["hour_start", "dest_ip"]
+    hours = Table(spark, f"{output_dir}/server_hours", keys, hourly_by="hour_start")
     if not hours.exists():
         hours.replace(_server_hours(cleaning.timed_rows(read_log(spark, log_path)), live=False))
     messages = runner.timed_messages(spark, stream_path, options).select(
-        "ts", "dest_ip", "is_attack"
+        *DELIVERY, "ts", "dest_ip", "is_attack"
     )
 
     def handle(batch: Batch) -> None:
         changes = _server_hours(batch.rows, live=True)
         merged = (
-            runner.with_stored(changes, hours, batch.within_reach("hour_start", HOUR))
+            runner.with_stored(changes, hours, batch.events.widened(before=HOUR - MINUTE))
             .groupBy(*hours.keys)
             .agg(
                 *[F.sum(name).alias(name) for name in changes.columns if name.endswith("records")],
@@ -168,7 +175,7 @@ def keep_server_hours(
         )
         hours.upsert(merged, batch.label)
 
-    return runner.run(messages, handle, output_dir, options)
+    return runner.run_messages(messages, handle, output_dir, options)
 
 
 def _server_hours(rows: DataFrame, live: bool) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from floodgauge.functions.stats import sorted_union
 from floodgauge.functions.times import MINUTE, period_start
 from floodgauge.operators.baseline import exceeds_baseline, requests_per_minute, rolling_baseline
+from floodgauge.sources.inputs import Stream
 from floodgauge.sources.messages import decode_payload
 from floodgauge.sources.table import Table, read_table
 from floodgauge.streaming import runner
-from floodgauge.streaming.runner import CATCH_UP, Batch, RunOptions, RunReport
+from floodgauge.streaming.runner import CATCH_UP, DELIVERY, Batch, RunOptions, RunReport
 from floodgauge.thresholds import DOCUMENTED, Thresholds
 
 SLIDE_SECONDS = 10
@@ -19,15 +20,16 @@ SLIDE_SECONDS = 10
 
 def keep_sliding_rates(
     spark: SparkSession,
-    stream_path: str,
+    stream_path: Stream,
     output_dir: str,
     thresholds: Thresholds = DOCUMENTED,
     options: RunOptions = CATCH_UP,
 ) -> RunReport:
     """Keep ``rates``: each source's requests and ports in one-minute windows every ten seconds."""
-    rates = Table(spark, f"{output_dir}/rates", keys=["source_ip", "window_start"])
+    keys = ["source_ip", "window_start"]
+    rates = Table(spark, f"{output_dir}/rates", keys, hourly_by="window_start")
     decoded = decode_payload(runner.attributed_messages(spark, stream_path, options), ["dest_port"])
-    messages = decoded.select("ts", "source_ip", "dest_port")
+    messages = decoded.select(*DELIVERY, "ts", "source_ip", "dest_port")
     window = F.window("slide", f"{MINUTE} seconds", f"{SLIDE_SECONDS} seconds")
 
     def handle(batch: Batch) -> None:
@@ -40,7 +42,7 @@ def keep_sliding_rates(
             .agg(F.sum("requests").alias("requests"), F.collect_set("dest_port").alias("port_list"))
         )
         merged = (
-            runner.with_stored(changes, rates, batch.within_reach("window_start", MINUTE))
+            runner.with_stored(changes, rates, batch.events.widened(before=MINUTE))
             .groupBy(*rates.keys)
             .agg(F.sum("requests").alias("requests"), sorted_union("port_list").alias("port_list"))
             .withColumn("ports", F.size("port_list").cast("bigint"))
@@ -48,33 +50,34 @@ def keep_sliding_rates(
         )
         rates.upsert(merged, batch.label)
 
-    return runner.run(messages, handle, output_dir, options)
+    return runner.run_messages(messages, handle, output_dir, options)
 
 
 def keep_baseline(
     spark: SparkSession,
-    stream_path: str,
+    stream_path: Stream,
     output_dir: str,
     thresholds: Thresholds = DOCUMENTED,
     options: RunOptions = CATCH_UP,
 ) -> RunReport:
     """Keep the requests per source and minute in ``source_minutes``, and their ``baseline``."""
-    counts = Table(spark, f"{output_dir}/source_minutes", keys=["source_ip", "minute_start"])
-    baseline = Table(spark, f"{output_dir}/baseline", keys=["minute_start"])
-    messages = runner.attributed_messages(spark, stream_path, options).select("ts", "source_ip")
+    minute, reach = "minute_start", thresholds.baseline_minutes * MINUTE
+    counts = Table(spark, f"{output_dir}/source_minutes", ["source_ip", minute], hourly_by=minute)
+    baseline = Table(spark, f"{output_dir}/baseline", [minute], hourly_by=minute)
+    attributed = runner.attributed_messages(spark, stream_path, options)
+    messages = attributed.select(*DELIVERY, "ts", "source_ip")
 
     def handle(batch: Batch) -> None:
-        touched = batch.within_reach("minute_start", MINUTE)
-        merged = runner.with_stored(requests_per_minute(batch.rows), counts, touched)
+        merged = runner.with_stored(requests_per_minute(batch.rows), counts, batch.events)
         counts.upsert(
             merged.groupBy(*counts.keys).agg(F.sum("requests").alias("requests")), batch.label
         )
-        sampled = batch.within_reach("minute_start", (thresholds.baseline_minutes + 1) * MINUTE)
-        baseline.upsert(
-            rolling_baseline(counts.read(sampled), thresholds).where(touched), batch.label
-        )
+        moved = batch.events.widened(after=reach)
+        sampled = counts.read(during=moved.widened(before=reach))
+        updates = rolling_baseline(sampled, thresholds).where(moved.holds(minute))
+        baseline.upsert(updates, batch.label)
 
-    return runner.run(messages, handle, output_dir, options)
+    return runner.run_messages(messages, handle, output_dir, options)
 
 
 def baseline_scores(spark: SparkSession, output_dir: str) -> DataFrame:

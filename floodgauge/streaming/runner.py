@@ -1,30 +1,37 @@
-"""Starting, bounding and resuming streaming jobs."""
+"""Starting, bounding and resuming streaming jobs, and handing them each message once."""
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodgauge.functions.times import MICROS, instant
+from floodgauge.functions.periods import Periods, minutes_in
 from floodgauge.functions.validity import is_valid_source
 from floodgauge.schemas import ALERT_MESSAGES, TRAFFIC_LOG, TRAFFIC_MESSAGES
 from floodgauge.session import cached, settings
 from floodgauge.sources.alerts import decode_alerts
-from floodgauge.sources.inputs import stream_input
+from floodgauge.sources.inputs import Stream, stream_input
 from floodgauge.sources.messages import open_envelope
 from floodgauge.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
+# What a stream of messages must keep for :func:`run_messages` to recognise redeliveries.
+DELIVERY = ["message_id", "received_at"]
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _STREAM_SETTINGS = {
-    # No output waits for the watermark, so expired ids can go with the next batch that has data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # The ids of all alerts are state, which belongs on disk and not on the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Decoding a whole payload in one generated method would be too long for the JIT to compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
@@ -34,19 +41,29 @@ _STREAM_SETTINGS = {
 class RunOptions:
     """How a job reads its input. By default it catches up with what is there and stops.
 
+    No limit on the size of a micro-batch changes a result.
+
     Attributes:
         follow: keep waiting for new files, looking every ``trigger_seconds``.
         time_limit_seconds: stop after this long; the next run repeats an unfinished batch.
-        max_files_per_batch: bound the size of a micro-batch.
-        redelivery_horizon: how far behind the newest arrival a first delivery may still be read.
-            Older message ids are forgotten. If it is empty, all of them are remembered.
+        max_files_per_batch: read a backlog of files this many at a time.
+        max_bytes_per_batch: or else in portions of about this size.
+        max_messages_per_batch: the limit for the detector, which must cut a backlog by arrival
+            time and not by file. Change it only between runs that finished their batches.
     """
 
     follow: bool = False
     time_limit_seconds: float | None = None
     trigger_seconds: float = 10
     max_files_per_batch: int | None = None
-    redelivery_horizon: str | None = "1 day"
+    max_bytes_per_batch: int | None = 16 << 30
+    max_messages_per_batch: int = 200_000_000
+
+    def file_limits(self) -> dict[str, int]:
+        """The options that tell Spark's file source how much to take at once."""
+        if self.max_files_per_batch:
+            return {"maxFilesPerTrigger": self.max_files_per_batch}
+        return {"maxBytesPerTrigger": self.max_bytes_per_batch} if self.max_bytes_per_batch else {}
 
 
 CATCH_UP = RunOptions()
@@ -63,112 +80,132 @@ class RunReport:
 
 @dataclass(frozen=True)
 class Batch:
-    """One cached micro-batch.
+    """One cached micro-batch, with the minutes of its ``events`` and of its ``arrivals``.
 
-    ``earliest`` is its least ``ts`` in microseconds, if it has any, and ``read_seconds`` is the
-    time it took to read, deduplicate and decode.
+    ``began`` is when reading it started, on the monotonic clock.
     """
 
     rows: DataFrame
     number: int
     size: int
-    earliest: int | None
-    read_seconds: float
+    events: Periods
+    arrivals: Periods
+    began: float
 
     @property
     def label(self) -> str:
         """The label of this batch's commits."""
         return f"batch{self.number}"
 
-    def within_reach(self, time_column: str, seconds: int) -> Column:
-        """Whether a stored time is at most ``seconds`` before the batch's earliest event.
-
-        This lets a merge skip all the history that the batch cannot change.
-        """
-        if self.earliest is None:
-            return F.lit(False)
-        return F.col(time_column) >= instant(self.earliest - seconds * MICROS)
 
+def message_stream(spark: SparkSession, source: Stream, options: RunOptions) -> DataFrame:
+    """The traffic messages as delivered, some of them more than once."""
+    return stream_input(spark, source, TRAFFIC_MESSAGES, options.file_limits())
 
-def message_stream(spark: SparkSession, path: str, options: RunOptions) -> DataFrame:
-    """The first delivery of each traffic message.
-
-    A redelivery repeats its arrival time, so one that comes after the horizon is refused as well.
-    Jobs decode after this shuffle, since a micro-batch often has fewer files than there are cores.
-    """
-    deliveries = stream_input(spark, path, TRAFFIC_MESSAGES, options.max_files_per_batch)
-    if options.redelivery_horizon:
-        deliveries = deliveries.withWatermark("received_at", options.redelivery_horizon)
-    return deliveries.dropDuplicates(["message_id", "received_at"])
 
+def timed_messages(spark: SparkSession, source: Stream, options: RunOptions) -> DataFrame:
+    """The deliveries with a valid time, with their envelopes typed."""
+    return open_envelope(message_stream(spark, source, options)).where(F.col("ts").isNotNull())
 
-def timed_messages(spark: SparkSession, path: str, options: RunOptions) -> DataFrame:
-    """The messages with a valid time, with their envelopes typed."""
-    return open_envelope(message_stream(spark, path, options)).where(F.col("ts").isNotNull())
 
+def attributed_messages(spark: SparkSession, source: Stream, options: RunOptions) -> DataFrame:
+    """The deliveries with a valid time and a valid source, with their envelopes typed."""
+    return timed_messages(spark, source, options).where(is_valid_source())
 
-def attributed_messages(spark: SparkSession, path: str, options: RunOptions) -> DataFrame:
-    """The messages with a valid time and a valid source, with their envelopes typed."""
-    return timed_messages(spark, path, options).where(is_valid_source())
 
-
-def alert_stream(spark: SparkSession, path: str, options: RunOptions) -> DataFrame:
+def alert_stream(spark: SparkSession, source: Stream, options: RunOptions) -> DataFrame:
     """The first delivery of each alert document, decoded.
 
-    Alerts carry no broker time that could be trusted with a watermark, so their ids are kept.
+    Alerts carry no arrival time under which their ids could be filed, so Spark's state keeps them.
     """
-    deliveries = stream_input(spark, path, ALERT_MESSAGES, options.max_files_per_batch)
+    deliveries = stream_input(spark, source, ALERT_MESSAGES, options.file_limits())
     return decode_alerts(deliveries.dropDuplicates(["message_id"]))
 
 
-def log_stream(spark: SparkSession, path: str, options: RunOptions) -> DataFrame:
+def log_stream(spark: SparkSession, source: Stream, options: RunOptions) -> DataFrame:
     """Raw log files as they arrive."""
-    return stream_input(spark, path, TRAFFIC_LOG, options.max_files_per_batch)
+    return stream_input(spark, source, TRAFFIC_LOG, options.file_limits())
 
 
-def with_stored(
-    changes: DataFrame, table: Table, where: Column | None = None, by: list[str] | None = None
-) -> DataFrame:
-    """``changes`` and the stored rows that share their keys, or only the columns ``by``."""
+def with_stored(changes: DataFrame, table: Table, during: Periods | None = None) -> DataFrame:
+    """``changes`` and the stored rows that share their keys, all of which lie in ``during``."""
     if not table.exists():
         return changes
-    stored = table.read(where, matching=changes.select(*(by or table.keys)).distinct())
+    stored = table.read(matching=changes.select(*table.keys), during=during)
     return changes.unionByName(stored.select(*changes.columns))
 
 
 def run(
-    stream: DataFrame,
-    handle: Callable[[Batch], None],
-    output_dir: str,
-    options: RunOptions,
-    output_mode: str = "append",
+    stream: DataFrame, handle: Callable[[Batch], None], output_dir: str, options: RunOptions
 ) -> RunReport:
     """Give each micro-batch of ``stream`` to ``handle``, resuming where the last run stopped.
 
     The checkpoint lies in ``output_dir`` beside the tables whose commits it numbers; the two are
     only valid together.
     """
+    return _run(stream, _opened, handle, output_dir, options)
+
+
+def run_messages(
+    stream: DataFrame, handle: Callable[[Batch], None], output_dir: str, options: RunOptions
+) -> RunReport:
+    """:func:`run` with only the first delivery of each message, however late either comes.
+
+    A redelivery repeats its arrival time. The ids in ``seen`` are filed under that hour, so a batch
+    reads just the hours that it has arrivals in. Alerts may share the stream: they keep their
+    ``message_id`` and have no arrival time.
+    """
+    seen = Table(
+        stream.sparkSession, f"{output_dir}/seen", auto_compact=True, hourly_by="received_at"
+    )
+
+    @contextmanager
+    def first_deliveries(rows: DataFrame, number: int, began: float) -> Iterator[Batch]:
+        with _opened(rows.distinct(), number, began) as delivered, ExitStack() as stack:
+            batch = delivered
+            if seen.holds_any(delivered.arrivals):
+                earlier = seen.read(during=delivered.arrivals)
+                unseen = delivered.rows.join(earlier, DELIVERY, "left_anti")
+                batch = stack.enter_context(_opened(unseen, number, began))
+            yield batch
+            # Until this last commit, a replay finds the same messages new again.
+            seen.append(batch.rows.select(*DELIVERY).dropna(), batch.label)
+
+    return _run(stream, first_deliveries, handle, output_dir, options)
+
+
+@contextmanager
+def _opened(rows: DataFrame, number: int, began: float) -> Iterator[Batch]:
+    minutes = [
+        minutes_in(name) if name in rows.columns else F.array() for name in ("ts", "received_at")
+    ]
+    with cached(rows):
+        size, events, arrivals = rows.agg(F.count("*"), *minutes).first()
+        yield Batch(rows, number, size, Periods.of(events), Periods.of(arrivals), began)
+
+
+def _run(
+    stream: DataFrame,
+    open_batch: Callable[[DataFrame, int, float], AbstractContextManager[Batch]],
+    handle: Callable[[Batch], None],
+    output_dir: str,
+    options: RunOptions,
+) -> RunReport:
     spark = stream.sparkSession
     started = time.monotonic()
     sizes: list[int] = []
     # Spark turns adaptive execution off for stateful streams, but the merges are batch queries.
     adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
-    earliest = F.min(F.unix_micros("ts")) if "ts" in stream.columns else F.lit(None)
 
     def on_batch(rows: DataFrame, number: int) -> None:
         began = time.monotonic()
-        with cached(rows):
-            size, first = rows.agg(F.count("*"), earliest).first()
-            with settings(rows.sparkSession, adaptive):
-                handle(Batch(rows, number, size, first, time.monotonic() - began))
-        sizes.append(size)
-        logger.info("%s: batch %d had %d rows", output_dir, number, size)
-
-    writer = (
-        stream.writeStream.foreachBatch(on_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
-    )
+        with settings(rows.sparkSession, adaptive), open_batch(rows, number, began) as batch:
+            handle(batch)
+        sizes.append(batch.size)
+        logger.info("%s: batch %d had %d rows", output_dir, number, batch.size)
+
+    writer = stream.writeStream.foreachBatch(on_batch)
+    writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint")
     if options.follow:
         writer = writer.trigger(processingTime=f"{options.trigger_seconds} seconds")
     else:
@@ -179,12 +216,4 @@ def run(
         query.awaitTermination(options.time_limit_seconds)
     finally:
         query.stop()
-
-    refused = sum(
-        operator.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
-    if refused:
-        logger.warning("%s: %d deliveries were beyond the redelivery horizon", output_dir, refused)
     return RunReport(len(sizes), sum(sizes), time.monotonic() - started)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from floodgauge.ml.examples import FEATURE_FIELDS, with_record_features
 from floodgauge.ml.forests import score_attacks
+from floodgauge.sources.inputs import Stream
 from floodgauge.sources.messages import decode_payload, is_readable, open_envelope
 from floodgauge.sources.table import Table
 from floodgauge.streaming import runner
-from floodgauge.streaming.runner import CATCH_UP, RunOptions, RunReport
+from floodgauge.streaming.runner import CATCH_UP, DELIVERY, Batch, RunOptions, RunReport
 
 
 def with_scores(messages: DataFrame, model: PipelineModel) -> DataFrame:
@@ -23,7 +24,7 @@ def with_scores(messages: DataFrame, model: PipelineModel) -> DataFrame:
 
 def score_messages(
     spark: SparkSession,
-    stream_path: str,
+    stream_path: Stream,
     model_path: str,
     output_dir: str,
     options: RunOptions = CATCH_UP,
@@ -33,7 +34,9 @@ def score_messages(
     scored = with_scores(
         runner.message_stream(spark, stream_path, options), PipelineModel.load(model_path)
     )
-    stream = scored.select("message_id", "attack_label", "score", "predicted")
-    return runner.run(
-        stream, lambda batch: scores.append(batch.rows, batch.label), output_dir, options
-    )
+    stream = scored.select(*DELIVERY, "attack_label", "score", "predicted")
+
+    def handle(batch: Batch) -> None:
+        scores.append(batch.rows.drop("received_at"), batch.label)
+
+    return runner.run_messages(stream, handle, output_dir, options)

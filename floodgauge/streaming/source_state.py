@@ -60,22 +60,12 @@ def _same_port() -> WindowSpec:
 
 
 def advance(state: DataFrame | None, messages: DataFrame) -> DataFrame:
-    """Apply ``messages`` to the stored ``state``, giving rows of ``expiry.STEP_SCHEMA``.
-
-    Most stored sources are silent in any one batch. They keep their state without being stepped.
-    """
+    """Apply ``messages`` to their senders' ``state``, giving rows of ``expiry.STEP_SCHEMA``."""
     entries = _STEPS["state"].dataType
     summaries = _summaries(messages).withColumn("state", F.lit(None).cast(entries))
-    if state is None:
-        return _step(summaries)
-    stored = state.select("source_ip", F.struct(*entries.names).alias("state"))
-    senders = messages.select("source_ip").distinct()
-    active, silent = (stored.join(senders, "source_ip", how) for how in ("left_semi", "left_anti"))
-    steps = _step(summaries.unionByName(active, allowMissingColumns=True))
-    return steps.unionByName(silent, allowMissingColumns=True)
-
-
-def _step(summaries: DataFrame) -> DataFrame:
+    if state is not None:
+        stored = state.select("source_ip", F.struct(*entries.names).alias("state"))
+        summaries = summaries.unionByName(stored, allowMissingColumns=True)
     return (
         summaries.select(*expiry.Summary._fields)
         .repartition("source_ip")
@@ -150,23 +140,23 @@ def with_counters(messages: DataFrame, steps: DataFrame) -> DataFrame:
     return counted.unionByName(anonymous, allowMissingColumns=True)
 
 
-def surviving_state(steps: DataFrame, clock: int) -> DataFrame:
-    """The state after ``steps``, without the entries and sources that have expired at ``clock``."""
+def final_state(steps: DataFrame) -> DataFrame:
+    """The state of each source after ``steps``."""
+    return steps.where(F.col("slice_no").isNull()).select("source_ip", "state.*")
+
+
+def alive(state: DataFrame, clock: int) -> DataFrame:
+    """``state`` without the entries and sources that have expired at ``clock``."""
     counting = F.col("last_request") >= clock - expiry.COUNT_LIFETIME
     scanning = F.col("ports_grew") >= clock - expiry.PORTS_LIFETIME
     remembered = F.col("first_seen") >= clock - expiry.FIRST_SEEN_LIFETIME
-    return (
-        steps.where(F.col("slice_no").isNull())
-        .select("source_ip", "state.*")
-        .where(counting | scanning | remembered)
-        .select(
-            "source_ip",
-            *_while(counting, "request_count", "last_request"),
-            *_while(scanning, "ports", "ports_grew"),
-            *_while(remembered, "first_seen"),
-        )
+    return state.where(counting | scanning | remembered).select(
+        "source_ip",
+        *_while(counting, "request_count", "last_request"),
+        *_while(scanning, "ports", "ports_grew"),
+        *_while(remembered, "first_seen"),
     )
 
 
-def _while(alive: Column, *names: str) -> list[Column]:
-    return [F.when(alive, F.col(name)).alias(name) for name in names]
+def _while(is_alive: Column, *names: str) -> list[Column]:
+    return [F.when(is_alive, F.col(name)).alias(name) for name in names]

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from floodgauge.functions.validity import is_outlier, is_valid_source
 from floodgauge.functions.values import present
 from floodgauge.operators.cleaning import with_ts
-from floodgauge.schemas import TRAFFIC_MESSAGES, WIRE_RECORD
+from floodgauge.schemas import WIRE_RECORD
 from floodgauge.sources.alerts import is_readable_alert
-from floodgauge.sources.inputs import stream_input
+from floodgauge.sources.inputs import Stream
 from floodgauge.sources.messages import decode_payload, is_readable
 from floodgauge.sources.table import Table, read_table
 from floodgauge.sources.traffic_store import store_rows, traffic_store
@@ -19,7 +19,7 @@ from floodgauge.streaming.runner import CATCH_UP, Batch, RunOptions, RunReport
 
 
 def ingest_messages(
-    spark: SparkSession, stream_path: str, store_dir: str, options: RunOptions = CATCH_UP
+    spark: SparkSession, stream_path: Stream, store_dir: str, options: RunOptions = CATCH_UP
 ) -> RunReport:
     """Append valid messages to the traffic store, and the others to ``rejected_messages``.
 
@@ -49,7 +49,7 @@ def ingest_messages(
             rejected.select("message_id", "received_at", "payload", "reason"), batch.label
         )
 
-    return runner.run(judged, handle, store_dir, options)
+    return runner.run_messages(judged, handle, store_dir, options)
 
 
 def message_outcomes(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def message_outcomes(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def keep_alert_history(
-    spark: SparkSession, alerts_path: str, output_dir: str, options: RunOptions = CATCH_UP
+    spark: SparkSession, alerts_path: Stream, output_dir: str, options: RunOptions = CATCH_UP
 ) -> RunReport:
     """Append typed alerts to ``history``, by date, and the other documents to ``unreadable``."""
     history = Table(spark, f"{output_dir}/history", partition_by=["alert_date"])
@@ -82,22 +82,22 @@ def keep_alert_history(
 
 
 def deduplicate_records(
-    spark: SparkSession, stream_path: str, output_dir: str, options: RunOptions = CATCH_UP
+    spark: SparkSession, stream_path: Stream, output_dir: str, options: RunOptions = CATCH_UP
 ) -> RunReport:
     """Append each record to ``records`` once, also if the producer sent it under several ids.
 
     Copies may arrive any time apart, so no state could ever expire. The output is the memory
     instead: copies share their event time, which tells where in it to look for their digest.
     """
-    records = Table(spark, f"{output_dir}/records", auto_compact=True)
-    deliveries = stream_input(spark, stream_path, TRAFFIC_MESSAGES, options.max_files_per_batch)
+    records = Table(spark, f"{output_dir}/records", auto_compact=True, hourly_by="ts")
+    deliveries = runner.message_stream(spark, stream_path, options)
     copies = with_ts(deliveries.select("event_time", "payload")).where(present("ts", "payload"))
     digest = F.unhex(F.sha2(F.concat_ws("\n", "event_time", "payload"), 256))
 
     def handle(batch: Batch) -> None:
         fresh = batch.rows.distinct().withColumn("digest", digest)
         if records.exists():
-            fresh = fresh.join(records.read(batch.within_reach("ts", 0)), "digest", "left_anti")
+            fresh = fresh.join(records.read(during=batch.events), "digest", "left_anti")
         records.append(fresh.select(*copies.columns, "digest"), batch.label)
 
     return runner.run(copies, handle, output_dir, options)

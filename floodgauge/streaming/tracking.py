@@ -13,16 +13,16 @@ from floodgauge.operators.profiles import merge_profiles, profiles_of
 from floodgauge.operators.timeline import number_sessions, opening_rows
 from floodgauge.session import cached
 from floodgauge.sources.alerts import is_readable_alert
-from floodgauge.sources.inputs import read_profiles
+from floodgauge.sources.inputs import Stream, read_profiles
 from floodgauge.sources.table import Table, read_table
 from floodgauge.streaming import runner
-from floodgauge.streaming.runner import CATCH_UP, Batch, RunOptions, RunReport
+from floodgauge.streaming.runner import CATCH_UP, DELIVERY, Batch, RunOptions, RunReport
 from floodgauge.thresholds import CODED, Thresholds
 
 
 def track_sessions(
     spark: SparkSession,
-    stream_path: str,
+    stream_path: Stream,
     output_dir: str,
     gap_seconds: int = MINUTE,
     options: RunOptions = CATCH_UP,
@@ -34,7 +34,7 @@ def track_sessions(
     """
     sessions = Table(spark, f"{output_dir}/sessions", keys=["source_ip", "first_ts"])
     attributed = runner.attributed_messages(spark, stream_path, options)
-    messages = attributed.select("ts", "source_ip", "dest_ip", "is_attack")
+    messages = attributed.select(*DELIVERY, "ts", "source_ip", "dest_ip", "is_attack")
 
     def handle(batch: Batch) -> None:
         spans = (
@@ -50,12 +50,12 @@ def track_sessions(
         )
         reopened = None
         if sessions.exists():
-            recent = batch.within_reach("last_ts", gap_seconds)
+            recent = batch.events.widened(before=gap_seconds).begun_by("last_ts")
             reopened = sessions.read(recent, matching=spans.select("source_ip").distinct())
             spans = spans.unionByName(reopened.select(*spans.columns))
         sessions.upsert(_join_spans(spans, gap_seconds), batch.label, instead_of=reopened)
 
-    return runner.run(messages, handle, output_dir, options)
+    return runner.run_messages(messages, handle, output_dir, options)
 
 
 def _join_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
@@ -76,7 +76,7 @@ def _join_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
 
 def track_new_sources(
     spark: SparkSession,
-    stream_path: str,
+    stream_path: Stream,
     profiles_path: str,
     output_dir: str,
     thresholds: Thresholds = CODED,
@@ -89,9 +89,9 @@ def track_new_sources(
     """
     profiles = read_profiles(spark, profiles_path)
     announced = Table(spark, f"{output_dir}/new_sources", keys=["source_ip"])
-    openings = Table(spark, f"{output_dir}/openings", auto_compact=True)
+    openings = Table(spark, f"{output_dir}/openings", auto_compact=True, hourly_by="ts")
     attributed = runner.attributed_messages(spark, stream_path, options)
-    messages = attributed.select("source_ip", "ts", "message_id")
+    messages = attributed.select(*DELIVERY, "source_ip", "ts")
     first_id = F.when(F.col("ts") == F.col("first_ts"), F.col("message_id"))
 
     def handle(batch: Batch) -> None:
@@ -104,12 +104,13 @@ def track_new_sources(
             runner.with_stored(firsts, announced)
             .groupBy("source_ip")
             .agg(F.min("first_seen").alias("first_ts"))
-            .where(batch.within_reach("first_ts", MINUTE))
+            .where(batch.events.widened(before=MINUTE).holds("first_ts"))
         )
         with cached(starts):
-            openings.append(opening_rows(batch.rows, starts).drop("first_ts"), batch.label)
+            early = opening_rows(batch.rows, starts).drop("first_ts", "received_at")
+            openings.append(early, batch.label)
             sources = (
-                opening_rows(openings.read(batch.within_reach("ts", MINUTE)), starts)
+                opening_rows(openings.read(during=batch.events.widened(MINUTE, MINUTE)), starts)
                 .groupBy("source_ip", F.col("first_ts").alias("first_seen"))
                 .agg(
                     F.min(first_id).alias("first_message_id"),
@@ -119,13 +120,13 @@ def track_new_sources(
             )
             announced.upsert(sources, batch.label)
 
-    return runner.run(messages, handle, output_dir, options)
+    return runner.run_messages(messages, handle, output_dir, options)
 
 
 def track_reputation(
     spark: SparkSession,
-    stream_path: str,
-    alerts_path: str,
+    stream_path: Stream,
+    alerts_path: Stream,
     output_dir: str,
     options: RunOptions = CATCH_UP,
 ) -> RunReport:
@@ -134,13 +135,14 @@ def track_reputation(
     Both streams are counted into the same rows rather than joined, so it does not matter which is
     ahead, and a flood's messages never meet its alerts one by one.
     """
-    minutes = Table(spark, f"{output_dir}/source_minutes", keys=["source_ip", "minute_start"])
+    keys = ["source_ip", "minute_start"]
+    minutes = Table(spark, f"{output_dir}/source_minutes", keys, hourly_by="minute_start")
     attributed = runner.attributed_messages(spark, stream_path, options)
     alerts = runner.alert_stream(spark, alerts_path, options).where(
         is_readable_alert() & is_attributed()
     )
-    events = attributed.select("ts", "source_ip").unionByName(
-        alerts.select("ts", "source_ip", "confidence"), allowMissingColumns=True
+    events = attributed.select(*DELIVERY, "ts", "source_ip").unionByName(
+        alerts.select("message_id", "ts", "source_ip", "confidence"), allowMissingColumns=True
     )
     is_alert = F.col("confidence").isNotNull()
     past_hour = (
@@ -156,10 +158,14 @@ def track_reputation(
             F.max("confidence").alias("confidence"),
             F.max(F.when(is_alert, F.col("ts"))).alias("alert_ts"),
         )
-        history = batch.within_reach("minute_start", MINUTE + HOUR)
+        touched, earlier = batch.events.widened(after=HOUR).holds("minute_start"), None
+        if minutes.exists():
+            senders = changes.select("source_ip").distinct()
+            history = minutes.read(matching=senders, during=batch.events.widened(HOUR, HOUR))
+            changes = changes.unionByName(history.select(*changes.columns))
+            earlier = history.where(touched)
         merged = (
-            runner.with_stored(changes, minutes, history, by=["source_ip"])
-            .groupBy(*minutes.keys)
+            changes.groupBy(*keys)
             .agg(
                 *[F.sum(name).alias(name) for name in ("requests", "alerts")],
                 *[F.max(name).alias(name) for name in ("confidence", "alert_ts")],
@@ -172,9 +178,9 @@ def track_reputation(
                 }
             )
         )
-        minutes.upsert(merged.where(batch.within_reach("minute_start", MINUTE)), batch.label)
+        minutes.upsert(merged.where(touched), batch.label, instead_of=earlier)
 
-    return runner.run(events, handle, output_dir, options)
+    return runner.run_messages(events, handle, output_dir, options)
 
 
 def reputation(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -186,8 +192,8 @@ def reputation(spark: SparkSession, output_dir: str) -> DataFrame:
 def update_profiles(
     spark: SparkSession,
     profiles_path: str,
-    log_path: str,
-    alerts_path: str,
+    log_path: Stream,
+    alerts_path: Stream,
     output_dir: str,
     options: RunOptions = CATCH_UP,
 ) -> RunReport:

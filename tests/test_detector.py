@@ -1,10 +1,13 @@
 """The live detector: its counters, its alert documents and its bookkeeping."""
 
+import json
 import random
 from collections import Counter
 
 import pytest
 
+from floodgauge.jobs import detection
+from floodgauge.operators.correlation import alert_tiers, combined_confidence
 from floodgauge.plans import live, sql
 from floodgauge.plans.folder import DataFolder
 from floodgauge.sources.alerts import readable_alerts
@@ -12,7 +15,7 @@ from floodgauge.sources.table import read_table
 from floodgauge.streaming import source_state
 from floodgauge.streaming.detector import Detector
 from floodgauge.streaming.runner import RunOptions
-from tests.builders import at, message, record, write_folder, write_table
+from tests.builders import at, message, record, window, write_folder, write_table
 from tests.compare import assert_same_rows, records, rows, run_sql
 
 
@@ -47,6 +50,79 @@ def test_counters_match_a_message_by_message_walk(spark, tmp_path, batches):
     assert (report.total_records, report.total_alerts) == (len(messages), expected.num_rows)
 
 
+@pytest.mark.parametrize("limit", [{"max_files_per_batch": 1}, {"max_messages_per_batch": 500}])
+def test_interleaved_files_raise_the_same_alerts_at_any_batch_size(spark, tmp_path, limit):
+    messages = _bursts_around_expiry(seed=7)
+    whole = write_folder(tmp_path / "whole", traffic_messages=messages)
+    for number in range(3):
+        write_table(tmp_path / "in" / f"{number}.parquet", "traffic_messages", messages[number::3])
+    detector = Detector(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    detector.run(RunOptions(**limit))
+
+    assert_same_rows(detector.alerts(), run_sql(sql.statements()["stream_detect_alerts"], whole))
+    assert_same_rows(detector.live_state(), run_sql(sql.statements()["stream_state_expiry"], whole))
+
+
+def test_a_stray_future_arrival_is_reported_and_disturbs_no_count(spark, tmp_path):
+    stray = message(99, record(source_ip="10.0.0.9"), received=200 * 365 * 86400)
+    steady = [message(n, record(), received=n) for n in range(6)]
+    slow = [message(10 + n, record(source_ip="10.0.0.2"), received=61 * n) for n in range(1, 8)]
+    detector = Detector(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    for number, delivery in enumerate([[*steady[:3], stray], steady[3:] + slow]):
+        write_table(tmp_path / "in" / f"{number}.parquet", "traffic_messages", delivery)
+        detector.run()
+    assert rows(detector.alerts(), "message_id", "metric") == [(5, 6)]
+    assert rows(detector.progress(), "batch_no", "out_of_order_records") == [(0, 0), (1, 10)]
+
+
+def test_all_four_layers_reach_the_readers_of_alerts(spark, tmp_path):
+    usual = [f"10.0.1.{n}" for n in (*range(10), 0)]
+    messages = [message(n, record(-60, source_ip=ip), -60) for n, ip in enumerate(usual)]
+    flood = record(dest_port=80, http_method="GET")
+    messages += [message(20 + n, flood, received=n) for n in range(3)]
+    stream = write_table(tmp_path / "in.parquet", "traffic_messages", messages)
+    over_midnight = [(21 * 60, 30, "http_flood")]
+    detection.publish_all_layers(spark, stream, str(tmp_path), daily_windows=over_midnight)
+
+    published = Detector(spark, stream, str(tmp_path)).published_alerts().where("message_id = 22")
+    assert rows(published, "alert_type", "metric", "threshold", "baseline_avg", "window") == [
+        ("ANOMALOUS_TRAFFIC", 3, pytest.approx(1.1 + 2 * 0.1**0.5), 1.1, None),
+        ("HTTP_FLOOD_SUSPECT", None, None, None, None),
+        ("KNOWN_HTTP_FLOOD", None, None, None, "1260-30"),
+        ("NEW_IP_ATTACK", 3, 2.0, None, None),
+    ]
+    documents = read_table(spark, tmp_path / "alerts").select("message_id", "alert_json")
+    alerts = readable_alerts(documents)
+    assert set(rows(alert_tiers(alerts), "tier")) == {("IMMEDIATE",), ("WARNING",), ("INFO",)}
+    combined = rows(combined_confidence(alerts), "layers", "combined_confidence")
+    assert combined == [(4, pytest.approx(1 - 0.3 * 0.5 * 0.05 * 0.15))]
+
+
+def test_known_window_alerts_name_their_window_and_have_distinct_ids(spark, tmp_path):
+    messages = [message(5 + (top << 61), record(source_ip=None)) for top in range(-4, 4)]
+    folder = write_folder(tmp_path, traffic_messages=messages, attack_schedule=[window(1, 0, 7200)])
+    data = DataFolder(spark, folder)
+    Detector(spark, data.messages_path, f"{folder}/out", data.schedule()).run()
+
+    documents = dict(rows(read_table(spark, f"{folder}/out/alerts"), "message_id", "alert_json"))
+    bounds = "2025-08-12T21:00:00.000000/2025-08-12T23:00:00.000000"
+    found = [json.loads(document)["metrics"] for document in documents.values()]
+    assert found == [{"attack_type": "syn_flood", "window": bounds}] * 8
+
+
+def test_stored_batch_alerts_are_published_as_the_same_documents(spark, tmp_path):
+    folder = write_folder(tmp_path, traffic_log=[record()] * 51, attack_schedule=[window(1, 0, 9)])
+    data = DataFolder(spark, folder)
+    detection.detect_in_log(spark, data.log_path, data.schedule_path, folder)
+    for _ in range(2):
+        detection.publish_stored_alerts(spark, f"{folder}/alerts", f"{folder}/stream")
+    alerts = readable_alerts(read_table(spark, f"{folder}/stream"))
+    assert rows(alerts, "alert_type", "ts", "detected_at", "metric", "threshold") == [
+        ("KNOWN_SYN_FLOOD", at(0), at(60), 51.0, None),
+        ("NEW_IP_ATTACK", at(0), at(60), 51.0, 50.0),
+    ]
+
+
 def test_a_crowd_at_one_instant_is_split_and_still_counted_in_order(spark):
     crowd = spark.range(-3000, 3000).selectExpr(
         "id * 1000003 AS message_id", "'hot' AS source_ip", "id % 7 AS dest_port", "5L AS at"

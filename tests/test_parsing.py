@@ -11,7 +11,9 @@ from floodgauge.functions.times import parse_time
 from floodgauge.functions.validity import is_valid_source
 from floodgauge.plans import detection, ingest, quality
 from floodgauge.sources import csv_files
+from floodgauge.sources.alerts import readable_alerts
 from floodgauge.sources.inputs import SchemaMismatch, read_log
+from floodgauge.sources.messages import decode_payload
 from tests.awkward import BAD_SOURCES, BAD_TIMES
 from tests.builders import START, alert, csv_line, message, printed, record, write_csv, write_table
 from tests.compare import records, rows
@@ -54,6 +56,18 @@ def test_odd_payloads(run):
         '{"dest_port": 80}}': ("unreadable", None, None),
         '{"dest_port": 80, "flags": {"a": 1.': ("unreadable", None, None),
         "{'dest_port': 80}": ("unreadable", None, None),
+        '{"dest_port":80},"x":{"a":1}': ("unreadable", None, None),
+        '{"dest_port":80},"closed":true}': ("unreadable", None, None),
+        '"dest_port  80","x":"y"': ("unreadable", None, None),
+        '{"a": {"b": NaN}, "dest_port": 80, "flags": "},"}': ("object", 80, "},"),
+        '{"dest_port": "1.2E3"}': ("object", None, None),
+        '{"dest_port": 1.2E3}': ("object", None, None),
+        '{"dest_port": NaN, "flags": "SYN"}': ("object", None, "SYN"),
+        '{"dest_port": [80]}': ("object", None, None),
+        '{"dest_port": 9007199254740993.0}': ("object", 9007199254740993, None),
+        json.dumps("dest_port  4.43E2"): ("printed", None, None),
+        json.dumps("dest_port  9007199254740993.0"): ("printed", 9007199254740993, None),
+        json.dumps('flags  "A", "B"'): ("printed", None, '"A", "B"'),
         "null": ("unreadable", None, None),
         json.dumps("old_dest_port  1\ndest_port 2\nflags   A  B"): ("printed", None, "A  B"),
         json.dumps("dest_port  80.0\nflags  \nttl  64"): ("printed", 80, None),
@@ -64,6 +78,25 @@ def test_odd_payloads(run):
     assert [row[1:] for row in found] == list(expected.values())
 
 
+def test_booleans_are_tokens_or_capitalised_text(spark):
+    expected = {"true": True, "false": False, '"True"': True, '"true"': None, "1": None}
+    payloads = [[value, f'{{"is_attack": {value}}}'] for value in expected]
+    payloads.append(["printed", json.dumps("is_attack  true")])
+    messages = spark.createDataFrame(payloads, "value string, payload string")
+    found = dict(rows(decode_payload(messages, ["is_attack"]), "value", "is_attack"))
+    assert found == expected | {"printed": None}
+
+
+def test_odd_alerts(spark):
+    ports = {'"1.2E3"': None, '"80"': 80, "12345678.0": 12345678, f"{2**53 + 1}.0": 2**53 + 1}
+    whole = alert(0, dest_port=4711)["alert_json"]
+    texts = [whole.replace("4711", port) for port in ports]
+    texts += [alert(0, record_data="none")["alert_json"], whole + ',"x":{"a":1}']
+    documents = spark.createDataFrame(enumerate(texts), "message_id bigint, alert_json string")
+    found = rows(readable_alerts(documents), "message_id", "dest_port")
+    assert found == list(enumerate([*ports.values(), None]))
+
+
 def test_an_alert_cut_off_anywhere_is_unreadable(run):
     whole = alert(0, metrics={"metric": 1.5, "threshold": None})["alert_json"]
     cuts = [{"message_id": end, "alert_json": whole[:end]} for end in range(len(whole) + 1)]

@@ -7,9 +7,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import DataFrame
 
+from floodgauge.jobs.loading import load_csv
+from floodgauge.operators.traffic import time_slice
 from floodgauge.plans import detection
 from floodgauge.plans.catalogue import QUERIES
 from floodgauge.session import settings, work_folder
+from floodgauge.sources.inputs import read_log
+from tests.builders import START, at, csv_line, record, write_csv
 
 
 def _final_plan(result: DataFrame) -> str:
@@ -30,6 +34,7 @@ def test_ranges_and_grids_are_joined_on_keys(spark, awkward_dir, name):
         "anomalous_traffic",
         "approx_heavy_hitters",
         "attack_window_performance",
+        "data_quality_report",
         "detection_quality",
         "feature_port_rarity",
         "feature_request_rates",
@@ -51,6 +56,30 @@ def test_filters_and_columns_reach_the_scan(spark, awkward_dir):
     assert "struct<event_time:string,source_ip:string,protocol:string,flags:string>" in plan
 
 
+def test_a_slice_reads_only_its_own_minutes(spark, awkward_dir, tmp_path):
+    store_dir, lines = str(tmp_path / "store"), [csv_line(record(n)) for n in (-1, 900, 3600)]
+    load_csv(spark, write_csv(tmp_path / "csv" / "a.csv", lines), store_dir)
+    log = read_log(spark, f"{awkward_dir}/traffic_log.parquet")
+    stored = time_slice(read_log(spark, store_dir, needed=(START, at(900))), START, 15)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        on_text, on_store = _final_plan(time_slice(log, START, 15)), _final_plan(stored)
+    for separator in "T ":
+        assert f"GreaterThanOrEqual(event_time,2025-08-12{separator}21:00:00)" in on_text
+    assert re.search(r"PartitionFilters: \[[^]]*event_hour", on_store)
+    assert "LessThanOrEqual(ts,2025-08-12" in on_store
+    assert stored.count() == 1
+
+
+def test_the_quality_report_shuffles_no_records(spark, awkward_dir):
+    plan = _final_plan(QUERIES["data_quality_report"](spark, awkward_dir))
+    assert not re.search("Exchange.*user_agent", plan)
+
+
+def test_playback_sums_its_steps_day_by_day(spark, awkward_dir):
+    plan = _final_plan(QUERIES["dashboard_playback"](spark, awkward_dir))
+    assert "windowspecdefinition(day" in plan and "windowspecdefinition(step" not in plan
+
+
 def test_work_folders_lie_under_the_checkpoint_setting():
     def session(master: str, shared: str | None) -> Mock:
         spark = Mock(**{"conf.get.return_value": shared, "sparkContext.master": master})

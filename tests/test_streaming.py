@@ -1,5 +1,6 @@
 """Streaming jobs end at the same tables whatever the batches, the order and the failures."""
 
+import json
 import os
 import random
 import re
@@ -12,6 +13,8 @@ from floodgauge.jobs.loading import load_csv
 from floodgauge.plans import ingest, live, sql
 from floodgauge.plans.catalogue import QUERIES
 from floodgauge.plans.folder import DataFolder
+from floodgauge.schemas import TRAFFIC_MESSAGES, ddl
+from floodgauge.sources.inputs import SchemaMismatch
 from floodgauge.sources.table import Table, read_table
 from floodgauge.sources.traffic_store import traffic_store
 from floodgauge.streaming import metrics, runner, stores
@@ -30,13 +33,14 @@ from tests.builders import (
 from tests.compare import assert_same_rows, records, rows, run_sql
 
 STREAMS = ("traffic_log", "traffic_messages", "alert_messages")
-IN_ARRIVAL_ORDER = ["stream_detect_alerts", "stream_state_expiry"]
+IN_ARRIVAL_ORDER = ["stream_detect_alerts", "stream_publish_all_layers", "stream_state_expiry"]
 IN_ANY_ORDER = [
     "alert_history_store",
     "live_history_merge",
     "source_profile_upsert",
     "stream_baseline_mix",
     "stream_baseline_scores",
+    "stream_dashboard_refresh",
     "stream_dedup",
     "stream_ingest_store",
     "stream_late_records",
@@ -70,6 +74,10 @@ class Site:
     def run(self, name):
         return QUERIES[name](self.spark, str(self.folder))
 
+    def written(self, table, batch):
+        """The rows that one batch wrote to one of the job's tables."""
+        return Table(self.spark, self.folder.parent / "job" / table).read_commit(f"batch{batch}")
+
     def run_with_crashes(self, name):
         """Run the job, but let it die right after each of its commits and start it again."""
         commit, survived = Table._commit, set()
@@ -162,14 +170,80 @@ def test_an_earlier_row_withdraws_a_new_source_alert(site):
     assert rows(site.run("stream_layered_alerts")) == []
 
 
-def test_a_redelivery_beyond_the_horizon_is_still_refused(spark, tmp_path):
-    options = RunOptions(redelivery_horizon="1 minute", max_files_per_batch=1)
-    first, later, last = (message(n, record(), received=1000 * n) for n in range(3))
-    for number, delivery in enumerate([[first], [later], [last], [first, last]]):
-        path = write_table(tmp_path / "in" / f"{number}.parquet", "traffic_messages", delivery)
-        os.utime(path, (number + 1, number + 1))
-    report = stores.ingest_messages(spark, str(tmp_path / "in"), str(tmp_path / "store"), options)
-    assert (report.batches, report.rows) == (4, 3)
+def test_each_message_counts_once_however_old_or_far_ahead(spark, tmp_path):
+    day = 86400
+    arrivals = {"first": 0, "future": 9000 * day, "normal": 1, "backfill": -2 * day}
+    sent = {name: message(n, record(), when) for n, (name, when) in enumerate(arrivals.items())}
+    deliveries = [["first"], ["future"], ["normal", "normal"], ["backfill", "first", "future"]]
+    for number, names in enumerate(deliveries):
+        path = tmp_path / "in" / f"{number}.parquet"
+        write_table(path, "traffic_messages", [sent[name] for name in names])
+        os.utime(path, (number * 30 * day + 1,) * 2)
+    options = RunOptions(max_files_per_batch=1)
+    report = metrics.keep_minute_metrics(spark, f"{tmp_path}/in", f"{tmp_path}/out", options)
+    assert (report.batches, report.rows) == (4, 4)
+    assert rows(read_table(spark, tmp_path / "out" / "metrics"), "records") == [(4,)]
+
+
+def test_a_late_row_writes_only_the_alerts_that_it_changes(site):
+    flood = {"dest_port": 80, "http_method": "GET"}
+    site.deliver(traffic_log=[record(600 * step, **flood) for step in range(20)])
+    site.run("stream_layered_alerts")
+    site.deliver(traffic_log=[record(601, **flood)])
+    assert len(rows(site.run("stream_layered_alerts"))) == 20
+    assert rows(site.written("alerts", 1), "minute_start", "metric") == [(at(600), 2)]
+    assert rows(site.written("first_minutes", 1)) == []
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("stream_state_expiry", "state"),
+        ("stream_source_reputation", "source_minutes"),
+        ("stream_dashboard_refresh", "volume"),
+    ],
+)
+def test_one_new_message_writes_one_row(site, name, table):
+    earlier = [message(n, record(60 * n, source_ip=f"10.0.0.{n % 3}"), n) for n in range(9)]
+    site.deliver(traffic_messages=earlier)
+    site.run(name)
+    site.deliver(traffic_messages=[*earlier, message(9, record(61), 9)])
+    site.run(name)
+    assert len(rows(site.written(table, 1))) == 1
+
+
+def test_a_stream_of_the_wrong_schema_is_refused(spark, awkward_dir, tmp_path):
+    store_dir = str(tmp_path / "store")
+    load_csv(spark, write_csv(tmp_path / "csv" / "a.csv", [csv_line(record())]), store_dir)
+    rate = spark.readStream.format("rate").load()
+    for stream in (store_dir, DataFolder(spark, awkward_dir).alerts_path, rate):
+        with pytest.raises(SchemaMismatch, match="event_time should be string but is missing"):
+            runner.log_stream(spark, stream, RunOptions())
+
+
+def test_a_commit_is_read_only_once_it_is_finished(spark, tmp_path):
+    def counted() -> int:
+        return metrics.keep_minute_metrics(spark, stream.path, f"{tmp_path}/out").rows
+
+    stream = Table(spark, tmp_path / "in")
+    data = DataFolder(spark, write_folder(tmp_path, traffic_messages=[message(1, record())]))
+    stream.append(data.deliveries())
+    unfinished = tmp_path / "in" / "commit=0000000001-part-copied"
+    for number, folder in enumerate([unfinished, tmp_path / "in" / "_draft-0"], start=2):
+        write_table(folder / "part.parquet", "traffic_messages", [message(number, record())])
+    assert counted() == 1
+    (unfinished / "_table.json").write_text(next(tmp_path.glob("in/*/_table.json")).read_text())
+    (unfinished / "_SUCCESS").touch()
+    assert counted() == 1
+
+
+def test_a_job_takes_any_streaming_dataframe(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    lines = [json.dumps(message(number, record()), default=str) for number in (1, 2, 1)]
+    (tmp_path / "in" / "messages.json").write_text("\n".join(lines))
+    stream = spark.readStream.schema(ddl(TRAFFIC_MESSAGES)).json(f"{tmp_path}/in")
+    metrics.keep_minute_metrics(spark, stream, f"{tmp_path}/out")
+    assert rows(read_table(spark, tmp_path / "out" / "metrics"), "records") == [(2,)]
 
 
 def test_a_following_job_picks_up_files_that_arrive_later(spark, tmp_path):

@@ -4,10 +4,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from floodgauge.functions.periods import Periods
 from floodgauge.functions.reshape import as_rows
+from floodgauge.functions.times import epoch_micros, instant
 from floodgauge.jobs.tables import compact_table
 from floodgauge.sources import table as table_module
 from floodgauge.sources.table import Table, read_table
+from tests.builders import at
 from tests.compare import rows
 
 
@@ -43,7 +46,32 @@ def test_upserts_update_insert_and_withdraw_across_compactions(spark, frame, tmp
     table.upsert(frame(("d", 3)))
     table.upsert(frame(("b", 4)))
     assert rows(read_table(spark, tmp_path)) == [("a", 2), ("b", 4), ("c", 1), ("d", 3)]
-    assert len(table.superseded()) == 3
+    assert len(table.superseded()) == 2
+
+
+def test_merging_leaves_quiet_hours_alone(spark, tmp_path, monkeypatch):
+    def row(seconds: int, value: int):
+        return spark.range(1).select(instant(at(seconds)).alias("ts"), F.lit(value).alias("value"))
+
+    monkeypatch.setattr(table_module, "COMPACT_AFTER", 2)
+    table = Table(spark, tmp_path, keys=["ts"], hourly_by="ts")
+    table.upsert(row(0, 0))
+    for value in range(1, 7):
+        table.upsert(row(3600 + value % 2, value))
+
+    hours = sorted(folder.name for folder in tmp_path.glob("commit=*/*=*"))
+    assert hours.count(hours[0]) == 1 and len(list(tmp_path.glob("*-merge-2"))) == 1
+    assert rows(read_table(spark, tmp_path)) == [(at(0), 0), (at(3600), 6), (at(3601), 5)]
+    first_minute = Periods.of([epoch_micros(at(0)) // 60_000_000])
+    assert len(table.read(during=first_minute).inputFiles()) == 1
+
+
+def test_periods_cover_scattered_minutes_with_few_ranges():
+    assert Periods.of([7, 1, 2]).ranges == ((60, 180), (420, 480))
+    minutes = [number**2 for number in range(-40, 200)]
+    ranges = Periods.of(minutes).ranges
+    assert len(ranges) == 32
+    assert all(any(start <= 60 * minute < end for start, end in ranges) for minute in minutes)
 
 
 def test_compaction_keeps_rows_and_partitions_and_deletes_nothing(spark, frame, tmp_path):
