@@ -68,13 +68,14 @@ class _History:
     labels: dict[str, _Commit] = field(default_factory=dict)
     pieces: dict[int | None, list[_Piece]] = field(default_factory=dict)
 
-    def add(self, commit: _Commit, folders: dict[int | None, str]) -> None:
+    def add(self, commit: _Commit, hours: dict[int, str] | None) -> None:
+        """Take in the next commit, with its folder for each hour if the table has hours."""
         self.commits.append(commit)
         if commit.kind != "merge":
             self.labels[commit.label] = commit
         if commit.kind == "whole":
             self.pieces.clear()
-        for hour, path in folders.items():
+        for hour, path in ({None: commit.path} if hours is None else hours).items():
             pieces, generation = self.pieces.setdefault(hour, []), 0
             if commit.kind == "merge":
                 generation = int(commit.label)
@@ -229,20 +230,23 @@ class Table:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
         return json.loads(self._files.read_text(f"{self._history.commits[-1].path}/{_DESCRIPTION}"))
 
-    def _folders(self, commit: _Commit, hourly: bool) -> dict[int | None, str]:
-        if not hourly:
-            return {None: commit.path}
-        hours = [path.rpartition("=")[2] for path in self._files.matching(f"{commit.path}/*=*")]
-        return {int(hour): f"{commit.path}/{_HOUR}={hour}" for hour in hours}
+    def _hour_folders(self, commits: str) -> dict[str, dict[int, str]]:
+        """The folder of each hour, for each commit that matches a pattern and has any."""
+        found: dict[str, dict[int, str]] = {}
+        for listed in self._files.matching(f"{commits}/{_HOUR}=*"):
+            *_, name, hour = listed.split("/")
+            commit = f"{self.path}/{name}"
+            found.setdefault(commit, {})[int(hour.partition("=")[2])] = f"{commit}/{hour}"
+        return found
 
     @cached_property
     def _history(self) -> _History:
         history = _History()
         markers = self._files.matching(f"{self.path}/commit=*/_SUCCESS")
-        hourly = bool(self.hourly_by) or self._files.exists(f"{self.path}/commit=*/{_HOUR}=*")
+        hours = self._hour_folders(f"{self.path}/commit=*") if markers else {}
         for marker in markers:
             commit = _Commit.at(f"{self.path}/{marker.split('/')[-2]}")
-            history.add(commit, self._folders(commit, hourly))
+            history.add(commit, hours.get(commit.path, {}) if hours or self.hourly_by else None)
         return history
 
     @cached_property
@@ -296,7 +300,8 @@ class Table:
         # An interrupted rename may have happened all the same, so after one the list is read anew.
         del self._history
         self._files.rename(draft, commit.path)
-        history.add(commit, self._folders(commit, bool(self.hourly_by)))
+        hours = self._hour_folders(commit.path).get(commit.path, {}) if self.hourly_by else None
+        history.add(commit, hours)
         self._history = history
 
 
