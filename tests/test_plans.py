@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from floodgauge.jobs.loading import load_csv
+from floodgauge.operators.quality import quality_report
 from floodgauge.operators.traffic import time_slice
 from floodgauge.plans import detection
 from floodgauge.plans.catalogue import QUERIES
@@ -34,7 +35,6 @@ def test_ranges_and_grids_are_joined_on_keys(spark, awkward_dir, name):
         "anomalous_traffic",
         "approx_heavy_hitters",
         "attack_window_performance",
-        "data_quality_report",
         "detection_quality",
         "feature_port_rarity",
         "feature_request_rates",
@@ -70,9 +70,10 @@ def test_a_slice_reads_only_its_own_minutes(spark, awkward_dir, tmp_path):
     assert stored.count() == 1
 
 
-def test_the_quality_report_shuffles_no_records(spark, awkward_dir):
-    plan = _final_plan(QUERIES["data_quality_report"](spark, awkward_dir))
-    assert not re.search("Exchange.*user_agent", plan)
+def test_the_quality_report_scans_once_and_shuffles_no_records(spark, awkward_dir):
+    report = quality_report(read_log(spark, f"{awkward_dir}/traffic_log.parquet"))
+    plan = _final_plan(report).split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1 and not re.search("Exchange.*dest_ip", plan)
 
 
 def test_playback_sums_its_steps_day_by_day(spark, awkward_dir):
