@@ -18,7 +18,6 @@ batches of growing size, and stop at their first match.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +34,9 @@ _BUCKETS = 1 << _BUCKET_BITS
 _LEVELS_PER_DOUBLING = 3
 # A token is a word's level of frequency in the top byte, followed by these bits of its hash.
 _HASH_BITS = 56
-_FIRST_BATCH, _BATCH_GROWTH = 4, 16
+_TOP_LEVEL = 127
+_UNROLLED_TOKENS = 64
+_FIRST_BATCH, _BATCH_GROWTH = 4, 32
 # Keeps rounding from pushing a pair that is exactly at the threshold below it.
 _TOLERANCE = 1e-12
 
@@ -54,11 +55,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, drop_emptied: bool = Fa
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     key, kept, lines = (unused_name(docs, stem) for stem in ("document", "kept", "lines"))
-    by_document = (
-        _unmatched_lines(spread(docs.select("doc_id", "text")), threshold - _TOLERANCE)
-        .groupBy(F.col("origin.document").alias(key))
-        .agg(F.collect_list("origin.number").alias(kept))
-    )
+    texts = spread(docs.select("doc_id", "text"))
+    by_document = _unmatched_lines(texts, threshold - _TOLERANCE).toDF(key, kept)
     joined = (
         docs.withColumn(key, identity())
         .join(by_document.hint("shuffle_hash"), key, "left")
@@ -77,20 +75,28 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, drop_emptied: bool = Fa
 
 
 def _unmatched_lines(docs: DataFrame, threshold: float) -> DataFrame:
-    """The ``origin`` of every line that has words and matches no earlier line."""
+    """Each ``document`` with the numbers of its lines that have words and match no earlier one."""
     counts = _count_words(docs)
     sets = stored(_word_sets(docs, counts, threshold), "line-sets")
     suspects = stored(_suspect_postings(sets, _crowded_from(counts), threshold), "line-suspects")
-    origins = sets.join(suspects, "line", "left_semi")
+    origins = sets.join(suspects.select("line").hint("shuffle_hash"), "line", "left_semi")
     texts = stored(_fetch_texts(docs, origins), "line-texts")
-    postings = stored(_in_batches(suspects).join(texts.drop("text"), "line"), "line-postings")
+    postings = _in_batches(suspects).join(texts.drop("text").hint("shuffle_hash"), "line")
+    postings = stored(postings, "line-postings")
 
-    matched = sets.select("line").limit(0)
+    matched = sets.select("line", "origin").limit(0)
     for batch in range(postings.agg(F.max("batch") + 1).first()[0] or 0):
-        probes = postings.join(matched, "line", "left_anti")
+        probes = postings.join(matched.hint("shuffle_hash"), "line", "left_anti")
         found = _matching_lines(probes, postings.where(F.col("batch") == batch), texts, threshold)
         matched = matched.union(stored(found, "line-matches"))
-    return sets.join(matched, "line", "left_anti").select("origin")
+
+    firsts = sets.select("origin.document", F.col("origin.number").alias("first"))
+    matched = matched.select("origin.document", F.col("origin.number").alias("matched"))
+    return (
+        firsts.unionByName(matched, allowMissingColumns=True)
+        .groupBy("document")
+        .agg(F.array_except(F.collect_list("first"), F.collect_list("matched")))
+    )
 
 
 def _is_blank(text: Column) -> Column:
@@ -124,7 +130,8 @@ def _count_words(docs: DataFrame) -> DataFrame:
 
 def _levels(counts: DataFrame) -> Column:
     """An array with the level of frequency of each bucket, as the top byte of a token."""
-    level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")), F.lit(127))
+    level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")), F.lit(_TOP_LEVEL))
+    level = F.when(F.col("bucket") == _bucket(F.lit("")), _TOP_LEVEL).otherwise(level)
     buckets = counts.sparkSession.range(_BUCKETS).toDF("bucket")
     entry = F.shiftleft("bucket", 8).bitwiseOR(level)
     entries = buckets.join(counts, "bucket", "left").agg(F.collect_list(entry).alias("entries"))
@@ -142,13 +149,16 @@ def _crowded_from(counts: DataFrame) -> int:
 def _word_sets(docs: DataFrame, counts: DataFrame, threshold: float) -> DataFrame:
     """Each distinct word set: a ``line`` id, its first ``origin``, and what the filters need."""
 
-    def token(word: Column) -> Column:
-        # An array that cannot hold nulls is sorted without boxing its numbers.
-        level = F.coalesce(F.get("levels", _bucket(word)), F.lit(0))
+    def token(word: Column, level: Column) -> Column:
         return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
 
-    words = F.array_remove(_words(F.col("line")), "")
-    tokens = F.sort_array(F.array_distinct(F.transform(words, token)))
+    def level_of(word: Column) -> Column:
+        # An array that cannot hold nulls is sorted without boxing its numbers.
+        return F.coalesce(F.get("levels", _bucket(word)), F.lit(0))
+
+    empty_word = token(F.lit(""), F.lit(_TOP_LEVEL << _HASH_BITS))
+    tokens = F.transform(_words(F.col("line")), lambda word: token(word, level_of(word)))
+    tokens = F.sort_array(F.array_remove(F.array_distinct(tokens), empty_word))
     size = F.size("tokens")
     profile = F.struct(
         F.struct("document", "number").alias("origin"),
@@ -158,29 +168,36 @@ def _word_sets(docs: DataFrame, counts: DataFrame, threshold: float) -> DataFram
     return (
         docs.select(identity().alias("document"), "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(~_is_blank(F.col("line")))
         .withColumn("levels", _levels(counts))
         .select("document", "number", tokens.alias("tokens"))
         .select(
             F.xxhash64("tokens").alias("digest"),
-            _bitmap(lambda token: F.lit(1).cast("bigint")).alias("all_bits"),
-            _bitmap(lambda token: token.bitwiseAND(1)).alias("high_bits"),
+            _bitmap(odd_only=False).alias("all_bits"),
+            _bitmap(odd_only=True).alias("high_bits"),
             profile.alias("profile"),
         )
         .groupBy("digest", "all_bits", "high_bits")
         .agg(F.min("profile").alias("first"))
+        .where(F.col("first.size") > 0)
         .withColumn("low_bits", F.col("all_bits").bitwiseXOR(F.col("high_bits")))
         .select(F.monotonically_increasing_id().alias("line"), "first.*", "low_bits", "high_bits")
     )
 
 
-def _bitmap(takes_part: Callable[[Column], Column]) -> Column:
-    """64 bits, of which each token that takes part flips one. Odd and even ones make 128."""
+def _bitmap(odd_only: bool) -> Column:
+    """64 bits, of which each token flips one. Those of the odd and the even tokens make 128.
 
-    def flip(bits: Column, token: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", takes_part(token), F.hash(token)))
-
-    return F.aggregate("tokens", F.lit(0).cast("bigint"), flip)
+    Spark interprets lambdas but compiles plain expressions, so the first tokens are spelled out.
+    """
+    flip = f"shiftleft({'{0} & 1' if odd_only else '1L'}, hash({{0}}))".format
+    parts = [
+        f"if(size(tokens) > {at}, {flip(f'get(tokens, {at})')}, 0L)"
+        for at in range(_UNROLLED_TOKENS)
+    ]
+    while len(parts) > 1:
+        parts = [f"({a} ^ {b})" for a, b in zip(parts[::2], parts[1::2], strict=True)]
+    rest = f"slice(tokens, {_UNROLLED_TOKENS + 1}, size(tokens))"
+    return F.expr(f"{parts[0]} ^ aggregate({rest}, 0L, (bits, token) -> bits ^ {flip('token')})")
 
 
 def _may_match(threshold: float) -> Column:
@@ -233,27 +250,30 @@ def _in_batches(postings: DataFrame) -> DataFrame:
     lengths = stored(postings.groupBy("token").count(), "posting-counts")
     rank = F.col("count") * (F.pmod(F.xxhash64("line"), F.lit(1 << 40)) / (1 << 40))
     batch = F.ceil(F.log(float(_BATCH_GROWTH), F.greatest(rank / _FIRST_BATCH, F.lit(1))))
-    return postings.join(lengths, "token").withColumn("batch", batch).drop("count")
+    counted = postings.join(lengths.hint("shuffle_hash"), "token")
+    return counted.withColumn("batch", batch).drop("count")
 
 
 def _matching_lines(
     probes: DataFrame, partners: DataFrame, texts: DataFrame, threshold: float
 ) -> DataFrame:
-    """Each ``line`` of ``probes`` that is similar to an earlier line of ``partners``."""
+    """The ``line`` and ``origin`` of the ``probes`` that match an earlier one of ``partners``."""
     is_later = F.col("a.origin") > F.col("b.origin")
     pairs = (
         probes.alias("a")
         .join(partners.alias("b"), _may_match(threshold) & is_later)
-        .select("a.line", F.col("b.line").alias("earlier"))
+        .select("a.line", "a.origin", F.col("b.line").alias("earlier"))
         .distinct()
     )
-    a, b = (F.array_remove(F.array_distinct(_words(F.col(name))), "") for name in ("text", "other"))
-    shared = F.size(F.array_intersect("a", "b"))
+    later, earlier = (texts.select("line", "text").alias(side) for side in "ab")
+    a, b = (F.array_remove(F.array_distinct(_words(F.col(f"{side}.text"))), "") for side in "ab")
+    shared = F.size(F.array_intersect("words", "others"))
     return (
-        pairs.join(texts.select("line", "text"), "line")
-        .join(texts.select("line", "text").toDF("earlier", "other"), "earlier")
-        .select("line", computed_once(a=a, b=b))
-        .where(shared >= (F.size("a") + F.size("b")) * (threshold / (1 + threshold)))
-        .select("line")
+        pairs.toDF("later", "origin", "earlier")
+        .join(later, F.col("later") == F.col("a.line"))
+        .join(earlier, F.col("earlier") == F.col("b.line"))
+        .select("a.line", "origin", computed_once(words=a, others=b))
+        .where(shared >= (F.size("words") + F.size("others")) * (threshold / (1 + threshold)))
+        .select("line", "origin")
         .distinct()
     )
