@@ -31,12 +31,16 @@ logger = logging.getLogger(__name__)
 
 
 class _Counters(NamedTuple):
-    """The global counters after a batch, and the greatest arrival so far in microseconds."""
+    """The global counters after a batch, and the greatest arrival so far in microseconds.
+
+    An arrival in the future is a fault of some clock. ``trusted_clock`` leaves those out.
+    """
 
     batch_no: int = -1
     total_records: int = 0
     total_alerts: int = 0
     clock: int | None = None
+    trusted_clock: int | None = None
 
 
 @dataclass(frozen=True)
@@ -161,14 +165,14 @@ class Detector:
     def _process(self, stretch: Stretch, began: float) -> None:
         now, before = instant(datetime.now(timezone.utc)), self._counters
         timed = stretch.rows.withColumn("at", F.unix_micros("received_at"))
+        latest = F.max(F.when(F.col("received_at") <= now, F.col("at")))
         seen = timed.agg(
             F.count("*").alias("records"),
             F.count_if(~is_readable()).alias("unreadable"),
-            F.count_if(F.col("at") < F.lit(before.clock)).alias("out_of_order"),
+            F.count_if(F.col("at") < F.lit(before.trusted_clock)).alias("out_of_order"),
             F.avg(seconds_between("ts", "received_at")).alias("delivery_seconds"),
             F.greatest(F.max("at"), F.lit(before.clock)).alias("clock"),
-            # An arrival time in the future is a fault, which must not expire anybody's state.
-            F.max(F.when(F.col("received_at") <= now, F.col("at"))).alias("expire_at"),
+            F.greatest(latest, F.lit(before.trusted_clock)).alias("trusted_clock"),
         ).first()
         messages = source_state.with_slices(timed)
         senders = messages.select("source_ip").distinct()
@@ -184,14 +188,14 @@ class Detector:
                 self._record_progress(stretch, seen, now, began)
             # The state is committed last: until then a replay starts from the same state again.
             changed = source_state.final_state(steps)
-            self._save_state(changed, stretch.label, before.clock, seen.expire_at)
+            self._save_state(changed, stretch.label, before.trusted_clock, seen.trusted_clock)
 
     def _save_state(
         self, changed: DataFrame, label: str, previous: int | None, clock: int | None
     ) -> None:
         """Write the senders' state, and all that is alive only when the clock enters a new hour."""
         lifetime = expiry.FIRST_SEEN_LIFETIME
-        if clock is not None and (previous is None or clock // lifetime != previous // lifetime):
+        if clock is not None and (previous is None or clock // lifetime > previous // lifetime):
             if self._state.exists():
                 changed = changed.union(self._state.read().join(changed, "source_ip", "left_anti"))
             self._state.replace(source_state.alive(changed, clock), label)
@@ -205,6 +209,7 @@ class Detector:
             before.total_records + seen.records,
             before.total_alerts + alerts,
             seen.clock,
+            seen.trusted_clock,
         )
         counts = {
             "records": seen.records,
@@ -215,10 +220,11 @@ class Detector:
             "unreadable_records": seen.unreadable,
             "out_of_order_records": seen.out_of_order,
         }
+        clocks = {"stream_time": after.clock, "trusted_time": after.trusted_clock}
         row = self.spark.range(1, numPartitions=1).select(
             F.lit(after.batch_no).cast("bigint").alias("batch_no"),
             started.alias("started_at"),
-            F.timestamp_micros(F.lit(after.clock).cast("bigint")).alias("stream_time"),
+            *[F.timestamp_micros(F.lit(at)).alias(name) for name, at in clocks.items()],
             *[F.lit(count).cast("bigint").alias(name) for name, count in counts.items()],
             F.lit(seen.delivery_seconds).cast("double").alias("mean_delivery_seconds"),
             F.lit(time.monotonic() - began).alias("processing_seconds"),
@@ -230,5 +236,7 @@ class Detector:
         progress = Table(self.spark, self._progress.path)
         if not progress.exists():
             return _Counters()
-        rows = progress.read().withColumn("clock", F.unix_micros("stream_time"))
+        rows = progress.read().withColumns(
+            {"clock": F.unix_micros("stream_time"), "trusted_clock": F.unix_micros("trusted_time")}
+        )
         return _Counters(*rows.agg(F.max(F.struct(*_Counters._fields))).first()[0])

@@ -63,16 +63,17 @@ def test_interleaved_files_raise_the_same_alerts_at_any_batch_size(spark, tmp_pa
     assert_same_rows(detector.live_state(), run_sql(sql.statements()["stream_state_expiry"], whole))
 
 
-def test_a_stray_future_arrival_is_reported_and_disturbs_no_count(spark, tmp_path):
+def test_stray_arrival_times_disturb_no_count(spark, tmp_path):
     stray = message(99, record(source_ip="10.0.0.9"), received=200 * 365 * 86400)
+    backfill = message(98, record(source_ip="10.0.0.8"), received=-2 * 86400)
     steady = [message(n, record(), received=n) for n in range(6)]
     slow = [message(10 + n, record(source_ip="10.0.0.2"), received=61 * n) for n in range(1, 8)]
     detector = Detector(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    for number, delivery in enumerate([[*steady[:3], stray], steady[3:] + slow]):
+    for number, delivery in enumerate([[*steady[:3], stray], [*steady[3:], *slow, backfill]]):
         write_table(tmp_path / "in" / f"{number}.parquet", "traffic_messages", delivery)
         detector.run()
     assert rows(detector.alerts(), "message_id", "metric") == [(5, 6)]
-    assert rows(detector.progress(), "batch_no", "out_of_order_records") == [(0, 0), (1, 10)]
+    assert rows(detector.progress(), "batch_no", "out_of_order_records") == [(0, 0), (1, 1)]
 
 
 def test_all_four_layers_reach_the_readers_of_alerts(spark, tmp_path):
