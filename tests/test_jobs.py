@@ -184,6 +184,16 @@ def test_commands_chain_from_csv_to_dashboard(spark, tmp_path, capsys):
     assert "21:00:05" in shown and "21:00:06" not in shown
 
 
+def test_commands_chain_from_all_layers_to_the_live_dashboard(spark, tmp_path):
+    messages = [message(n, record(n), received=n) for n in range(3)]
+    stream = write_table(tmp_path / "in.parquet", "traffic_messages", messages)
+    detector, dashboard = str(tmp_path / "detector"), str(tmp_path / "dashboard")
+    assert cli.main(["live-all-layers", stream, detector, "--daily-windows", "1260-1261:scan"]) == 0
+    assert cli.main(["live-dashboard", stream, f"{detector}/alerts", dashboard]) == 0
+    cells = rows(read_table(spark, f"{dashboard}/heat_map"), "alert_type", "alerts")
+    assert cells == [("KNOWN_SCAN", 3), ("NEW_IP_ATTACK", 1)]
+
+
 def test_a_missing_input_fails_with_a_plain_message(spark, tmp_path, capsys):
     assert cli.main(["publish", str(tmp_path / "absent.csv"), str(tmp_path / "stream")]) == 1
     assert "input does not exist" in capsys.readouterr().err
