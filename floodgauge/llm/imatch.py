@@ -28,6 +28,7 @@ SHRINKAGE = 0.8
 
 # A lexicon row is two 64-bit numbers, so this many take some 50 MB as a hash table.
 _MAX_BROADCAST_TERMS = 1_000_000
+_SUBSETS_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -83,19 +84,19 @@ def fingerprints(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     codes = (
         spread(docs.select("doc_id", "text"))
         .select(identity().alias("document"), "text")
-        .select("document", F.explode_outer(_terms()).alias("term"))
+        .select("document.*", F.posexplode_outer(_terms()).alias("place", "term"))
         .join(F.broadcast(lexicon.terms) if small else lexicon.terms, "term", "left")
-        .groupBy("document")
+        .where(F.col("code").isNotNull() | (F.zeroifnull("place") == 0))
+        .groupBy("text_hash", "doc_id")
         .agg(F.sort_array(F.collect_list("code")).alias("codes"))
     )
-    bits = F.array(*(F.lit(1 << subset).cast("bigint") for subset in range(SUBSETS)))
-    subsets = F.transform(bits, lambda bit: F.filter("codes", lambda c: c.bitwiseAND(bit) != 0))
+    subsets = F.concat(*map(_subsets_from, range(0, SUBSETS, _SUBSETS_AT_ONCE)))
 
     def hash_of(terms: Column, subset: Column) -> Column:
-        whole_text = F.when(subset == 0, F.col("document.text_hash"))
+        whole_text = F.when(subset == 0, F.col("text_hash"))
         return F.when(F.size(terms) > 0, F.xxhash64(terms)).otherwise(whole_text)
 
-    return codes.select("document.doc_id", F.transform(subsets, hash_of).alias("fingerprint"))
+    return codes.select("doc_id", F.transform(subsets, hash_of).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -108,6 +109,17 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, 1.0).otherwise(1 - F.pow(F.lit(SHRINKAGE), agreeing))
 
 
+def _subsets_from(first: int) -> Column:
+    """The ``codes`` in each of some subsets. Those in none of them are set aside just once."""
+    bits = [1 << subset for subset in range(first, first + _SUBSETS_AT_ONCE)]
+
+    def having(codes: Column, mask: int) -> Column:
+        return F.filter(codes, lambda code: code.bitwiseAND(mask) > 0)
+
+    in_any = F.array(having(F.col("codes"), sum(bits)))
+    return F.transform(in_any, lambda codes: F.array(*(having(codes, bit) for bit in bits)))[0]
+
+
 def _terms() -> Column:
     """The hashes of the distinct terms of a document."""
     words = F.split(F.lower(text_or_empty()), r"[^\p{L}\p{N}]+")
