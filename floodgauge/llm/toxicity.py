@@ -37,7 +37,7 @@ class Training:
     """How a model is fitted.
 
     The sample is drawn at random and has at most ``rows_per_class`` toxic and as many clean
-    documents. It ends early at ``max_features``, which take five bytes each in the fitting task.
+    documents. It has at most ``max_features``, which take five bytes each in the fitting task.
     Toxic examples are weighted up until they carry ``toxic_share`` of the loss. The other fields
     are those of :class:`floodgauge.llm.ftrl.FtrlProximal`.
     """
@@ -145,16 +145,20 @@ def _values(coordinates: np.ndarray, repeats: np.ndarray, words: np.ndarray | in
 
 
 def _examples(batches: Iterator[pa.RecordBatch], max_features: int) -> Iterator[_Example]:
+    # Unlike many small arrays, two large ones go back to the system once the fit is done.
+    all_coordinates = np.empty(max_features, np.int32)
+    all_repeats = np.empty(max_features, np.uint8)
     held = 0
     for batch in batches:
         for label, text in zip(batch["label"].to_pylist(), batch["text"]):
-            if held >= max_features:
-                break
             words = Words([text.as_py()])
             _, coordinates, repeats = words.features(_BITS)
-            held += len(coordinates)
-            repeats = np.minimum(repeats, _MAX_REPEATS).astype(np.uint8)
-            yield _Example(int(label), int(words.counts[0]), coordinates.astype(np.int32), repeats)
+            own = slice(held, held + len(coordinates))
+            if own.stop > max_features:
+                continue
+            all_coordinates[own], all_repeats[own] = coordinates, np.minimum(repeats, _MAX_REPEATS)
+            held = own.stop
+            yield _Example(int(label), int(words.counts[0]), all_coordinates[own], all_repeats[own])
 
 
 def _fit(examples: list[_Example], training: Training) -> Model:
