@@ -3,7 +3,7 @@
 This is an exact self-join of the lines' word sets by Jaccard similarity (Xiao et al., "Efficient
 similarity joins for near duplicate detection", 2008):
 
-1. Words are counted over the whole corpus, and each line's words are ordered rarest first.
+1. Each word's lines are counted over the corpus, and a line's words are ordered rarest first.
 2. Lines with equal word sets collapse into the first of them.
 3. Two similar sets share a word among their first few, so only those prefixes are joined. The join
    applies the length and positional filters, and a bitmap bound on the number of differing words
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,8 +77,13 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, drop_emptied: bool = Fa
 
 def _unmatched_lines(docs: DataFrame, threshold: float) -> DataFrame:
     """Each ``document`` with the numbers of its lines that have words and match no earlier one."""
-    counts = _count_words(docs)
-    sets = stored(_word_sets(docs, counts, threshold), "line-sets")
+    # Splitting costs more than rereading the hashes. Lost blocks are computed again.
+    lines = _hashed_lines(docs).persist(StorageLevel.DISK_ONLY)
+    try:
+        counts = _count_words(lines)
+        sets = stored(_word_sets(lines, counts, threshold), "line-sets")
+    finally:
+        lines.unpersist(blocking=True)
     suspects = stored(_suspect_postings(sets, _crowded_from(counts), threshold), "line-suspects")
     origins = sets.join(suspects.select("line").hint("shuffle_hash"), "line", "left_semi")
     texts = stored(_fetch_texts(docs, origins), "line-texts")
@@ -105,9 +111,9 @@ def _is_blank(text: Column) -> Column:
 
 def _normalised(text: Column) -> Column:
     """Lower case, with spaces for tabs and carriage returns: a plain split is the fastest."""
-    for blank in "\t\r":
-        text = F.replace(text, F.lit(blank), F.lit(" "))
-    return F.lower(text)
+    has_other_blanks = text.contains("\t") | text.contains("\r")
+    spaced = F.regexp_replace(text, r"[\t\r]", " ")
+    return F.lower(F.when(has_other_blanks, spaced).otherwise(text))
 
 
 def _words(line: Column) -> Column:
@@ -115,23 +121,31 @@ def _words(line: Column) -> Column:
     return F.split(_normalised(line), " ")
 
 
-def _bucket(word: Column) -> Column:
-    return F.hash(word).bitwiseAND(_BUCKETS - 1)
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Each line's ``document``, its ``number`` there and the ``hashes`` of its distinct words."""
+    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
+    return (
+        docs.select(identity().alias("document"), "text")
+        .select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .select("document", "number", F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
+    )
+
 
+def _bucket(word_hash: Column) -> Column:
+    return word_hash.bitwiseAND(_BUCKETS - 1)
 
-def _count_words(docs: DataFrame) -> DataFrame:
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("line"))
-    words = lines.select(F.explode(_words(F.col("line"))).alias("word"))
-    counts = words.groupBy(_bucket(F.col("word")).alias("bucket")).count()
+
+def _count_words(lines: DataFrame) -> DataFrame:
+    words = lines.select(F.explode("hashes").alias("hash"))
+    counts = words.groupBy(_bucket(F.col("hash")).alias("bucket")).count()
     room_for_all = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_BUCKET_BITS)}
-    with settings(docs.sparkSession, room_for_all):
+    with settings(lines.sparkSession, room_for_all):
         return stored(counts, "word-counts")
 
 
 def _levels(counts: DataFrame) -> Column:
     """An array with the level of frequency of each bucket, as the top byte of a token."""
     level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")), F.lit(_TOP_LEVEL))
-    level = F.when(F.col("bucket") == _bucket(F.lit("")), _TOP_LEVEL).otherwise(level)
     buckets = counts.sparkSession.range(_BUCKETS).toDF("bucket")
     entry = F.shiftleft("bucket", 8).bitwiseOR(level)
     entries = buckets.join(counts, "bucket", "left").agg(F.collect_list(entry).alias("entries"))
@@ -146,19 +160,16 @@ def _crowded_from(counts: DataFrame) -> int:
     return int(_LEVELS_PER_DOUBLING * math.log2(most)) << _HASH_BITS
 
 
-def _word_sets(docs: DataFrame, counts: DataFrame, threshold: float) -> DataFrame:
+def _word_sets(lines: DataFrame, counts: DataFrame, threshold: float) -> DataFrame:
     """Each distinct word set: a ``line`` id, its first ``origin``, and what the filters need."""
 
-    def token(word: Column, level: Column) -> Column:
-        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
-
-    def level_of(word: Column) -> Column:
+    def token(word_hash: Column) -> Column:
         # An array that cannot hold nulls is sorted without boxing its numbers.
-        return F.coalesce(F.get("levels", _bucket(word)), F.lit(0))
+        level = F.col("levels")[_bucket(word_hash)]
+        rest = F.shiftrightunsigned(word_hash, 64 - _HASH_BITS)
+        return F.coalesce(level.bitwiseOR(rest), F.lit(0))
 
-    empty_word = token(F.lit(""), F.lit(_TOP_LEVEL << _HASH_BITS))
-    tokens = F.transform(_words(F.col("line")), lambda word: token(word, level_of(word)))
-    tokens = F.sort_array(F.array_remove(F.array_distinct(tokens), empty_word))
+    tokens = F.sort_array(F.transform("hashes", token))
     size = F.size("tokens")
     profile = F.struct(
         F.struct("document", "number").alias("origin"),
@@ -166,9 +177,7 @@ def _word_sets(docs: DataFrame, counts: DataFrame, threshold: float) -> DataFram
         F.slice("tokens", 1, (size - F.ceil(threshold * size) + 1).cast("int")).alias("prefix"),
     )
     return (
-        docs.select(identity().alias("document"), "text")
-        .select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .withColumn("levels", _levels(counts))
+        lines.withColumn("levels", _levels(counts))
         .select("document", "number", tokens.alias("tokens"))
         .select(
             F.xxhash64("tokens").alias("digest"),
