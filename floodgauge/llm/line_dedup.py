@@ -7,7 +7,8 @@ similarity joins for near duplicate detection", 2008):
 2. Lines with equal word sets collapse into the first of them.
 3. Two similar sets share a word among their first few, so only those prefixes are joined. The join
    applies the length and positional filters, and a bitmap bound on the number of differing words
-   (Sandes, Teodoro and Melo, "Bitmap filter", 2020). None of them can lose a match.
+   (Sandes, Teodoro and Melo, "Bitmap filter", 2020). For a common word, the first two are also part
+   of the key, so that lines of unlike lengths never meet. None of this can lose a match.
 4. The remaining candidates are verified on their actual words.
 
 A line only needs one earlier match, so the pairs within a large group are never listed. A
@@ -36,6 +37,9 @@ _LEVELS_PER_DOUBLING = 3
 # A token is a word's level of frequency in the top byte, followed by these bits of its hash.
 _HASH_BITS = 56
 _TOP_LEVEL = 127
+# The least token of a word that is in 256 lines or more.
+_COMMON_FROM = 8 * _LEVELS_PER_DOUBLING << _HASH_BITS
+_BANDS_PER_DOUBLING = 3
 _UNROLLED_TOKENS = 64
 _FIRST_BATCH, _BATCH_GROWTH = 4, 32
 # Keeps rounding from pushing a pair that is exactly at the threshold below it.
@@ -223,12 +227,29 @@ def _may_match(threshold: float) -> Column:
     return (F.col("a.token") == F.col("b.token")) & few_differ & lengths_fit & enough_left
 
 
+def _overlap_bands(threshold: float) -> Column:
+    """The geometric bands that hold the overlaps which a posting may be asked to reach.
+
+    A pair needs at least ``threshold`` of either set's words in common, and can have no more than
+    remain in either. The band of that number is therefore among those of both postings. A rare word
+    has too few postings to be worth splitting, and gets one band.
+    """
+    least, most = (
+        F.floor(_BANDS_PER_DOUBLING * F.log2(overlap))
+        for overlap in (F.ceil(threshold * F.col("size")), F.col("remaining"))
+    )
+    one_band = F.array(F.lit(0).cast("bigint"))
+    return F.when(F.col("token") < _COMMON_FROM, one_band).otherwise(F.sequence(least, most))
+
+
 def _suspect_postings(sets: DataFrame, crowded_from: int, threshold: float) -> DataFrame:
     """The prefix tokens through which a set may match another; crowded ones pass unexamined."""
     postings = (
         sets.select("*", F.posexplode("prefix").alias("position", "token"))
         .withColumn("remaining", F.col("size") - F.col("position"))
-        .drop("origin", "prefix", "position")
+        .withColumn("band", F.explode(_overlap_bands(threshold)))
+        .withColumn("token", F.col("token").bitwiseXOR(F.col("band")))
+        .drop("origin", "prefix", "position", "band")
     )
     rare = postings.where(F.col("token") < crowded_from)
     has_partner = _may_match(threshold) & (F.col("a.line") != F.col("b.line"))

@@ -51,6 +51,14 @@ def test_exactly_the_later_matches_go(spark, monkeypatch, threshold, all_crowded
     assert found == _plain_dedup(docs, threshold)
 
 
+@pytest.mark.parametrize("threshold", ["4/5", "1/2"])
+def test_splitting_common_words_by_overlap_loses_no_match(spark, monkeypatch, threshold):
+    monkeypatch.setattr(line_dedup, "_COMMON_FROM", 0)
+    docs, threshold = _near_lines(seed=2), Fraction(threshold)
+    found = rows(dedup_lines(frame(spark, docs), float(threshold)), "doc_id", "text")
+    assert found == _plain_dedup(docs, threshold)
+
+
 def test_odd_documents_stay_and_emptied_ones_can_go(spark):
     long_line = odd_docs()[3][1]
     changed = [(9100, f"{long_line} more\n\nnew line\nLine new"), (9101, "\nnew  line")]
