@@ -289,21 +289,20 @@ def _matching_lines(
 ) -> DataFrame:
     """The ``line`` and ``origin`` of the ``probes`` that match an earlier one of ``partners``."""
     is_later = F.col("a.origin") > F.col("b.origin")
+    needed = (F.col("a.size") + F.col("b.size")) * (threshold / (1 + threshold))
     pairs = (
         probes.alias("a")
         .join(partners.alias("b"), _may_match(threshold) & is_later)
-        .select("a.line", "a.origin", F.col("b.line").alias("earlier"))
+        .select("a.line", "a.origin", F.col("b.line").alias("earlier"), needed)
         .distinct()
     )
     later, earlier = (texts.select("line", "text").alias(side) for side in "ab")
-    a, b = (F.array_remove(F.array_distinct(_words(F.col(f"{side}.text"))), "") for side in "ab")
-    shared = F.size(F.array_intersect("words", "others"))
+    shared = F.array_remove(F.array_intersect(_words(F.col("a.text")), _words(F.col("b.text"))), "")
     return (
-        pairs.toDF("later", "origin", "earlier")
+        pairs.toDF("later", "origin", "earlier", "needed")
         .join(later, F.col("later") == F.col("a.line"))
         .join(earlier, F.col("earlier") == F.col("b.line"))
-        .select("a.line", "origin", computed_once(words=a, others=b))
-        .where(shared >= (F.size("words") + F.size("others")) * (threshold / (1 + threshold)))
-        .select("line", "origin")
+        .where(F.size(shared) >= F.col("needed"))
+        .select("a.line", "origin")
         .distinct()
     )
