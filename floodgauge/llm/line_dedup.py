@@ -40,7 +40,7 @@ _TOP_LEVEL = 127
 # The least token of a word that is in 256 lines or more.
 _COMMON_FROM = 8 * _LEVELS_PER_DOUBLING << _HASH_BITS
 _BANDS_PER_DOUBLING = 3
-_UNROLLED_TOKENS = 64
+_UNROLLED_TOKENS = 128
 _FIRST_BATCH, _BATCH_GROWTH = 4, 32
 # Keeps rounding from pushing a pair that is exactly at the threshold below it.
 _TOLERANCE = 1e-12
@@ -203,14 +203,16 @@ def _bitmap(odd_only: bool) -> Column:
     Spark interprets lambdas but compiles plain expressions, so the first tokens are spelled out.
     """
     flip = f"shiftleft({'{0} & 1' if odd_only else '1L'}, hash({{0}}))".format
-    parts = [
-        f"if(size(tokens) > {at}, {flip(f'get(tokens, {at})')}, 0L)"
-        for at in range(_UNROLLED_TOKENS)
-    ]
-    while len(parts) > 1:
-        parts = [f"({a} ^ {b})" for a, b in zip(parts[::2], parts[1::2], strict=True)]
+
+    def flips(start: int, end: int) -> str:
+        if end - start == 1:
+            return flip(f"get(tokens, {start})")
+        middle = (start + end) // 2
+        return f"({flips(start, middle)} ^ if(size(tokens) > {middle}, {flips(middle, end)}, 0L))"
+
     rest = f"slice(tokens, {_UNROLLED_TOKENS + 1}, size(tokens))"
-    return F.expr(f"{parts[0]} ^ aggregate({rest}, 0L, (bits, token) -> bits ^ {flip('token')})")
+    rest = f"aggregate({rest}, 0L, (bits, token) -> bits ^ {flip('token')})"
+    return F.expr(f"{flips(0, _UNROLLED_TOKENS)} ^ {rest}")
 
 
 def _may_match(threshold: float) -> Column:
