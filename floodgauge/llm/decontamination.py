@@ -1,8 +1,9 @@
 """Finding the documents that quote a benchmark, even in part or with small changes.
 
-Case, punctuation and spacing are ignored. Each benchmark item is cut into passages that overlap by
-half, and a document is contaminated if it holds any passage within the edit budget. The corpus is
-never shuffled for the search: it is scanned once for each block of passages.
+Case, punctuation and spacing are ignored. A short passage starts at every word of a benchmark item,
+so a quote is found wherever in the item it begins. Long passages, which overlap by half, allow for
+more edits in one place. A document is contaminated if it holds any passage within the edit budget.
+The corpus is never shuffled for the search: it is scanned once for each block of passages.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodgauge.llm.arrays import fold, text_portions
+from floodgauge.llm.arrays import SEPARATOR, fold, text_portions
 from floodgauge.llm.documents import identity, text_or_empty, unused_name
 from floodgauge.llm.qgrams import PassageIndex
 from floodgauge.llm.runtime import ship_package, stored
@@ -25,6 +26,7 @@ from floodgauge.session import spread
 
 _FOUND = "document struct<doc_id: bigint, text_hash: bigint>, item_id bigint, edits bigint"
 _TEXT_BYTES_AT_ONCE = 1 << 19
+_SPACE = chr(SEPARATOR)
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,9 @@ class Search:
     ``min_item_chars`` occur in any text by chance and contaminate nothing. A passage may differ by
     ``error_rate`` edits per character. ``q`` is the length of the q-grams, and ``block_passages``
     the number of passages that are indexed and broadcast together, at about 2 kB each.
+
+    From each word of an item, the next ``quote_words`` words or ``quote_chars`` characters,
+    whichever end first, are a passage too.
     """
 
     passage_chars: int = 100
@@ -42,10 +47,14 @@ class Search:
     error_rate: float = 0.1
     q: int = 8
     block_passages: int = 40_000
+    quote_chars: int = 56
+    quote_words: int = 13
 
     def __post_init__(self) -> None:
         if not 1 < self.q <= self.min_item_chars <= self.passage_chars:
             raise ValueError("expected 1 < q <= min_item_chars <= passage_chars")
+        if self.quote_chars < self.min_item_chars or 2 * self.quote_words <= self.q:
+            raise ValueError("expected min_item_chars <= quote_chars and q < 2 * quote_words")
         if not 0 <= self.error_rate < 1 / self.q:
             raise ValueError("the error rate must be below 1 / q")
 
@@ -90,7 +99,16 @@ def cut_passages(item: str, search: Search) -> list[str]:
         return []
     last = max(len(folded) - search.passage_chars, 0)
     starts = [*range(0, last, search.passage_chars // 2), last]
-    return [folded[start : start + search.passage_chars] for start in starts]
+    long = [folded[start : start + search.passage_chars] for start in starts]
+    return [*long, *_shortest_quotes(folded, search)]
+
+
+def _shortest_quotes(folded: str, search: Search) -> Iterator[str]:
+    words = folded.split(_SPACE)
+    for first in range(len(words)):
+        quote = _SPACE.join(words[first : first + search.quote_words])
+        if first + search.quote_words <= len(words) or len(quote) >= search.quote_chars:
+            yield quote[: search.quote_chars]
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:

@@ -1,7 +1,8 @@
 """Finding short passages in long texts within an edit budget.
 
-By the q-gram lemma, a passage of m characters that occurs with at most k edits shares at least
-m + 1 - q(k + 1) q-grams with that place, and all of them lie on k + 1 neighbouring diagonals of
+Passages may overlap heavily, so only every q-th q-gram of each is indexed. An edit spoils at most
+one of those. A passage of m characters that occurs with at most k edits thus shares at least
+m // q - k of them with that place, and all of them lie on k + 1 neighbouring diagonals of
 the alignment matrix (Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all
 epsilon-matches over a given length", 2006). Shared q-grams are therefore counted in overlapping
 bands of diagonals, and only the bands that reach the bound are aligned. No occurrence is missed.
@@ -32,13 +33,13 @@ class PassageIndex:
         self._chars = np.array(passages).view(np.uint32).reshape(len(passages), -1)
         allowed = (self._lengths * error_rate + 1e-9).astype(np.int64)
         self._budgets = np.minimum(allowed, self._lengths // q - 1)
-        self._needed = self._lengths + 1 - q * (self._budgets + 1)
+        self._needed = self._lengths // q - self._budgets
         # Two neighbouring strips of diagonals make a band, so every occurrence lies within one.
         self._strip = int(self._budgets.max()) + 1
 
-        counts = self._lengths - q + 1
+        counts = self._lengths // q
         owners = np.repeat(np.arange(len(passages), dtype=np.int32), counts)
-        offsets = ranges(np.zeros_like(counts), counts).astype(np.int32)
+        offsets = q * ranges(np.zeros_like(counts), counts).astype(np.int32)
         grams = _gram_hashes(self._chars.ravel(), q)[owners * self._chars.shape[1] + offsets]
         order = np.argsort(grams)
         self._grams, self._owners, self._offsets = grams[order], owners[order], offsets[order]
@@ -109,13 +110,16 @@ class PassageIndex:
         places = diagonals - reach + np.arange(lengths.max() + width)[:, None]
         inside = (places >= starts) & (places < ends)
         text = np.where(inside, chars.take(places, mode="clip"), _NO_CHARACTER)
-        steps = np.arange(width, dtype=np.int32)[:, None]
+        # Skips that double in length add up to every run of insertions within the budget.
+        skips = [1 << bit for bit in range(reach.bit_length())]
         costs = np.zeros((width, len(passages)), np.int32)
         edits = np.empty(len(passages), np.int32)
         for row, wanted in enumerate(self._chars[passages, : lengths.max()].T):
             reached = costs + (text[row : row + width] != wanted)
             np.minimum(reached[:-1], costs[1:] + 1, out=reached[:-1])
-            costs = np.minimum.accumulate(reached - steps, axis=0) + steps
+            for skip in skips:
+                np.minimum(reached[skip:], reached[:-skip] + skip, out=reached[skip:])
+            costs = reached
             if (ending := lengths == row + 1).any():
                 edits[ending] = costs[:, ending].min(axis=0)
         return edits

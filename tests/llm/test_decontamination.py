@@ -60,12 +60,13 @@ def test_quotes_are_found_in_any_dress_and_clean_documents_stay(spark):
     quotes = {
         long.upper().replace("SS", "ß").replace(" ", ",\n "): [1],
         long[120:275]: [1],
+        long[:70]: [1],
         _edited(long, 15, random.Random(1)): [1],
         f"{short} {long}": [1, 2],
         unnamed: [],
     }
     leaky = [(n, f"{prose(n + 10, 50)} {quote}") for n, quote in enumerate(quotes)]
-    clean = [(50, long[:70]), (51, " ".join(reversed(long.split()))), *odd_docs()]
+    clean = [(50, long[:35]), (51, " ".join(reversed(long.split()))), *odd_docs()]
     docs, benchmark = frame(spark, leaky + clean), frame(spark, items, "item_id")
 
     expected = [(n, True, item_ids) for n, item_ids in enumerate(quotes.values())]
@@ -75,3 +76,24 @@ def test_quotes_are_found_in_any_dress_and_clean_documents_stay(spark):
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and rows(kept, "doc_id", "text") == in_order(clean)
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(expected)
+
+
+def test_a_short_quote_is_found_at_every_offset(spark):
+    items = [prose(4, 60), " ".join(word[:2] for word in prose(5, 40).split())]
+    quotes = [
+        (" ".join(words[first : first + 13]), item_id)
+        for item_id, words in enumerate(map(str.split, items))
+        for first in range(len(words) - 12)
+    ]
+    quotes += [(items[0][start : start + 100], 0) for start in range(len(items[0]) - 99)]
+    texts = [f"{prose(6, 9)} {quote} {prose(7, 9)}" for quote, _ in quotes]
+    found = find_leaks(frame(spark, enumerate(texts)), frame(spark, enumerate(items), "item_id"))
+    expected = [(n, [item_id], 0) for n, (_, item_id) in enumerate(quotes)]
+    assert rows(found, "doc_id", "item_ids", "fewest_edits") == expected
+
+
+def test_an_item_is_found_without_its_middle_line(spark):
+    first, middle, last = prose(8, 14), prose(9, 8), prose(10, 8)
+    benchmark = frame(spark, [(1, f"{first}\n{middle}\n{last}")], "item_id")
+    docs = frame(spark, [(1, f"{first}\n{last}"), (2, prose(11, 30))])
+    assert rows(drop_contaminated(docs, benchmark), "doc_id") == [(2,)]
