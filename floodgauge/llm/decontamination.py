@@ -9,6 +9,7 @@ The corpus is never shuffled for the search: it is scanned once for each block o
 from __future__ import annotations
 
 import functools
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,18 +29,23 @@ _FOUND = "document struct<doc_id: bigint, text_hash: bigint>, item_id bigint, ed
 _TEXT_BYTES_AT_ONCE = 1 << 19
 _SPACE = chr(SEPARATOR)
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Search:
     """What counts as quoting a benchmark item.
 
     An item is cut into passages of ``passage_chars``; a shorter item is one passage. Items under
-    ``min_item_chars`` occur in any text by chance and contaminate nothing. A passage may differ by
+    ``min_item_chars`` must occur as whole words and without edits. A longer passage may differ by
     ``error_rate`` edits per character. ``q`` is the length of the q-grams, and ``block_passages``
     the number of passages that are indexed and broadcast together, at about 2 kB each.
 
     From each word of an item, the next ``quote_words`` words or ``quote_chars`` characters,
     whichever end first, are a passage too.
+
+    An item that is shorter than a q-gram even with a space on either side, such as "yes", occurs in
+    any text by chance. It is not sought, and a warning gives the number of such items.
     """
 
     passage_chars: int = 100
@@ -96,7 +102,8 @@ def cut_passages(item: str, search: Search) -> list[str]:
     """The passages of one benchmark item, folded like the documents that they are sought in."""
     folded = fold([item])[0][:-1].tobytes().decode("utf-32-le")
     if len(folded) < search.min_item_chars:
-        return []
+        whole_words = f"{_SPACE}{folded}{_SPACE}"
+        return [whole_words] if folded and len(whole_words) >= search.q else []
     last = max(len(folded) - search.passage_chars, 0)
     starts = [*range(0, last, search.passage_chars // 2), last]
     long = [folded[start : start + search.passage_chars] for start in starts]
@@ -121,8 +128,12 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame
         passages = [cut_passages(item.as_py(), search) for item in items]
         return pa.array(passages, pa.list_(pa.string()))
 
-    passages = benchmark.select(F.col("item_id").cast("bigint"), F.explode(cut(text_or_empty())))
-    passages = stored(passages.toDF("item_id", "passage").distinct(), "passages")
+    items = benchmark.select(F.col("item_id").cast("bigint"), cut(text_or_empty()))
+    items = stored(items.toDF("item_id", "passages"), "items")
+    if unsought := items.where(F.size("passages") == 0).count():
+        _log.warning("benchmark items that are empty or too short to seek: %d", unsought)
+    passages = items.select("item_id", F.explode("passages").alias("passage"))
+    passages = stored(passages.distinct(), "passages")
     blocks = math.ceil(passages.count() / search.block_passages)
     block = F.pmod(F.xxhash64("item_id", "passage"), F.lit(blocks))
     texts = spread(docs.select(identity().alias("document"), text_or_empty().alias("text")))
@@ -135,7 +146,9 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame
 
 
 def _search_block(texts: DataFrame, passages: pa.Table, search: Search) -> DataFrame:
-    index = PassageIndex(passages["passage"].to_pylist(), search.q, search.error_rate)
+    index = PassageIndex(
+        passages["passage"].to_pylist(), search.q, search.error_rate, search.min_item_chars
+    )
     block = texts.sparkSession.sparkContext.broadcast((index, passages["item_id"].combine_chunks()))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from floodgauge.llm.arrays import portions, ranges
+from floodgauge.llm.arrays import SEPARATOR, portions, ranges
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _NO_CHARACTER = np.uint32(0xFFFFFFFF)
@@ -24,14 +24,16 @@ class PassageIndex:
     """The q-grams of some passages, each at least ``q`` characters long.
 
     A passage's budget is ``error_rate`` edits per character, rounded down, and at most as many as
-    leave one of its q-grams whole.
+    leave one of its q-grams whole. It is zero under ``exact_below`` characters, not counting outer
+    separators, which tie a passage to the ends of words.
     """
 
-    def __init__(self, passages: list[str], q: int, error_rate: float):
+    def __init__(self, passages: list[str], q: int, error_rate: float, exact_below: int = 0):
         self._q = q
         self._lengths = np.array([len(passage) for passage in passages])
         self._chars = np.array(passages).view(np.uint32).reshape(len(passages), -1)
         allowed = (self._lengths * error_rate + 1e-9).astype(np.int64)
+        allowed[[len(passage.strip(chr(SEPARATOR))) < exact_below for passage in passages]] = 0
         self._budgets = np.minimum(allowed, self._lengths // q - 1)
         self._needed = self._lengths // q - self._budgets
         # Two neighbouring strips of diagonals make a band, so every occurrence lies within one.
@@ -52,6 +54,8 @@ class PassageIndex:
 
     def search(self, chars: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Rows of (text, passage, fewest edits) for the texts that ``bounds`` mark in ``chars``."""
+        # A text's first word follows a separator like all others.
+        chars, bounds = np.insert(chars, bounds[:-1], SEPARATOR), bounds + np.arange(len(bounds))
         # The texts are moved apart, so that no band has hits of two of them.
         margin = self._chars.shape[1] + 2 * self._strip
         shifts = 2 * margin * np.arange(1, len(bounds))

@@ -97,3 +97,20 @@ def test_an_item_is_found_without_its_middle_line(spark):
     benchmark = frame(spark, [(1, f"{first}\n{middle}\n{last}")], "item_id")
     docs = frame(spark, [(1, f"{first}\n{last}"), (2, prose(11, 30))])
     assert rows(drop_contaminated(docs, benchmark), "doc_id") == [(2,)]
+
+
+def test_short_items_are_sought_as_exact_whole_words(spark, caplog):
+    items = [(1, "Who wrote Zorbel?"), (2, "Why so?"), (3, "Yes"), (4, "?")]
+    expected = {
+        "who wrote zorbel": [1],
+        "And WHO wrote\nZorbel, then? Why so": [1, 2],
+        "Why so, again?": [2],
+        "who wrote zorbels": [],
+        "anywho wrote zorbel": [],
+        "who wrote zorbal": [],
+        "yes, who wrote": [],
+        "zorbel": [],
+    }
+    found = find_leaks(frame(spark, enumerate(expected)), frame(spark, items, "item_id"))
+    assert rows(found, "doc_id", "item_ids") == list(enumerate(expected.values()))
+    assert "too short to seek: 2" in caplog.text
