@@ -35,8 +35,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in a sequence of 2,048 tokens."""
-    return queries.packing_layout(docs)
+    """Tokenise the documents and place each piece, with its ids, in a sequence of 2,048 tokens."""
+    return queries.packed_tokens(docs)
 
 
 STAGES = [

@@ -100,6 +100,12 @@ def packing_layout(docs: DataFrame) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """The packed pieces of ``docs``, each with its ``ids`` and their checksum."""
+    packed = packing.pack(packing.cut_pieces(docs, tokenizer_file()))
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it quotes the benchmark, and which items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from floodgauge.llm import corpus, queries
+from floodgauge.llm import corpus, packing, queries
 from tests.compare import assert_same_rows, records, rows, run_sql
 from tests.llm.corpora import odd_docs, prose
 
@@ -83,3 +83,12 @@ def test_each_stage_of_the_pipeline_removes_its_own_case(spark, tmp_path):
     expected = [None, -(2**63), *range(0, 80, 2), 100, 103, *odd]
     assert [doc_id for doc_id, _ in first_pieces] == expected
     assert (103, 2) in first_pieces
+
+
+def test_the_last_stage_of_the_pipeline_holds_the_tokens(spark, tmp_path):
+    folder = _write_corpus(tmp_path, documents=[(1, prose(1, 2000)), (2, prose(2, 20))])
+    docs = corpus.read_corpus_table(spark, folder, "documents")
+    packed = corpus_pipeline.pack_sequences(spark, docs, folder)
+    pieces = rows(packing.cut_pieces(docs, corpus.tokenizer_file()), "doc_id", "piece", "ids")
+    expected = [(*piece, zlib.crc32(piece[-1])) for piece in pieces]
+    assert rows(packed, "doc_id", "piece", "ids", "ids_crc32") == expected
