@@ -9,6 +9,9 @@ lexicon also survive changes to the terms that they leave out (Kołcz, Chowdhury
 Here each subset is a constant factor smaller than the one before. The large ones agree only for
 near copies, the small ones also after heavy editing, and the number that agree estimates the
 overlap of two documents.
+
+A large group of copies or near copies makes its own terms common. A document that consists mostly
+of common terms therefore takes those too, as a second lexicon.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ SHRINKAGE = 0.8
 # A lexicon row is two 64-bit numbers, so this many take some 50 MB as a hash table.
 _MAX_BROADCAST_TERMS = 1_000_000
 _SUBSETS_AT_ONCE = 8
+_MOSTLY = 2 / 3
 
 
 @dataclass(frozen=True)
@@ -36,10 +40,12 @@ class Lexicon:
     """The ``size`` terms that fingerprints are made of.
 
     Each row of ``terms`` has the hash of a ``term`` and its ``code``: the upper half of that hash,
-    then one bit for each subset that holds the term.
+    then one bit for each subset that holds the term. ``common`` has the same for the terms that
+    are too frequent for ``terms``.
     """
 
     terms: DataFrame
+    common: DataFrame
     size: int
 
 
@@ -66,11 +72,12 @@ def build_lexicon(
         .select(F.explode(_terms()).alias("term"))
         .groupBy("term")
         .count()
-        .where(idf.between(min_idf, max_idf))
-        .select("term", code.alias("code"))
+        .where(idf <= max_idf)
+        .select("term", code.alias("code"), (idf < min_idf).alias("common"))
     )
     terms = stored(terms, "lexicon")
-    return Lexicon(terms, terms.count())
+    middling, common = terms.where("NOT common"), terms.where("common")
+    return Lexicon(middling.drop("common"), common.drop("common"), terms.count())
 
 
 def fingerprints(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -78,17 +85,23 @@ def fingerprints(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     A hash is null if the document has no term of that subset. The first subset is the whole
     lexicon; a document without any of its terms, such as an empty one, has the hash of its text
-    there instead, so that it only equals its exact copies. Repeated rows give one row.
+    there instead, so that it only equals its exact copies. Repeated rows give one row. Common terms
+    count in a document if they make up over two thirds of its distinct terms.
     """
+    known = lexicon.terms.unionByName(
+        lexicon.common.toDF("term", "common_code"), allowMissingColumns=True
+    )
+    middling, common = F.collect_list("code"), F.collect_list("common_code")
+    mostly_common = F.size(common) > F.count("term") * _MOSTLY
+    counting = F.when(mostly_common, F.concat(middling, common)).otherwise(middling)
     small = lexicon.size <= _MAX_BROADCAST_TERMS
     codes = (
         spread(docs.select("doc_id", "text"))
         .select(identity().alias("document"), "text")
         .select("document.*", F.posexplode_outer(_terms()).alias("place", "term"))
-        .join(F.broadcast(lexicon.terms) if small else lexicon.terms, "term", "left")
-        .where(F.col("code").isNotNull() | (F.zeroifnull("place") == 0))
+        .join(F.broadcast(known) if small else known, "term", "left")
         .groupBy("text_hash", "doc_id")
-        .agg(F.sort_array(F.collect_list("code")).alias("codes"))
+        .agg(F.sort_array(counting).alias("codes"))
     )
     subsets = F.concat(*map(_subsets_from, range(0, SUBSETS, _SUBSETS_AT_ONCE)))
 

@@ -67,3 +67,15 @@ def test_documents_without_lexicon_terms_equal_only_their_copies(spark):
     prints = {row["doc_id"]: row["fingerprint"] for row in found}
     assert len(found) == len(set(odd_docs()))
     assert prints[9001] == prints[9002] != prints[9003]
+
+
+@pytest.mark.parametrize("ending", ["", " copy{}"])
+def test_near_copies_are_alike_in_a_group_of_a_third_of_the_rows(spark, ending):
+    text, others = prose(100, 200), [prose(n, 60) for n in range(40)]
+    docs = frame(spark, enumerate([*(text + ending.format(n) for n in range(20)), *others]))
+    variants = [text, f"x{text}", text[:-250] + others[0][:250], others[1]]
+    prints = imatch.fingerprints(frame(spark, enumerate(variants)), imatch.build_lexicon(docs))
+    pairs = prints.crossJoin(prints.where("doc_id = 0").toDF("first", "original"))
+    likeness = imatch.likeness(F.col("fingerprint"), F.col("original"))
+    _, misspelt, edited, other = dict(rows(pairs.select("doc_id", likeness))).values()
+    assert misspelt > 0.9 and edited > 0.3 and other == 0
