@@ -24,11 +24,14 @@ ALPHABETS = {
     "base64": ascii_uppercase + ascii_lowercase + digits + "+/",
     "base64url": ascii_uppercase + ascii_lowercase + digits + "-_",
 }
+_WITHOUT_SEPARATORS = str.maketrans("", "", "+/-_")
 
 
 def infer_encoding(token: str) -> str | None:
-    """The smallest alphabet that holds ``token``; none for a number or a word in one case."""
-    if token.isdigit() or token.isalpha() and (token[1:].islower() or token.isupper()):
+    """The smallest alphabet that holds ``token``; none for numbers and plain words."""
+    bare = token.translate(_WITHOUT_SEPARATORS)
+    capitals_first = bare.isupper() or bare.lstrip(ascii_uppercase).islower()
+    if bare.isdigit() or bare.isalpha() and capitals_first:
         return None
     symbols = set(token)
     return next((name for name, known in ALPHABETS.items() if symbols.issubset(known)), None)

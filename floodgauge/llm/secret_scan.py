@@ -48,10 +48,12 @@ _SPAN = pa.struct(
 # P-values are rounded up to this many steps, which bounds their histogram and errs towards keys.
 _STEPS = 10_000
 _LENGTH_BANDS = 64
+# The stretches that can be base64, and those that can be base64url.
+_PARTS = re.compile("[A-Za-z0-9+/]+"), re.compile("[A-Za-z0-9_-]+")
 
 
 def scan_secrets(
-    docs: DataFrame, false_discovery_rate: float = 0.01, min_token_length: int = 20
+    docs: DataFrame, false_discovery_rate: float = 0.01, min_token_length: int = 12
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and the ``spans`` of its secrets.
 
@@ -60,6 +62,9 @@ def scan_secrets(
     is its whole match and is never cleared. Tokens outside those spans that pass for random have
     the kind ``random``, their ``encoding`` and their ``p_value``. Null and empty texts have no
     spans, and repeated rows are reported and counted each time.
+
+    A token that mixes ``/`` or ``+`` with ``-`` or ``_`` fits no alphabet. Either pair may belong
+    to a key, so it is split at each pair in turn, and the parts that are reported may overlap.
     """
     if not 0 < false_discovery_rate < 1 or min_token_length < 8:
         raise ValueError("the rate must lie between 0 and 1, and tokens need 8 symbols or more")
@@ -68,7 +73,8 @@ def scan_secrets(
 
     @F.arrow_udf(from_arrow_type(pa.list_(_SPAN)))
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array([_spans(text.as_py(), tokens) for text in texts], pa.list_(_SPAN))
+        spans = [_spans(text.as_py(), tokens, min_token_length) for text in texts]
+        return pa.array(spans, pa.list_(_SPAN))
 
     texts = spread(docs.select("doc_id", "text"))
     found = stored(texts.select("doc_id", find(text_or_empty()).alias("spans")), "secrets")
@@ -80,7 +86,7 @@ def scan_secrets(
     return found.select("doc_id", F.filter("spans", stays).alias("spans"))
 
 
-def _spans(text: str, tokens: re.Pattern) -> list[tuple]:
+def _spans(text: str, tokens: re.Pattern, min_length: int) -> list[tuple]:
     spans = [
         (kind, *match.span(), None, None)
         for kind, (pattern, least) in PATTERNS.items()
@@ -90,13 +96,20 @@ def _spans(text: str, tokens: re.Pattern) -> list[tuple]:
     known = bytearray(len(text))
     for _, start, end, *_ in spans:
         known[start:end] = b"\1" * (end - start)
-    return sorted([*spans, *_tested_tokens(text, tokens, known)], key=lambda span: span[1])
-
-
-def _tested_tokens(text: str, tokens: re.Pattern, known: bytearray) -> Iterator[tuple]:
-    for match in tokens.finditer(text):
+    for match in _candidates(text, tokens, min_length):
         if known.find(0, *match.span()) >= 0 and (encoding := infer_encoding(match[0])):
-            yield RANDOM, *match.span(), encoding, battery(match[0], encoding)
+            spans.append((RANDOM, *match.span(), encoding, battery(match[0], encoding)))
+    return sorted(spans, key=lambda span: span[1])
+
+
+def _candidates(text: str, tokens: re.Pattern, min_length: int) -> Iterator[re.Match]:
+    """The tokens that fit an alphabet, and the parts of the others."""
+    for token in tokens.finditer(text):
+        if infer_encoding(token[0]):
+            yield token
+        elif not token[0].isalnum():
+            parts = (part for pattern in _PARTS for part in pattern.finditer(text, *token.span()))
+            yield from {part.span(): part for part in parts if len(part[0]) >= min_length}.values()
 
 
 def _band(span: Column) -> Column:

@@ -85,3 +85,12 @@ def test_each_test_sees_its_own_kind_of_order():
 def test_odd_documents_each_get_a_row_without_spans(spark):
     result = records(scan_secrets(frame(spark, odd_docs())))
     assert [row["spans"] for row in result] == [[]] * len(odd_docs())
+
+
+def test_short_keys_and_keys_within_paths_are_found(spark):
+    short = [_key(1, "base32", 16), _key(2, "base62", 16), _key(3, "base62", 12)]
+    dashed, slashed = (_key(4, "base62", 10) + mark + _key(5, "base62", 10) for mark in "-/")
+    texts = [*short, f"https://a.example/files/{dashed}/view", f"old_backup-{slashed}-copy"]
+    found = _found(spark, [*texts, "docs/getting-started/first_steps", "555-010-0199"])
+    assert all(("random", key) in spans for key, spans in zip([*short, dashed, slashed], found))
+    assert found[len(texts) :] == [[], []]
