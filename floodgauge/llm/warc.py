@@ -99,7 +99,8 @@ def read_archives(
     A record is valid if its gzip checksum, version line, mandatory headers, length and digest
     hold. ``records`` has one row for each, with its ``payload`` unless ``payloads`` is false.
     ``gaps`` has the ``file``, ``start``, ``end`` and ``reason`` of all other bytes, among them
-    records or gzip members of over ``max_record_bytes``. Each file is streamed once, by one task.
+    records of over ``max_record_bytes``. Records that share a gzip member survive later damage to
+    it if their digests hold. Each file is streamed by one task.
     """
     ship_package(spark)
 

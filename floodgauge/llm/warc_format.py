@@ -7,16 +7,18 @@ import gzip
 import hashlib
 import io
 import re
-import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
+from floodgauge.llm.gzip_member import Member
+
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _ANY_START = re.compile(_GZIP_MAGIC + b"|" + _VERSION.pattern)
 _START_BYTES = len(b"WARC/1.1\r\n")
 _BLANK_LINE = b"\r\n\r\n"
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
+_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _MAX_HEADER_BYTES = 1 << 26
 _READ_BYTES = 1 << 13
 
@@ -61,11 +63,14 @@ def salvage(file: BinaryIO, size: int, max_record_bytes: int) -> Iterator[Record
     After a failed check the search goes on at the very next byte, because a damaged length cannot
     be trusted. Every gzip magic or version line from there on is tried, until one opens a valid
     record; the false starts on the way belong to the same gap.
+
+    A gzip member may hold any number of records, and ``max_record_bytes`` applies to each. If such
+    a member is damaged, the records before the damage are saved where their digests vouch for them.
     """
     position, gap = 0, None
     while position < size:
         try:
-            found = _read_at(file, position, size, max_record_bytes)
+            found, end = _read_at(file, position, size, max_record_bytes)
         except _Damaged as fault:
             gap = gap or Gap(position, size, str(fault))
             position = _next_start(file, position + 1, size)
@@ -73,46 +78,67 @@ def salvage(file: BinaryIO, size: int, max_record_bytes: int) -> Iterator[Record
         if gap:
             yield gap._replace(end=position)
         yield from found
-        position, gap = found[-1].end, None
+        position, gap = end, None
     if gap:
         yield gap
 
 
-def _next_start(file: BinaryIO, position: int, size: int) -> int:
+def _next_start(file: BinaryIO, position: int, size: int, marks: re.Pattern = _ANY_START) -> int:
     for start in range(position, size, _READ_BYTES):
         file.seek(start)
-        if mark := _ANY_START.search(file.read(_READ_BYTES + _START_BYTES)):
+        if mark := marks.search(file.read(_READ_BYTES + _START_BYTES)):
             return start + mark.start()
     return size
 
 
-def _read_at(file: BinaryIO, start: int, size: int, limit: int) -> list[Record | Gap]:
+def _read_at(
+    file: BinaryIO, start: int, size: int, limit: int
+) -> tuple[Iterable[Record | Gap], int]:
+    """What the record or gzip member at ``start`` holds, and where to go on."""
     file.seek(start)
     opening = file.read(_START_BYTES)
     if _VERSION.match(opening):
-        return [_read_record(file, start, size, limit)]
+        record = _read_record(file, start, size, limit)
+        return [record], record.end
     if not opening.startswith(_GZIP_MAGIC):
         raise _Damaged("no record start")
-    content, end = _inflate(file, start, limit)
-    if not _VERSION.search(content):
-        return [Gap(start, end, "no record start")]
-    inside = salvage(io.BytesIO(content), len(content), limit)
-    return [found._replace(start=start, end=end) for found in inside]
-
-
-def _inflate(file: BinaryIO, start: int, limit: int) -> tuple[bytearray, int]:
-    file.seek(start)
-    member, content = zlib.decompressobj(wbits=31), bytearray()
-    while not member.eof:
-        if not (compressed := file.read(_READ_BYTES)):
-            raise _Damaged("truncated")
-        try:
-            content += member.decompress(compressed)
-        except zlib.error as error:
-            raise _Damaged("corrupt gzip member") from error
-        if len(content) > limit:
-            raise _Damaged("too large")
-    return content, file.tell() - len(member.unused_data)
+    member = Member(file, start)
+    inside, end = _inside(member, limit), member.end
+    if member.fault:
+        inside, end = _before_damage(member, limit)
+    return (found._replace(start=start, end=end) for found in inside), end
+
+
+def _inside(member: Member, limit: int) -> Iterable[Record | Gap]:
+    content = member.open()
+    if _next_start(content, 0, member.size, _VERSION) == member.size:
+        return [Gap(0, member.size, "no record start")]
+    return salvage(content, member.size, limit)
+
+
+def _before_damage(member: Member, limit: int) -> tuple[Iterable[Record | Gap], int]:
+    """A damaged member up to its last record with a digest, and where that ends in the file."""
+    proven = ((found.start, found.end) for found in _inside(member, limit) if _is_proven(found))
+    last = max(proven, default=None)
+    # Where a member is just one record, its checksum is among the checks of that record.
+    if last in (None, (0, member.size)):
+        raise _Damaged(member.fault)
+    saved = (
+        found if _is_proven(found) else Gap(found.start, found.end, member.fault)
+        for found in _inside(member, limit)
+        if found.end <= last[1]
+    )
+    return saved, member.end_of(last[1])
+
+
+def _is_proven(found: Record | Gap) -> bool:
+    """Whether this is a record whose digest was checked."""
+    if isinstance(found, Gap):
+        return False
+    stated = found.headers.get("warc-block-digest")
+    if stated is None and found.headers["warc-type"] != "revisit":
+        stated = found.headers.get("warc-payload-digest")
+    return (stated or "").lower().partition(":")[0] in _ALGORITHMS
 
 
 def _read_record(file: BinaryIO, start: int, size: int, limit: int) -> Record:
@@ -160,7 +186,7 @@ def _read_headers(file: BinaryIO) -> dict[str, str]:
 
 def _check_digest(stated: str, content: bytes) -> None:
     algorithm, _, value = stated.lower().partition(":")
-    if algorithm in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm in _ALGORITHMS:
         actual = hashlib.new(algorithm, content).digest()
         spellings = actual.hex(), base64.b32encode(actual).decode().lower().rstrip("=")
         if value.rstrip("=") not in spellings:

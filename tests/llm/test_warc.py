@@ -5,11 +5,12 @@ import gzip
 import hashlib
 import io
 import random
+import zlib
 from itertools import accumulate
 
 import pytest
 
-from floodgauge.llm import warc
+from floodgauge.llm import gzip_member, warc
 from floodgauge.llm.warc_format import Gap, Record, encode_record, salvage
 from tests.compare import rows
 from tests.llm.corpora import in_order, prose
@@ -105,3 +106,27 @@ def test_gaps_in_foreign_files_are_logged(spark, tmp_path):
     assert rows(salvaged.records, "payload") == [(b"page 1",)] * 2 + [(b"page 2",)] * 2
     gap = (len(first), len(first) + 4, "no record start")
     assert rows(salvaged.gaps, "start", "end", "reason") == [gap]
+
+
+def test_the_size_limit_applies_to_each_record_of_a_member(monkeypatch):
+    monkeypatch.setattr(gzip_member, "_BLOCK_BYTES", 5000)
+    payloads = [prose(n, 30_000 if n == 7 else 500).encode() for n in range(40)]
+    member = gzip.compress(b"".join(_record(n, body, False) for n, body in enumerate(payloads)))
+    found = _salvaged(member, limit=10_000)
+    assert [item[-1] for item in found] == [*payloads[:7], "too large", *payloads[8:]]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("junk", [b"", b"\xff" * 50])
+def test_records_survive_later_damage_to_their_member(monkeypatch, level, junk):
+    monkeypatch.setattr(gzip_member, "_BLOCK_BYTES", 5000)
+    payloads = [prose(n, 500).encode() for n in range(30)]
+    records = [_record(n, payload, False) for n, payload in enumerate(payloads)]
+    member = gzip.compress(b"".join(records), level)
+    for cut in [*range(100, len(member), 1777), len(member) - 3]:
+        inflated = len(zlib.decompressobj(wbits=31).decompress(member[:cut]))
+        intact = sum(end <= inflated for end in accumulate(map(len, records)))
+        found = _salvaged(member[:cut] + junk + _record(99, b"next", True))
+        saved = [item.payload for item in found if isinstance(item, Record)]
+        assert saved == [*payloads[:intact], b"next"]
+        assert any(isinstance(item, Gap) for item in found)
