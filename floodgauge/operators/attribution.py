@@ -39,7 +39,7 @@ def attribute_attacks(
     incidents = materialise(_describe(took_part, alerts), "incidents")
     links = (
         incidents.selectExpr("incident_id AS a", "incident_id AS b")
-        .unionByName(_shared_sources(took_part, incidents, min_overlap))
+        .unionByName(_shared_sources(took_part, min_overlap))
         .unionByName(_joint_starts(incidents, min_origin_share))
     )
     actors = connected_components(links).toDF("incident_id", "actor_id", "actor_incidents")
@@ -91,23 +91,63 @@ def _describe(took_part: DataFrame, alerts: DataFrame) -> DataFrame:
     return size.join(origin, "incident_id")
 
 
-def _shared_sources(took_part: DataFrame, incidents: DataFrame, min_overlap: float) -> DataFrame:
-    """Links along which at least ``min_overlap`` of the larger incident's sources moved.
+def _shared_sources(took_part: DataFrame, min_overlap: float) -> DataFrame:
+    """Links that connect any two incidents that share ``min_overlap`` of the larger one's sources.
 
-    A source links each of its incidents only to its next one, so the links grow with the data and
-    not with its square, and a single busy source cannot tie large incidents together.
+    Incidents with equal sources, told by a 128-bit digest, are compared as one. Those so small that
+    one shared source is enough link to the first such incident of each source, not to each other.
     """
-    before = F.lag("b").over(Window.partitionBy("source_ip").orderBy("b"))
-    sizes = incidents.select("incident_id", "sources")
-    return (
-        took_part.select("source_ip", F.col("incident_id").alias("b"))
+    members = materialise(took_part.select("incident_id", "source_ip").distinct(), "members")
+    digest = [F.bit_xor(F.xxhash64(F.lit(seed), "source_ip")) for seed in range(2)]
+    sets = (
+        members.groupBy("incident_id")
+        .agg(F.count("*").alias("sources"), F.array(*digest).alias("digest"))
+        .withColumn("needed", F.col("sources") * min_overlap)
+        .where("sources >= needed")
+    )
+    sets = materialise(sets, "source-sets")
+    firsts = sets.groupBy("digest", "needed").agg(F.min("incident_id").alias("a"))
+    equal = sets.join(firsts, ["digest", "needed"]).select("a", F.col("incident_id").alias("b"))
+    postings = members.toDF("a", "source_ip").join(firsts.drop("digest"), "a")
+    postings = materialise(postings, "postings")
+    small = postings.where("needed <= 1")
+    hubs = small.groupBy("source_ip").agg(F.min("a").alias("b"))
+    return equal.union(small.join(hubs, "source_ip").select("a", "b")).union(_overlaps(postings))
+
+
+def _overlaps(postings: DataFrame) -> DataFrame:
+    """The pairs that share the sources ``needed`` by the larger, where that is more than one.
+
+    In either incident, ``needed`` sources are at least as busy as the rarest shared one. Only
+    sources for which that holds are joined, so a single busy source brings no candidates.
+    """
+    busy = postings.groupBy("source_ip").agg(F.count("*").alias("incidents"))
+    rated = postings.join(busy, "source_ip")
+    through = F.sum("count").over(Window.partitionBy("a").orderBy(F.desc("incidents")))
+    limits = (
+        rated.groupBy("a", "needed", "incidents")
+        .count()
+        .withColumn("as_busy", through)
+        .where("as_busy >= needed")
+        .groupBy("a")
+        .agg(F.max("incidents").alias("most"))
+    )
+    rare = rated.join(limits, "a").where("incidents BETWEEN 2 AND most")
+    rare = materialise(rare.select("source_ip", "a", "needed"), "rare-sources")
+    candidates = (
+        rare.where("needed > 1")
+        .join(rare.toDF("source_ip", "b", "needed_b"), "source_ip")
+        .where("needed > needed_b OR needed = needed_b AND a < b")
+        .select("a", "b", "needed")
         .distinct()
-        .withColumn("a", before)
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("moved"))
-        .join(sizes.toDF("a", "sources_a"), "a")
-        .join(sizes.toDF("b", "sources_b"), "b")
-        .where(F.col("moved") >= F.greatest("sources_a", "sources_b") * min_overlap)
+    )
+    members = postings.select("a", "source_ip")
+    return (
+        candidates.join(members.toDF("b", "source_ip"), "b")
+        .join(members, ["a", "source_ip"], "left_semi")
+        .groupBy("a", "b", "needed")
+        .count()
+        .where(F.col("count") >= F.col("needed"))
         .select("a", "b")
     )
 

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -216,3 +216,30 @@ def test_attribution_follows_shared_sources_and_shared_origin(run):
         [("c", 0.0), ("d", 0.0)],
         [("e", 0.0)],
     ]
+
+
+def test_attribution_equals_a_comparison_of_all_pairs(run):
+    chance = random.Random(3)
+    # Equal, small and large sets of sources, each with a far larger incident in between.
+    sets = [{1, 2}, {3, 4}, {5, 6, *range(300, 318)}, set(range(1, 250))]
+    sets += [{1, 2}, {3, 7}, {5, 6, *range(320, 338)}]
+    for _ in range(40):
+        sources = chance.sample(range(400, 900), chance.choice([1, 4, 9, 10, 19, 30]))
+        sets.append({*sources, chance.choice([999, sources[0]])})
+    attack = {"attack_type": "syn_flood", "is_attack": True}
+    log = [
+        record(400 * n, source_ip=f"10.0.{ip // 256}.{ip % 256}", dest_ip=str(n), **attack)
+        for n, sources in enumerate(sets)
+        for ip in sources
+    ]
+    groups = [frozenset([n]) for n in range(len(sets))]
+    for (m, a), (n, b) in combinations(enumerate(sets), 2):
+        if len(a & b) >= 0.1 * max(len(a), len(b)):
+            merged = groups[m] | groups[n]
+            groups = [merged if group <= merged else group for group in groups]
+
+    found = run(history.attack_attribution, traffic_log=log)
+    actors = defaultdict(set)
+    for actor, server in rows(found, "actor_id", "dest_ip"):
+        actors[actor].add(int(server))
+    assert set(map(frozenset, actors.values())) == set(groups)
