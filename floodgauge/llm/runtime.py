@@ -6,7 +6,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -51,6 +51,11 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialise(rows, purpose)
 
 
+def small_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
+    """Broadcast only tiny tables in a ``with`` block: in memory they far outgrow their files."""
+    return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"})
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and host that Spark assumes, so that tasks find the same place."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

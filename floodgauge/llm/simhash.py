@@ -8,6 +8,10 @@ about twice as long as those that must match exactly, which keeps chance meeting
 No join key is hot. Copies collapse into one fingerprint; a wildcard variant has only two segment
 values; and the fingerprints that share a segment value are compared in tiles of bounded size, of
 whose links only a spanning forest is kept.
+
+Tables that grow with the corpus are joined by sorting. Spark estimates their size from Parquet
+files and does not count the rows that an explode adds, so it would otherwise build a hundred times
+its broadcast threshold in memory.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.llm.arrays import portions, ranges
 from floodgauge.llm.documents import identity, text_or_empty, unused_name
-from floodgauge.llm.runtime import ship_package, stored
+from floodgauge.llm.runtime import ship_package, small_broadcasts, stored
 from floodgauge.operators.components import connected_components
 from floodgauge.session import spread
 
@@ -73,7 +77,7 @@ def drop_near_duplicates(
     members = _members(docs, shingle_words, max_distance)
     key = unused_name(docs, "document")
     firsts = members.groupBy("group").agg(F.min("document").alias(key))
-    kept = docs.withColumn(key, identity()).join(firsts, key, "left_semi")
+    kept = docs.withColumn(key, identity()).join(firsts.hint("merge"), key, "left_semi")
     return kept.dropDuplicates([key]).drop(key)
 
 
@@ -88,8 +92,8 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 3, tile_size: int =
     right = tiles.toDF("segment", "high", "right_tile", "tiles", "right").drop("tiles")
     meetings = (
         _near_segments(tiles, width=math.ceil(64 / segments))
-        .join(left, ["segment", "low", "left_tile"])
-        .join(right, ["segment", "high", "right_tile"])
+        .join(left.hint("merge"), ["segment", "low", "left_tile"])
+        .join(right.hint("merge"), ["segment", "high", "right_tile"])
     )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,11 +120,12 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         identity().alias("document"), simhash(text_or_empty()).alias("fingerprint")
     )
     prints = stored(prints, "simhash")
-    linked = connected_components(link_fingerprints(prints, max_distance))
-    members = prints.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
-        "document", "fingerprint", F.coalesce("least", "fingerprint").alias("group")
-    )
-    return stored(members, "simhash-members")
+    with small_broadcasts(docs.sparkSession):
+        linked = connected_components(link_fingerprints(prints, max_distance))
+        members = prints.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
+            "document", "fingerprint", F.coalesce("least", "fingerprint").alias("group")
+        )
+        return stored(members, "simhash-members")
 
 
 def _tiles(prints: DataFrame, segments: int, tile_size: int) -> DataFrame:
@@ -156,6 +161,7 @@ def _near_segments(tiles: DataFrame, width: int) -> DataFrame:
     one_bit_apart = (
         variants.where(~is_set)
         .select(*signature, F.col("tile").alias("left_tile"))
+        .hint("merge")
         .join(
             variants.where(is_set).select(*signature, F.col("tile").alias("right_tile")),
             ["segment", "wildcard", "high"],

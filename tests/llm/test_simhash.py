@@ -6,10 +6,12 @@ import re
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from floodgauge.llm import simhash
 from tests.compare import rows
 from tests.llm.corpora import frame, in_order, odd_docs, prose
+from tests.metrics import broadcast_rows
 
 
 def _signed(bits: int) -> int:
@@ -69,3 +71,13 @@ def test_links_connect_exactly_what_all_pairs_connect(spark, distance):
     table = spark.createDataFrame([[value] for value in [*prints, None]], "fingerprint bigint")
     edges = rows(simhash.link_fingerprints(table.coalesce(2), distance, tile_size=4))
     assert _groups(prints, edges) == _groups(prints, _links(prints, distance))
+
+
+def _unrelated_docs(spark, count: int):
+    return spark.range(count).select(F.col("id").alias("doc_id"), F.hex("id").alias("text"))
+
+
+def test_dropping_near_duplicates_broadcasts_nothing_that_grows_with_the_corpus(spark):
+    with broadcast_rows(spark) as sizes:
+        assert simhash.drop_near_duplicates(_unrelated_docs(spark, 2000)).count() == 2000
+    assert max(sizes, default=0) < 100
