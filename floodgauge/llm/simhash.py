@@ -65,7 +65,7 @@ def near_duplicate_groups(
     """
     members = _members(docs, shingle_words, max_distance)
     names = members.groupBy("group").agg(F.min("document.doc_id").alias("component_id"))
-    return members.join(stored(names, "simhash-names"), "group").select(
+    return members.join(stored(names, "simhash-names").hint("merge"), "group").select(
         "document.doc_id", "fingerprint", "component_id"
     )
 

@@ -81,3 +81,10 @@ def test_dropping_near_duplicates_broadcasts_nothing_that_grows_with_the_corpus(
     with broadcast_rows(spark) as sizes:
         assert simhash.drop_near_duplicates(_unrelated_docs(spark, 2000)).count() == 2000
     assert max(sizes, default=0) < 100
+
+
+def test_naming_the_groups_broadcasts_nothing_that_grows_with_the_corpus(spark):
+    with broadcast_rows(spark) as sizes:
+        groups = simhash.near_duplicate_groups(_unrelated_docs(spark, 2000))
+        assert rows(groups, "doc_id", "component_id") == [(n, n) for n in range(2000)]
+    assert max(sizes, default=0) < 100
