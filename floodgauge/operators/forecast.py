@@ -5,10 +5,15 @@ attack. The forecast for some slots ahead is how often an attack followed that s
 many slots. This captures attacks that go on as well as those that return at intervals. Thin
 evidence is shrunk in two steps: a server's own record towards that of all servers, and that
 towards the overall attack rate. A back-test tells whether that beats the overall rate alone.
+
+A task works through the slots of a few servers. What all servers have in common is summed up first,
+to one row per step, state and period, and only those rows meet in a window.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -22,7 +27,8 @@ from floodgauge.session import materialise
 _MEMORY_SLOTS = 24
 # How many observations the broader estimate is worth when a narrower one is shrunk towards it.
 _PRIOR_WEIGHT = 5
-_SCOPES = (["step"], ["step", "state"], ["step", "state", "dest_ip"])
+_SCOPES = {"overall": ["step"], "pooled": ["step", "state"], "own": ["dest_ip", "step", "state"]}
+_SLOTS_PER_TASK = 100_000
 
 
 def server_slots(log: DataFrame, slot_minutes: int = 10, min_records: int = 10) -> DataFrame:
@@ -46,13 +52,7 @@ def server_slots(log: DataFrame, slot_minutes: int = 10, min_records: int = 10)
         )
     )
     seen = materialise(seen, "server-slots")
-    slots = (
-        seen.groupBy("dest_ip")
-        .agg(F.min("slot").alias("first"))
-        .withColumn("last", seen.agg(F.max("slot")).scalar())
-        .select("dest_ip", F.explode(every(length, "first", "last")).alias("slot"))
-    )
-    return slots.join(seen, ["dest_ip", "slot"], "left").fillna(False, ["attacked"])
+    return _with_silent_slots(seen, length)
 
 
 def forecast_attacks(slots: DataFrame, slot_minutes: int = 10, horizon: int = 6) -> DataFrame:
@@ -67,13 +67,20 @@ def forecast_attacks(slots: DataFrame, slot_minutes: int = 10, horizon: int = 6)
         F.count_if("outcome").alias("hits"),
         F.max(F.when(is_latest, F.struct("slot", "last_attack"))).alias("now"),
     )
+    evidence = materialise(evidence, "forecast-evidence")
+    shared = _summed(evidence, ["step", "state"], ["hits", "cases"]).select(
+        "step",
+        "state",
+        *[_record(Window.partitionBy(*_SCOPES[name]), name) for name in ("overall", "pooled")],
+    )
 
-    estimate = _estimate([Window.partitionBy(*scope) for scope in _SCOPES])
     ahead = (F.col("step") + 1) * slot_minutes * MINUTE
     by_risk = Window.partitionBy("step").orderBy(F.desc("attack_probability"), "dest_ip")
     return (
-        evidence.withColumn("attack_probability", estimate)
-        .where(F.col("now").isNotNull())
+        evidence.where(F.col("now").isNotNull())
+        .withColumn("own", F.struct("hits", "cases"))
+        .join(shared, ["step", "state"])
+        .withColumn("attack_probability", _estimate(*_SCOPES))
         .select(
             "dest_ip",
             plus_seconds("now.slot", ahead).alias("window_start"),
@@ -98,19 +105,18 @@ def back_test(
     due = plus_seconds("slot", (F.col("step") + 1) * slot_minutes * MINUTE)
     # A forecast that is made before its period starts could not know all earlier outcomes.
     is_scored = F.col("slot") >= F.col("period_start")
-    earlier = [
-        Window.partitionBy(*scope)
-        .orderBy(F.unix_seconds("period_start"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-        for scope in _SCOPES
-    ]
+    situation = ["step", "state", "period_start"]
+
+    def earlier(scope: str) -> Column:
+        in_order = Window.partitionBy(*_SCOPES[scope]).orderBy(F.unix_seconds("period_start"))
+        return _record(in_order.rangeBetween(Window.unboundedPreceding, -1), scope)
 
     def brier_score(name: str) -> Column:
         attacks, chance = F.col("attacks"), F.col(name)
         errors = attacks * (1 - chance) ** 2 + (F.col("forecasts") - attacks) * chance**2
         return F.sum(errors) / F.sum("forecasts")
 
-    return (
+    by_server = (
         _history(slots, slot_minutes, horizon)
         .where(present("outcome"))
         .withColumn("due", due)
@@ -122,9 +128,18 @@ def back_test(
             F.count_if(is_scored).alias("forecasts"),
             F.count_if(is_scored & F.col("outcome")).alias("attacks"),
         )
-        .withColumns({"chance": _estimate(earlier), "base_rate": _estimate(earlier[:1])})
-        .withColumn("experience", F.sum("cases").over(earlier[0]))
-        .where(present("experience") & (F.col("forecasts") > 0))
+        .select("*", earlier("own"))
+    )
+    # Servers with the same record get the same forecast, so they are scored together.
+    evidence = _summed(by_server, [*situation, "own"], ["hits", "cases", "forecasts", "attacks"])
+    evidence = materialise(evidence, "back-test-evidence")
+    shared = _summed(evidence, situation, ["hits", "cases"]).select(
+        *situation, earlier("overall"), earlier("pooled")
+    )
+    return (
+        evidence.join(shared, situation)
+        .where((F.col("overall.cases") > 0) & (F.col("forecasts") > 0))
+        .withColumns({"chance": _estimate(*_SCOPES), "base_rate": _estimate("overall")})
         .groupBy("period_start")
         .agg(
             F.sum("forecasts").alias("forecasts"),
@@ -143,6 +158,36 @@ def overall_skill(scores: DataFrame) -> Column:
     return scores.agg(1 - F.try_divide(*errors)).scalar()
 
 
+def _with_silent_slots(seen: DataFrame, length: int) -> DataFrame:
+    """Follow each slot in which a server was seen by those in which it was not.
+
+    Spark would size the tasks by the rows that go in, which may be far fewer than come out.
+    """
+    start = F.unix_seconds("slot")
+    end = F.max("last") + length
+    until, slots = (
+        seen.groupBy("dest_ip")
+        .agg(F.min(start).alias("first"), F.max(start).alias("last"))
+        .agg(F.zeroifnull(end), F.zeroifnull(F.count("*") * (end - F.avg("first")) / length))
+        .first()
+    )
+    cores = seen.sparkSession.sparkContext.defaultParallelism
+    following = F.lead("slot").over(Window.partitionBy("dest_ip").orderBy("slot"))
+    last = plus_seconds(F.coalesce(following, F.timestamp_seconds(F.lit(until))), -length)
+    was_seen = F.col("each") == F.col("slot")
+    return (
+        seen.repartition(max(cores, math.ceil(slots / _SLOTS_PER_TASK)), "dest_ip")
+        .withColumn("last", last)
+        .withColumn("each", F.explode(every(length, "slot", "last")))
+        .select(
+            "dest_ip",
+            F.col("each").alias("slot"),
+            (was_seen & F.col("attacked")).alias("attacked"),
+            F.when(was_seen, F.col("attack_type")).alias("attack_type"),
+        )
+    )
+
+
 def _history(slots: DataFrame, slot_minutes: int, horizon: int) -> DataFrame:
     """Each server's ``state`` in each slot, with the ``outcome`` at each ``step`` ahead."""
     series = Window.partitionBy("dest_ip").orderBy("slot")
@@ -156,10 +201,20 @@ def _history(slots: DataFrame, slot_minutes: int, horizon: int) -> DataFrame:
     )
 
 
-def _estimate(scopes: list[WindowSpec]) -> Column:
+def _summed(rows: DataFrame, keys: list[str], counts: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts])
+
+
+def _record(window: WindowSpec, scope: str) -> Column:
+    """The ``hits`` and ``cases`` within a window, named after their ``scope``."""
+    sums = [F.zeroifnull(F.sum(name).over(window)).alias(name) for name in ("hits", "cases")]
+    return F.struct(*sums).alias(scope)
+
+
+def _estimate(*scopes: str) -> Column:
     """The attack rate in the last scope, each scope shrunk towards the one before it."""
     estimate = F.lit(0.0)
     for scope in scopes:
-        hits, cases = (F.zeroifnull(F.sum(name).over(scope)) for name in ("hits", "cases"))
+        hits, cases = F.col(scope)["hits"], F.col(scope)["cases"]
         estimate = (hits + estimate * _PRIOR_WEIGHT) / (cases + _PRIOR_WEIGHT)
     return estimate

@@ -42,3 +42,18 @@ def broadcast_rows(spark: SparkSession) -> Iterator[list[int]]:
             for metric in _listed(spark, node.metrics())
             if metric.name() == "number of output rows"
         ]
+
+
+@contextmanager
+def task_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the list holds the number of rows that each task took from a shuffle."""
+    tracker, store, found = spark.sparkContext.statusTracker(), _settled(spark).statusStore(), []
+    earlier = set(tracker.getJobIdsForGroup())
+    yield found
+    _settled(spark)
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    found += [
+        task.taskMetrics().get().shuffleReadMetrics().recordsRead()
+        for stage in {stage for job in jobs for stage in job.stageIds}
+        for task in _listed(spark, store.taskList(stage, 0, 1 << 20))
+    ]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.operators import cleaning
 from floodgauge.operators.components import connected_components
-from floodgauge.operators.forecast import back_test
+from floodgauge.operators.forecast import back_test, server_slots
 from floodgauge.operators.percentiles import exact_percentiles, value_counts
 from floodgauge.operators.ranking import in_sequence
 from floodgauge.operators.running import trailing_distinct, trailing_sums
@@ -19,6 +19,7 @@ from floodgauge.plans import history
 from floodgauge.plans.folder import DataFolder
 from tests.builders import START, alert, at, record
 from tests.compare import records, rows
+from tests.metrics import task_rows
 
 
 @pytest.fixture(scope="module")
@@ -189,6 +190,29 @@ def test_a_back_test_learns_nothing_from_the_period_that_it_scores(spark):
     assert rows(scores) == [(at(3600), 2, 2, 1.0, 1.0, 0.0)]
 
 
+def test_silent_slots_count_as_calm_up_to_the_end_of_the_log(run):
+    attack = {"is_attack": True, "attack_type": "scan"}
+    log = [record(0, dest_ip="a", **attack), record(1200, dest_ip="a", **attack)]
+    log.append(record(1800, dest_ip="b"))
+    log = run(lambda spark, folder: DataFolder(spark, folder).log(), traffic_log=log)
+    assert rows(server_slots(log, min_records=1)) == [
+        ("a", at(0), True, "scan"),
+        ("a", at(600), False, None),
+        ("a", at(1200), True, "scan"),
+        ("a", at(1800), False, None),
+        ("b", at(1800), False, None),
+    ]
+
+
+def test_no_task_of_a_back_test_gets_the_history_of_all_servers(spark, run):
+    servers, hours = 400, 12
+    log = [record(hour * 3600, dest_ip=str(n)) for n in range(servers) for hour in (0, hours)]
+    log = run(lambda spark, folder: DataFolder(spark, folder).log(), traffic_log=log)
+    with task_rows(spark) as sizes:
+        assert len(rows(back_test(server_slots(log)))) == hours - 1
+    assert 0 < max(sizes) < servers * hours
+
+
 def test_attribution_follows_shared_sources_and_shared_origin(run):
     def incident(seconds, server, kind, network, country=None):
         fields = {"dest_ip": server, "attack_type": kind, "country": country, "is_attack": True}
