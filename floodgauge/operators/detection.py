@@ -54,12 +54,9 @@ def sustained_activity(log: DataFrame, thresholds: Thresholds = CODED) -> DataFr
 
 def port_scan(log: DataFrame, thresholds: Thresholds = DOCUMENTED) -> DataFrame:
     """Every instant at which a source is over the port limit for the trailing minute."""
-    spread = trailing_distinct(
-        cleaning.attributed_rows(log), "source_ip", "dest_port", MINUTE, "ports_60s"
-    )
-    return spread.where(F.col("ports_60s") > thresholds.ports).select(
-        "source_ip", "ts", "ports_60s", *rules.PORT_SCAN.rating()
-    )
+    rows = cleaning.attributed_rows(log)
+    scans = trailing_distinct(rows, "source_ip", "dest_port", MINUTE, "ports_60s", thresholds.ports)
+    return scans.select("source_ip", "ts", "ports_60s", *rules.PORT_SCAN.rating())
 
 
 def new_source_bursts(

@@ -172,7 +172,7 @@ def _hits(rows: DataFrame, thresholds: Thresholds) -> DataFrame:
         return measured.where(F.col("measure") > limit).select("ts", alert_type)
 
     requests = trailing_sums(rows, "source_ip", {"measure": (F.lit(1), MINUTE)})
-    ports = trailing_distinct(rows, "source_ip", "dest_port", MINUTE, "measure")
+    ports = trailing_distinct(rows, "source_ip", "dest_port", MINUTE, "measure", thresholds.ports)
     return (
         rows.select("ts", F.explode("signatures").alias("alert_type"))
         .where(present("alert_type"))

@@ -8,6 +8,7 @@ pass over a whole key.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,6 +18,14 @@ from floodgauge.functions.reshape import as_rows
 from floodgauge.functions.stats import total
 from floodgauge.functions.times import MICROS
 from floodgauge.operators.timeline import number_sessions
+from floodgauge.session import materialise, settings, shuffle_partitions
+
+# Instants compress so well that a split or a partition of Spark's usual size holds millions.
+_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+_ROWS_PER_PARTITION = 250_000
 
 
 def trailing_sums(rows: DataFrame, key: str, sums: Mapping[str, tuple[Column, int]]) -> DataFrame:
@@ -50,15 +59,33 @@ def trailing_sums(rows: DataFrame, key: str, sums: Mapping[str, tuple[Column, in
     return _totals_at_instants(changes, _openings(instants, key, carried), key, list(sums))
 
 
-def trailing_distinct(rows: DataFrame, key: str, value: str, seconds: int, name: str) -> DataFrame:
+def trailing_distinct(
+    rows: DataFrame, key: str, value: str, seconds: int, name: str, above: int = -1
+) -> DataFrame:
     """The exact number of distinct non-null values in a trailing window, per ``key`` and ``ts``.
 
-    A value is in the window from a sighting until ``seconds`` after it. Sightings within one
+    The instants at which it is over ``above`` are written to the work folder at once, by tasks
+    whose number grows with the rows, so that their memory does not.
+    """
+    spark = rows.sparkSession
+    with settings(spark, _SMALL_TASKS):
+        timed = materialise(rows.select(key, value, F.unix_micros("ts").alias("at")), "sightings")
+        tasks = max(shuffle_partitions(spark), math.ceil(timed.count() / _ROWS_PER_PARTITION))
+        enough = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks)}
+        with settings(spark, enough):
+            counts = _distinct_at_instants(timed, key, value, seconds * MICROS, name)
+            return materialise(counts.where(F.col(name) > above), "trailing-distinct")
+
+
+def _distinct_at_instants(
+    timed: DataFrame, key: str, value: str, length: int, name: str
+) -> DataFrame:
+    """The distinct values in the ``length`` microseconds up to each instant ``at``.
+
+    A value is in the window from a sighting until ``length`` after it. Sightings within one
     period of that length overlap, so the first and last of them describe the whole stretch, and
     each stretch only has to be trimmed against the one before.
     """
-    length = seconds * MICROS
-    timed = rows.select(key, value, F.unix_micros("ts").alias("at"))
     stretches = (
         timed.where(F.col(value).isNotNull())
         .groupBy(key, value, F.expr(f"at - pmod(at, {length})"))

@@ -17,6 +17,7 @@ from floodgauge.operators.ranking import in_sequence
 from floodgauge.operators.running import trailing_distinct, trailing_sums
 from floodgauge.plans import history
 from floodgauge.plans.folder import DataFolder
+from floodgauge.session import settings
 from tests.builders import START, alert, at, record
 from tests.compare import records, rows
 from tests.metrics import task_rows
@@ -65,6 +66,19 @@ def test_trailing_distinct(spark, events):
     assert rows(found.select("key", F.unix_micros("ts"), "values")) == sorted(expected)
 
 
+def test_trailing_distinct_takes_more_tasks_for_more_rows(spark):
+    count = 800_000
+    flood = spark.range(count).select(
+        F.lit("a").alias("key"),
+        F.timestamp_millis("id").alias("ts"),
+        (F.col("id") % 20).alias("value"),
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}), task_rows(spark) as sizes:
+        found = trailing_distinct(flood, "key", "value", 60, "values")
+        assert found.where(F.col("values") == 20).count() == count - 19
+    assert 0 < max(sizes) < count * 0.75
+
+
 def test_exact_percentiles(spark):
     chance = random.Random(7)
     groups = {
