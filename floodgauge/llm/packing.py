@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from floodgauge.llm.arrays import text_portions
 from floodgauge.llm.documents import text_or_empty
-from floodgauge.llm.runtime import ship_package, stored
+from floodgauge.llm.runtime import release_memory, ship_package, stored
 from floodgauge.llm.tokens import worker_encoder
 from floodgauge.session import spread
 
@@ -82,6 +82,7 @@ def cut_pieces(
                     for piece in _pieces(np.append(ids.values.to_numpy(), end_id), capacity)
                 ]
                 yield pa.record_batch(list(zip(*rows)), schema=_PIECE)
+            release_memory()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty()).toDF("doc_id", "text")
     return spread(texts).mapInArrow(cut, from_arrow_schema(_PIECE))

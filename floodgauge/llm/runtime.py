@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import uuid
 import zipfile
 from collections.abc import Iterator
@@ -63,6 +65,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def release_memory() -> None:
+    """Hand the memory that a task has freed back to the system.
+
+    Spark keeps Python workers for later tasks, and their allocators keep all that they once needed.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file in shared storage from within a task."""
     system, path = _locate(uri)

@@ -19,7 +19,7 @@ from floodgauge.llm.arrays import text_portions
 from floodgauge.llm.documents import text_or_empty
 from floodgauge.llm.ftrl import FtrlProximal, sigmoid
 from floodgauge.llm.ngrams import Words
-from floodgauge.llm.runtime import ship_package, stored
+from floodgauge.llm.runtime import release_memory, ship_package, stored
 from floodgauge.session import spread
 
 THRESHOLD = 0.5
@@ -92,7 +92,9 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     )
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         model = _fit(list(_examples(batches, training.max_features)), training)
+        release_memory()
         yield pa.record_batch(list(model), ["coordinate", "weight"])
 
     weights = sample.mapInArrow(fit, "coordinate bigint, weight float").toArrow()

@@ -1,8 +1,10 @@
 """Packing equals best-fit decreasing piece by piece, and loses no token."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -82,3 +84,18 @@ def test_sequences_hold_every_document_exactly(spark):
     assert fills == _best_fit([piece[3] for piece in expected], capacity)
     assembled = records(packing.assemble(packed))
     assert {row["sequence_id"]: row["ids"] for row in assembled} == sequences
+
+
+def test_a_worker_hands_back_the_memory_that_tokenising_took(spark):
+    def resident_mb() -> float:
+        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) / 1024
+
+    docs = frame(spark, [(1, "one")])
+    with patch.object(type(docs), "mapInArrow") as mapped:
+        packing.cut_pieces(docs, tokenizer_file())
+    task = mapped.call_args.args[0]
+    batch = pa.record_batch({"doc_id": range(400), "text": [prose(1, 4000)] * 400})
+    assert sum(map(len, task(iter([batch])))) >= 400
+    held = resident_mb()
+    pa.default_memory_pool().release_unused()
+    assert held - resident_mb() < 8
