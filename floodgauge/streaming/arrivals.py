@@ -11,6 +11,7 @@ from floodgauge.operators.baseline import rolling_baseline
 from floodgauge.sources.table import Table
 from floodgauge.streaming.backlog import Stretch
 from floodgauge.streaming.runner import with_stored
+from floodgauge.streaming.source_state import slice_second
 from floodgauge.thresholds import Thresholds
 
 
@@ -45,16 +46,18 @@ class ArrivalHistory:
         merged = with_stored(counts, self._minutes, stretch.arrivals).groupBy(*self._minutes.keys)
         self._minutes.upsert(merged.agg(F.sum("requests").alias("requests")), stretch.label)
 
-    def annotate(self, messages: DataFrame, stretch: Stretch) -> DataFrame:
-        """Add to a recorded stretch's messages ``first_arrival`` and their minute's baseline."""
+    def annotate(self, steps: DataFrame, stretch: Stretch) -> DataFrame:
+        """Add to a recorded stretch's slices ``first_arrival`` and their minute's baseline.
+
+        Both reach the messages along with the counters, so the messages take part in no join here.
+        """
         sampled = stretch.arrivals.widened(before=self._thresholds.baseline_minutes * MINUTE)
         baseline = rolling_baseline(self._minutes.read(during=sampled), self._thresholds)
         firsts = self._firsts.read(matching=stretch.rows.select("source_ip").distinct())
-        # Both reach the messages by way of their slices, which split a flooding source.
-        slices = (
-            messages.select("source_ip", "slice_no", minute_start("received_at"))
-            .distinct()
-            .join(firsts, "source_ip")
-            .join(baseline.drop("samples"), "minute_start", "left")
+        return (
+            steps.join(firsts, "source_ip")
+            .withColumn("second", slice_second())
+            .select("*", minute_start("second"))
+            .join(baseline, "minute_start", "left")
+            .drop("second", "minute_start", "samples")
         )
-        return messages.join(slices.drop("minute_start"), ["source_ip", "slice_no"], "left")

@@ -178,10 +178,11 @@ class Detector:
         senders = messages.select("source_ip").distinct()
         stored = self._state.read(matching=senders) if self._state.exists() else None
         with cached(source_state.advance(stored, messages)) as steps:
+            starts = steps
             if any(rule in self.enabled for rule in HISTORY_RULES):
                 self._history.record(stretch)
-                messages = self._history.annotate(messages, stretch)
-            judged = with_announcement(source_state.with_counters(messages, steps), self.schedule)
+                starts = self._history.annotate(steps, stretch)
+            judged = with_announcement(source_state.with_counters(messages, starts), self.schedule)
             alerts = raise_alerts(judged, self.thresholds, self.enabled, now)
             self._alerts.append(alerts, stretch.label)
             if not self._progress.has(stretch.label):

@@ -30,15 +30,16 @@ _STEPS = from_arrow_schema(expiry.STEP_SCHEMA)
 # A source's second is crowded if it holds this many messages of a sample of the batch.
 _SAMPLE_SIZE = 512
 _CROWDED = 4
+_SLICES_PER_SECOND = _SAMPLE_SIZE + 1
 
 
 def with_slices(messages: DataFrame) -> DataFrame:
-    """Add ``slice_no``, which rises with the order of the messages and spans at most a second.
+    """Add ``slice_no``, which rises with the order of the messages and lies in one clock second.
 
     Copies of one record may all arrive at the same instant. A crowded second is therefore cut at
     each of its sampled messages, so that no slice holds more than a small part of the batch.
     """
-    second = F.expr(f"at div {MICROS}")
+    second = F.expr(f"(at - pmod(at, {MICROS})) div {MICROS}")
     sample = (
         messages.where(present("source_ip"))
         .select("source_ip", second.alias("second"), *_ORDER)
@@ -52,7 +53,13 @@ def with_slices(messages: DataFrame) -> DataFrame:
         points = ", ".join(f"array({cut.at}L, {cut.message_id}L)" for cut in cuts)
         passed = F.expr(f"size(filter(array({points}), cut -> cut < array(at, message_id)))")
         part = F.when(second.isin({cut.second for cut in cuts}), passed).otherwise(0)
-    return messages.withColumn("slice_no", second * (_SAMPLE_SIZE + 1) + part)
+    return messages.withColumn("slice_no", second * _SLICES_PER_SECOND + part)
+
+
+def slice_second() -> Column:
+    """The start of the clock second in which the messages of ``slice_no`` arrived."""
+    first_slice = f"slice_no - pmod(slice_no, {_SLICES_PER_SECOND})"
+    return F.expr(f"timestamp_seconds(({first_slice}) div {_SLICES_PER_SECOND})")
 
 
 def _same_port() -> WindowSpec:
@@ -110,14 +117,22 @@ def _summaries(messages: DataFrame) -> DataFrame:
 
 
 def with_counters(messages: DataFrame, steps: DataFrame) -> DataFrame:
-    """Add each message's ``request_count`` and ``port_count``; null for one without a source."""
-    # A port that the set already holds enters its slice as a sighting from long ago.
-    carried = steps.select(
-        *_SLICE, F.explode("known_ports").alias("dest_port"), F.lit(expiry.LONG_AGO).alias("at")
+    """Add each message's ``request_count`` and ``port_count``; null for one without a source.
+
+    Any columns that have been added to ``steps`` are handed on to the messages of each slice too.
+    """
+    added = steps.drop(*_STEPS.names).columns
+    start = ["requests_before", "ports_before", "ports_expire", *added]
+    # A slice opens with rows from long ago that say what it starts from. Each port that the set
+    # already holds has such a row, which stands for its earlier sighting.
+    openings = steps.where(present("slice_no")).select(
+        *_SLICE,
+        *start,
+        F.explode_outer("known_ports").alias("dest_port"),
+        F.lit(expiry.LONG_AGO).alias("at"),
     )
-    starts = steps.select(*_SLICE, "requests_before", "ports_before", "ports_expire")
     expired = F.col("at") > F.col("ports_expire")
-    previous = F.lag("at").over(_same_port())
+    previous = F.col("previous")
     is_new_port = F.col("dest_port").isNotNull() & (
         previous.isNull() | (expired & (previous <= F.col("ports_expire")))
     )
@@ -125,15 +140,16 @@ def with_counters(messages: DataFrame, steps: DataFrame) -> DataFrame:
     held = F.when(expired, 0).otherwise(F.col("ports_before"))
     counted = (
         messages.where(present("source_ip"))
-        .unionByName(carried, allowMissingColumns=True)
+        .unionByName(openings, allowMissingColumns=True)
         .repartition(*_SLICE)
-        .join(starts, _SLICE)
-        .withColumn("is_new_port", is_new_port)
+        .withColumn("previous", F.lag("at").over(_same_port()))
+        .withColumns({name: F.first(name).over(so_far) for name in start})
         .where(F.col("message_id").isNotNull())
         .select(
             *messages.columns,
+            *added,
             (F.col("requests_before") + F.count("*").over(so_far)).alias("request_count"),
-            (held + F.count_if("is_new_port").over(so_far)).alias("port_count"),
+            (held + F.count_if(is_new_port).over(so_far)).alias("port_count"),
         )
     )
     anonymous = messages.where(F.col("source_ip").isNull())

@@ -3,6 +3,7 @@
 import json
 import random
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -11,7 +12,7 @@ from floodgauge.operators.correlation import alert_tiers, combined_confidence
 from floodgauge.plans import live, sql
 from floodgauge.plans.folder import DataFolder
 from floodgauge.sources.alerts import readable_alerts
-from floodgauge.sources.table import read_table
+from floodgauge.sources.table import Table, read_table
 from floodgauge.streaming import source_state
 from floodgauge.streaming.detector import Detector
 from floodgauge.streaming.runner import RunOptions
@@ -99,6 +100,44 @@ def test_all_four_layers_reach_the_readers_of_alerts(spark, tmp_path):
     assert combined == [(4, pytest.approx(1 - 0.3 * 0.5 * 0.05 * 0.15))]
 
 
+def test_alerts_of_all_layers_take_one_pass_over_the_steps(run, monkeypatch):
+    plans, append = {}, Table.append
+
+    def noting_plan(table, written, label=None):
+        leaves = written._jdf.queryExecution().optimizedPlan().collectLeaves()
+        inputs = [list(leaves.apply(n).schema().fieldNames()) for n in range(leaves.size())]
+        plans[table.path.rpartition("/")[2]] = inputs
+        return append(table, written, label)
+
+    monkeypatch.setattr(Table, "append", noting_plan)
+    run(live.stream_publish_all_layers, traffic_messages=[message(1, record())])
+
+    assert sum("known_ports" in columns for columns in plans["alerts"]) == 1
+    # The messages with a source, those without one, and the list of senders.
+    assert sum("message_id" in columns for columns in plans["alerts"]) == 3
+
+
+@pytest.mark.parametrize("minute", [at(0), datetime(1969, 12, 31, 23, 50)])
+def test_history_reaches_odd_messages_in_their_own_minute(run, minute):
+    start = (minute - at(0)).total_seconds()
+    usual = [f"10.0.1.{n}" for n in (*range(10), 0)]
+    messages = [message(n, record(source_ip=ip), start - 300) for n, ip in enumerate(usual)]
+    # Only the minute from the start has a baseline. These arrive in its last second and after it.
+    for n, delay in enumerate([59.25, 59.5, 59.75, 60]):
+        messages += [message(20 + n, record(dest_port=None), start + delay)] * 2
+        messages += [message(30 + n, record(source_ip=None), start + delay, payload=None)]
+    messages += [message(40, record(source_ip=None, dest_port=80, http_method="GET"), start)]
+
+    alerts = run(live.stream_publish_all_layers, traffic_messages=messages)
+    assert rows(alerts, "message_id", "alert_type", "metric", "baseline_avg") == [
+        (21, "ANOMALOUS_TRAFFIC", 2, 1.1),
+        (22, "ANOMALOUS_TRAFFIC", 3, 1.1),
+        (22, "NEW_IP_ATTACK", 3, None),
+        (23, "NEW_IP_ATTACK", 4, None),
+        (40, "HTTP_FLOOD_SUSPECT", None, None),
+    ]
+
+
 def test_known_window_alerts_name_their_window_and_have_distinct_ids(spark, tmp_path):
     messages = [message(5 + (top << 61), record(source_ip=None)) for top in range(-4, 4)]
     folder = write_folder(tmp_path, traffic_messages=messages, attack_schedule=[window(1, 0, 7200)])
