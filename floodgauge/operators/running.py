feature_request_rates: cut only busy sources into seconds

Symptom: Trailing sums treated every source as a flood: each instant was shuffled once more per window length, plus a carried row for each second, though most sources send little.
Evidence: On 2.5 million log rows (0.07 GB): 840 MB of shuffle written and 885 read, 396 MB of it for 10.8 million bookings; at most 134 MB in a task; 638 CPU seconds a GB.
Fix: In trailing_sums, ordinary sources take one pass of running totals. Sources with over 10,000 instants keep the split by second; the broadcast list of them holds the 10,000 busiest at most, at any data size. Both ways give the same rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1268 -> 835 s, shuffle 8.68 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 6541 -> 4238 s, shuffle 50.11 -> 24.23 GB, spill 13.45 -> 13.45 GB, read 4.32 -> 4.32 GB, longest task 47 -> 52 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1133 -> 865 s, shuffle 8.32 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -3,7 +3,7 @@
 A window partitioned by source would sort all of a flooding source's rows in one task, and a
 sliding frame would add them up again for every row. Here time is cut into seconds. Each second is
 summed on its own, over at most a million instants, and only one row per second takes part in the
-pass over a whole key.
+pass over a whole key. Trailing sums go to that length only for keys with many instants.
 """
 
 from __future__ import annotations
@@ -26,22 +26,71 @@ _SMALL_TASKS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
 }
 _ROWS_PER_PARTITION = 250_000
+# Keys with more instants than this are cut into seconds, the busiest first. Any other key thus has
+# either few instants or under a ten-thousandth of them all. Neither number changes a result.
+_BUSY_INSTANTS = 10_000
+_MAX_BUSY_KEYS = 10_000
 
+_Sums = Mapping[str, tuple[Column, int]]
 
-def trailing_sums(rows: DataFrame, key: str, sums: Mapping[str, tuple[Column, int]]) -> DataFrame:
+
+def trailing_sums(rows: DataFrame, key: str, sums: _Sums) -> DataFrame:
     """Sums over a trailing time window, for every distinct ``key`` and ``ts``.
 
     ``sums`` maps each output column to an integer amount and a window length in seconds. A window
     holds the rows later than ``ts`` minus its length and not later than ``ts``. ``rows_at_ts``
     counts the rows at ``ts`` itself, and ``previous_ts`` is the key's instant before it.
 
-    Each amount is booked when it enters the window and taken off when it leaves, so the cost does
-    not depend on how many rows a window holds.
+    The cost does not depend on how many rows a window holds. Cutting a key into seconds shuffles
+    each instant once more per window length, so that is kept for the keys that need it.
     """
     instants = rows.groupBy(key, F.unix_micros("ts").alias("at")).agg(
         F.count("*").alias("rows_at_ts"),
         *[total(amount).alias(name) for name, (amount, _) in sums.items()],
     )
+    # Spark shares the instants' shuffle only among branches that use the same columns. This test
+    # keeps rows_at_ts in all of them, even if the caller drops it.
+    instants = instants.where(F.col("rows_at_ts") > 0)
+    busy = F.broadcast(_busy_keys(instants, key))
+    marked = instants.join(busy, F.struct(key) == F.col("busy_key"), "left")
+    is_busy = F.col("busy_key").isNotNull()
+    whole = _trailing_by_key(marked.where(~is_busy), key, sums)
+    return whole.unionByName(_trailing_by_second(marked.where(is_busy), key, sums))
+
+
+def _busy_keys(instants: DataFrame, key: str) -> DataFrame:
+    """A table of fixed upper size. ``busy_key`` is a struct, so that a null key can be one too."""
+    # The amounts are in the order only so that this branch too shares the instants' shuffle.
+    amounts = instants.drop(key, "at").columns
+    return (
+        instants.groupBy(key)
+        .agg(F.count("*").alias("instants"), *[F.max(name).alias(name) for name in amounts])
+        .where(F.col("instants") > _BUSY_INSTANTS)
+        .orderBy(F.desc("instants"), *amounts, key)
+        .limit(_MAX_BUSY_KEYS)
+        .select(F.struct(key).alias("busy_key"))
+    )
+
+
+def _trailing_by_key(instants: DataFrame, key: str, sums: _Sums) -> DataFrame:
+    """One pass over each key: a window holds the running total less that at its start."""
+    in_order = Window.partitionBy(key).orderBy("at")
+
+    def until(name: str, seconds_ago: int) -> Column:
+        frame = in_order.rangeBetween(Window.unboundedPreceding, -seconds_ago * MICROS)
+        return F.coalesce(F.sum(name).over(frame), F.lit(0))
+
+    return instants.select(
+        key,
+        F.timestamp_micros("at").alias("ts"),
+        "rows_at_ts",
+        F.timestamp_micros(F.lag("at").over(in_order)).alias("previous_ts"),
+        *[(until(name, 0) - until(name, length)).alias(name) for name, (_, length) in sums.items()],
+    )
+
+
+def _trailing_by_second(instants: DataFrame, key: str, sums: _Sums) -> DataFrame:
+    """Each amount is booked when it enters the window and taken off when it leaves."""
     entering = {name: F.col(name) for name in ("at", "rows_at_ts", *sums)}
     leaving = [
         {

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from floodgauge.operators import cleaning
+from floodgauge.operators import cleaning, features, running
 from floodgauge.operators.components import connected_components
 from floodgauge.operators.forecast import back_test, server_slots
 from floodgauge.operators.percentiles import exact_percentiles, value_counts
@@ -60,6 +60,49 @@ def test_trailing_sums(spark, events):
     assert rows(found.select(*columns)) == sorted(expected)
 
 
+@pytest.mark.parametrize("busy_keys", [0, 1, 3])
+def test_trailing_sums_are_the_same_for_busy_and_other_keys(spark, events, monkeypatch, busy_keys):
+    monkeypatch.setattr(running, "_BUSY_INSTANTS", 0)
+    monkeypatch.setattr(running, "_MAX_BUSY_KEYS", busy_keys)
+    odd = [*events, *events[:20], *[(None, *event[1:]) for event in events[:90]], ("", 7, None)]
+    sums = {"count_1s": (F.lit(1), 1), "sum_3s": (F.col("value"), 3)}
+    expected = {
+        (
+            key,
+            now,
+            sum((k, t) == (key, now) for k, t, _ in odd),
+            max((t for k, t, _ in odd if k == key and t < now), default=None),
+            len(_window(odd, key, now, 1)),
+            sum(filter(None, _window(odd, key, now, 3))),
+        )
+        for key, now, _ in odd
+    }
+    columns = ["key", F.unix_micros("ts"), "rows_at_ts", F.unix_micros("previous_ts"), *sums]
+    found = trailing_sums(_frame(spark, odd), "key", sums).select(*columns)
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+    assert trailing_sums(_frame(spark, []), "key", sums).collect() == []
+
+
+def _requests(spark, count, source):
+    return spark.range(count).selectExpr(f"{source} source_ip", "timestamp_millis(id * 50) ts")
+
+
+def test_request_rates_of_ordinary_sources_are_not_shuffled_once_per_window(spark):
+    with task_rows(spark) as shuffled:
+        found = features.request_rates(_requests(spark, 20_000, "string(id % 100)")).collect()
+    assert len(found) == 20_000
+    assert sum(shuffled) < 4 * 20_000
+
+
+@pytest.mark.parametrize("source", ["'10.0.0.1'", "nullif(string(id div 99999), '0')"])
+def test_request_rates_of_a_flooding_source_are_spread_over_tasks(spark, source):
+    apart = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, apart | {"spark.sql.shuffle.partitions": "24"}), task_rows(spark) as read:
+        found = features.request_rates(_requests(spark, 30_000, source)).collect()
+    assert sorted(row.requests_60s for row in found) == [min(n + 1, 1200) for n in range(30_000)]
+    assert max(read) < 30_000 / 3
+
+
 def test_trailing_distinct(spark, events):
     found = trailing_distinct(_frame(spark, events), "key", "value", 2, "values")
     expected = {(k, now, len(set(_window(events, k, now, 2)) - {None})) for k, now, _ in events}
