@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from floodgauge.functions import rules
 from floodgauge.functions.times import instant, seconds_between
 from floodgauge.operators.schedule import Plan, with_announcement
-from floodgauge.session import cached
+from floodgauge.session import cached, settings
 from floodgauge.sources.alerts import decode_alerts
 from floodgauge.sources.inputs import Stream
 from floodgauge.sources.messages import DETECTOR_FIELDS, decode_payload, is_readable, open_envelope
@@ -29,6 +29,12 @@ from floodgauge.thresholds import CODED, Thresholds
 
 logger = logging.getLogger(__name__)
 
+# Only Spark's newer Parquet reader takes a count from the files' footers without a scan.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 class _Counters(NamedTuple):
     """The global counters after a batch, and the greatest arrival so far in microseconds.
@@ -204,7 +210,9 @@ class Detector:
             self._state.upsert(changed, label)
 
     def _record_progress(self, stretch: Stretch, seen: Row, started: Column, began: float) -> None:
-        before, alerts = self._counters, self._alerts.read_commit(stretch.label).count()
+        before = self._counters
+        with settings(self.spark, _COUNT_FROM_FOOTERS):
+            alerts = self._alerts.read_commit(stretch.label).count()
         after = _Counters(
             before.batch_no + 1,
             before.total_records + seen.records,

@@ -57,3 +57,21 @@ def task_rows(spark: SparkSession) -> Iterator[list[int]]:
         for stage in {stage for job in jobs for stage in job.stageIds}
         for task in _listed(spark, store.taskList(stage, 0, 1 << 20))
     ]
+
+
+@contextmanager
+def scanned_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the list holds the rows that each stage scanned, in streams too."""
+
+    def jobs() -> dict:
+        return {job.jobId(): job for job in _listed(spark, store.jobsList(None))}
+
+    store, found = _settled(spark).statusStore(), []
+    earlier = jobs()
+    yield found
+    _settled(spark)
+    later = [job for number, job in jobs().items() if number not in earlier]
+    stages = {stage for job in later for stage in _listed(spark, job.stageIds())}
+    tracker = spark.sparkContext.statusTracker()
+    # Spark forgets skipped stages first.
+    found += [store.lastStageAttempt(n).inputRecords() for n in stages if tracker.getStageInfo(n)]

@@ -11,6 +11,7 @@ from floodgauge.jobs import detection
 from floodgauge.operators.correlation import alert_tiers, combined_confidence
 from floodgauge.plans import live, sql
 from floodgauge.plans.folder import DataFolder
+from floodgauge.session import settings
 from floodgauge.sources.alerts import readable_alerts
 from floodgauge.sources.table import Table, read_table
 from floodgauge.streaming import source_state
@@ -18,6 +19,7 @@ from floodgauge.streaming.detector import Detector
 from floodgauge.streaming.runner import RunOptions
 from tests.builders import at, message, record, window, write_folder, write_table
 from tests.compare import assert_same_rows, records, rows, run_sql
+from tests.metrics import scanned_rows
 
 
 def _bursts_around_expiry(seed: int) -> list[dict]:
@@ -193,6 +195,30 @@ def test_alert_documents_can_be_read_back(spark, tmp_path):
     ]
 
 
+def test_alerts_are_counted_without_scanning_them(spark, tmp_path):
+    messages = [message(n, record(dest_port=80, http_method="GET"), n) for n in range(300)]
+    stream = write_table(tmp_path / "in.parquet", "traffic_messages", messages)
+    with scanned_rows(spark) as scanned:
+        report = Detector(spark, stream, str(tmp_path)).run()
+    assert report.alerts == 300 + 295
+    assert 300 <= sum(scanned) < 400
+
+
+def test_alert_counts_hold_for_odd_batches_and_split_files(spark, tmp_path):
+    anonymous = record(source_ip=None, dest_port=80, http_method="GET")
+    flood = [message(n, anonymous, received=1) for n in range(1, 1501)]
+    deliveries = [[message(0, record(), payload=None)], flood * 2, flood[:5]]
+    detector = Detector(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    readers = spark.conf.get("spark.sql.sources.useV1SourceList")
+    with settings(spark, {"parquet.block.size": "4096", "spark.sql.files.maxPartitionBytes": "8k"}):
+        for number, delivery in enumerate(deliveries):
+            write_table(tmp_path / "in" / f"{number}.parquet", "traffic_messages", delivery)
+            detector.run()
+    found = rows(detector.progress(), "batch_no", "records", "alerts")
+    assert found == [(0, 1, 0), (1, 1500, 1500), (2, 0, 0)]
+    assert spark.conf.get("spark.sql.sources.useV1SourceList") == readers
+
+
 def test_progress_shows_a_backlog_being_worked_off(run):
     messages = [message(n, record(n), received=n + 2) for n in range(90)]
     # The first payloads are cut off on purpose.
